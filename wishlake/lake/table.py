@@ -141,12 +141,16 @@ class Table:
         kept = [folder for folder in base.folders if folder not in replaced]
         return self._publish(base, written, kept + written.folders, notes, schema=schema)
 
-    def append(self, rows: DataFrame, batch: int | str | Column, notes: Mapping[str, Any] | None = None) -> list[str]:
+    def append(
+        self, rows: DataFrame, batch: int | str | Column | None = None, notes: Mapping[str, Any] | None = None
+    ) -> list[str]:
         """Add the batches that the table does not have yet, and return their ids. Batches may add columns.
 
-        ``batch`` is one id for all the rows, or a column of ids to land many batches in a single pass.
+        ``batch`` is one id for all the rows, or a column of ids to land many batches in a single pass. Without
+        it the rows are always added.
         """
         base = self.current()
+        batch = f"append-{base.number + 1}" if batch is None else batch
         if isinstance(batch, Column):
             label, added = F.coalesce(batch.cast("string"), F.raise_error("A batch id is null")), {}
             rows = rows.where(batch.isNull() | ~batch.isin(list(base.batches))) if base.batches else rows

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -30,6 +31,15 @@ def drop_matching(rows: DataFrame, text: str) -> DataFrame:
     return rows.select(*(quoted(name) for name in rows.columns if text not in name))
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once a row.
+
+    After ``withColumn``, Catalyst copies the expression into every filter on the column. It leaves the output of a
+    generator alone.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def widen_schema(stored: StructType, incoming: StructType) -> StructType:
     """``stored`` followed by the columns that only ``incoming`` has. A shared column must keep its type."""
     types = {field.name.lower(): field.dataType.simpleString() for field in stored}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wishlake.functions.times import wall_time
 from wishlake.lake import Table
+from wishlake.operators.joins import join_on
 
 # The ingestion columns. Their names are those that existing bronze folders have, and all contain the mark.
 INGESTION_MARK = "_airbyte"
@@ -47,6 +48,13 @@ def land_batch(
     return bool(table.append(stamp(rows, batch_id, emitted_at, identity), batch_id, notes))
 
 
+def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` the table does not hold: what is left to load from a source that has no batches."""
+    if not table.exists():
+        return rows
+    return join_on(rows, table.read().select(key).distinct(), [key], "left_anti")
+
+
 def load_date() -> Column:
     return F.to_date(EMITTED_AT)
 
