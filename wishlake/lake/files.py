@@ -36,9 +36,9 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """Bytes stored in and below the folder."""
-        return self._system.getContentSummary(self._path("")).getLength()
+    def size(self, name: str = "") -> int:
+        """Bytes stored in and below a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._path(name))

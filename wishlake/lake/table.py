@@ -53,6 +53,12 @@ class Table:
         version = self.current()
         return ([version.external] if version.external else []) + self._absolute(version.folders)
 
+    def size(self) -> int:
+        """Bytes in the current version's files."""
+        version = self.current()
+        external = Folder(self.spark, version.external).size() if version.external else 0
+        return external + sum(map(self._folder.size, version.folders))
+
     def fingerprint(self) -> str:
         """Text that changes whenever the table's rows may have changed. No rows are read."""
         version = self.current()

@@ -1,0 +1,62 @@
+"""The catalogue, kept current from a change feed that arrives late, repeated and out of order."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wishlake import duckdb_sql
+from wishlake.datasets import empty_lake, read_table
+from wishlake.lake import SILVER, Table
+from wishlake.operators.merge import latest_per_key
+from wishlake.plans.catalogue import TRACKED, is_delete
+from wishlake.streaming.replay import replay
+from wishlake.streaming.runner import DEFAULT_BUCKETS, fold_batch, gathered, key_bucket, layout_note, run_available
+
+_KEY = ["product_id"]
+_latest = partial(latest_per_key, keys=_KEY, order=["last_change_id"])
+
+
+def start_catalogue(products: DataFrame, catalogue: Table, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Publish a snapshot of the products as the catalogue that a feed will follow, unless there is one already."""
+    if not catalogue.exists():
+        rows = products.select(*_KEY, *TRACKED, F.lit(None).cast("bigint").alias("last_change_id"))
+        bucket = key_bucket(_KEY, buckets)
+        catalogue.overwrite(gathered(rows, bucket), bucket, layout_note(catalogue, bucket))
+
+
+def follow_change_feed(feed: DataFrame, catalogue: Table, deletions: Table, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge each batch of changes into the catalogue; the greatest ``change_id`` of a product always wins.
+
+    ``deletions`` keeps the log position of every delete, so that an older change cannot bring a product back. It is
+    written first, and is a table of its own so that readers of the catalogue never see a deleted product.
+    """
+
+    def surviving(rows: DataFrame) -> DataFrame:
+        known = rows.withColumn("is_deleted", F.lit(False)).unionByName(
+            deletions.read().withColumn("is_deleted", F.lit(True)), allowMissingColumns=True
+        )
+        return latest_per_key(known, _KEY, ["last_change_id", "is_deleted"]).where("NOT is_deleted").drop("is_deleted")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.withColumnsRenamed({"change_id": "last_change_id"})
+        deletions.append(_latest(changes.where(is_delete()).select(*_KEY, "last_change_id")), batch_id)
+        winners = _latest(changes.select(*_KEY, *TRACKED, "last_change_id"))
+        fold_batch(catalogue, winners, batch_id, surviving, key_bucket(_KEY, buckets))
+
+    run_available(feed, catalogue, apply_batch)
+
+
+def stream_merge_product_changes(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """Follow the change feed in the order of its daily deliveries over several runs, and return the catalogue."""
+    lake = empty_lake(spark)
+    catalogue, deletions = lake.table(SILVER, "live_catalogue"), lake.table(SILVER, "live_catalogue_deletions")
+    start_catalogue(read_table(spark, data_dir, "products"), catalogue, buckets)
+    job = partial(follow_change_feed, catalogue=catalogue, deletions=deletions, buckets=buckets)
+    replay(read_table(spark, data_dir, "product_changes"), F.col("batch_id"), ["*"], job)
+    return catalogue.read()
+
+
+STREAM_MERGE_PRODUCT_CHANGES_SQL = f"SELECT * EXCLUDE (updated_at) FROM {duckdb_sql.catalogue_before()}"
