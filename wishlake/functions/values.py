@@ -41,7 +41,12 @@ def recode_values(value: Column | str, mapping: Mapping[Any, Any]) -> Column:
     return F.coalesce(F.try_element_at(lookup, value), value)
 
 
+def is_usable_amount(amount: Column | str) -> Column:
+    """Whether an amount of money is finite and positive. Spark orders NaN above infinity."""
+    amount = as_column(amount)
+    return (amount > 0) & (amount < math.inf)
+
+
 def usable_amount(amount: Column | str) -> Column:
-    """An amount of money if it is finite and positive, otherwise null. Spark orders NaN above infinity."""
     amount = as_column(amount)
-    return F.when((amount > 0) & (amount < math.inf), amount)
+    return F.when(is_usable_amount(amount), amount)

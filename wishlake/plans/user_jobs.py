@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wishlake import duckdb_sql
 from wishlake.datasets import lake_over
 from wishlake.functions.text import slugify
-from wishlake.functions.values import usable_amount
+from wishlake.functions.values import is_usable_amount, usable_amount
 from wishlake.lake import BRONZE, SILVER, Table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -29,7 +29,7 @@ def run_steps(source: Table, steps: Sequence[Step], target: Table) -> DataFrame:
 
 
 def keep_buyable(listings: DataFrame) -> DataFrame:
-    return listings.where(F.isnull("availability") & F.isnotnull(usable_amount("price")))
+    return listings.where(F.isnull("availability") & is_usable_amount("price"))
 
 
 def add_total_price(listings: DataFrame) -> DataFrame:

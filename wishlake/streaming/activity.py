@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from wishlake import duckdb_sql
 from wishlake.datasets import empty_lake
-from wishlake.functions.cleaners import clean_timestamp
 from wishlake.functions.times import floor_to_seconds, period_start, seconds_between
 from wishlake.functions.values import usable_amount
 from wishlake.lake import REPORTS, Table
-from wishlake.operators.columns import with_column_once
+from wishlake.reports.facts import crawled
 from wishlake.streaming.replay import replay_listings
 from wishlake.streaming.runner import fold_batch, run_available
 
@@ -32,7 +31,7 @@ def update_sliding_stats(bronze: DataFrame, target: Table, length: str = "24 hou
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        windows = _crawled(batch).groupBy(F.window("crawl_time", length, slide).start.alias("window_start"), "category")
+        windows = crawled(batch).groupBy(F.window("crawl_time", length, slide).start.alias("window_start"), "category")
         totals = windows.agg(
             F.count("*").alias("listings"),
             F.count("availability").alias("unavailable"),
@@ -53,7 +52,7 @@ def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = S
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Rows in the same span of the gap's length always share a session, so a busy list shrinks before any window.
-        spans = _crawled(batch).where("wishlist_id IS NOT NULL")
+        spans = crawled(batch, "wishlist_id")
         pieces = spans.groupBy("wishlist_id", floor_to_seconds("crawl_time", gap_seconds).alias("span")).agg(
             F.min("crawl_time").alias("session_start"),
             F.max("crawl_time").alias("last_crawled"),
@@ -91,10 +90,6 @@ def join_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def _crawled(listings: DataFrame) -> DataFrame:
-    return with_column_once(listings, "crawl_time", clean_timestamp("createdat")).where("crawl_time IS NOT NULL")
-
-
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep 24-hour totals, starting every six hours, for each category over several runs, and return them."""
     stats = empty_lake(spark).table(REPORTS, "sliding_stats")
