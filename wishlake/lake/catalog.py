@@ -66,12 +66,11 @@ class Lake:
         found = self._discover(_words_of(sql).__contains__)
         return {view_name(*address): table for address, table in found.items()}
 
-    def expose(self, *addresses: tuple[str, str]) -> list[str]:
+    def expose(self, *addresses: tuple[str, str]) -> dict[tuple[str, str], str]:
         """Offer the current version of the given tables, or of all, to plain ``spark.sql``; return their names."""
         tables = {address: self.table(*address) for address in addresses} or self.tables()
-        views = {view_name(*address): table.read() for address, table in tables.items()}
-        _bind(views)
-        return sorted(views)
+        _bind({view_name(*address): table.read() for address, table in tables.items()})
+        return {address: view_name(*address) for address in tables}
 
     def sql(
         self, text: str, args: Mapping[str, Any] | None = None, datasets: Mapping[str, DataFrame] | None = None

@@ -11,7 +11,7 @@ from wishlake import duckdb_sql
 from wishlake.datasets import empty_lake, lake_over, read_table
 from wishlake.functions.times import wall_time
 from wishlake.lake import BRONZE, SILVER, Lake, Table
-from wishlake.operators.merge import latest_per_key, merge_rows, repeated_keys, validity_periods
+from wishlake.operators.merge import diff_rows, latest_per_key, merge_rows, repeated_keys, validity_periods
 
 CATALOGUE = "catalogue"
 
@@ -54,6 +54,12 @@ def catalogue_at(products: DataFrame, feed: DataFrame, moment: datetime | None =
     return latest.where("NOT is_deleted").drop("is_deleted", "change_id")
 
 
+def diff_versions(catalogue: Table, old: int, new: int) -> DataFrame:
+    """The products that were added, removed or changed between two stored versions, with their price in each."""
+    differences = diff_rows(catalogue.read(old), catalogue.read(new), ["product_id"], TRACKED)
+    return differences.selectExpr("product_id", "difference", "old.list_price AS old_price", "new.list_price AS new_price")
+
+
 def publish_history(lake: Lake) -> Table:
     """Publish one row for each version of each product, with the period in which it was valid."""
     products, feed = (lake.table(BRONZE, name).read() for name in ("products", "product_changes"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wishlake import duckdb_sql
 from wishlake.datasets import lake_over
 from wishlake.functions.cleaners import (
+    NO_RATING,
     PORTUGUESE_MONTHS,
     clean_long_date,
     clean_promised_date,
@@ -85,6 +86,15 @@ def backfill_days(lake: Lake, first: date, last: date, compat: bool = False) ->
     return silver
 
 
+def daily_completeness(silver: DataFrame) -> DataFrame:
+    """How many listings of each load date have a crawl time and a rating: shows which days need a backfill."""
+    return silver.groupBy("load_date").agg(
+        F.count("*").alias("listings"),
+        F.count("reference_date").alias("with_reference_date"),
+        F.count_if(F.col("review_stars") != NO_RATING).alias("with_rating"),
+    )
+
+
 def _clean_by_day(raw: DataFrame, compat: bool) -> DataFrame:
     # Rebalancing gives a small day one file and splits a large day over many tasks.
     return clean_listings(raw.withColumn("load_date", load_date()).hint("rebalance", "load_date"), compat)
