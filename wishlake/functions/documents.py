@@ -1,11 +1,13 @@
-"""Strictly typed access to JSON documents, which are parsed once into Spark's ``VARIANT``.
+"""Strictly typed access to JSON documents.
 
-``from_json`` would turn a number into a string and lose a whole row to one misfit. Here a member is taken only if its
-JSON type suits the column, and is null otherwise.
+Parsed straight into its columns' types, a number would pass for a string and ``"NaN"`` for a number. So members are
+parsed as ``VARIANT``, and each is taken only if its JSON type suits the column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,23 +23,30 @@ _JSON_TYPES = {
     "ARR": "array",
     "VOI": "null",
 }
-_END_MARK = "end of the document"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of the enclosed document"
+
 
+def parse_enclosed(text: Column | str, names: Sequence[str] | None = None) -> Column:
+    """Parse text as ``[<text>, <end mark>]``; ``enclosed_object`` unwraps the result.
 
-def parse_enclosed(text: Column | str) -> Column:
-    """Parse text that starts like a JSON object as ``[<text>, <end mark>]``; ``enclosed_object`` unwraps it.
+    The document is a struct of the members in ``names``, the others being skipped, or else a map of all of them.
 
     Spark's parser stops after the first value and ignores what follows. The mark is the second and last element
     only if the text is exactly one value, so two documents run together are not mistaken for the first of them.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.try_parse_json(F.when(F.rlike(text, F.lit(r"^\s*\{")), enclosed))
+    if names is None:
+        document = T.MapType(T.StringType(), T.VariantType())
+    else:
+        document = T.StructType([T.StructField(name, T.VariantType()) for name in (*names, _END_MARK)])
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    return F.from_json(enclosed, T.ArrayType(document), _STRICT_JSON)
 
 
 def enclosed_object(parsed: Column | str) -> Column:
     """The document inside a result of ``parse_enclosed``; null unless the text was one valid JSON object."""
-    is_whole = (F.try_variant_get(parsed, "$[1]", "string") == _END_MARK) & F.isnull(member(parsed, "$[2]"))
-    return F.when(is_whole, member(parsed, "$[0]"))
+    is_whole = (F.array_size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
+    return F.when(is_whole, F.get(parsed, 0))
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -61,14 +70,14 @@ def typed(value: Column | str, data_type: T.DataType) -> Column:
     return F.when(_type_letters(value).isin(accepted), F.try_variant_get(value, "$", data_type.simpleString()))
 
 
-def typed_members(document: Column | str, schema: T.StructType) -> list[Column]:
+def typed_members(document: Column, schema: T.StructType) -> list[Column]:
     """One column for each field of ``schema``, from the top-level member of exactly that name."""
-    return [typed(member(document, f'$["{field.name}"]'), field.dataType).alias(field.name) for field in schema]
+    return [typed(document[field.name], field.dataType).alias(field.name) for field in schema]
 
 
-def document_id(document: Column | str) -> Column:
+def document_id(document: Column) -> Column:
     """The id that the staging store exports as ``{"_id": {"$oid": "..."}}``."""
-    return typed(member(document, '$._id["$oid"]'), T.StringType())
+    return typed(member(document["_id"], '$["$oid"]'), T.StringType())
 
 
 def id_creation_seconds(identifier: Column | str) -> Column:

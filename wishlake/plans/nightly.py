@@ -12,7 +12,7 @@ from wishlake.datasets import lake_over
 from wishlake.lake import BRONZE, REPORTS, SILVER, Lake
 from wishlake.lake.files import Folder
 from wishlake.plans.maintenance import has_rows
-from wishlake.plans.silver import LISTINGS, clean_listings
+from wishlake.plans.silver import LISTINGS, clean_listings, read_bronze
 from wishlake.sources.documents import land_exports
 
 DAILY_REPORT = "daily_listings"
@@ -61,9 +61,8 @@ def run_nightly(lake: Lake, run_id: str) -> DataFrame:
 
 
 def _rebuild_silver(lake: Lake) -> dict[str, Any]:
-    raw = lake.table(BRONZE, LISTINGS).read()
-    rows = raw.count()
-    version = lake.table(SILVER, LISTINGS).overwrite(clean_listings(raw), check=has_rows(rows))
+    rows = lake.table(BRONZE, LISTINGS).read().count()
+    version = lake.table(SILVER, LISTINGS).overwrite(clean_listings(read_bronze(lake)), check=has_rows(rows))
     return {"version": version.number, "rows": rows}
 
 

@@ -22,6 +22,7 @@ from wishlake.functions.times import wall_time
 from wishlake.functions.values import flag_absent, flag_present
 from wishlake.lake import BRONZE, SILVER, Lake, Table
 from wishlake.operators.columns import drop_matching, require_columns
+from wishlake.operators.parallelism import use_all_cores
 from wishlake.sources.bronze import EMITTED_AT, INGESTION_MARK, load_date
 
 LISTINGS = "listings"
@@ -59,10 +60,14 @@ def clean_listings(raw: DataFrame, compat: bool = False, months: Sequence[str] =
     )
 
 
+def read_bronze(lake: Lake, name: str = LISTINGS) -> DataFrame:
+    return use_all_cores(lake.table(BRONZE, name).read(), min_rows_per_task=10_000)
+
+
 def publish_silver(lake: Lake, name: str = LISTINGS, compat: bool = False, delta: bool = False) -> Table:
     """Rebuild a silver table from the whole bronze table of the same name, and swap it in atomically."""
     silver = lake.table(SILVER, name, delta)
-    silver.overwrite(clean_listings(lake.table(BRONZE, name).read(), compat))
+    silver.overwrite(clean_listings(read_bronze(lake, name), compat))
     return silver
 
 

@@ -14,14 +14,15 @@ from wishlake.operators.retention import STAGING_LIFETIME_SECONDS
 from wishlake.reports.facts import crawled, read_listings
 from wishlake.scratch import stash
 from wishlake.sources.bronze import EMITTED_AT
-from wishlake.sources.documents import parse_lines
+from wishlake.sources.documents import parse_all_members, parse_lines
 
 
 def document_fields(lines: DataFrame) -> DataFrame:
     """Each top-level member name and JSON type in the staged documents, how often it occurs, and from when to when."""
-    members = F.explode(F.try_variant_get("document", "$", "map<string, variant>")).alias("field_name", "value")
-    found = parse_lines(lines).select("exported_at", members)
-    return found.groupBy("field_name", json_type("value").alias("json_type")).agg(
+    types = F.transform_values("document", lambda _, value: json_type(value))
+    members = F.inline_outer(F.array_distinct(F.map_entries(types))).alias("field_name", "json_type")
+    found = parse_all_members(lines).select("exported_at", members).where("field_name IS NOT NULL")
+    return found.groupBy("field_name", "json_type").agg(
         F.count("*").alias("line_count"),
         F.min("exported_at").alias("first_exported_at"),
         F.max("exported_at").alias("last_exported_at"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from wishlake.functions.documents import (
 )
 from wishlake.lake import BRONZE, QUARANTINE, SILVER, STAGING, Lake, Table
 from wishlake.operators.columns import with_column_once
+from wishlake.operators.parallelism import use_all_cores
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, stamp
 
 EXPORTS = "exports"
@@ -50,18 +53,31 @@ OFFER_FIELDS = (
 )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``document``, null unless ``body`` is one valid JSON object, and its ``_id``."""
-    parsed = with_column_once(lines, "_enclosed", parse_enclosed("body"))
-    documents = parsed.withColumn("document", enclosed_object("_enclosed")).drop("_enclosed")
-    return documents.withColumn("_id", document_id("document"))
+def read_exports(lake: Lake) -> DataFrame:
+    return use_all_cores(lake.table(STAGING, EXPORTS).read(), min_rows_per_task=1_000)
+
+
+def parse_lines(lines: DataFrame, members: Sequence[str] = ()) -> DataFrame:
+    """Add ``document``, a struct of ``members`` that is null unless ``body`` is one JSON object, and its ``_id``."""
+    return _with_document(lines, ["_id", *members]).withColumn("_id", document_id(F.col("document")))
+
+
+def parse_all_members(lines: DataFrame) -> DataFrame:
+    """Add ``document``, a map of all top-level members that is null unless ``body`` is one JSON object."""
+    return _with_document(lines, None)
+
+
+def _with_document(lines: DataFrame, members: Sequence[str] | None) -> DataFrame:
+    parsed = with_column_once(lines, "document", parse_enclosed("body", members))
+    return parsed.withColumn("document", enclosed_object("document"))
 
 
 def read_documents(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
     """One bronze row for each line that has a document id. Bronze spells column names in lower case."""
-    documents = parse_lines(lines).where(F.isnotnull("_id"))
+    documents = parse_lines(lines, schema.names).where(F.isnotnull("_id"))
     stamped = stamp(documents, F.col("batch_id"), F.col("exported_at"), identity=["line_id"])
-    rows = stamped.select("line_id", DELIVERY_ID, BATCH_ID, EMITTED_AT, "_id", *typed_members("document", schema))
+    members = typed_members(F.col("document"), schema)
+    rows = stamped.select("line_id", DELIVERY_ID, BATCH_ID, EMITTED_AT, "_id", *members)
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
@@ -78,15 +94,15 @@ def land_exports(lake: Lake, name: str = "listings", schema: T.StructType = LIST
 
     Bronze and the quarantine each know their batches, so a run that stops between the two is simply run again.
     """
-    lines = lake.table(STAGING, EXPORTS).read()
+    lines = read_exports(lake)
     lake.table(QUARANTINE, name).append(rejected_lines(lines), F.col("batch_id"))
     return lake.table(BRONZE, name).append(read_documents(lines, schema), F.col(BATCH_ID))
 
 
 def document_offers(lines: DataFrame) -> DataFrame:
     """One row for each object in a document's ``offers``, numbered by its place in the array."""
-    documents = parse_lines(lines).where(F.isnotnull("_id"))
-    offers = F.try_variant_get("document", "$.offers", "array<variant>")
+    documents = parse_lines(lines, ["offers"]).where(F.isnotnull("_id"))
+    offers = F.try_variant_get("document.offers", "$", "array<variant>")
     elements = documents.select("line_id", "_id", F.posexplode(offers).alias("position", "offer"))
     return elements.where(json_type("offer") == "object").select(
         "line_id",
@@ -98,7 +114,7 @@ def document_offers(lines: DataFrame) -> DataFrame:
 
 def publish_offers(lake: Lake) -> Table:
     offers = lake.table(SILVER, "offers")
-    offers.overwrite(document_offers(lake.table(STAGING, EXPORTS).read()))
+    offers.overwrite(document_offers(read_exports(lake)))
     return offers
 
 

@@ -12,7 +12,7 @@ from wishlake.functions.delimited import is_blank
 from wishlake.lake import BRONZE, QUARANTINE, Lake
 from wishlake.operators.columns import with_column_once
 from wishlake.sources.bronze import land_batch
-from wishlake.sources.uploads import parse_csv_lines
+from wishlake.sources.uploads import parse_csv_lines, record_or_line
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
@@ -50,9 +50,6 @@ def land_files(
 def _parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     with_corrupt = T.StructType([*schema, T.StructField("corrupt_line", T.StringType())])
     record = F.from_json("line", with_corrupt, {"columnNameOfCorruptRecord": "corrupt_line"})
-    is_good = F.isnotnull("record") & F.isnull("record.corrupt_line")
-    return with_column_once(lines, "record", record).select(
-        "source_file",
-        *(F.when(is_good, F.col("record")[name]).alias(name) for name in schema.names),
-        F.when(~is_good, F.col("line")).alias("corrupt_line"),
-    )
+    parsed = with_column_once(lines, "record", record)
+    good = F.when(F.isnull("record.corrupt_line"), F.col("record").dropFields("corrupt_line"))
+    return record_or_line(parsed.withColumn("record", good))

@@ -4,14 +4,14 @@ Spark's own inference makes a column text as soon as one value does not fit, whi
 Here all values are counted, and a column gets the type that nearly all of them fit. Nothing is lost by that: the
 values that do not fit are kept, as JSON, in the row's stray fields.
 
-Both kinds of source are first turned into records: a map from field name to a struct of ``text`` and JSON ``kind``.
+Both kinds of source are first turned into records: a map from field name to the ``text`` and its ``kind``.
 Nested objects become columns of their parent, and arrays become child tables.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,7 +25,7 @@ from wishlake.functions.documents import json_type
 from wishlake.lake import BRONZE, QUARANTINE, STAGING, Lake
 from wishlake.scratch import stash
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, STRAY_FIELDS, stamp
-from wishlake.sources.documents import EXPORTS, parse_lines
+from wishlake.sources.documents import parse_all_members, read_exports
 from wishlake.sources.uploads import UPLOADS, upload_lines
 
 # The share of a field's values that must fit a type.
@@ -37,16 +37,25 @@ MAX_COLUMNS = 500
 # Objects that are nested deeper than this stay JSON text.
 MAX_NESTING = 3
 
-# The types to try, narrowest first, with the kind of JSON value that may hold each.
-_CANDIDATES = {
-    "boolean": (T.BooleanType(), "boolean"),
-    "bigint": (T.LongType(), "number"),
-    "double": (T.DoubleType(), "number"),
-    "date": (T.DateType(), "string"),
-    "timestamp_ntz": (T.TimestampNTZType(), "string"),
-}
 _ARRAY = "array"
 
+# The column types to try, narrowest first, with the kinds of value that fit each. Everything fits ``string``.
+_FITTING_KINDS = {
+    "boolean": ["boolean"],
+    "bigint": ["bigint", "long bigint"],
+    "double": ["bigint", "double"],
+    "date": ["date"],
+    "timestamp_ntz": ["date", "timestamp_ntz"],
+    _ARRAY: [_ARRAY],
+}
+
+# How numbers are written. Codes with leading zeros are not numbers, and a double cannot hold over 15 whole digits.
+_NUMBER_KINDS = {
+    "bigint": r"^-?(0|[1-9]\d{0,14})\z",
+    "double": r"^-?(0|[1-9]\d{0,14})(\.\d+)?([eE][+-]?\d+)?\z",
+    "long bigint": r"^-?[1-9]\d{15,17}\z",
+}
+
 
 @dataclass(frozen=True)
 class InferredColumn:
@@ -63,7 +72,7 @@ def onboard_uploads(lake: Lake, name: str) -> Schemas:
     first_line = F.regexp_extract("csv_text", r"^\x{FEFF}?([^\r\n]*)", 1)
     uploads = lake.table(STAGING, UPLOADS).read().withColumn("header", F.transform(split_fields(first_line), unquote))
     named = uploads.select("upload_id", "uploaded_at", "csv_text", _told_apart("header").alias("header"))
-    cells = F.transform("fields", lambda field: _cell(unquote(field), F.lit(None).cast("string")))
+    cells = F.transform(F.transform("fields", unquote), _csv_cell)
     record = F.when(F.array_size("fields") == F.array_size("header"), F.map_from_arrays("header", cells))
     split = upload_lines(named).withColumn("fields", split_fields("line"))
     lines = stash(split.withColumn("record", record).drop("header", "fields"), "records")
@@ -76,17 +85,20 @@ def onboard_uploads(lake: Lake, name: str) -> Schemas:
 
 def onboard_documents(lake: Lake, name: str) -> Schemas:
     """Publish all staged JSON documents as a bronze table, with a child table for each array in them."""
-    lines = parse_lines(lake.table(STAGING, EXPORTS).read())
-    lake.table(QUARANTINE, name).overwrite(lines.where(F.isnull("document")).drop("document", "_id"))
-    documents = stamp(lines.where(F.isnotnull("document")), F.col("batch_id"), F.col("exported_at"))
-    records = documents.select("line_id", BATCH_ID, EMITTED_AT, _json_record(F.col("document")).alias("record"))
-    return _publish_records(lake, name, stash(records, "records"), ["line_id"])
+    parsed = parse_all_members(read_exports(lake))
+    record = _as_record(_leaves_below(F.lit(""), F.col("document"), MAX_NESTING))
+    unread_body = F.when(F.isnull("document"), F.col("body"))
+    lines = stash(parsed.withColumns({"record": record, "body": unread_body}).drop("document"), "records")
+
+    lake.table(QUARANTINE, name).overwrite(lines.where(F.isnull("record")).drop("record"))
+    good = stamp(lines.where(F.isnotnull("record")), F.col("batch_id"), F.col("exported_at"))
+    return _publish_records(lake, name, good.select("line_id", BATCH_ID, EMITTED_AT, "record"), ["line_id"])
 
 
 def infer_columns(records: DataFrame, max_columns: int = MAX_COLUMNS) -> list[InferredColumn]:
     """Name and type the fields of ``record``, most frequent first, from one aggregation over all their values."""
     cells = records.select(F.explode("record").alias("field", "cell")).where(F.isnotnull("cell.text"))
-    fitting = [F.count(_typed(F.col("cell"), data_type)).alias(data_type) for data_type in (*_CANDIDATES, _ARRAY)]
+    fitting = [F.count_if(F.col("cell.kind").isin(kinds)).alias(name) for name, kinds in _FITTING_KINDS.items()]
     profile = cells.groupBy("field").agg(F.count("*").alias("present"), *fitting)
     fields = profile.orderBy(F.desc("present"), "field").take(max_columns)
     names = _column_names((row.field for row in fields), taken=[*records.columns, DELIVERY_ID, STRAY_FIELDS])
@@ -110,55 +122,84 @@ def _publish_records(lake: Lake, name: str, records: DataFrame, identity: list[s
     lake.table(BRONZE, name).overwrite(rows)
     schemas = {name: [column for column in columns if column.data_type != _ARRAY]}
     for array in (column for column in columns if column.data_type == _ARRAY):
-        elements = F.parse_json(_typed(F.col("record")[array.field], _ARRAY)).cast("array<variant>")
+        elements = F.from_json(_typed(F.col("record")[array.field], _ARRAY), "array<variant>")
         (position,) = _column_names([f"{array.name}_no"], taken=records.columns)
         children = records.select(*records.drop("record").columns, F.posexplode(elements).alias(position, "record"))
-        children = children.withColumns({position: F.col(position) + 1, "record": _json_record(F.col("record"))})
+        record = _as_record(_leaves(F.lit(""), F.col("record"), MAX_NESTING))
+        children = children.withColumns({position: F.col(position) + 1, "record": record})
         schemas |= _publish_records(lake, f"{name}__{array.name}", stash(children, "records"), [*identity, position])
     return schemas
 
 
-def _json_record(value: Column) -> Column:
-    """The leaves of a JSON value by their JSON Pointer, such as ``/delivery/price``; a scalar's is empty."""
+def _leaves(path: Column, value: Column, depth: int) -> Column:
+    """The (path, cell) entries for the leaves of a JSON value. Paths are JSON Pointers such as ``/delivery/price``."""
+    leaf = F.array(F.struct(path.alias("key"), _json_cell(value).alias("value")))
+    if not depth:
+        return leaf
+    return F.coalesce(_leaves_below(path, F.try_variant_get(value, "$", "map<string, variant>"), depth), leaf)
+
+
+def _leaves_below(path: Column, members: Column, depth: int) -> Column:
+    def of_member(member: Column) -> Column:
+        escaped = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        return _leaves(F.concat(path, F.lit("/"), escaped), member["value"], depth - 1)
+
+    return F.flatten(F.transform(F.map_entries(members), of_member))
 
-    def open_object(entry: Column) -> Column:
-        def below(child: Column) -> Column:
-            escaped = F.replace(F.replace(child["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-            return _entry(F.concat(entry["key"], F.lit("/"), escaped), child["value"])
 
-        members = F.map_entries(F.try_variant_get(entry["value"], "$", "map<string, variant>"))
-        return F.coalesce(F.transform(members, below), F.array(entry))
+def _as_record(entries: Column) -> Column:
+    """A map of the entries, in which the last of a repeated member wins."""
 
-    entries = F.array(_entry(F.lit(""), value))
-    for _ in range(MAX_NESTING):
-        entries = F.flatten(F.transform(entries, open_object))
-    return F.transform_values(F.map_from_entries(entries), lambda _, leaf: _cell(leaf.cast("string"), json_type(leaf)))
+    def without_repeats(latest_first: Column) -> Column:
+        paths = latest_first["key"]
+        first_of_each = F.filter(latest_first, lambda entry, index: F.array_position(paths, entry["key"]) == index + 1)
+        return F.when(F.array_distinct(paths) == paths, latest_first).otherwise(first_of_each)
 
+    return F.map_from_entries(_let(F.reverse(entries), without_repeats))
 
-def _entry(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
+
+def _json_cell(value: Column) -> Column:
+    def refine(cell: Column) -> Column:
+        text, kind = cell["text"], cell["kind"]
+        narrower = F.when(kind == "number", _number_kind(text)).when(kind == "string", _time_kind(text))
+        return _cell(text, narrower.otherwise(kind))
+
+    return _let(_cell(value.cast("string"), json_type(value)), refine)
+
+
+def _csv_cell(text: Column) -> Column:
+    is_boolean = parse_field(text, T.BooleanType()).isNotNull()
+    return _cell(text, F.coalesce(_number_kind(text), _time_kind(text), F.when(is_boolean, "boolean")))
+
+
+def _number_kind(text: Column) -> Column:
+    return F.coalesce(*(F.when(text.rlike(shape), kind) for kind, shape in _NUMBER_KINDS.items()))
+
+
+def _time_kind(text: Column) -> Column:
+    is_date, is_time = (parse_field(text, kind).isNotNull() for kind in (T.DateType(), T.TimestampNTZType()))
+    return F.when(is_date, "date").when(is_time, "timestamp_ntz")
 
 
 def _cell(text: Column, kind: Column) -> Column:
     return F.struct(text.alias("text"), kind.alias("kind"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once, which inside a lambda Spark does not see to itself."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _typed(cell: Column, data_type: str) -> Column:
-    """A cell as ``data_type`` if it fits. Codes that merely look like numbers, such as ``01310``, do not."""
-    text = cell["text"]
+    """A cell as ``data_type`` if it fits; an array stays JSON text."""
     if data_type == "string":
-        return text
-    if data_type == _ARRAY:
-        return F.when(cell["kind"] == _ARRAY, text)
-    spark_type, kind = _CANDIDATES[data_type]
-    is_eligible = F.coalesce(cell["kind"], F.lit(kind)) == kind
-    if kind == "number":
-        is_eligible &= ~text.rlike(r"^-?0\d" if data_type == "bigint" else r"^-?(0\d|\d{16})")
-    return F.when(is_eligible, parse_field(text, spark_type, signed=True))
+        return cell["text"]
+    text = F.when(cell["kind"].isin(_FITTING_KINDS[data_type]), cell["text"])
+    return text if data_type == _ARRAY else text.cast(data_type)
 
 
 def _best_type(profile: Row) -> str:
-    best = max((*_CANDIDATES, _ARRAY), key=lambda data_type: profile[data_type])
+    best = max(_FITTING_KINDS, key=lambda data_type: profile[data_type])
     return best if profile[best] >= MIN_FIT * profile.present else "string"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from wishlake.datasets import lake_over
 from wishlake.functions.delimited import is_blank, parse_field, split_fields, split_lines, unquote
 from wishlake.lake import BRONZE, QUARANTINE, STAGING, Lake
+from wishlake.operators.columns import with_column_once
 from wishlake.scratch import stash
 from wishlake.sources.bronze import not_yet_in, stamp
 
@@ -50,13 +51,15 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, signed: bool = False
         {field.name: parse_field(F.col(f"_text_{index}"), field.dataType, signed) for index, field in enumerate(schema)}
     )
     fits = (F.isnull(f"_text_{index}") | F.isnotnull(name) for index, name in enumerate(schema.names))
-    checked = values.withColumn("_good", reduce(and_, fits, F.array_size("_fields").eqNullSafe(len(schema))))
-    is_good = F.col("_good")
-    return checked.select(
-        *(name for name in lines.columns if name != "line"),
-        *(F.when(is_good, F.col(name)).alias(name) for name in schema.names),
-        F.when(~is_good, F.col("line")).alias("corrupt_line"),
-    )
+    is_good = reduce(and_, fits, F.array_size("_fields") == len(schema))
+    records = with_column_once(values, "record", F.when(is_good, F.struct(*schema.names)))
+    return record_or_line(records.select(*lines.columns, "record"))
+
+
+def record_or_line(lines: DataFrame) -> DataFrame:
+    """Open up the struct ``record``, keeping ``line`` as ``corrupt_line`` where there is none."""
+    corrupt_line = F.when(F.isnull("record"), F.col("line")).alias("corrupt_line")
+    return lines.select("*", "record.*", corrupt_line).drop("line", "record")
 
 
 def land_uploads(lake: Lake, name: str = PRICE_SHEETS, schema: T.StructType = PRICE_SHEET_SCHEMA) -> None:
