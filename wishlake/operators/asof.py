@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from wishlake.operators.ordered import OrderedGroups, max_before
 
+# Among events with the same key and time, rows without a time come before the states, and other rows after them.
+_UNTIMED_ROW, _STATE, _ROW = range(3)
 
-def asof_join(rows: DataFrame, states: DataFrame, key: str, time: str, since: str, sequence: str) -> DataFrame:
+
+def asof_join(
+    rows: DataFrame, states: DataFrame, key: str, time: str, since: str, sequence: str | None = None
+) -> DataFrame:
     """Give each of ``rows`` the other columns of its key's latest state with ``since`` at or before its ``time``.
 
     Among states that start together the greatest ``sequence`` (an integer) wins, and a null ``since`` means from
@@ -18,21 +23,18 @@ def asof_join(rows: DataFrame, states: DataFrame, key: str, time: str, since: st
     """
     values = [name for name in states.columns if name not in (key, since, sequence)]
     state_events = states.where(F.isnotnull(key)).select(
-        F.col(key).alias("_key"),
-        F.col(since).alias("_time"),
-        F.lit(0).alias("_turn"),
-        F.col(sequence).alias("_tie"),
+        key,
+        F.col(since).alias(time),
+        F.lit(_STATE).alias("_turn"),
+        (F.col(sequence) if sequence else F.lit(0)).alias("_tie"),
         F.struct(*values).alias("_state"),
     )
-    # The hash lets a slice end amid rows that share their key and time.
-    row_events = rows.select(
-        F.col(key).alias("_key"),
-        F.col(time).alias("_time"),
-        F.when(F.isnull(time), -1).otherwise(1).alias("_turn"),
-        F.xxhash64("*").alias("_tie"),
-        F.struct("*").alias("_row"),
+    # The hash lets a slice end amid rows that share their key and time. Sixteen bits are enough, and store well.
+    row_events = rows.withColumns(
+        {"_turn": F.when(F.isnull(time), _UNTIMED_ROW).otherwise(_ROW), "_tie": F.xxhash64("*") % 2**15}
     )
     timeline = row_events.unionByName(state_events, allowMissingColumns=True)
-    in_force = max_before(F.when(F.col("_turn") == 0, F.struct("_time", "_tie", "_state")))
-    matched = OrderedGroups.of(timeline, ["_key"], ["_time", "_turn", "_tie"]).with_running(_in_force=in_force).rows()
-    return matched.where(F.col("_turn") != 0).select("_row.*", "_in_force._state.*")
+    is_state = F.col("_turn") == _STATE
+    in_force = max_before(F.when(is_state, F.struct(time, "_tie", "_state")))
+    matched = OrderedGroups.of(timeline, [key], [time, "_turn", "_tie"]).with_running(_in_force=in_force).rows()
+    return matched.where(~is_state).select(*rows.columns, "_in_force._state.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from wishlake.lake.files import Folder
 from wishlake.plans.maintenance import has_rows
 from wishlake.plans.silver import LISTINGS, clean_listings, read_bronze
 from wishlake.sources.documents import land_exports
+from wishlake.sources.pages import CRAWL_TO_STAGING_SQL, export_staged, stage_pages
 
 DAILY_REPORT = "daily_listings"
 
@@ -75,6 +77,21 @@ def staging_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly(lake_over(spark, data_dir, "bronze_listings", "staged_documents"), run_id="first")
 
 
+def pages_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole way from fetched pages, through staging, bronze and silver, to the report by day."""
+    lake = lake_over(spark, data_dir, "crawled_pages")
+    stage_pages(lake)
+    export_staged(lake, batch_id=1, exported_at=datetime(2019, 3, 1, 9))
+    return run_nightly(lake, run_id="first").drop("category")
+
+
+PAGES_TO_REPORT_RUN_SQL = f"""
+    SELECT createdat::DATE AS crawl_date, count(*) AS listings, count(*) FILTER (availability IS NULL) AS available,
+           avg({duckdb_sql.rating("review_stars")}) AS avg_rating
+    FROM ({CRAWL_TO_STAGING_SQL})
+    GROUP BY ALL
+"""
+
 STAGING_TO_REPORT_RUN_SQL = f"""
     SELECT {duckdb_sql.crawl_time("createdat")}::DATE AS crawl_date, category, count(*) AS listings,
            count(*) FILTER (availability IS NULL) AS available, avg({duckdb_sql.rating("review_stars")}) AS avg_rating

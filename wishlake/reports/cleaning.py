@@ -13,6 +13,7 @@ from wishlake.functions import cleaners
 from wishlake.functions.cleaners import PORTUGUESE_MONTHS
 from wishlake.functions.times import STAGING_ZONE, convert_zone, stated_zone
 from wishlake.functions.values import flag_absent
+from wishlake.operators.columns import with_column_once
 from wishlake.reports.facts import read_listings
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT
 
@@ -27,24 +28,42 @@ def compare_rules(texts: DataFrame, cleaner: Callable[..., Column]) -> DataFrame
     return texts.withColumns({"repaired": cleaner("raw_text"), "compat": cleaner("raw_text", compat=True)})
 
 
-def cleaning_losses(listings: DataFrame, compat: bool = False) -> DataFrame:
-    """For each load and text field, how many values were ``present`` and how many of those cleaning ``lost``."""
-    cleaned = {
+def cleaned_fields(compat: bool = False) -> dict[str, Column]:
+    """What cleaning reads from each raw text field; null where it reads nothing."""
+    return {
         "createdat": cleaners.clean_timestamp("createdat", compat),
         "added_date": cleaners.clean_long_date("added_date", compat=compat),
         "availability": cleaners.clean_promised_date("availability", compat=compat),
         "review_stars": cleaners.clean_rating("review_stars", missing=None, compat=compat),
     }
-    fields = [
-        F.struct(
-            F.lit(name).alias("field_name"), F.count(name).alias("present"), (F.count(name) - F.count(value)).alias("lost")
-        )
-        for name, value in cleaned.items()
-    ]
-    loads = listings.groupBy(F.col(BATCH_ID).alias("batch_id")).agg(F.array(*fields).alias("fields"))
+
+
+def cleaning_losses(listings: DataFrame, compat: bool = False) -> DataFrame:
+    """For each load and text field, how many values were ``present`` and how many of those cleaning ``lost``."""
+
+    def counts(name: str, cleaned: Column) -> Column:
+        present = F.count(name)
+        lost = present - F.count(cleaned)
+        return F.struct(F.lit(name).alias("field_name"), present.alias("present"), lost.alias("lost"))
+
+    fields = F.array(*(counts(name, cleaned) for name, cleaned in cleaned_fields(compat).items()))
+    loads = listings.groupBy(F.col(BATCH_ID).alias("batch_id")).agg(fields.alias("fields"))
     return loads.select("batch_id", F.inline("fields"))
 
 
+def lost_wordings(listings: DataFrame, compat: bool = False) -> DataFrame:
+    """The texts that cleaning loses, grouped by ``shape`` (every digit as 9), with the loads in which they occur."""
+    lost = [F.when(cleaned.isNull(), F.col(name)).alias(name) for name, cleaned in cleaned_fields(compat).items()]
+    texts = with_column_once(listings, "lost", F.struct(*lost)).select(BATCH_ID, "lost.*")
+    cells = texts.unpivot(BATCH_ID, None, "field_name", "raw_text").where("raw_text IS NOT NULL")
+    return cells.groupBy("field_name", F.translate("raw_text", "012345678", "9" * 9).alias("shape")).agg(
+        F.count("*").alias("listings"),
+        F.min("raw_text").alias("example"),
+        F.min(BATCH_ID).alias("first_batch_id"),
+        F.max(BATCH_ID).alias("last_batch_id"),
+    )
+
+
 def times_across_zones(listings: DataFrame, zone: str = STAGING_ZONE) -> DataFrame:
     """Each delivery's crawl time in UTC, by the offset it states or else by ``zone``, and its load time in ``zone``."""
     deliveries = listings.select(DELIVERY_ID, "createdat", EMITTED_AT).distinct()
@@ -83,6 +102,11 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_losses(read_listings(spark, data_dir))
 
 
+def unreadable_text_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wordings that cleaning cannot read, which show what a cleaner should learn to read next."""
+    return lost_wordings(read_listings(spark, data_dir))
+
+
 def localize_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl times in UTC and load times in São Paulo, across the changes to and from summer time."""
     return times_across_zones(read_listings(spark, data_dir))
@@ -114,18 +138,29 @@ CLEAN_RATING_SQL = f"""
     FROM {_texts_sql("review_stars")}
 """
 
+_CLEANED_FIELDS_SQL = {
+    "createdat": duckdb_sql.crawl_time("createdat"),
+    "added_date": duckdb_sql.long_date("added_date"),
+    "availability": duckdb_sql.promised_date("availability"),
+    "review_stars": duckdb_sql.rating("review_stars"),
+}
+
 CLEANING_LOSS_REPORT_SQL = " UNION ALL ".join(
     f"""
     SELECT _airbyte_batch_id AS batch_id, '{name}' AS field_name, count({name}) AS present,
-           count({name}) FILTER ({read(name)} IS NULL) AS lost
+           count({name}) FILTER ({cleaned} IS NULL) AS lost
     FROM bronze_listings GROUP BY batch_id
     """
-    for name, read in {
-        "createdat": duckdb_sql.crawl_time,
-        "added_date": duckdb_sql.long_date,
-        "availability": duckdb_sql.promised_date,
-        "review_stars": duckdb_sql.rating,
-    }.items()
+    for name, cleaned in _CLEANED_FIELDS_SQL.items()
+)
+
+UNREADABLE_TEXT_SHAPES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS field_name, regexp_replace({name}, '[0-9]', '9', 'g') AS shape, count(*) AS listings,
+           min({name}) AS example, min(_airbyte_batch_id) AS first_batch_id, max(_airbyte_batch_id) AS last_batch_id
+    FROM bronze_listings WHERE {name} IS NOT NULL AND {cleaned} IS NULL GROUP BY shape
+    """
+    for name, cleaned in _CLEANED_FIELDS_SQL.items()
 )
 
 # DuckDB gives a repeated time the later offset. São Paulo repeats only hour 23, so that takes an earlier offset.

@@ -24,8 +24,8 @@ RATING_BANDS = ("unrated", "under_3", "from_3", "from_4", "from_4_5", "over_5")
 FILTER_COLUMNS = ("category", "title", "availability")
 
 
-def chart_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly metrics of in-stock listings for the five largest categories, and each one's share of its week."""
+def weekly_leaders(listings: DataFrame, series: int = 5) -> DataFrame:
+    """Weekly metrics of in-stock listings for the largest categories, and each one's share among them that week."""
     chart = Chart(
         metrics={
             "listings": F.count("*"),
@@ -37,16 +37,16 @@ def chart_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
         grain="week",
         time_label="week_start",
         where="category IS NOT NULL AND availability IS NULL",
-        series_limit=5,
+        series_limit=series,
     )
-    points = chart_data(crawled(read_listings(spark, data_dir)), chart)
-    return points.withColumn("week_share", F.col("listings") / F.sum("listings").over(Window.partitionBy("week_start")))
+    week_total = F.sum("listings").over(Window.partitionBy("week_start"))
+    return chart_data(crawled(listings), chart).withColumn("week_share", F.col("listings") / week_total)
 
 
-def chart_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_on_week(listings: DataFrame) -> DataFrame:
     """Daily listings and mean price for each category against the same day a week earlier, with a running total."""
     metrics = {"listings": F.count("*"), "avg_price": F.avg(usable_amount("price"))}
-    points = chart_data(crawled(read_listings(spark, data_dir)), Chart(metrics, by=["category", "crawl_date"]))
+    points = chart_data(crawled(listings), Chart(metrics, by=["category", "crawl_date"]))
     compared = with_earlier_values(points, "category", "crawl_date", 7, {name: f"{name}_week_ago" for name in metrics})
     return compared.withColumns(
         {
@@ -56,8 +56,8 @@ def chart_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chart_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings by category and rating band."""
+def rating_bands(listings: DataFrame) -> DataFrame:
+    """Each category's listings in one column for each of ``RATING_BANDS``."""
     rating = F.col("rating")
     band = (
         F.when(rating.isNull(), "unrated")
@@ -67,29 +67,64 @@ def chart_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(rating <= 5, "from_4_5")
         .otherwise("over_5")
     )
-    rated = read_listings(spark, data_dir).withColumn("rating", clean_rating("review_stars", missing=None))
+    rated = listings.withColumn("rating", clean_rating("review_stars", missing=None))
     return pivot_counts(rated, "category", band, RATING_BANDS, total="listings")
 
 
+def price_histogram(listings: DataFrame) -> DataFrame:
+    """Each category's usable prices in bins of 50 reais; the last holds everything from 1,000 up."""
+    return histogram(priced(listings), "category", "price", width=50, bins=21, count="listings")
+
+
+def price_boxes(listings: DataFrame) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of each category's usable prices."""
+    return box_plot(priced(listings), "category", "price", count="priced")
+
+
+def price_lines(listings: DataFrame) -> DataFrame:
+    """One price a day for each product, the last one being carried across days without a crawl."""
+    prices = daily_prices(listings).withColumnsRenamed({"crawl_date": "price_date"})
+    return fill_forward(prices, "product_id", "price_date")
+
+
+def filter_lists(listings: DataFrame, length: int = 100) -> DataFrame:
+    """The most frequent categories, titles and availability messages."""
+    return frequent_values(listings, FILTER_COLUMNS, length, count="listings")
+
+
+def chart_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line chart of the five largest categories."""
+    return weekly_leaders(read_listings(spark, data_dir))
+
+
+def chart_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart that compares each day with the week before."""
+    return week_on_week(read_listings(spark, data_dir))
+
+
+def chart_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pivot table of categories and rating bands."""
+    return rating_bands(read_listings(spark, data_dir))
+
+
 def chart_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's prices in bins of 50 reais; the last holds everything from 1,000 up."""
-    return histogram(priced(read_listings(spark, data_dir)), "category", "price", width=50, bins=21, count="listings")
+    """The price histogram of each category."""
+    return price_histogram(read_listings(spark, data_dir))
 
 
 def chart_box_plot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact price quartiles, whiskers and outlier counts for each category."""
-    return box_plot(priced(read_listings(spark, data_dir)), "category", "price", count="priced")
+    """The box plot of each category's prices."""
+    return price_boxes(read_listings(spark, data_dir))
 
 
 def chart_resample_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One price a day for each product, the last one being carried across days without a crawl."""
-    prices = daily_prices(read_listings(spark, data_dir)).withColumnsRenamed({"crawl_date": "price_date"})
-    return fill_forward(prices, "product_id", "price_date")
+    """The gapless price line of each product."""
+    return price_lines(read_listings(spark, data_dir))
 
 
 def dashboard_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most frequent categories, titles and availability messages, to fill the filter lists."""
-    return frequent_values(read_listings(spark, data_dir), FILTER_COLUMNS, limit=100, count="listings")
+    """The values that fill the dashboard's filter lists."""
+    return filter_lists(read_listings(spark, data_dir))
 
 
 CHART_TIME_SERIES_SQL = f"""

@@ -15,6 +15,7 @@ from wishlake.reports.facts import crawled, read_listings
 from wishlake.scratch import stash
 from wishlake.sources.bronze import EMITTED_AT
 from wishlake.sources.documents import parse_all_members, parse_lines
+from wishlake.sources.pages import WISHLIST_LAYOUT, PageLayout, failure_reason
 
 
 def document_fields(lines: DataFrame) -> DataFrame:
@@ -76,6 +77,18 @@ def crawl_gaps(listings: DataFrame) -> DataFrame:
     )
 
 
+def fetch_outcomes(pages: DataFrame, layout: PageLayout = WISHLIST_LAYOUT) -> DataFrame:
+    """Each day's fetches by ``outcome``, with the lists and entries that they cover and their share of the day."""
+    entries = F.when(F.col("http_status") == 200, F.regexp_count("html", F.lit(layout.entry)))
+    outcome = F.coalesce(failure_reason(layout), F.lit("staged"))
+    days = pages.groupBy(F.to_date("fetched_at").alias("fetch_date"), outcome.alias("outcome")).agg(
+        F.count("*").alias("pages"),
+        F.count_distinct("wishlist_id").alias("wishlist_count"),
+        F.zeroifnull(F.sum(entries)).alias("entries"),
+    )
+    return days.withColumn("day_share", F.col("pages") / F.sum("pages").over(Window.partitionBy("fetch_date")))
+
+
 def weekly_run_stats(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """Runs, errors, run times and the last outcome of each rule in each week. Negative run times are ignored."""
     seconds = F.when(F.col("ended_at") >= F.col("started_at"), seconds_between("started_at", "ended_at")).cast("double")
@@ -110,6 +123,11 @@ def crawl_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_gaps(read_listings(spark, data_dir))
 
 
+def crawl_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the crawler's fetches turn out each day, so that blocking or a new page layout gets noticed."""
+    return fetch_outcomes(read_table(spark, data_dir, "crawled_pages"))
+
+
 def report_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly failure counts and run times of each scheduled alert or report."""
     return weekly_run_stats(read_table(spark, data_dir, "report_logs"), read_table(spark, data_dir, "alert_rules"))
@@ -160,6 +178,18 @@ CRAWL_GAP_REPORT_SQL = f"""
     SELECT * FROM steps JOIN usual USING (wishlist_id) WHERE gap_days > usual_days
 """
 
+CRAWL_HEALTH_REPORT_SQL = """
+    SELECT fetched_at::DATE AS fetch_date,
+           CASE WHEN http_status IS NULL THEN 'no response' WHEN http_status <> 200 THEN 'status ' || http_status
+                WHEN html IS NULL THEN 'no body' WHEN found = 0 THEN 'no entries' ELSE 'staged' END AS outcome,
+           count(*) AS pages, count(DISTINCT wishlist_id) AS wishlist_count,
+           coalesce(sum(found) FILTER (http_status = 200), 0)::BIGINT AS entries,
+           count(*) / sum(count(*)) OVER (PARTITION BY fetch_date) AS day_share
+    FROM (SELECT *, len(regexp_extract_all(html, '(?s)<li data-product="[0-9]{1,18}">.*?</li>')) AS found
+          FROM crawled_pages)
+    GROUP BY fetch_date, outcome
+"""
+
 REPORT_RUN_STATS_SQL = """
     SELECT rule_id, date_trunc('week', scheduled_at)::DATE AS week_start, rule_name, count(*) AS runs,
            count(*) FILTER (outcome = 'error') AS errors,

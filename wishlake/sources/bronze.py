@@ -50,9 +50,10 @@ def land_batch(
 
 def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` the table does not hold: what is left to load from a source that has no batches."""
-    if not table.exists():
+    stored = table.read() if table.exists() else None
+    if stored is None or key not in stored.columns:
         return rows
-    return join_on(rows, table.read().select(key).distinct(), [key], "left_anti")
+    return join_on(rows, stored.select(key).distinct(), [key], "left_anti")
 
 
 def load_date() -> Column:

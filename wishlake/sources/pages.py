@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from wishlake.datasets import lake_over
 from wishlake.functions.documents import make_document_id
 from wishlake.functions.text import parse_reais, visible_text
-from wishlake.functions.times import STAGING_ZONE, convert_zone, to_epoch_seconds, whole_seconds_text
+from wishlake.functions.times import STAGING_ZONE, convert_zone, to_epoch_seconds, wall_time, whole_seconds_text
 from wishlake.lake import QUARANTINE, STAGING, Lake, Table
 from wishlake.sources.bronze import not_yet_in
+from wishlake.sources.documents import EXPORTS
 
 PAGES = "pages"
 DOCUMENTS = "documents"
@@ -74,15 +76,18 @@ def extract_entries(pages: DataFrame, layout: PageLayout = WISHLIST_LAYOUT) -> D
     return entries.select("page_id", (F.col("position") + 1).alias("entry_no"), "wishlist_id", "fetched_at", *fields)
 
 
-def failed_pages(pages: DataFrame, layout: PageLayout = WISHLIST_LAYOUT) -> DataFrame:
-    """The pages that give no entries, with the reason."""
-    reason = (
+def failure_reason(layout: PageLayout = WISHLIST_LAYOUT) -> Column:
+    """Why a page gives no entries; null if it gives some."""
+    return (
         F.when(F.isnull("http_status"), "no response")
         .when(F.col("http_status") != 200, F.format_string("status %d", "http_status"))
         .when(F.isnull("html"), "no body")
         .when(~F.col("html").rlike(layout.entry), "no entries")
     )
-    return pages.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
+def failed_pages(pages: DataFrame, layout: PageLayout = WISHLIST_LAYOUT) -> DataFrame:
+    return pages.withColumn("reason", failure_reason(layout)).where(F.isnotnull("reason"))
 
 
 def as_documents(entries: DataFrame, zone: str = STAGING_ZONE) -> DataFrame:
@@ -106,6 +111,21 @@ def stage_pages(lake: Lake, layout: PageLayout = WISHLIST_LAYOUT) -> Table:
     return documents
 
 
+def export_staged(lake: Lake, batch_id: int, exported_at: datetime) -> bool:
+    """Hand over for landing the documents that no export has had yet. Returns False if the batch id is taken."""
+    exports = lake.table(STAGING, EXPORTS)
+    documents = lake.table(STAGING, DOCUMENTS).read()
+    lines = documents.select(
+        F.xxhash64("_id").alias("line_id"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        wall_time(exported_at).alias("exported_at"),
+        "stored_at",
+        "body",
+        "page_id",
+    )
+    return bool(exports.append(not_yet_in(exports, lines, "page_id"), batch_id))
+
+
 def crawl_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the entries of the crawled pages, and return what the stored JSON documents hold."""
     documents = stage_pages(lake_over(spark, data_dir, "crawled_pages")).read()
