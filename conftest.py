@@ -1,0 +1,37 @@
+"""Fixtures for all tests in the repository."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.awkward_tables import awkward_rows, write_data_folder
+from tests.support import data_folder, start_spark
+from wishlake import Lake
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = start_spark(tmp_path_factory.mktemp("spark"))
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def data_dirs(awkward_dir, empty_dir):
+    """Ordinary tables, tables full of edge cases, and tables without rows."""
+    return [data_folder("sf0.01"), awkward_dir, empty_dir]

@@ -2,24 +2,71 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import pkgutil
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import ModuleType
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BRONZE_SCHEMA = (
-    "_airbyte_ab_id string, _airbyte_emitted_at timestamp_ntz, _airbyte_batch_id bigint,"
-    " _airbyte_additional_properties string, _id string, wishlist_id bigint, product_id bigint, title string,"
-    " category string, price double, createdat string, added_date string, availability string, review_stars string,"
-    " review_count bigint, sellers_price double, delivery_price double"
-)
+from wishlake import Table
+from wishlake.lake.files import Folder
+
+SCHEMAS = {
+    "bronze_listings": (
+        "_airbyte_ab_id string, _airbyte_emitted_at timestamp_ntz, _airbyte_batch_id bigint,"
+        " _airbyte_additional_properties string, _id string, wishlist_id bigint, product_id bigint, title string,"
+        " category string, price double, createdat string, added_date string, availability string,"
+        " review_stars string, review_count bigint, sellers_price double, delivery_price double"
+    ),
+    "staged_documents": (
+        "line_id bigint, batch_id bigint, exported_at timestamp_ntz, stored_at timestamp_ntz, body string"
+    ),
+    "crawled_pages": (
+        "page_id bigint, wishlist_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string"
+    ),
+    "uploaded_files": "upload_id bigint, file_name string, seller string, uploaded_at timestamp_ntz, csv_text string",
+    "products": (
+        "product_id bigint, title string, publisher string, category_id bigint, list_price decimal(10,2),"
+        " updated_at timestamp_ntz, released_on date, is_active boolean, replaced_by bigint, blurb string"
+    ),
+    "product_changes": (
+        "change_id bigint, batch_id bigint, changed_at timestamp_ntz, change_type string, product_id bigint,"
+        " title string, publisher string, category_id bigint, list_price decimal(10,2)"
+    ),
+    "wishlists": (
+        "wishlist_id bigint, list_name string, state_code string, budget decimal(10,2), opened_at timestamp_ntz,"
+        " closed_at timestamp_ntz"
+    ),
+    "price_watches": (
+        "watch_id bigint, wishlist_id bigint, product_id bigint, target_price double, valid_from date, valid_to date"
+    ),
+    "categories": "category_id bigint, parent_id bigint, category_name string",
+    "alert_rules": (
+        "rule_id bigint, rule_name string, metric string, category string, comparator string, threshold double,"
+        " is_active boolean, grace_days int, log_retention_days int"
+    ),
+    "report_logs": (
+        "log_id bigint, rule_id bigint, scheduled_at timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz,"
+        " outcome string, error_message string"
+    ),
+}
+BRONZE_SCHEMA = SCHEMAS["bronze_listings"]
+
+Job = Callable[[SparkSession, str], DataFrame]
 
 
 def data_folder(name: str) -> str:
@@ -80,6 +127,25 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """A frame that can be planned but whose tasks raise ``planted failure``."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "planted failure").isNull())
+
+
+@contextmanager
+def stopping_before_publish(table: Table) -> Iterator[None]:
+    """Expect a job to be stopped after it has written data files for ``table``, just before they become visible."""
+    create_json = Folder.create_json
+
+    def create_or_stop(folder: Folder, name: str, content) -> None:
+        if folder.uri == table.path:
+            raise OSError("planted stop")
+        create_json(folder, name, content)
+
+    with mock.patch.object(Folder, "create_json", create_or_stop), pytest.raises(Exception, match="planted stop"):
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -107,6 +173,31 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Job, sql: str, data_dirs: Sequence[str]) -> None:
+    """Small jobs spend their time planning, so the data folders are checked side by side."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))
+
+
+def jobs_with_sql(package: ModuleType) -> list:
+    """Test parameters for every function in a package that has a ``<NAME>_SQL`` constant beside it."""
+    found = []
+    for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+        members = vars(importlib.import_module(entry.name))
+        for name, job in members.items():
+            if getattr(job, "__module__", None) == entry.name and f"{name.upper()}_SQL" in members:
+                found.append(pytest.param(job, members[f"{name.upper()}_SQL"], id=name))
+    return found
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

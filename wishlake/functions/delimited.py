@@ -18,7 +18,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _SHAPES = {
     T.LongType: r"\d{1,18}",
     T.IntegerType: r"\d{1,9}",
-    T.DoubleType: r"\d+(?:\.\d+)?(?:[eE][+-]?\d+)?",
+    T.DoubleType: r"\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|Infinity|NaN",
     T.BooleanType: r"(?i:true|false)",
     T.DateType: _DATE,
     T.TimestampNTZType: _DATE + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?",

@@ -22,6 +22,8 @@ LOGS = "logs"
 SCRATCH = "scratch"
 CACHE = "cache"
 
+_NAME = re.compile(r"\w[\w.+-]*")
+
 # Temporary views belong to the session, which several lakes and threads may share.
 _view_lock = threading.RLock()
 _bound_views: set[str] = set()
@@ -47,7 +49,7 @@ class Lake:
     def path(self, *names: str) -> str:
         """A path below the root. Names are checked, so none can lead out of the lake."""
         for name in names:
-            if not re.fullmatch(r"\w[\w.+-]*", name):
+            if not _NAME.fullmatch(name):
                 raise ValueError(f"{name!r} is not usable as a name in the lake")
         return "/".join([self.root, *names])
 
@@ -92,7 +94,7 @@ class Lake:
             (zone, name)
             for zone in self._folder.entries(folders_only=True)
             for name in self._folder.entries(zone, folders_only=True)
-            if is_wanted(view_name(zone, name))
+            if _NAME.fullmatch(zone) and _NAME.fullmatch(name) and is_wanted(view_name(zone, name))
         ]
         candidates = {address: self.table(*address) for address in addresses}
         found = {address: table for address, table in candidates.items() if table.exists()}

@@ -23,6 +23,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path(""))
+
     def entries(self, name: str = "", folders_only: bool = False) -> list[str]:
         """The sorted names in a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):

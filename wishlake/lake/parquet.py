@@ -4,21 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wishlake.lake.files import Folder
 
-
-def has_plain_subfolders(spark: SparkSession, path: str) -> bool:
-    """Whether files lie in subfolders that are not ``column=value`` partitions, which Spark would skip."""
-    return any("=" not in name for name in Folder(spark, path).entries(folders_only=True))
+# By default a file stream skips files that are a week older than its newest, as a late copy can be.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path`` with the union of their stored schemas; a column that a file lacks is null."""
-    return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=has_plain_subfolders(spark, path))
+    return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=_has_plain_subfolders(Folder(spark, path)))
+
+
+def stream_parquet_folder(
+    spark: SparkSession, path: str, schema: StructType | str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream every file at or under ``path``, with ``column=value`` subfolders as columns."""
+    folder = Folder(spark, path)
+    if folder.is_file():
+        parent, _, name = folder.absolute_uri().rpartition("/")
+        return stream_parquet_glob(spark, f"{parent}/{{{name}}}", schema, max_files_per_batch)
+    reader = _stream_reader(spark, schema, max_files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=_has_plain_subfolders(folder))
+
+
+def stream_parquet_glob(
+    spark: SparkSession, pattern: str, schema: StructType | str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the files at or under the paths that a glob matches, which may be none."""
+    return _stream_reader(spark, schema, max_files_per_batch).parquet(pattern, recursiveFileLookup=True)
 
 
 def listing_digest(spark: SparkSession, path: str) -> int | None:
     """A number that changes when a file under ``path`` is added, removed or rewritten. No file is opened."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _stream_reader(spark: SparkSession, schema: StructType | str, max_files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
+def _has_plain_subfolders(folder: Folder) -> bool:
+    """Whether there are subfolders that are not ``column=value`` partitions, which Spark would skip."""
+    return any("=" not in name for name in folder.entries(folders_only=True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wishlake.lake.files import Folder
-from wishlake.lake.parquet import has_plain_subfolders, listing_digest, read_parquet_folder
+from wishlake.lake.parquet import listing_digest, read_parquet_folder, stream_parquet_folder, stream_parquet_glob
 from wishlake.lake.versions import DATA, MissingVersionError, Version, VersionFiles, new_data_folder
 from wishlake.operators.columns import quoted, widen_schema
 
@@ -37,7 +37,9 @@ class Table:
         return f"Table({self.path!r})"
 
     def current(self) -> Version:
-        return self._versions.latest() or Version(external=self._folder.absolute_uri() if self._folder.entries() else None)
+        if latest := self._versions.latest():
+            return latest
+        return Version(external=self._folder.absolute_uri()) if self._folder.entries() else Version()
 
     def exists(self) -> bool:
         return self.current() != Version()
@@ -81,24 +83,17 @@ class Table:
     def stream(self, schema: StructType | str, max_files_per_batch: int | None = None) -> DataFrame:
         """The external folder and the batches appended so far, as a file stream.
 
-        Unfinished batches are never read. Rewrites such as compaction add nothing, since they bring no new rows.
+        Unfinished batches are never read. Rewrites, such as compaction or deletion, neither add to it nor take from it.
         """
         version = self.current()
         if not version.external and not version.batches:
             raise MissingVersionError(f"{self.path} has neither appended batches nor plain files to stream")
 
-        def files(path: str, recursive: bool) -> DataFrame:
-            reader = self.spark.readStream.schema(schema)
-            if max_files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-            return reader.parquet(path, recursiveFileLookup=recursive)
-
         # A stream must keep the same sources over restarts, so both are there even when one has no files.
-        external = version.external or self.path
         appended = ",".join(folder for folder in version.batches.values() if folder) or "none"
-        return files(external, has_plain_subfolders(self.spark, external)).unionByName(
-            files(f"{self.path}/{{{appended}}}", recursive=True)
-        )
+        external = stream_parquet_folder(self.spark, version.external or self.path, schema, max_files_per_batch)
+        batches = stream_parquet_glob(self.spark, f"{self.path}/{{{appended}}}", schema, max_files_per_batch)
+        return external.unionByName(batches)
 
     def register(self, path: str) -> Version:
         """Publish an existing Parquet file or folder as this table, without copying it."""
@@ -120,7 +115,8 @@ class Table:
     ) -> Version:
         """Replace rows and schema together. ``rows`` may be computed from this very table.
 
-        ``check`` is given the rows as written, and stops their publication by raising.
+        ``check`` is given the rows as written, and stops their publication by raising. An external folder is replaced
+        too: files that are added to it later no longer belong to the table.
         """
         base = self.current()
         written = self._write(rows, partition_by)
@@ -152,14 +148,17 @@ class Table:
     ) -> list[str]:
         """Add the batches that the table does not have yet, and return their ids. Batches may add columns.
 
-        ``batch`` is one id for all the rows, or a column of ids to land many batches in a single pass. Without
-        it the rows are always added.
+        ``batch`` is one id for all the rows, or an integer column of ids to land many batches in a single pass.
+        Without it the rows are always added.
         """
         base = self.current()
-        batch = f"append-{base.number + 1}" if batch is None else batch
+        added: dict[str, str | None] = {}
         if isinstance(batch, Column):
-            label, added = F.coalesce(batch.cast("string"), F.raise_error("A batch id is null")), {}
-            rows = rows.where(batch.isNull() | ~batch.isin(list(base.batches))) if base.batches else rows
+            label = F.coalesce(batch.cast("string"), F.raise_error("A batch id is null"))
+            landed = [int(name) for name in base.batches if name.removeprefix("-").isdecimal()]
+            rows = rows.where(batch.isNull() | ~batch.isin(landed)) if landed else rows
+        elif batch is None:
+            label = F.lit(f"append-{base.number + 1}")
         elif str(batch) in base.batches:
             return []
         else:
@@ -168,7 +167,8 @@ class Table:
         written = self._write(rows, label)
         added |= {_partition_of(folder): folder for folder in written.folders}
         if added or base == Version():
-            self._publish(base, written, base.folders + written.folders, notes, schema=schema, batches=base.batches | added)
+            folders = base.folders + written.folders
+            self._publish(base, written, folders, notes, schema=schema, batches=base.batches | added)
         return list(added)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -176,6 +176,8 @@ class Table:
 
         Removing them is left to the lake's owner, who knows whether a reader, writer or stream is still at work.
         """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
         kept = [self._versions.get(number) for number in self.versions()[-keep_versions:]]
         used = {folder for version in kept for folder in version.folders}
         writes = [f"{DATA}/{name}" for name in self._folder.entries(DATA)]

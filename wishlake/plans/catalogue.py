@@ -25,13 +25,13 @@ def is_delete() -> Column:
 
 def winning_changes(feed: DataFrame) -> DataFrame:
     """The last change of each product by log position, however late or often the feed has delivered it."""
-    changes = feed.select("product_id", "change_id", "change_type", *TRACKED, F.col("changed_at").alias("updated_at"))
-    return latest_per_key(changes, ["product_id"], ["change_id"])
+    return latest_per_key(feed, ["product_id"], ["change_id"])
 
 
 def merge_change_batch(catalogue: Table, changes: DataFrame) -> None:
     """Publish the catalogue with a batch applied as it stands. One that repeats a product is refused unwritten."""
-    catalogue.overwrite(merge_rows(catalogue.read(), changes, ["product_id"], delete=is_delete()))
+    dated = changes.withColumnsRenamed({"changed_at": "updated_at"})
+    catalogue.overwrite(merge_rows(catalogue.read(), dated, ["product_id"], delete=is_delete()))
 
 
 def merge_change_feed(catalogue: Table, feed: DataFrame) -> None:

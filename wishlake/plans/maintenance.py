@@ -87,10 +87,10 @@ def publish_latest_deliveries(lake: Lake, name: str = "listings") -> Table:
 
 
 def inventory(lake: Lake) -> DataFrame:
-    """Offer every table found in storage to SQL, and list them with their size as SQL clients see it."""
+    """Offer every table found in storage to SQL, and list them with their sizes."""
     sizes = []
-    for (zone, name), view in lake.expose().items():
-        rows = lake.spark.table(view)
+    for zone, name in lake.expose():
+        rows = lake.table(zone, name).read()
         sizes.append(rows.select(F.lit(zone), F.lit(name), F.lit(len(rows.columns)), F.count("*")))
     return reduce(DataFrame.union, sizes, lake.spark.read.schema(_INVENTORY_SCHEMA).parquet())
 

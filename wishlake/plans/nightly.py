@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ class RunLog:
     """What each attempt at each stage of a run came to, kept in the lake as one small file for each attempt."""
 
     def __init__(self, lake: Lake, run_id: str):
-        self._folder = Folder(lake.spark, lake.path("_runs", run_id))
+        self._folder = Folder(lake.spark, f"{lake.path('_runs')}/run={quote(run_id, safe='')}")
 
     def outcomes(self) -> list[dict[str, Any]]:
         return [self._folder.read_json(name) for name in self._folder.entries()]

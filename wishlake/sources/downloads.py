@@ -35,6 +35,9 @@ _FORMAT_OPTIONS = {
 }
 EXPORT_FORMATS = tuple(_FORMAT_OPTIONS)
 
+# A CSV export of one column gets this empty second one. A null would otherwise be a blank line, which is skipped.
+_PADDING = "(empty)"
+
 LISTING_EXPORT = """
     SELECT _id, _airbyte_emitted_at AS loaded_at, product_id, title, price, added_date, availability
     FROM bronze_listings
@@ -51,6 +54,8 @@ def export(rows: DataFrame, path: str, file_format: str) -> str:
     target = Folder(rows.sparkSession, path)
     versions = VersionFiles(target)
     base, folder = versions.latest() or Version(), new_data_folder()
+    if file_format == "csv" and len(rows.columns) == 1:
+        rows = rows.withColumn(_PADDING, F.lit(None).cast("string"))
     rows.write.save(f"{target.uri}/{folder}", format=file_format, **_FORMAT_OPTIONS[file_format])
     versions.publish(base, folders=[folder], schema=rows.schema.jsonValue(), notes={"format": file_format})
     return f"{target.uri}/{folder}"
@@ -66,7 +71,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(StructType.fromJson(version.schema)).options(**_FORMAT_OPTIONS[file_format])
     # The CSV reader keeps empty text apart from null only if its marker for null is text that never occurs.
     reader = reader.options(mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    return reader.load([f"{source.uri}/{folder}" for folder in version.folders], format=file_format)
+    return reader.load([f"{source.uri}/{folder}" for folder in version.folders], format=file_format).drop(_PADDING)
 
 
 def export_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wishlake.functions.delimited import is_blank
+from wishlake.functions.documents import enclosed_object, parse_enclosed
 from wishlake.lake import BRONZE, QUARANTINE, Lake
 from wishlake.operators.columns import with_column_once
 from wishlake.sources.bronze import land_batch
@@ -50,6 +51,7 @@ def land_files(
 def _parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     with_corrupt = T.StructType([*schema, T.StructField("corrupt_line", T.StringType())])
     record = F.from_json("line", with_corrupt, {"columnNameOfCorruptRecord": "corrupt_line"})
-    parsed = with_column_once(lines, "record", record)
-    good = F.when(F.isnull("record.corrupt_line"), F.col("record").dropFields("corrupt_line"))
-    return record_or_line(parsed.withColumn("record", good))
+    parsed = with_column_once(lines, "record", record).withColumn("enclosed", parse_enclosed("line", names=[]))
+    is_good = F.isnull("record.corrupt_line") & enclosed_object("enclosed").isNotNull()
+    good = F.when(is_good, F.col("record").dropFields("corrupt_line"))
+    return record_or_line(with_column_once(parsed, "record", good).drop("enclosed"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wishlake import duckdb_sql
 from wishlake.datasets import empty_lake
-from wishlake.functions.times import floor_to_seconds, period_start, seconds_between
+from wishlake.functions.times import floor_to_seconds, period_start, seconds_between, to_epoch_seconds
 from wishlake.functions.values import usable_amount
 from wishlake.lake import REPORTS, Table
 from wishlake.reports.facts import crawled
@@ -19,6 +19,8 @@ from wishlake.streaming.runner import fold_batch, run_available
 
 SESSION_GAP_SECONDS = 300
 
+_WEEK_SECONDS = 7 * 86_400
+
 
 def update_sliding_stats(bronze: DataFrame, target: Table, length: str = "24 hours", slide: str = "6 hours") -> None:
     """Keep listing and stock-out counts and the lowest price for each category and sliding window of crawl time."""
@@ -45,10 +47,9 @@ def update_sliding_stats(bronze: DataFrame, target: Table, length: str = "24 hou
 def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
     """Keep each wish list's sessions: runs of listings crawled at most ``gap_seconds`` apart.
 
-    A session is stored under the month in which it stops accepting rows. A late row can extend or join only sessions
-    stored under its own month or a later one, so earlier months are neither read nor written.
+    Sessions are stored by the week in which they end. A row can extend or join only sessions that end shortly before
+    it or later, so the weeks before a batch's oldest row are neither read nor written.
     """
-    gap = timedelta(seconds=gap_seconds)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Rows in the same span of the gap's length always share a session, so a busy list shrinks before any window.
@@ -59,15 +60,14 @@ def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = S
             F.count("*").alias("listings"),
             F.count("availability").alias("unavailable"),
         )
-        closing_month = period_start(F.col("last_crawled") + F.lit(gap), "month")
+        last_week = F.floor(to_epoch_seconds("last_crawled") / _WEEK_SECONDS)
         join = partial(join_sessions, gap_seconds=gap_seconds)
-        fold_batch(target, pieces.drop("span"), batch_id, join, closing_month, months_within_reach)
+        fold_batch(target, pieces.drop("span"), batch_id, join, last_week, weeks_within_reach)
 
-    def months_within_reach(touched: set[str]) -> set[str]:
-        # A piece starts less than two gaps before it closes.
-        earliest = date.fromisoformat(min(touched))
-        reach = min(2 * gap + timedelta(days=1), earliest - date.min)
-        return {month for month in target.partitions() if month >= (earliest - reach).replace(day=1).isoformat()}
+    def weeks_within_reach(touched: set[str]) -> set[str]:
+        # A piece is shorter than a gap, and reaches back by another gap.
+        earliest = min(map(int, touched)) - math.ceil(2 * gap_seconds / _WEEK_SECONDS)
+        return {week for week in target.partitions() if int(week) >= earliest}
 
     run_available(bronze, target, apply_batch)
 
