@@ -10,17 +10,14 @@ from math import inf, nan
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tests.support import SCHEMAS
+from tests.support import SCHEMAS, arrow_table
 
 AMOUNTS = [None, nan, inf, -inf, 0.0, -5.0, 0.1 + 0.2, 49.99, 50.0, 50.0, 75.5, 99.9, 999.99, 1000.0, 1e6]
 DECIMALS = [None, Decimal("0.00"), Decimal("-1.00"), Decimal("50.00"), Decimal("50.00"), Decimal("99999999.99")]
-CATEGORIES = [None, "", "Dados", "Dados", "dados", "Dados ", "Família", "Família", "\uff5e", "🎲"]
-TITLES = [None, "", " Ação & Reação! ", "Ação", 'a,"b"\\', "two\r\nlines\n", "\r", "🎲", "İß", "x" * 5000]
+CATEGORIES = [None, "", "Dados", "Dados", "dados", "Dados ", "Família", "Fami\u0301lia", "\uff5e", "🎲"]
+TITLES = [None, "", " Ação & Reação! ", "Ac\u0327a\u0303o", 'a,"b"\\', "two\r\nlines\n", "\r", "🎲", "İß", "x" * 5000]
 CRAWL_TIMES = [
     None,
     "",
@@ -48,8 +45,8 @@ ADDED_DATES = [
     "ontem",
     "Item adicionado 05 de março de 2018",
     "5 de MARÇO de 2018.",
-    "05 de março de 2018",
-    "05 de maio de 2018",
+    "05 de marc\u0327o de 2018",
+    "05\u00a0de maio de 2018",
     "115 de maio de 2018",
     "31 de fevereiro de 2018 ou 01 de março de 2018",
     "15 de 3 de 2018",
@@ -71,7 +68,7 @@ MESSAGES = [
     "Disponível em 31/11/2018.",
     "Disponível em 20/12/2018\n.",
 ]
-RATINGS = [None, "", "4.5 de 5", "4,5 de 5", "4.75", "5", " 4.5", "100 votos", "-1 ", "1e2", ".5 ", "3.\n", "2.9", "٣.٥"]
+RATINGS = [None, "", "4.5 de", "4,5 de", "4.75", "5", " 4.5", "100 votos", "-1 ", "1e2", ".5 ", "3.\n", "2.9", "٣.٥"]
 BODIES = [
     None,
     "",
@@ -127,9 +124,9 @@ CSV_LINES = [
     "1,short date,1,1,2019-2-3",
 ]
 PAGE_PIECES = [
-    '<li data-product="1"><span class="title"> &amp;lt;A&gt;&nbsp;\n</span><span class="price">R$ 1.234,567</span></li>',
+    '<li data-product="1"><span class="title"> &amp;lt;A&gt;&nbsp;\n</span><span class="price">1.234,567</span></li>',
     '<li data-product="007"><span class="title"></span><span class="title">second</span>\n</li>',
-    '<li data-product="2"><span class="title"><b>bold</b></span><span class="availability"> </span></li>',
+    '<li data-product="2"><span class="title"><b>bold</b></span><span class="availability">\u00a0</span></li>',
     '<li data-product="3"><span class="stars">4,5</span><span class="delivery">grátis</span>',
     '<li data-product="4"><span class="sellers">2 desde R$&nbsp;0,00</span><span class="added">&copy;</span></li>',
     '<li data-product=""><span class="title">no id</span></li>',
@@ -194,6 +191,10 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
         texts = (crawl_time(), pick(ADDED_DATES), pick([None, pick(MESSAGES)]), pick(RATINGS))
         return (*delivery, *entry, *texts, maybe(number), pick(AMOUNTS), pick(AMOUNTS))
 
+    def product(number: int) -> tuple:
+        is_active, replaced_by = maybe(number % 4 > 0), pick([None, number + 1, key(30)])
+        return (number, *product_values(), pick(MOMENTS[:4]), day(), is_active, replaced_by, pick(TITLES))
+
     def change(number: int) -> tuple:
         kind = pick(["insert", "update", "update", "delete", "DELETE"])
         values = pick([("Same", None, 1, None), product_values()])
@@ -230,10 +231,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
             (n, "sheet.csv", maybe(pick("AB")), pick(MOMENTS), text)
             for n, text in enumerate([None, "", "header only", *(sheet() for _ in range(12))])
         ],
-        "products": [
-            (n, *product_values(), pick(MOMENTS[:4]), day(), maybe(n % 4 > 0), pick([None, n + 1, key(30)]), pick(TITLES))
-            for n in range(1, 30)
-        ],
+        "products": [product(number) for number in range(1, 30)],
         "product_changes": changes + random.choices(changes, k=20),
         "wishlists": [
             (n, pick(TITLES), pick([None, "SP", "sp"]), pick(DECIMALS), MOMENTS[0], pick([None, None, *MOMENTS[-2:]]))
@@ -249,7 +247,5 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
 def write_data_folder(folder: Path, tables: Mapping[str, list[tuple | dict]]) -> str:
     """Write every table of a data folder; those that ``tables`` lacks get no rows."""
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

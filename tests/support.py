@@ -92,11 +92,15 @@ def start_spark(scratch: Path) -> SparkSession:
     return spark
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
-    """A frame from tuples, or from dicts that leave out the null columns."""
+def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    """A table from tuples, or from dicts that leave out the null columns."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def listing_rows(rows: Iterable[Mapping]) -> list[dict]:

@@ -113,7 +113,7 @@ def test_month_names_are_a_parameter(spark):
         cleaners.clean_long_date("x", spanish[:11])
 
 
-FRAGMENTS = st.sampled_from([" de ", " em ", "/", ".", "-", ":", "T", " ", "\n", "0", "02", "31", "2020", "maio", "9" * 400])
+FRAGMENTS = st.sampled_from([" de ", " em ", *"/.-:T \n0", "02", "31", "2020", "maio", "9" * 400])
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -175,9 +175,9 @@ def test_a_moment_with_a_zone_is_taken_in_utc(spark):
 
 
 def test_page_text_and_slugs(spark):
-    assert evaluate(spark, [" &amp;lt;a&gt;&nbsp;\t", " "], text.visible_text("x")) == ["&lt;a>", " "]
+    assert evaluate(spark, [" &amp;lt;a&gt;&nbsp;\t", "\u00a0"], text.visible_text("x")) == ["&lt;a>", "\u00a0"]
     assert evaluate(spark, ["2 desde R$ 1.234,56", "R$ 12", None], text.parse_reais("x")) == [1234.56, None, None]
-    titles = ["Ação & Reação!", "Ação & reação", "2ª Edição", "🎲", None]
+    titles = ["Ação & Reação!", "Ac\u0327a\u0303o & reação", "2ª Edição", "🎲", None]
     assert evaluate(spark, titles, text.slugify("x")) == ["acao-reacao", "acao-reacao", "2-edicao", "", None]
 
 

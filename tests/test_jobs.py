@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import SCHEMAS, data_folder, failing, frame, listings, plan_of, rows_of, stopping_before_publish
 from wishlake import Lake
-from wishlake.datasets import lake_over, read_table
+from wishlake.datasets import LAKE_ADDRESSES, lake_over, read_table
 from wishlake.lake import BRONZE, LOGS, SILVER, Table
 from wishlake.operators.columns import SchemaError
 from wishlake.operators.merge import MergeConflictError
@@ -140,7 +140,7 @@ def test_a_rewrite_that_loses_rows_is_not_published(spark, lake):
 
 
 def test_retention_jobs_change_nothing_the_second_time(spark, awkward_dir):
-    lake = lake_over(spark, awkward_dir, "staged_documents", "report_logs", "alert_rules", "bronze_listings", "wishlists")
+    lake = lake_over(spark, awkward_dir, *LAKE_ADDRESSES)
     as_of = datetime(2019, 3, 11)
     for _ in range(2):
         tables = [
@@ -172,7 +172,8 @@ def test_a_failing_user_step_publishes_nothing(spark, lake, bad_step):
 def test_alert_outcomes_are_logged_once_for_each_run(spark, awkward_dir):
     lake = lake_over(spark, awkward_dir, "alert_rules", "bronze_listings")
     (rules,) = {record_alerts(lake, run_id).count() for run_id in ("monday", "monday", "tuesday")}
-    assert rows_of(lake.table(LOGS, "alerts").read().groupBy("run_id").count()) == [("monday", rules), ("tuesday", rules)]
+    logged = lake.table(LOGS, "alerts").read().groupBy("run_id").count()
+    assert rows_of(logged) == [("monday", rules), ("tuesday", rules)]
 
 
 def test_a_stored_result_is_available_to_later_sql(spark, lake):

@@ -73,7 +73,8 @@ def test_members_of_another_type_are_null_and_a_repeated_member_takes_its_last_v
 def test_pages_are_staged_once_and_failures_set_aside(spark, lake):
     entry = '<li data-product="1"></li>'
     pages = lake.table(STAGING, "pages")
-    pages.append(fetched(spark, {1: (200, entry * 2), 2: (503, entry), 3: (None, None), 4: (200, "robô?"), 5: (200, None)}))
+    failed = {2: (503, entry), 3: (None, None), 4: (200, "robô?"), 5: (200, None)}
+    pages.append(fetched(spark, {1: (200, entry * 2), **failed}))
     with stopping_before_publish(lake.table(STAGING, "documents")):
         stage_pages(lake)
     stage_pages(lake)

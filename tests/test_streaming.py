@@ -5,7 +5,6 @@ from functools import partial
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import (
     BRONZE_SCHEMA,
@@ -163,7 +162,8 @@ def test_an_older_change_neither_overwrites_nor_revives(spark, lake):
         feed.append(frame(spark, schema, [dict(zip(names, change, strict=True)) for change in changes]))
 
     def run():
-        change_feed.start_catalogue(frame(spark, SCHEMAS["products"], [{"product_id": n} for n in range(4)]), catalogue, 2)
+        products = frame(spark, SCHEMAS["products"], [{"product_id": number} for number in range(4)])
+        change_feed.start_catalogue(products, catalogue, 2)
         change_feed.follow_change_feed(feed.stream(schema), catalogue, deletions, 2)
 
     deliver((1, 10, "delete"), (2, 11, "update"), (3, 12, "delete"))

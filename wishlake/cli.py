@@ -123,7 +123,9 @@ def _land_files(lake: Lake, args: Namespace) -> None:
 def _land_database(lake: Lake, args: Namespace) -> None:
     """Land a database table, or its new rows, as a bronze batch."""
     source = database.Database(args.url, json.loads(os.environ.get("WISHLAKE_JDBC_OPTIONS", "{}")))
-    rows = database.extract_table(lake.spark, source, args.source_table, args.split_column, args.slices, args.key_column)
+    rows = database.extract_table(
+        lake.spark, source, args.source_table, args.split_column, args.slices, args.key_column
+    )
     if args.cursor_column:
         database.sync_new_rows(rows, lake.table(BRONZE, args.name), args.cursor_column, args.batch_id, args.at)
     else:
@@ -257,7 +259,9 @@ def _compact(lake: Lake, args: Namespace) -> None:
     maintenance.compact_by_month(lake.table(BRONZE, args.name), args.target_file_bytes)
 
 
-@_command("sample", _arg("target_root"), _arg("--fraction", type=float, default=0.1), _arg("--seed", type=int, default=7))
+@_command(
+    "sample", _arg("target_root"), _arg("--fraction", type=float, default=0.1), _arg("--seed", type=int, default=7)
+)
 def _sample(lake: Lake, args: Namespace) -> None:
     """Fill a development lake with a sample of the wish lists."""
     sampling.copy_sample(lake, Lake(lake.spark, args.target_root), args.fraction, args.seed)

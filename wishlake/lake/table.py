@@ -86,8 +86,8 @@ class Table:
         Unfinished batches are never read. Rewrites, such as compaction or deletion, neither add to it nor take from it.
         """
         version = self.current()
-        if not version.external and not version.batches:
-            raise MissingVersionError(f"{self.path} has neither appended batches nor plain files to stream")
+        if version.folders and not version.batches:
+            raise ValueError(f"{self.path} is only ever replaced, so it has no batches to stream")
 
         # A stream must keep the same sources over restarts, so both are there even when one has no files.
         appended = ",".join(folder for folder in version.batches.values() if folder) or "none"

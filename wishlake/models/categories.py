@@ -44,14 +44,11 @@ def describe_products(listings: DataFrame) -> DataFrame:
 
 def learn_word_rules(examples: DataFrame) -> DataFrame:
     """From ``title`` and ``known_category``: each ``word``'s ``category``, and the ``confidence`` that it is right."""
-    counted = examples.select(F.explode(_words("title")).alias("word"), "known_category").groupBy("word", "known_category")
-    return (
-        counted.count()
-        .groupBy("word")
-        .agg(
-            _most_frequent("known_category", F.lit(True)).alias("category"),
-            (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
-        )
+    words = examples.select(F.explode(_words("title")).alias("word"), "known_category")
+    counted = words.groupBy("word", "known_category").count()
+    return counted.groupBy("word").agg(
+        _most_frequent("known_category", F.lit(True)).alias("category"),
+        (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
     )
 
 

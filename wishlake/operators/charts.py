@@ -48,7 +48,9 @@ def chart_data(rows: DataFrame, chart: Chart) -> DataFrame:
     """One row for each period and series that has rows, from a single scan."""
     used = rows if chart.where is None else rows.where(chart.where)
     periods = [period_start(chart.time, chart.grain).alias(chart.time_label)] if chart.time else []
-    metrics = [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in chart.metrics.items()]
+    metrics = [
+        (F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in chart.metrics.items()
+    ]
     groups = used.groupBy(*periods, *chart.by)
     if chart.series_limit is None:
         return groups.agg(*metrics)
@@ -77,7 +79,8 @@ def histogram(rows: DataFrame, by: str, value: str, width: int, bins: int, count
         F.zeroifnull(F.try_element_at("counts", "bin_no")).alias(count),
     )
     group = Window.partitionBy(by)
-    return all_bins.withColumn("cumulative_share", F.sum(count).over(group.orderBy("bin_no")) / F.sum(count).over(group))
+    share = F.sum(count).over(group.orderBy("bin_no")) / F.sum(count).over(group)
+    return all_bins.withColumn("cumulative_share", share)
 
 
 def box_plot(rows: DataFrame, by: str, value: str, count: str) -> DataFrame:
@@ -106,9 +109,7 @@ def box_plot(rows: DataFrame, by: str, value: str, count: str) -> DataFrame:
     ).select(by, count, "q1", "q2", "q3", "low_whisker", "high_whisker", "outliers")
 
 
-def with_earlier_values(
-    points: DataFrame, by: str, day: str, days_back: int, names: Mapping[str, str]
-) -> DataFrame:
+def with_earlier_values(points: DataFrame, by: str, day: str, days_back: int, names: Mapping[str, str]) -> DataFrame:
     """Add, under the new ``names``, what columns held exactly ``days_back`` days before. There is one row a day."""
     that_day = Window.partitionBy(by).orderBy(F.unix_date(day)).rangeBetween(-days_back, -days_back)
     return points.withColumns({earlier: F.first(name).over(that_day) for name, earlier in names.items()})

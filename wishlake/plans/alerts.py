@@ -111,8 +111,9 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _METRIC_SQL = """
-    CASE metric WHEN 'listings' THEN count(_id) WHEN 'unavailable_share' THEN count(availability) / nullif(count(_id), 0)
-                WHEN 'min_price' THEN min(usable_price) WHEN 'max_price' THEN max(usable_price) END"""
+    CASE metric
+        WHEN 'listings' THEN count(_id) WHEN 'unavailable_share' THEN count(availability) / nullif(count(_id), 0)
+        WHEN 'min_price' THEN min(usable_price) WHEN 'max_price' THEN max(usable_price) END"""
 
 _TRIGGERED_SQL = """
     (NOT isnan(threshold) AND CASE comparator

@@ -57,7 +57,8 @@ def catalogue_at(products: DataFrame, feed: DataFrame, moment: datetime | None =
 def diff_versions(catalogue: Table, old: int, new: int) -> DataFrame:
     """The products that were added, removed or changed between two stored versions, with their price in each."""
     differences = diff_rows(catalogue.read(old), catalogue.read(new), ["product_id"], TRACKED)
-    return differences.selectExpr("product_id", "difference", "old.list_price AS old_price", "new.list_price AS new_price")
+    prices = ("old.list_price AS old_price", "new.list_price AS new_price")
+    return differences.selectExpr("product_id", "difference", *prices)
 
 
 def publish_history(lake: Lake) -> Table:

@@ -42,5 +42,6 @@ def copy_sample(source: Lake, target: Lake, fraction: float, seed: int) -> None:
 def sample_dev_lake(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Fill a development lake, and return how many listings and watches it holds for each chosen list."""
     development = empty_lake(spark)
-    copy_sample(lake_over(spark, data_dir, "wishlists", "bronze_listings", "price_watches"), development, fraction, seed)
+    production = lake_over(spark, data_dir, "wishlists", "bronze_listings", "price_watches")
+    copy_sample(production, development, fraction, seed)
     return development.sql(SAMPLE_CONTENTS)

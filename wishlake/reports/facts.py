@@ -34,4 +34,5 @@ def priced(listings: DataFrame) -> DataFrame:
 
 def daily_prices(listings: DataFrame) -> DataFrame:
     """Each product's lowest usable ``price`` on each ``crawl_date``."""
-    return crawled(priced(listings), "product_id").groupBy("product_id", "crawl_date").agg(F.min("price").alias("price"))
+    days = crawled(priced(listings), "product_id").groupBy("product_id", "crawl_date")
+    return days.agg(F.min("price").alias("price"))

@@ -18,10 +18,11 @@ def roll_up_categories(categories: DataFrame, products: DataFrame, listings: Dat
 
     crawls = listings.groupBy("product_id").agg(F.count("*").alias("listings"))
     crawled_products = products.select("product_id", "category_id").join(crawls, "product_id", "left")
-    own = crawled_products.groupBy("category_id").agg(F.count("*").alias("products"), F.sum("listings").alias("listings"))
+    sums = [F.sum(name).alias(name) for name in ("products", "listings")]
+    own = crawled_products.withColumn("products", F.lit(1)).groupBy("category_id").agg(*sums)
     # Only a category's two totals are handed to its ancestors, not its products.
     handed_up = tree.join(own, "category_id").withColumn("category_id", F.explode("path.category_id"))
-    totals = handed_up.groupBy("category_id").agg(F.sum("products").alias("products"), F.sum("listings").alias("listings"))
+    totals = handed_up.groupBy("category_id").agg(*sums)
 
     return tree.join(totals, "category_id", "left").select(
         "category_id",

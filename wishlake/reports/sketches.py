@@ -65,7 +65,9 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, tolerance: float)
         raise ValueError("Expected 0 < tolerance < share <= 1")
     tracked, most_possible = F.lit(math.ceil(10 / tolerance)), F.lit(math.ceil(2 / share))
     groups = rows.where(F.isnotnull(column)).groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-    parts = groups.agg(F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"), F.count("*").alias("n"))
+    parts = groups.agg(
+        F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"), F.count("*").alias("n")
+    )
     # Grouping by a constant gives no row for empty input, where an ungrouped merge would fail.
     merged = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("n").alias("total")

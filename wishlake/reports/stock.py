@@ -69,7 +69,8 @@ RESTOCK_PROMISE_ACCURACY_SQL = f"""
         FROM used GROUP BY ALL),
     outcomes AS (
         SELECT *, (SELECT min(crawl_date) FROM used
-                   WHERE product_id = promises.product_id AND availability IS NULL AND crawl_date > first_seen) AS back_on
+                   WHERE product_id = promises.product_id AND availability IS NULL AND crawl_date > first_seen
+                  ) AS back_on
         FROM promises WHERE promised_date IS NOT NULL)
     SELECT *, (back_on - promised_date)::INTEGER AS days_late FROM outcomes
 """

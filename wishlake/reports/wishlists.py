@@ -59,7 +59,7 @@ def wished_together(listings: DataFrame) -> DataFrame:
     lists = entries.agg(F.count_distinct("wishlist_id").cast("double")).scalar()
     pairs = shared_basket_pairs(entries, "wishlist_id", "product_id")
     named = pairs.toDF("product_a", "product_b", "shared_lists", "lists_a", "lists_b")
-    return named.withColumn("lift", F.col("shared_lists") * lists / (F.col("lists_a").cast("double") * F.col("lists_b")))
+    return named.withColumn("lift", F.col("shared_lists") * lists / F.col("lists_a") / F.col("lists_b"))
 
 
 def _month_index(month: str) -> Column:
