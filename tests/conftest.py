@@ -1,4 +1,4 @@
-"""Fixtures for all tests in the repository."""
+"""The session, lakes and data folders that the tests share."""
 
 from __future__ import annotations
 

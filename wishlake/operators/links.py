@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wishlake.scratch import stash
@@ -22,8 +22,8 @@ def follow_links(nodes: DataFrame, node: str, link: str, trace: str | None = Non
     holds that column's values along the walk.
 
     Every pass joins each unfinished walk to the walk that starts where it stopped, which doubles its length, so a
-    chain of n nodes takes about log2(n) passes. A walk that can end is always next in line or behind one that is, so
-    when a pass ends none, all that remain are loops.
+    chain of n nodes takes about log2(n) passes. Of the walks that can end, the one nearest its end does so in every
+    pass; when a pass ends none, all that remain are loops.
     """
     walks = nodes.select(
         F.col(node).alias("start"),
@@ -37,11 +37,9 @@ def follow_links(nodes: DataFrame, node: str, link: str, trace: str | None = Non
     while True:
         ended.append(walks.where("ending IS NOT NULL"))
         unfinished = walks.where("ending IS NULL")
-        progress = Observation()
-        extended = _extend(unfinished, reduce(DataFrame.unionByName, ended, unfinished))
-        counted = extended.observe(progress, F.count("*").alias("walks"), F.count("ending").alias("ended"))
-        walks = stash(counted, "walks")
-        if progress.get["ended"] in (0, progress.get["walks"]):
+        walks = stash(_extend(unfinished, reduce(DataFrame.unionByName, ended, unfinished)), "walks")
+        extended, newly_ended = walks.agg(F.count("*"), F.count("ending")).first()
+        if newly_ended in (0, extended):
             break
 
     found = [name for name in ("last", "hops", "path") if name in walks.columns]

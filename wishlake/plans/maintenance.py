@@ -64,15 +64,21 @@ def _file_number(month: Column, files: dict[str, int]) -> Column:
 
 def monthly_layout(table: Table) -> DataFrame:
     """For each load month of a bronze table: its rows, deliveries, batches, load times and data files."""
-    rows = table.read().select(EMITTED_AT, DELIVERY_ID, BATCH_ID, F.input_file_name().alias("file"))
-    return rows.groupBy(load_month().alias("load_month")).agg(
-        F.count("*").alias("listings"),
-        F.count_distinct(DELIVERY_ID).alias("deliveries"),
+    rows = table.read().withColumn("load_month", load_month())
+    deliveries = rows.groupBy("load_month").agg(F.count_distinct(DELIVERY_ID).alias("deliveries"))
+    # Several distinct counts in one aggregation copy every input row for each, so they are given a summary.
+    located = rows.select("load_month", BATCH_ID, EMITTED_AT, F.input_file_name().alias("file"))
+    pieces = located.groupBy("load_month", BATCH_ID, "file").agg(
+        F.count("*").alias("rows"), F.min(EMITTED_AT).alias("first"), F.max(EMITTED_AT).alias("last")
+    )
+    months = pieces.groupBy("load_month").agg(
+        F.sum("rows").alias("listings"),
         F.count_distinct(BATCH_ID).alias("batches"),
-        F.min(EMITTED_AT).alias("first_emitted_at"),
-        F.max(EMITTED_AT).alias("last_emitted_at"),
+        F.min("first").alias("first_emitted_at"),
+        F.max("last").alias("last_emitted_at"),
         F.count_distinct("file").alias("data_files"),
     )
+    return months.join(deliveries, "load_month").select("load_month", "listings", "deliveries", *months.columns[2:])
 
 
 def latest_deliveries(bronze: DataFrame) -> DataFrame:

@@ -11,10 +11,13 @@ from wishlake import duckdb_sql
 from wishlake.datasets import empty_lake
 from wishlake.functions.values import usable_amount
 from wishlake.lake import LOGS, SILVER, Table
+from wishlake.scratch import stash
 from wishlake.sources.bronze import EMITTED_AT, load_date
 from wishlake.streaming.replay import replay_listings
 from wishlake.streaming.runner import applied, is_applied, run_available
 
+_IS_BACK = "out_since IS NULL AND was_out_since IS NOT NULL"
+
 
 def log_restocks(bronze: DataFrame, log: Table, status: Table) -> None:
     """Append an alert for each product that is in stock after being out on its previous load date.
@@ -28,14 +31,11 @@ def log_restocks(bronze: DataFrame, log: Table, status: Table) -> None:
             return
         days = _product_days(batch)
         known = days.unionByName(status.read(), allowMissingColumns=True) if status.exists() else days
-        timeline = _follow_stock(known).persist()
-        try:
-            alerts = timeline.where("out_since IS NULL AND was_out_since IS NOT NULL")
-            log.append(alerts.selectExpr("product_id", "load_date", "was_out_since AS out_since", "price"), batch_id)
-            latest = timeline.where("is_last").select("product_id", "load_date", "out_since")
-            status.overwrite(latest, notes=applied(batch_id))
-        finally:
-            timeline.unpersist()
+        timeline = stash(_follow_stock(known).where(f"is_last OR ({_IS_BACK})"), "batch")
+        alerts = timeline.where(_IS_BACK).selectExpr("product_id", "load_date", "was_out_since AS out_since", "price")
+        log.append(alerts, batch_id)
+        latest = timeline.where("is_last").select("product_id", "load_date", "out_since")
+        status.overwrite(latest, notes=applied(batch_id))
 
     run_available(bronze, status, apply_batch)
 
