@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wishlake.lake.files import Folder
 from wishlake.lake.parquet import listing_digest, read_parquet_folder, stream_parquet_folder, stream_parquet_glob
 from wishlake.lake.versions import DATA, MissingVersionError, Version, VersionFiles, new_data_folder
-from wishlake.operators.columns import quoted, widen_schema
+from wishlake.operators.columns import empty_frame, quoted, widen_schema
 
 # The folder name for partitions that are made by an expression and are no column of the table.
 _LABEL = "lake_partition"
@@ -206,8 +206,10 @@ class Table:
         if version.schema is None:
             raise MissingVersionError(f"{self.path} has no finished version")
         schema = StructType.fromJson(version.schema)
+        if not folders:
+            return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema)
-        if not (version.partition_column and folders):
+        if not version.partition_column:
             return reader.parquet(*self._absolute(folders))
         rows = reader.option("basePath", f"{self.path}/{DATA}").parquet(*self._absolute(folders))
         return rows.select(*map(quoted, schema.names))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,12 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows. Unlike one from ``createDataFrame``, it starts no Python workers when it is read."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
 def widen_schema(stored: StructType, incoming: StructType) -> StructType:
     """``stored`` followed by the columns that only ``incoming`` has. A shared column must keep its type."""
     types = {field.name.lower(): field.dataType.simpleString() for field in stored}

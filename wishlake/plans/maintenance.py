@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wishlake.datasets import lake_over
 from wishlake.lake import BRONZE, Lake, Table
+from wishlake.operators.columns import empty_frame
 from wishlake.operators.merge import latest_per_key
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, load_month
 
@@ -98,7 +99,7 @@ def inventory(lake: Lake) -> DataFrame:
     for zone, name in lake.expose():
         rows = lake.table(zone, name).read()
         sizes.append(rows.select(F.lit(zone), F.lit(name), F.lit(len(rows.columns)), F.count("*")))
-    return reduce(DataFrame.union, sizes, lake.spark.read.schema(_INVENTORY_SCHEMA).parquet())
+    return reduce(DataFrame.union, sizes, empty_frame(lake.spark, _INVENTORY_SCHEMA))
 
 
 def dedupe_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from wishlake.datasets import lake_over
 from wishlake.functions.delimited import parse_field, split_fields, unquote
 from wishlake.functions.documents import json_type
 from wishlake.lake import BRONZE, QUARANTINE, STAGING, Lake
+from wishlake.operators.columns import empty_frame
 from wishlake.scratch import stash
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, STRAY_FIELDS, stamp
 from wishlake.sources.documents import parse_all_members, read_exports
@@ -56,6 +57,11 @@ _NUMBER_KINDS = {
     "long bigint": r"^-?[1-9]\d{15,17}\z",
 }
 
+_DESCRIPTION_SCHEMA = (
+    "table_name string, column_name string, source_field string, data_type string, table_rows bigint,"
+    " filled bigint, stray bigint"
+)
+
 
 @dataclass(frozen=True)
 class InferredColumn:
@@ -229,12 +235,7 @@ def _column_names(fields: Iterable[str], taken: Iterable[str]) -> list[str]:
 
 def describe_onboarded(lake: Lake, schemas: Schemas) -> DataFrame:
     """Each inferred column with the number of its table's rows that have a value, and that have a stray one."""
-    described = [
-        lake.spark.read.schema(
-            "table_name string, column_name string, source_field string, data_type string, table_rows bigint,"
-            " filled bigint, stray bigint"
-        ).parquet()
-    ]
+    described = [empty_frame(lake.spark, _DESCRIPTION_SCHEMA)]
     for name, columns in schemas.items():
         stray_names = F.map_keys(F.from_json(STRAY_FIELDS, "map<string, string>"))
         rows = lake.table(BRONZE, name).read().withColumn("_strays", stray_names)

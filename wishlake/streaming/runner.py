@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlake.lake import Table
+from wishlake.operators.columns import empty_frame
 from wishlake.scratch import stash
 
 DEFAULT_BUCKETS = 64
@@ -33,7 +34,7 @@ def run_available(stream: DataFrame, target: Table, apply_batch: Callable[[DataF
         query.stop()
     if not target.exists():
         # Nothing has arrived yet; readers still get a table with the right columns.
-        apply_batch(stream.sparkSession.read.schema(stream.schema).parquet(), -1)
+        apply_batch(empty_frame(stream.sparkSession, stream.schema), -1)
 
 
 def is_applied(table: Table, batch_id: int) -> bool:
