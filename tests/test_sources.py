@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tests.support import SCHEMAS, data_folder, failing, frame, plan_of, rows_of, stopping_before_publish
 from wishlake.datasets import lake_over
 from wishlake.lake import BRONZE, QUARANTINE, STAGING
+from wishlake.plans.retention import expire_staging
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, STRAY_FIELDS, land_batch
 from wishlake.sources.database import Database, extract_table, sync_new_rows
 from wishlake.sources.documents import land_exports, read_documents
@@ -91,6 +92,16 @@ def test_pages_are_staged_once_and_failures_set_aside(spark, lake):
     assert rows_of(lake.table(STAGING, "exports").read().select("batch_id")) == [(1,), (1,), (2,)]
 
 
+def test_expired_documents_are_neither_staged_nor_exported_again(spark, lake):
+    for page_id in (1, 2, 3):
+        lake.table(STAGING, "pages").append(fetched(spark, {page_id: (200, '<li data-product="1"></li>')}))
+        stage_pages(lake)
+        export_staged(lake, page_id, NOON)
+        for name in ("documents", "exports"):
+            assert rows_of(lake.table(STAGING, name).read().select("page_id")) == [(page_id,)]
+            assert expire_staging(lake, datetime(2020, 1, 1), name=name).read().isEmpty()
+
+
 def test_another_page_layout(spark):
     layout = PageLayout("<tr>.*?</tr>", {"name": Field("<th>(.*?)</th>"), "size": Field("<td>(.*?)</td>", F.length)})
     pages = fetched(spark, {1: (200, "<tr><th> A&amp;B </th><td>abc</td></tr><tr></tr>")})

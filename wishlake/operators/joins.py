@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wishlake.operators.parallelism import shuffle_width
+
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 10_000
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle spreads its rows over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wishlake.operators.joins import join_on
+from wishlake.operators.parallelism import file_count
 from wishlake.scratch import stash
 
 _SLICE = "_slice"
@@ -69,7 +70,9 @@ class OrderedGroups:
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         part = [*self.keys, _SLICE]
-        inside = self.sliced.withColumns(
+        # Each slice is one file and gets one task; hashing would send several slices of a hot key to the same task.
+        tasks = max(file_count(self.sliced), self.sliced.sparkSession.sparkContext.defaultParallelism)
+        inside = self.sliced.repartitionById(tasks, _SLICE).withColumns(
             {name: run.aggregate(run.value).over(_others(part, self.order, run.after)) for name, run in columns.items()}
         )
         carried = join_on(inside, F.broadcast(self._carry(columns)), part, "left", null_safe=True)

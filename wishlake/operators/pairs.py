@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlake.operators.joins import salted_join, shuffle_width
+from wishlake.operators.joins import lookup_join, salted_join
+from wishlake.operators.parallelism import shuffle_width
 from wishlake.scratch import stash
 
 ITEMS_PER_BLOCK = 128
@@ -42,9 +43,11 @@ def _count_candidates(prefixes: DataFrame, items_per_block: int) -> DataFrame:
     A large basket is cut into blocks that different tasks pair up.
     """
     width = shuffle_width(prefixes.sparkSession)
-    blocks = F.least(F.ceil(F.col("size") / items_per_block), F.lit(4 * width))
-    first = prefixes.withColumn("block", F.pmod(F.xxhash64("item"), blocks)).repartition(width, "basket", "block")
-    second = prefixes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    needed = F.least(F.ceil(F.count("*") / items_per_block), F.lit(4 * width))
+    large = prefixes.groupBy("basket").agg(needed.alias("blocks")).where("blocks > 1")
+    members, blocks = lookup_join(prefixes, large, "basket", "left"), F.coalesce("blocks", F.lit(1))
+    first = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks)).repartition(width, "basket", "block")
+    second = members.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = first.alias("a").join(second.alias("b"), ["basket", "block"]).where("a.item < b.item")
     candidates = pairs.selectExpr(
         "a.item AS item_a",

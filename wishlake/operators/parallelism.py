@@ -1,13 +1,23 @@
-"""Keeping every core busy on input that comes in a few large pieces."""
+"""How many tasks work is spread over."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle spreads its rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def file_count(scan: DataFrame) -> int:
+    """The number of files that a frame reads. ``DataFrame.inputFiles`` would fetch every path from the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
 def use_all_cores(scan: DataFrame, min_rows_per_task: int) -> DataFrame:
     """Deal out a file scan that would leave most cores idle, ahead of costly work on each row.
 
@@ -15,8 +25,7 @@ def use_all_cores(scan: DataFrame, min_rows_per_task: int) -> DataFrame:
     A table with at least as many files as there are cores is returned as it is, without any job being run.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    # The JVM's array is measured in place; ``inputFiles`` would fetch every path of a large table.
-    if len(scan._jdf.inputFiles()) >= cores:
+    if file_count(scan) >= cores:
         return scan
     position = F.monotonically_increasing_id()
     opens_task = F.col("position") % 2**33 == 0

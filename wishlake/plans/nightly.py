@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wishlake import duckdb_sql
 from wishlake.datasets import lake_over
-from wishlake.lake import BRONZE, REPORTS, SILVER, Lake
+from wishlake.lake import REPORTS, SILVER, Lake
 from wishlake.lake.files import Folder
 from wishlake.plans.maintenance import has_rows
 from wishlake.plans.silver import LISTINGS, clean_listings, read_bronze
@@ -64,8 +64,9 @@ def run_nightly(lake: Lake, run_id: str) -> DataFrame:
 
 
 def _rebuild_silver(lake: Lake) -> dict[str, Any]:
-    rows = lake.table(BRONZE, LISTINGS).read().count()
-    version = lake.table(SILVER, LISTINGS).overwrite(clean_listings(read_bronze(lake)), check=has_rows(rows))
+    raw = read_bronze(lake)
+    rows = raw.count()
+    version = lake.table(SILVER, LISTINGS).overwrite(clean_listings(raw), check=has_rows(rows))
     return {"version": version.number, "rows": rows}
 
 

@@ -16,6 +16,7 @@ from wishlake.functions.times import wall_time
 from wishlake.lake import BRONZE, LOGS, STAGING, Lake, Table
 from wishlake.operators.joins import lookup_join
 from wishlake.operators.retention import STAGING_LIFETIME_SECONDS, expire_rows, expire_rows_by_policy
+from wishlake.sources.bronze import remember_keys
 from wishlake.sources.documents import EXPORTS
 
 
@@ -24,6 +25,7 @@ def expire_staging(
 ) -> Table:
     """Keep the staged lines that were stored less than the lifetime before ``as_of``."""
     staged = lake.table(STAGING, name)
+    remember_keys(staged, "page_id")
     staged.overwrite(expire_rows(staged.read(), "stored_at", as_of, ttl_seconds))
     return staged
 

@@ -1,6 +1,7 @@
 -- Price watches on open lists whose product has not been loaded as in stock at or after :since.
+-- Adaptive execution splits a much-watched product only if both sides of the join are shuffled, hence the hint.
 WITH in_stock AS (
-    SELECT DISTINCT product_id
+    SELECT /*+ REBALANCE */ DISTINCT product_id
     FROM bronze_listings
     WHERE availability IS NULL AND _airbyte_emitted_at >= CAST(:since AS TIMESTAMP_NTZ)
 ),

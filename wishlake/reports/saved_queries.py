@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from importlib.resources import files
 from typing import Any
@@ -32,7 +33,7 @@ def run_saved(lake: Lake, name: str, args: Mapping[str, Any] | None = None) -> D
 
 def virtual_silver(lake: Lake, sql: str) -> dict[str, DataFrame]:
     """Where silver has not been published, ``silver_listings`` as a view that cleans the bronze columns it needs."""
-    if "silver_listings" not in sql or lake.table(SILVER, LISTINGS).exists():
+    if not re.search(r"(?i)\bsilver_listings\b", sql) or lake.table(SILVER, LISTINGS).exists():
         return {}
     return {"silver_listings": clean_listings(lake.table(BRONZE, LISTINGS).read())}
 

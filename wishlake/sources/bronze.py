@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wishlake.functions.times import wall_time
 from wishlake.lake import Table
-from wishlake.operators.joins import join_on
+from wishlake.operators.joins import lookup_join
 
 # The ingestion columns. Their names are those that existing bronze folders have, and all contain the mark.
 INGESTION_MARK = "_airbyte"
@@ -49,11 +50,21 @@ def land_batch(
 
 
 def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` the table does not hold: what is left to load from a source that has no batches."""
-    stored = table.read() if table.exists() else None
-    if stored is None or key not in stored.columns:
-        return rows
-    return join_on(rows, stored.select(key).distinct(), [key], "left_anti")
+    """The rows whose ``key`` the table has never held: what is left to load from a source that has no batches."""
+    stored = [source.read() for source in (table, _former_keys(table)) if source.exists()]
+    known = [frame.select(key) for frame in stored if key in frame.columns]
+    return lookup_join(rows, reduce(DataFrame.union, known).distinct(), key, "left_anti") if known else rows
+
+
+def remember_keys(table: Table, key: str) -> None:
+    """Note a table's keys before rows are taken out of it, so that ``not_yet_in`` does not let them in again."""
+    rows, former = table.read(), _former_keys(table)
+    if key in rows.columns:
+        former.append(not_yet_in(former, rows.select(key).dropna().distinct(), key))
+
+
+def _former_keys(table: Table) -> Table:
+    return Table(table.spark, f"{table.path}/_former_keys")
 
 
 def load_date() -> Column:

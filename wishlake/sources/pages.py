@@ -114,16 +114,16 @@ def stage_pages(lake: Lake, layout: PageLayout = WISHLIST_LAYOUT) -> Table:
 def export_staged(lake: Lake, batch_id: int, exported_at: datetime) -> bool:
     """Hand over for landing the documents that no export has had yet. Returns False if the batch id is taken."""
     exports = lake.table(STAGING, EXPORTS)
-    documents = lake.table(STAGING, DOCUMENTS).read()
-    lines = documents.select(
-        F.xxhash64("_id").alias("line_id"),
+    last_line = exports.read().agg(F.max("line_id")).first()[0] if exports.exists() else None
+    lines = not_yet_in(exports, lake.table(STAGING, DOCUMENTS).read(), "page_id").select(
+        (F.monotonically_increasing_id() + (last_line or 0) + 1).alias("line_id"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         wall_time(exported_at).alias("exported_at"),
         "stored_at",
         "body",
         "page_id",
     )
-    return bool(exports.append(not_yet_in(exports, lines, "page_id"), batch_id))
+    return bool(exports.append(lines, batch_id))
 
 
 def crawl_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
