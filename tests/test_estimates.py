@@ -85,6 +85,17 @@ def test_categories_of_held_out_products(spark):
     assert sum(outcomes) / len(outcomes) >= 0.6
 
 
+def test_predictions_come_with_the_exact_known_category(spark, folder):
+    exact = """WITH counted AS (SELECT *, count(*) OVER (PARTITION BY product_id, category) AS n FROM bronze_listings)
+               SELECT product_id, first(category ORDER BY n DESC, category) FILTER (category <> ''),
+                      min(_airbyte_emitted_at) >= TIMESTAMP '2019-01-01'
+               FROM counted WHERE product_id IS NOT NULL GROUP BY product_id HAVING bool_or(title <> '')"""
+    products = rows_of(category_from_title(spark, folder))
+    assert [product[:3] for product in products] == rows_of(run_sql(exact, folder))
+    learned = {known for _, known, held_out, _ in products if known and not held_out}
+    assert {predicted for *_, predicted in products} <= learned
+
+
 def test_categories_come_from_training_titles_alone(spark, tmp_path, empty_dir):
     early, late = datetime(2018, 12, 31), datetime(2019, 1, 1)
     shown = [

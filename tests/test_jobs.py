@@ -127,6 +127,8 @@ def test_compaction_keeps_every_row_and_remembers_the_batches(spark, lake):
     assert rows_of(bronze.read()) == rows_of(raw)
     months, total = rows_of(monthly_layout(bronze).select("listings", "data_files")), raw.count()
     assert [files for _, files in months] == [math.ceil(8 * rows / total) for rows, _ in months]
+    days_in_file = bronze.read().groupBy(F.input_file_name()).agg(F.count_distinct(F.to_date(EMITTED_AT)))
+    assert max(days for _, days in rows_of(days_in_file)) < 20
     assert bronze.append(raw, batch) == []
     assert bronze.append(raw.limit(1), "later") == ["later"]
     assert bronze.read().count() == total + 1

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import SCHEMAS, data_folder, failing, frame, plan_of, rows_of, stopping_before_publish
 from wishlake.datasets import lake_over
+from wishlake.functions.records import object_record
 from wishlake.lake import BRONZE, QUARANTINE, STAGING
 from wishlake.plans.retention import expire_staging
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, STRAY_FIELDS, land_batch
@@ -21,7 +22,13 @@ from wishlake.sources.database import Database, extract_table, sync_new_rows
 from wishlake.sources.documents import land_exports, read_documents
 from wishlake.sources.downloads import export, read_export
 from wishlake.sources.files import land_files
-from wishlake.sources.inference import ingest_unknown_schema, onboard_documents, onboard_uploads
+from wishlake.sources.inference import (
+    apply_columns,
+    infer_columns,
+    ingest_unknown_schema,
+    onboard_documents,
+    onboard_uploads,
+)
 from wishlake.sources.pages import Field, PageLayout, export_staged, extract_entries, stage_pages
 from wishlake.sources.uploads import land_uploads
 
@@ -233,6 +240,12 @@ def test_nested_documents_become_parent_and_child_tables(spark, lake):
     assert rows_of(lake.sql("SELECT body FROM quarantine_things")) == [("{cut",)]
 
 
+def test_fields_beyond_the_column_limit_are_kept_as_strays(spark):
+    members = F.from_json("body", "map<string, variant>")
+    records = staged(spark, '{"a": 1, "b": 2}', '{"a": 3}').select(object_record(members, depth=1).alias("record"))
+    assert rows_of(apply_columns(records, infer_columns(records, max_columns=1))) == [(1, '{"/b":"2"}'), (3, None)]
+
+
 def test_the_real_sources_get_their_declared_types(spark):
     found = {(row[0], row[1]): row[3] for row in rows_of(ingest_unknown_schema(spark, data_folder("sf0.01")))}
     assert found.items() >= {

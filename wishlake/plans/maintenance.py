@@ -5,16 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlake.datasets import lake_over
 from wishlake.lake import BRONZE, Lake, Table
 from wishlake.operators.columns import empty_frame
+from wishlake.operators.joins import join_on
 from wishlake.operators.merge import latest_per_key
-from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, load_month
+from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, load_date, load_month
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -43,24 +45,33 @@ def compact_by_month(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -
     """
     if target_file_bytes < 1:
         raise ValueError("The target file size must be positive")
-    rows = table.read()
-    month = F.coalesce(load_month().cast("string"), F.lit("unknown"))
-    rows_by_month = dict(rows.groupBy(month).count().collect())
-    total_rows = sum(rows_by_month.values())
+    rows = table.read().withColumn("_day", F.coalesce(load_date().cast("string"), F.lit("")))
+    rows_by_day = dict(rows.groupBy("_day").count().collect())
+    total_rows = sum(rows_by_day.values())
     if not total_rows:
         return
-    bytes_per_row = table.size() / total_rows
-    files = {name: math.ceil(count * bytes_per_row / target_file_bytes) for name, count in rows_by_month.items()}
-    arranged = rows.repartitionById(sum(files.values()), _file_number(month, files))
-    table.overwrite(arranged.sortWithinPartitions(month, EMITTED_AT), partition_by=month, check=has_rows(total_rows))
-
-
-def _file_number(month: Column, files: dict[str, int]) -> Column:
-    """Deal each month's rows out over that month's files, by position so that copies of one row are spread too."""
-    months = F.lit(list(files))
-    first_file = F.map_from_arrays(months, F.lit([0, *accumulate(files.values())][:-1]))[month]
-    file_count = F.map_from_arrays(months, F.lit(list(files.values())))[month]
-    return (first_file + F.pmod(F.xxhash64(F.monotonically_increasing_id()), file_count)).cast("int")
+    days, files = _lay_out_days(rows_by_day, max(1, target_file_bytes * total_rows / table.size()))
+    calendar = table.spark.createDataFrame(pa.Table.from_pylist(days))
+
+    # A day's rows are dealt out by position, so that copies of one row are spread too.
+    place = F.col("_first_place") + F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_day_rows")
+    file_no = (F.col("_first_file") + F.floor(place / F.col("_file_rows"))).cast("int")
+    arranged = join_on(rows, F.broadcast(calendar), ["_day"]).repartitionById(files, file_no)
+    table.overwrite(arranged.drop(*calendar.columns), partition_by=load_month(), check=has_rows(total_rows))
+
+
+def _lay_out_days(rows_by_day: dict[str, int], most_rows: float) -> tuple[list[dict], int]:
+    """Place the days, in order, in equal files for each month; a filter on the load time can then skip most files."""
+    days, files = [], 0
+    for _, of_month in groupby(sorted(rows_by_day), key=lambda day: day.rpartition("-")[0]):
+        counts = {day: rows_by_day[day] for day in of_month}
+        month_rows = sum(counts.values())
+        month_files = math.ceil(month_rows / most_rows)
+        shared = {"_first_file": files, "_file_rows": math.ceil(month_rows / month_files)}
+        for (day, count), end in zip(counts.items(), accumulate(counts.values()), strict=True):
+            days.append({"_day": day, "_day_rows": count, "_first_place": end - count, **shared})
+        files += month_files
+    return days, files
 
 
 def monthly_layout(table: Table) -> DataFrame:

@@ -10,6 +10,7 @@ from wishlake.datasets import read_table
 from wishlake.functions.cleaners import clean_long_date, clean_timestamp
 from wishlake.functions.times import period_start
 from wishlake.functions.values import usable_amount
+from wishlake.operators.columns import with_column_once
 from wishlake.operators.merge import latest_per_key
 from wishlake.operators.pairs import shared_basket_pairs
 from wishlake.reports.facts import crawled, read_listings
@@ -37,13 +38,12 @@ def basket_costs(wishlists: DataFrame, listings: DataFrame) -> DataFrame:
 
 def entry_cohorts(listings: DataFrame) -> DataFrame:
     """Of the entries added in a month, how many were crawled in that month and in each later one."""
+    crawl_month = period_start(clean_timestamp("createdat"), "month")
+    dates = F.struct(clean_long_date("added_date").alias("added"), crawl_month.alias("month"))
     entries = (
-        listings.where(_IS_ENTRY)
+        with_column_once(listings.where(_IS_ENTRY), "dates", dates)
         .groupBy(*_ENTRY)
-        .agg(
-            F.trunc(F.min(clean_long_date("added_date")), "month").alias("cohort_month"),
-            F.collect_set(period_start(clean_timestamp("createdat"), "month")).alias("months"),
-        )
+        .agg(F.trunc(F.min("dates.added"), "month").alias("cohort_month"), F.collect_set("dates.month").alias("months"))
     )
     # Every entry is also counted once under a null month, which gives the size of its cohort in the same pass.
     seen = entries.select("cohort_month", F.explode(F.array_append("months", None)).alias("month"))

@@ -4,24 +4,24 @@ Spark's own inference makes a column text as soon as one value does not fit, whi
 Here all values are counted, and a column gets the type that nearly all of them fit. Nothing is lost by that: the
 values that do not fit are kept, as JSON, in the row's stray fields.
 
-Both kinds of source are first turned into records: a map from field name to the ``text`` and its ``kind``.
 Nested objects become columns of their parent, and arrays become child tables.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wishlake.datasets import lake_over
-from wishlake.functions.delimited import parse_field, split_fields, unquote
-from wishlake.functions.documents import json_type
+from wishlake.functions.delimited import split_fields, unquote
+from wishlake.functions.records import csv_record, distinct_names, object_record, value_record
 from wishlake.lake import BRONZE, QUARANTINE, STAGING, Lake
 from wishlake.operators.columns import empty_frame
 from wishlake.scratch import stash
@@ -35,7 +35,7 @@ MIN_FIT = 0.9
 # Only the most frequent fields become columns; any others stay among the stray fields.
 MAX_COLUMNS = 500
 
-# Objects that are nested deeper than this stay JSON text.
+# Objects and arrays that are nested deeper than this stay JSON text.
 MAX_NESTING = 3
 
 _ARRAY = "array"
@@ -50,13 +50,6 @@ _FITTING_KINDS = {
     _ARRAY: [_ARRAY],
 }
 
-# How numbers are written. Codes with leading zeros are not numbers, and a double cannot hold over 15 whole digits.
-_NUMBER_KINDS = {
-    "bigint": r"^-?(0|[1-9]\d{0,14})\z",
-    "double": r"^-?(0|[1-9]\d{0,14})(\.\d+)?([eE][+-]?\d+)?\z",
-    "long bigint": r"^-?[1-9]\d{15,17}\z",
-}
-
 _DESCRIPTION_SCHEMA = (
     "table_name string, column_name string, source_field string, data_type string, table_rows bigint,"
     " filled bigint, stray bigint"
@@ -77,11 +70,9 @@ def onboard_uploads(lake: Lake, name: str) -> Schemas:
     """Publish all uploaded CSV files as a bronze table, matching columns by each file's own header."""
     first_line = F.regexp_extract("csv_text", r"^\x{FEFF}?([^\r\n]*)", 1)
     uploads = lake.table(STAGING, UPLOADS).read().withColumn("header", F.transform(split_fields(first_line), unquote))
-    named = uploads.select("upload_id", "uploaded_at", "csv_text", _told_apart("header").alias("header"))
-    cells = F.transform(F.transform("fields", unquote), _csv_cell)
-    record = F.when(F.array_size("fields") == F.array_size("header"), F.map_from_arrays("header", cells))
+    named = uploads.select("upload_id", "uploaded_at", "csv_text", distinct_names("header").alias("header"))
     split = upload_lines(named).withColumn("fields", split_fields("line"))
-    lines = stash(split.withColumn("record", record).drop("header", "fields"), "records")
+    lines = stash(split.withColumn("record", csv_record("header", "fields")).drop("header", "fields"), "records")
 
     lake.table(QUARANTINE, name).overwrite(lines.where(F.isnull("record")).drop("record"))
     good = stamp(lines.where(F.isnotnull("record")), F.col("upload_id"), F.col("uploaded_at"))
@@ -92,7 +83,7 @@ def onboard_uploads(lake: Lake, name: str) -> Schemas:
 def onboard_documents(lake: Lake, name: str) -> Schemas:
     """Publish all staged JSON documents as a bronze table, with a child table for each array in them."""
     parsed = parse_all_members(read_exports(lake))
-    record = _as_record(_leaves_below(F.lit(""), F.col("document"), MAX_NESTING))
+    record = object_record(F.col("document"), MAX_NESTING)
     unread_body = F.when(F.isnull("document"), F.col("body"))
     lines = stash(parsed.withColumns({"record": record, "body": unread_body}).drop("document"), "records")
 
@@ -104,7 +95,7 @@ def onboard_documents(lake: Lake, name: str) -> Schemas:
 def infer_columns(records: DataFrame, max_columns: int = MAX_COLUMNS) -> list[InferredColumn]:
     """Name and type the fields of ``record``, most frequent first, from one aggregation over all their values."""
     cells = records.select(F.explode("record").alias("field", "cell")).where(F.isnotnull("cell.text"))
-    fitting = [F.count_if(F.col("cell.kind").isin(kinds)).alias(name) for name, kinds in _FITTING_KINDS.items()]
+    fitting = [F.count_if(_fits(F.col("cell"), data_type)).alias(data_type) for data_type in _FITTING_KINDS]
     profile = cells.groupBy("field").agg(F.count("*").alias("present"), *fitting)
     fields = profile.orderBy(F.desc("present"), "field").take(max_columns)
     names = _column_names((row.field for row in fields), taken=[*records.columns, DELIVERY_ID, STRAY_FIELDS])
@@ -113,95 +104,49 @@ def infer_columns(records: DataFrame, max_columns: int = MAX_COLUMNS) -> list[In
 
 def apply_columns(records: DataFrame, columns: Sequence[InferredColumn]) -> DataFrame:
     """Replace ``record`` by typed columns and the stray fields. Arrays are left to their child tables."""
-    values = {column: _typed(F.col("record")[column.field], column.data_type) for column in columns}
-    typed = records.withColumns({column.name: value for column, value in values.items()})
-    taken = F.array(*(F.when(F.isnotnull(column.name), column.field) for column in columns)).cast("array<string>")
-    texts = F.transform_values("record", lambda _, cell: cell["text"])
-    strays = F.map_filter(texts, lambda field, text: text.isNotNull() & (F.array_position("_taken", field) == 0))
-    with_strays = typed.withColumn("_taken", taken).withColumn(STRAY_FIELDS, F.nullif(F.to_json(strays), F.lit("{}")))
-    return with_strays.drop("record", "_taken", *(column.name for column in columns if column.data_type == _ARRAY))
+    fields_by_type = defaultdict(list)
+    for column in columns:
+        fields_by_type[column.data_type].append(column.field)
+
+    def is_stray(field: Column, cell: Column) -> Column:
+        fits = (field.isin(fields) & _fits(cell, data_type) for data_type, fields in fields_by_type.items())
+        return ~reduce(or_, fits, cell["text"].isNull())
+
+    strays = F.transform_values(F.map_filter("record", is_stray), lambda _, cell: cell["text"])
+    values = {
+        column.name: _text_if_fitting(F.col("record")[column.field], column.data_type).cast(column.data_type)
+        for column in columns
+        if column.data_type != _ARRAY
+    }
+    values[STRAY_FIELDS] = F.when(F.size("_strays") > 0, F.to_json("_strays"))
+    return records.withColumn("_strays", strays).withColumns(values).drop("record", "_strays")
 
 
 def _publish_records(lake: Lake, name: str, records: DataFrame, identity: list[str]) -> Schemas:
     columns = infer_columns(records)
+    if len(identity) > MAX_NESTING:
+        columns = [replace(column, data_type="string") if column.data_type == _ARRAY else column for column in columns]
     rows = stamp(apply_columns(records, columns), F.col(BATCH_ID), F.col(EMITTED_AT), identity)
     lake.table(BRONZE, name).overwrite(rows)
     schemas = {name: [column for column in columns if column.data_type != _ARRAY]}
     for array in (column for column in columns if column.data_type == _ARRAY):
-        elements = F.from_json(_typed(F.col("record")[array.field], _ARRAY), "array<variant>")
+        elements = F.from_json(_text_if_fitting(F.col("record")[array.field], _ARRAY), "array<variant>")
         (position,) = _column_names([f"{array.name}_no"], taken=records.columns)
         children = records.select(*records.drop("record").columns, F.posexplode(elements).alias(position, "record"))
-        record = _as_record(_leaves(F.lit(""), F.col("record"), MAX_NESTING))
+        record = value_record(F.col("record"), MAX_NESTING)
         children = children.withColumns({position: F.col(position) + 1, "record": record})
         schemas |= _publish_records(lake, f"{name}__{array.name}", stash(children, "records"), [*identity, position])
     return schemas
 
 
-def _leaves(path: Column, value: Column, depth: int) -> Column:
-    """The (path, cell) entries for the leaves of a JSON value. Paths are JSON Pointers such as ``/delivery/price``."""
-    leaf = F.array(F.struct(path.alias("key"), _json_cell(value).alias("value")))
-    if not depth:
-        return leaf
-    return F.coalesce(_leaves_below(path, F.try_variant_get(value, "$", "map<string, variant>"), depth), leaf)
-
-
-def _leaves_below(path: Column, members: Column, depth: int) -> Column:
-    def of_member(member: Column) -> Column:
-        escaped = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-        return _leaves(F.concat(path, F.lit("/"), escaped), member["value"], depth - 1)
-
-    return F.flatten(F.transform(F.map_entries(members), of_member))
-
-
-def _as_record(entries: Column) -> Column:
-    """A map of the entries, in which the last of a repeated member wins."""
-
-    def without_repeats(latest_first: Column) -> Column:
-        paths = latest_first["key"]
-        first_of_each = F.filter(latest_first, lambda entry, index: F.array_position(paths, entry["key"]) == index + 1)
-        return F.when(F.array_distinct(paths) == paths, latest_first).otherwise(first_of_each)
-
-    return F.map_from_entries(_let(F.reverse(entries), without_repeats))
-
-
-def _json_cell(value: Column) -> Column:
-    def refine(cell: Column) -> Column:
-        text, kind = cell["text"], cell["kind"]
-        narrower = F.when(kind == "number", _number_kind(text)).when(kind == "string", _time_kind(text))
-        return _cell(text, narrower.otherwise(kind))
-
-    return _let(_cell(value.cast("string"), json_type(value)), refine)
-
-
-def _csv_cell(text: Column) -> Column:
-    is_boolean = parse_field(text, T.BooleanType()).isNotNull()
-    return _cell(text, F.coalesce(_number_kind(text), _time_kind(text), F.when(is_boolean, "boolean")))
-
-
-def _number_kind(text: Column) -> Column:
-    return F.coalesce(*(F.when(text.rlike(shape), kind) for kind, shape in _NUMBER_KINDS.items()))
-
-
-def _time_kind(text: Column) -> Column:
-    is_date, is_time = (parse_field(text, kind).isNotNull() for kind in (T.DateType(), T.TimestampNTZType()))
-    return F.when(is_date, "date").when(is_time, "timestamp_ntz")
-
-
-def _cell(text: Column, kind: Column) -> Column:
-    return F.struct(text.alias("text"), kind.alias("kind"))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed only once, which inside a lambda Spark does not see to itself."""
-    return F.transform(F.array(value), use)[0]
+def _fits(cell: Column, data_type: str) -> Column:
+    if data_type == "string":
+        return F.lit(True)
+    return cell["kind"].isin(_FITTING_KINDS[data_type]).eqNullSafe(True)
 
 
-def _typed(cell: Column, data_type: str) -> Column:
-    """A cell as ``data_type`` if it fits; an array stays JSON text."""
-    if data_type == "string":
-        return cell["text"]
-    text = F.when(cell["kind"].isin(_FITTING_KINDS[data_type]), cell["text"])
-    return text if data_type == _ARRAY else text.cast(data_type)
+def _text_if_fitting(cell: Column, data_type: str) -> Column:
+    return F.when(_fits(cell, data_type), cell["text"])
 
 
 def _best_type(profile: Row) -> str:
@@ -209,16 +154,6 @@ def _best_type(profile: Row) -> str:
     return best if profile[best] >= MIN_FIT * profile.present else "string"
 
 
-def _told_apart(header: str) -> Column:
-    """A header's names, with the position added to those that are empty or repeated."""
-
-    def name_at(name: Column, index: Column) -> Column:
-        is_first = F.array_position(header, name) == index + 1
-        return F.when(is_first, name).otherwise(F.concat_ws("\n", F.coalesce(name, F.lit("column")), index + 1))
-
-    return F.transform(header, name_at)
-
-
 def _column_names(fields: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Distinct lower-case names that need no quoting."""
     used, names = set(taken), []
