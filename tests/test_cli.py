@@ -43,6 +43,12 @@ def test_silver_can_be_rebuilt_and_rolled_back(lake, run):
     assert "02_silver" in run("tables")
 
 
+def test_a_mistake_ends_with_a_message_and_a_failure_status(run, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("silver", "--name", "products")
+    assert "wishlake: Missing required columns: createdat" in capsys.readouterr().err
+
+
 def test_a_scheduled_day(lake, run):
     before = count(lake, "bronze_listings")
     run("stage-pages")

@@ -117,6 +117,13 @@ def test_a_plain_folder_is_a_table_that_can_be_appended_to(spark, table, subfold
     assert rows_of(table.read().select("id")) == [(1,), (2,), (3,)]
 
 
+def test_replacing_a_plain_folder_leaves_its_files_and_warns(spark, table, caplog):
+    numbers(spark, 1).write.parquet(table.path)
+    table.overwrite(numbers(spark, 2))
+    assert (rows_of(spark.read.parquet(table.path)), rows_of(table.read())) == ([(1,)], [(2,)])
+    assert "will no longer see files" in caplog.text
+
+
 def test_replacing_partitions_keeps_the_other_files(spark, table):
     days = [date(2019, 1, day) for day in (1, 2, 3)]
     table.overwrite(frame(spark, "day date, id int", [(day, 0) for day in days]), partition_by="day")

@@ -48,8 +48,17 @@ def fetched(spark, pages):
 
 
 @pytest.fixture
-def database(spark):
+def set_jvm_zone(spark):
+    zones = spark._jvm.java.util.TimeZone
+    machine_zone = zones.getDefault()
+    yield lambda name: zones.setDefault(zones.getTimeZone(name))
+    zones.setDefault(machine_zone)
+
+
+@pytest.fixture
+def database(spark, set_jvm_zone):
     """An embedded database in this process; it opens no port."""
+    set_jvm_zone("UTC")
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
@@ -157,6 +166,13 @@ def test_database_slices_hold_every_row_once(spark, database, slices):
     assert max(size for _, size in rows_of(balanced.groupBy(F.spark_partition_id()).count())) <= 1.5 * 200 / slices
 
 
+def test_an_extract_that_would_shift_timestamps_is_refused(spark, database, set_jvm_zone):
+    frame(spark, "ID bigint, SEEN timestamp_ntz", [(1, NOON)]).write.jdbc(database.url, "things")
+    set_jvm_zone("America/New_York")
+    with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+        extract_table(spark, database, "things", "ID", slices=1)
+
+
 def test_a_retried_batch_adds_no_rows(spark, lake):
     table = lake.table(BRONZE, "things")
     assert [land_batch(spark.range(2), table, 1, NOON) for _ in range(2)] == [True, False]

@@ -12,11 +12,14 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wishlake.lake import BRONZE, SILVER, Lake
+from wishlake.lake import BRONZE, SILVER, ConcurrentWriteError, Lake, MissingVersionError
 from wishlake.operators.charts import Chart, chart_data
+from wishlake.operators.columns import SchemaError
+from wishlake.operators.merge import MergeConflictError
 from wishlake.operators.retention import STAGING_LIFETIME_SECONDS
 from wishlake.plans import alerts, catalogue, maintenance, nightly, retention, sampling, silver, stored_results
 from wishlake.plans.user_jobs import run_steps
@@ -29,6 +32,9 @@ from wishlake.streaming.library import INCREMENTAL_JOBS, refresh
 Handler = Callable[[Lake, Namespace], Any]
 Argument = tuple[str, dict[str, Any]]
 
+# Errors whose message says all there is to say, so that no traceback is printed.
+_EXPECTED_ERRORS = (AnalysisException, ConcurrentWriteError, MergeConflictError, MissingVersionError, SchemaError)
+
 _COMMANDS: dict[str, tuple[Handler, Sequence[Argument]]] = {}
 
 
@@ -305,8 +311,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    result = args.handler(lake_session(args.root, ObjectStore.from_environment(), args.delta), args)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        result = args.handler(lake_session(args.root, ObjectStore.from_environment(), args.delta), args)
+    except _EXPECTED_ERRORS as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if isinstance(result, DataFrame):
         result.show(args.show, truncate=60)
     elif result:

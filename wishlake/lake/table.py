@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 from typing import Any
@@ -19,6 +20,8 @@ from wishlake.operators.columns import empty_frame, quoted, widen_schema
 # The folder name for partitions that are made by an expression and are no column of the table.
 _LABEL = "lake_partition"
 
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """A table at a path. A plain Parquet folder is a table too, and the first write builds on its rows.
@@ -122,6 +125,8 @@ class Table:
         written = self._write(rows, partition_by)
         if check:
             check(self._scan(written, written.folders))
+        if base.external and not Folder(self.spark, base.external).is_file():
+            _log.warning("%s is being replaced, and will no longer see files added to %s", self.path, base.external)
         return self._publish(base, written, written.folders, notes, external=None)
 
     def replace_partitions(
