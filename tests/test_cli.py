@@ -60,6 +60,7 @@ def test_a_scheduled_day(lake, run):
 
     run("compact", "listings")
     run("catalogue")
+    assert "changed" in run("diff", "02_silver/catalogue", 0, 1, "--key", "product_id")
     assert "metric_value" in run("alerts", "2019-03-12")
     sizes = {view: count(lake, view) for view in ("staging_exports", "logs_report_runs", "silver_listings")}
     run("expire", "--as-of", "2019-03-12")
@@ -92,6 +93,14 @@ def test_landing_backfilling_and_sampling(spark, lake, run, tmp_path):
     assert count(Lake(spark, str(tmp_path / "dev")), "bronze_wishlists") == count(lake, "bronze_wishlists")
 
 
+def test_derived_tables(lake, run):
+    run("offers")
+    run("dedupe", "listings")
+    assert "approx_products" in run("reach")
+    assert "predicted_category" in run("predict", "categories", "--as-of", "2019-03-02")
+    assert all(count(lake, view) for view in ("silver_offers", "bronze_listings_latest", "reports_categories"))
+
+
 def test_every_named_report_runs_on_a_lake(lake, run):
     run("land-uploads")
     assert "first_out" in run("report", "out_of_stock_spells")

@@ -16,7 +16,6 @@ from wishlake.lake.delta import DeltaTable
 from wishlake.operators.columns import SchemaError
 from wishlake.plans.maintenance import inventory
 from wishlake.scratch import shared_folder, stash
-from wishlake.session import session_settings
 
 
 @pytest.fixture
@@ -172,7 +171,7 @@ def test_names_cannot_lead_out_of_the_lake(lake, name):
         lake.table(SILVER, name)
 
 
-def test_object_store_settings_come_from_the_environment():
+def test_object_store_settings_come_from_the_environment(spark, tmp_path):
     # The endpoint and keys are made up for this test.
     environment = {
         "WISHLAKE_S3_ENDPOINT": "http://store.example:9000",
@@ -180,15 +179,20 @@ def test_object_store_settings_come_from_the_environment():
         "WISHLAKE_S3_SECRET_KEY": "made-up-secret",
     }
     store = ObjectStore.from_environment(environment)
-    assert session_settings(store) == {
-        "spark.hadoop.fs.s3a.endpoint": "http://store.example:9000",
-        "spark.hadoop.fs.s3a.access.key": "made-up-id",
-        "spark.hadoop.fs.s3a.secret.key": "made-up-secret",
-        "spark.hadoop.fs.s3a.path.style.access": "true",
-    }
+    hadoop = lake_session(str(tmp_path), store).spark._jsparkSession.sessionState().newHadoopConf()
+    names = ("endpoint", "access.key", "secret.key", "path.style.access")
+    assert [hadoop.get(f"fs.s3a.{name}") for name in names] == [*environment.values(), "true"]
     assert "made-up" not in repr(store)
     assert ObjectStore.from_environment({}) is None
-    assert "spark.sql.extensions" in session_settings(delta=True)
+
+
+def test_a_lake_on_another_hadoop_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.test.link./lakes", tmp_path.as_uri())
+    lake = Lake(session, "viewfs://test/lakes/produção 1")
+    lake.table(BRONZE, "things").append(numbers(session, 1, 2), F.col("id"))
+    lake.table(SILVER, "things").overwrite(lake.sql("SELECT sum(id) AS total FROM bronze_things"))
+    assert rows_of(Lake(spark, str(tmp_path / "produção 1")).sql("SELECT * FROM silver_things")) == [(3,)]
 
 
 def test_a_delta_folder_is_not_mistaken_for_plain_parquet(lake, tmp_path):

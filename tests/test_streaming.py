@@ -100,6 +100,14 @@ def test_a_refresh_takes_each_finished_file_once(spark, bronze, target):
     assert cleaned < set(target.read().inputFiles())
 
 
+def test_content_is_compared_by_value(spark, bronze, target):
+    for contents in ([{"price": 0.0}, {"title": "a"}], [{"price": -0.0}, {"category": "a"}, {"title": "a"}]):
+        bronze.append(listings(spark, [{"_id": "same", **content} for content in contents]))
+        listing_jobs.append_new_content(bronze.stream(BRONZE_SCHEMA), target)
+    stored = target.read().select("title", "category", "price")
+    assert rows_of(stored) == [(None, None, 0.0), (None, "a", None), ("a", None, None)]
+
+
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, bronze, target):
     def deliver(products, crawled, buckets=4):
         bronze.append(listings(spark, [{"wishlist_id": 1, "product_id": n, "createdat": crawled} for n in products]))

@@ -16,14 +16,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wishlake.lake import BRONZE, SILVER, ConcurrentWriteError, Lake, MissingVersionError
+from wishlake.lake import BRONZE, REPORTS, SILVER, ConcurrentWriteError, Lake, MissingVersionError
+from wishlake.models.categories import categorise_products
+from wishlake.models.stockouts import stockout_risks
 from wishlake.operators.charts import Chart, chart_data
 from wishlake.operators.columns import SchemaError
-from wishlake.operators.merge import MergeConflictError
+from wishlake.operators.merge import MergeConflictError, diff_rows
 from wishlake.operators.retention import STAGING_LIFETIME_SECONDS
 from wishlake.plans import alerts, catalogue, maintenance, nightly, retention, sampling, silver, stored_results
 from wishlake.plans.user_jobs import run_steps
-from wishlake.reports import saved_queries
+from wishlake.reports import saved_queries, sketches
 from wishlake.reports.library import REPORTS_BY_NAME, publish_report
 from wishlake.session import ObjectStore, lake_session
 from wishlake.sources import bronze, database, documents, downloads, files, inference, pages, uploads
@@ -35,6 +37,8 @@ Argument = tuple[str, dict[str, Any]]
 # Errors whose message says all there is to say, so that no traceback is printed.
 _EXPECTED_ERRORS = (AnalysisException, ConcurrentWriteError, MergeConflictError, MissingVersionError, SchemaError)
 
+_MODELS = {"categories": categorise_products, "stockout_risks": stockout_risks}
+
 _COMMANDS: dict[str, tuple[Handler, Sequence[Argument]]] = {}
 
 
@@ -96,6 +100,12 @@ def _land_exports(lake: Lake, args: Namespace) -> list[str]:
     return documents.land_exports(lake)
 
 
+@_command("offers")
+def _offers(lake: Lake, args: Namespace) -> None:
+    """Publish the sellers' offers in the staged documents as a flat table."""
+    documents.publish_offers(lake)
+
+
 @_command("land-uploads")
 def _land_uploads(lake: Lake, args: Namespace) -> None:
     """Land the new uploaded price sheets in bronze."""
@@ -230,6 +240,20 @@ def _report(lake: Lake, args: Namespace) -> DataFrame:
     return publish_report(lake, args.name).read()
 
 
+@_command("reach")
+def _reach(lake: Lake, args: Namespace) -> DataFrame:
+    """Store sketches of the products and lists in each category and month, and count from them."""
+    return sketches.reach_from_sketches(sketches.publish_reach_sketches(lake).read())
+
+
+@_command("predict", _arg("name", choices=_MODELS), _AS_OF)
+def _predict(lake: Lake, args: Namespace) -> DataFrame:
+    """Learn from the listings up to a time, and publish the predictions."""
+    predictions = lake.table(REPORTS, args.name)
+    predictions.overwrite(_MODELS[args.name](lake.table(BRONZE, silver.LISTINGS).read(), args.as_of))
+    return predictions.read()
+
+
 @_command("alerts", _arg("run_id"))
 def _alerts(lake: Lake, args: Namespace) -> DataFrame:
     """Evaluate and log the alert rules, and show those that would fire."""
@@ -259,6 +283,12 @@ def _delete_closed(lake: Lake, args: Namespace) -> None:
     retention.delete_closed_lists(lake, lake.table(*args.table), args.as_of)
 
 
+@_command("dedupe", _NAME)
+def _dedupe(lake: Lake, args: Namespace) -> None:
+    """Publish the latest delivery of each document in a bronze table as NAME_latest."""
+    maintenance.publish_latest_deliveries(lake, args.name)
+
+
 @_command("compact", _NAME, _arg("--target-file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES))
 def _compact(lake: Lake, args: Namespace) -> None:
     """Rewrite a bronze table as well-sized monthly files."""
@@ -285,6 +315,13 @@ def _versions(lake: Lake, args: Namespace) -> list[int]:
     return lake.table(*args.table).versions()
 
 
+@_command("diff", _table(), _arg("old", type=int), _arg("new", type=int), _arg("--key", nargs="+", required=True))
+def _diff(lake: Lake, args: Namespace) -> DataFrame:
+    """Show the rows that differ between two versions of a table."""
+    old, new = (lake.table(*args.table).read(version) for version in (args.old, args.new))
+    return diff_rows(old, new, args.key, [name for name in new.columns if name in old.columns and name not in args.key])
+
+
 @_command("restore", _table(), _arg("version", type=int))
 def _restore(lake: Lake, args: Namespace) -> None:
     """Make an earlier version of a table the current one."""

@@ -60,6 +60,13 @@ def predict_categories(products: DataFrame, rules: DataFrame) -> DataFrame:
     return evidence.groupBy(*products.drop("title").columns).agg(best.alias("predicted_category"))
 
 
+def categorise_products(listings: DataFrame, held_out_from: datetime) -> DataFrame:
+    """Predict every product's category. Those first loaded from ``held_out_from`` on are not learned from."""
+    is_held_out = F.col("first_loaded") >= wall_time(held_out_from)
+    products = stash(describe_products(listings).withColumn("held_out", is_held_out).drop("first_loaded"), "products")
+    return predict_categories(products, learn_word_rules(products.where("known_category IS NOT NULL AND NOT held_out")))
+
+
 def _words(title: str) -> Column:
     """A title's distinct lower-case words. All titles also get the empty word, whose rule is thus the default."""
     words = F.regexp_extract_all(F.lower(F.upper(title)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -74,8 +81,5 @@ def _most_frequent(value: str, is_eligible: Column) -> Column:
 def category_from_title(
     spark: SparkSession, data_dir: str, held_out_from: datetime = datetime(2019, 1, 1)
 ) -> DataFrame:
-    """Predict every product's category. Those first loaded from ``held_out_from`` on are not learned from."""
-    described = describe_products(read_listings(spark, data_dir))
-    marked = described.withColumn("held_out", F.col("first_loaded") >= wall_time(held_out_from)).drop("first_loaded")
-    products = stash(marked, "products")
-    return predict_categories(products, learn_word_rules(products.where("known_category IS NOT NULL AND NOT held_out")))
+    """Every product's predicted category beside its known one, with the newest products held out to check it."""
+    return categorise_products(read_listings(spark, data_dir), held_out_from)

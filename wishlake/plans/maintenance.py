@@ -51,6 +51,7 @@ def compact_by_month(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -
     if not total_rows:
         return
     days, files = _lay_out_days(rows_by_day, max(1, target_file_bytes * total_rows / table.size()))
+    # One row for each day, however large the table is, so it is safe to broadcast.
     calendar = table.spark.createDataFrame(pa.Table.from_pylist(days))
 
     # A day's rows are dealt out by position, so that copies of one row are spread too.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wishlake.lake import BRONZE, LOGS, REPORTS, STAGING, Lake, Table
+from wishlake.plans import alerts
 from wishlake.reports import cleaning, dashboard, hierarchies, operations, prices, sellers, sketches, stock, wishlists
 
 _LISTINGS = (BRONZE, "listings")
@@ -13,6 +14,7 @@ _EXPORTS = (STAGING, "exports")
 
 # Each report with the tables that it takes, in order.
 _INPUTS = {
+    alerts.backtest_rules: [(BRONZE, "alert_rules"), _LISTINGS],
     cleaning.cleaning_losses: [_LISTINGS],
     cleaning.lost_wordings: [_LISTINGS],
     cleaning.times_across_zones: [_LISTINGS],

@@ -34,19 +34,14 @@ class ObjectStore:
             environment.get("WISHLAKE_S3_PATH_STYLE", "true").lower() == "true",
         )
 
-    def settings(self) -> dict[str, str]:
+    def hadoop_options(self) -> dict[str, str]:
         options = {
-            "endpoint": self.endpoint,
-            "access.key": self.access_key,
-            "secret.key": self.secret_key,
-            "path.style.access": str(self.path_style).lower(),
+            "fs.s3a.endpoint": self.endpoint,
+            "fs.s3a.access.key": self.access_key,
+            "fs.s3a.secret.key": self.secret_key,
+            "fs.s3a.path.style.access": str(self.path_style).lower(),
         }
-        return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value is not None}
-
-
-def session_settings(store: ObjectStore | None = None, delta: bool = False) -> dict[str, str]:
-    """The Spark settings that a lake needs. Master, memory and parallelism are left to ``spark-submit``."""
-    return {**(store.settings() if store else {}), **(DELTA_SETTINGS if delta else {})}
+        return {name: value for name, value in options.items() if value is not None}
 
 
 def lake_session(root: str, store: ObjectStore | None = None, delta: bool = False) -> Lake:
@@ -55,4 +50,7 @@ def lake_session(root: str, store: ObjectStore | None = None, delta: bool = Fals
     ``root`` is any URI that Hadoop can open, so environments differ only by it. ``delta`` turns on the Delta Lake
     extension, whose jar must be on the class path.
     """
-    return Lake(SparkSession.builder.config(map=session_settings(store, delta)).getOrCreate(), root)
+    options = store.hadoop_options() if store else {}
+    # A new context takes Hadoop options under the prefix; a session that is already running takes them without it.
+    settings = options | {f"spark.hadoop.{name}": value for name, value in options.items()}
+    return Lake(SparkSession.builder.config(map=settings | (DELTA_SETTINGS if delta else {})).getOrCreate(), root)

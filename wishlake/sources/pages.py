@@ -14,6 +14,7 @@ from wishlake.functions.documents import make_document_id
 from wishlake.functions.text import parse_reais, visible_text
 from wishlake.functions.times import STAGING_ZONE, convert_zone, to_epoch_seconds, wall_time, whole_seconds_text
 from wishlake.lake import QUARANTINE, STAGING, Lake, Table
+from wishlake.operators.parallelism import use_all_cores
 from wishlake.sources.bronze import not_yet_in
 from wishlake.sources.documents import EXPORTS
 
@@ -104,7 +105,7 @@ def as_documents(entries: DataFrame, zone: str = STAGING_ZONE) -> DataFrame:
 
 def stage_pages(lake: Lake, layout: PageLayout = WISHLIST_LAYOUT) -> Table:
     """Store the entries of the pages that have not been staged yet, and set the failed fetches aside."""
-    pages = lake.table(STAGING, PAGES).read()
+    pages = use_all_cores(lake.table(STAGING, PAGES).read(), min_rows_per_task=1_000)
     documents, quarantine = lake.table(STAGING, DOCUMENTS), lake.table(QUARANTINE, PAGES)
     quarantine.append(not_yet_in(quarantine, failed_pages(pages, layout), "page_id"))
     documents.append(as_documents(extract_entries(not_yet_in(documents, pages, "page_id"), layout)))

@@ -38,7 +38,8 @@ def append_new_content(bronze: DataFrame, target: Table) -> None:
     """Append each document once for each content it has had, however late it is delivered again."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        content = batch.distinct().withColumn(_DIGEST, F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        # Repeats within the batch and repeats of stored content are both found by digest, so one shuffle serves both.
+        content = batch.withColumn(_DIGEST, _content_digest(batch)).dropDuplicates([_DIGEST])
         if target.exists():
             # Ids start with their creation time, so this range lets Parquet skip the files of older documents.
             first, last = batch.agg(F.min("_id"), F.max("_id")).first()
@@ -68,6 +69,12 @@ def upsert_current_listings(bronze: DataFrame, target: Table, buckets: int = DEF
     run_available(bronze, target, apply_batch)
 
 
+def _content_digest(rows: DataFrame) -> Column:
+    """SHA-256 of all columns. Adding zero makes the two floating-point zeros one value."""
+    values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in rows.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver over several runs, each of which cleans only the files that are new, and return it."""
     silver = empty_lake(spark).table(SILVER, "listings_incremental")

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wishlake.datasets import empty_lake, read_table
-from wishlake.lake import BRONZE
+from wishlake.datasets import read_table
+from wishlake.lake.parquet import stream_parquet_glob
+from wishlake.scratch import scratch_path
 from wishlake.sources.bronze import load_date
 
 DELIVERIES = 3
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def replay(
     history: DataFrame,
@@ -26,13 +28,18 @@ def replay(
 
     Rows with the same position arrive together. Every run is a new streaming query that resumes from stored progress.
     """
-    inbox = empty_lake(history.sparkSession).table(BRONZE, "inbox")
-    first, last = history.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
-    cuts = sorted({first + (last + 1 - first) * index // deliveries for index in range(deliveries + 1)})
-    for start, end in pairwise(cuts):
-        delivery = history.where((position >= start) & (position < end)).select(*columns)
-        inbox.append(delivery)
-        job(inbox.stream(delivery.schema))
+    spark = history.sparkSession
+    rows, first, last = history.agg(F.count("*"), F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    cuts = [first + (last + 1 - first) * number // deliveries for number in range(1, deliveries)]
+    delivery = sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+
+    # Each delivery gets about a file for each core, so that its run can use them all.
+    rows_per_file = max(_MIN_ROWS_PER_FILE, rows // (deliveries * spark.sparkContext.defaultParallelism))
+    inbox, labelled = scratch_path(spark, "inbox"), history.select(*columns, delivery.alias("delivery"))
+    labelled.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, partitionBy="delivery")
+    for count in range(1, deliveries + 1):
+        arrived = ",".join(f"delivery={number}" for number in range(count))
+        job(stream_parquet_glob(spark, f"{inbox}/{{{arrived}}}", labelled.drop("delivery").schema))
 
 
 def replay_listings(spark: SparkSession, data_dir: str, columns: list[str], job: Callable[[DataFrame], None]) -> None:
