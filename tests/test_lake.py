@@ -135,6 +135,15 @@ def test_replacing_partitions_keeps_the_other_files(spark, table):
         table.replace_partitions(frame(spark, "day date, id int", [(days[0], 1)]), "day", days[1:])
 
 
+@pytest.mark.parametrize("by_column", [True, False])
+def test_rows_that_are_kept_stay_in_their_partitions(spark, table, by_column):
+    names = ["2019-01-01T00:00+00:00 50%", "a", "b"]
+    table.overwrite(frame(spark, "id int, name string", enumerate(names)), "name" if by_column else F.col("name"))
+    table.keep_rows(lambda rows: rows.where("id < 2"))
+    assert table.partitions() == names[:2]
+    assert rows_of(table.read_partitions(names[:1])) == [(0, names[0])]
+
+
 def test_an_unpartitioned_table_has_no_partitions_to_replace(spark, table):
     table.overwrite(numbers(spark, 1))
     with pytest.raises(ValueError, match="not stored by partition"):

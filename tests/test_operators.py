@@ -105,6 +105,11 @@ def test_salting_changes_no_join(spark, random, how):
     assert rows_of(salted_join(rows, lookup, "key", how, rows_per_salt=10)) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_rows_with_maps_can_be_salted(spark):
+    rows = spark.range(5).selectExpr("id % 2 AS id", "map('n', id) AS details")
+    assert salted_join(rows, spark.range(1), "id", rows_per_salt=1).count() == 3
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     rows, lookup = spark.range(100), spark.range(10)
     small, large = (lookup_join(rows, lookup, "id", "left_anti", broadcast_bytes=limit) for limit in (1000, 10))

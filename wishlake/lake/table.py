@@ -129,6 +129,16 @@ class Table:
             _log.warning("%s is being replaced, and will no longer see files added to %s", self.path, base.external)
         return self._publish(base, written, written.folders, notes, external=None)
 
+    def keep_rows(self, choose: Callable[[DataFrame], DataFrame]) -> Version:
+        """Replace the table by those of its rows that ``choose`` returns. A partitioned table stays partitioned."""
+        version, rows = self.current(), self.read()
+        if version.partition_column or not _is_partitioned(version):
+            return self.overwrite(choose(rows), version.partition_column)
+        # The value is escaped once in the folder's name and once more in the file's URI.
+        escaped = F.regexp_extract(F.input_file_name(), f"/{_LABEL}=([^/]+)/[^/]+$", 1)
+        label = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
+        return self.overwrite(choose(rows.withColumn(_LABEL, label)), F.col(_LABEL))
+
     def replace_partitions(
         self,
         rows: DataFrame,
@@ -191,7 +201,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | Column | None) -> Version:
         """Write rows to a new folder that readers do not know of yet."""
-        folder, schema = new_data_folder(), rows.schema.jsonValue()
+        folder, schema = new_data_folder(), rows.drop(_LABEL).schema.jsonValue()
         path = f"{self.path}/{folder}"
         if partition_by is None:
             rows.write.parquet(path)
@@ -229,7 +239,7 @@ class Table:
         return schema.jsonValue()
 
     def _folders_of(self, version: Version, partitions: Iterable[Any]) -> list[str]:
-        if version.external or any(_partition_of(folder) is None for folder in version.folders):
+        if not _is_partitioned(version):
             raise ValueError(f"{self.path} is not stored by partition")
         wanted = {str(partition) for partition in partitions}
         return [folder for folder in version.folders if _partition_of(folder) in wanted]
@@ -245,6 +255,10 @@ def _column_of(partition_by: str | Column) -> str | None:
     return partition_by if isinstance(partition_by, str) else None
 
 
+def _is_partitioned(version: Version) -> bool:
+    return not version.external and all(_partition_of(folder) is not None for folder in version.folders)
+
+
 def _partition_of(folder: str) -> str | None:
     """The value in ``_data/write=<id>/<name>=<value>``; None for an unpartitioned write."""
     levels = folder.split("/")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wishlake.operators.columns import row_hash
 from wishlake.operators.ordered import OrderedGroups, max_before
 
 # Among events with the same key and time, rows without a time come before the states, and other rows after them.
@@ -31,7 +32,7 @@ def asof_join(
     )
     # The hash lets a slice end amid rows that share their key and time. Sixteen bits are enough, and store well.
     row_events = rows.withColumns(
-        {"_turn": F.when(F.isnull(time), _UNTIMED_ROW).otherwise(_ROW), "_tie": F.xxhash64("*") % 2**15}
+        {"_turn": F.when(F.isnull(time), _UNTIMED_ROW).otherwise(_ROW), "_tie": row_hash(rows) % 2**15}
     )
     timeline = row_events.unionByName(state_events, allowMissingColumns=True)
     is_state = F.col("_turn") == _STATE

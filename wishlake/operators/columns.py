@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of each row, for spreading rows evenly. It leaves out maps and variants, which Spark cannot hash."""
+    return F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows. Unlike one from ``createDataFrame``, it starts no Python workers when it is read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wishlake.operators.columns import row_hash
 from wishlake.operators.parallelism import shuffle_width
 
 BROADCAST_BYTES = 64 * 2**20
@@ -67,7 +68,7 @@ def salted_join(
     )
     key_salts = F.coalesce("_salts", F.lit(1))
     spread = join_on(rows, F.broadcast(hot), [key], "left", null_safe=True).withColumn(
-        "_salt", F.pmod(F.xxhash64(rows["*"]), key_salts)
+        "_salt", F.pmod(row_hash(rows), key_salts)
     )
     copied = join_on(lookup, F.broadcast(hot), [key], "left", null_safe=True).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), key_salts - 1))

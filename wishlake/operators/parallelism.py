@@ -27,6 +27,7 @@ def use_all_cores(scan: DataFrame, min_rows_per_task: int) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if file_count(scan) >= cores:
         return scan
+    # Over a file scan, a task that is run again gives each row the same position. The low 33 bits count within a task.
     position = F.monotonically_increasing_id()
     opens_task = F.col("position") % 2**33 == 0
     rows, busy = scan.select(position.alias("position")).agg(F.count("*"), F.count_if(opens_task)).first()

@@ -64,7 +64,7 @@ def record_alerts(lake: Lake, run_id: str) -> DataFrame:
     outcomes = evaluate_rules(rules, listings).select("rule_id", "metric_value", "triggered")
     log = lake.table(LOGS, ALERT_LOG)
     log.append(outcomes.withColumn("run_id", F.lit(run_id)), batch=run_id)
-    return log.read().where(F.col("run_id") == run_id).drop("run_id")
+    return log.read_partitions([run_id]).drop("run_id")
 
 
 def backtest_rules(rules: DataFrame, listings: DataFrame) -> DataFrame:

@@ -26,14 +26,16 @@ def expire_staging(
     """Keep the staged lines that were stored less than the lifetime before ``as_of``."""
     staged = lake.table(STAGING, name)
     remember_keys(staged, "page_id")
-    staged.overwrite(expire_rows(staged.read(), "stored_at", as_of, ttl_seconds))
+    staged.keep_rows(lambda rows: expire_rows(rows, "stored_at", as_of, ttl_seconds))
     return staged
 
 
 def prune_run_logs(lake: Lake, as_of: datetime) -> Table:
     """Keep the run logs that are within their rule's retention, and those of rules that have none or are gone."""
     logs, rules = lake.table(LOGS, "report_runs"), lake.table(BRONZE, "alert_rules").read()
-    logs.overwrite(expire_rows_by_policy(logs.read(), "scheduled_at", as_of, rules, "rule_id", "log_retention_days"))
+    logs.keep_rows(
+        lambda rows: expire_rows_by_policy(rows, "scheduled_at", as_of, rules, "rule_id", "log_retention_days")
+    )
     return logs
 
 
@@ -41,7 +43,7 @@ def delete_closed_lists(lake: Lake, table: Table, as_of: datetime) -> Table:
     """Take from ``table`` the rows of the wish lists that were closed at or before ``as_of``."""
     wishlists = lake.table(BRONZE, "wishlists").read()
     closed = wishlists.where(F.col("closed_at") <= wall_time(as_of)).select("wishlist_id")
-    table.overwrite(lookup_join(table.read(), closed, "wishlist_id", "left_anti"))
+    table.keep_rows(lambda rows: lookup_join(rows, closed, "wishlist_id", "left_anti"))
     return table
 
 

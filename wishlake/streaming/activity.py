@@ -15,7 +15,7 @@ from wishlake.functions.values import usable_amount
 from wishlake.lake import REPORTS, Table
 from wishlake.reports.facts import crawled
 from wishlake.streaming.replay import replay_listings
-from wishlake.streaming.runner import fold_batch, run_available
+from wishlake.streaming.runner import Layout, fold_batch, run_available
 
 SESSION_GAP_SECONDS = 300
 
@@ -39,7 +39,8 @@ def update_sliding_stats(bronze: DataFrame, target: Table, length: str = "24 hou
             F.count("availability").alias("unavailable"),
             F.min(usable_amount("price")).alias("min_price"),
         )
-        fold_batch(target, totals, batch_id, add_up, period_start("window_start", "month"))
+        layout = Layout(f"month of windows of {length} every {slide}", period_start("window_start", "month"))
+        fold_batch(target, totals, batch_id, add_up, layout)
 
     run_available(bronze, target, apply_batch)
 
@@ -61,8 +62,9 @@ def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = S
             F.count("availability").alias("unavailable"),
         )
         last_week = F.floor(to_epoch_seconds("last_crawled") / _WEEK_SECONDS)
+        layout = Layout(f"last week of sessions with gaps of {gap_seconds} seconds", last_week)
         join = partial(join_sessions, gap_seconds=gap_seconds)
-        fold_batch(target, pieces.drop("span"), batch_id, join, last_week, weeks_within_reach)
+        fold_batch(target, pieces.drop("span"), batch_id, join, layout, weeks_within_reach)
 
     def weeks_within_reach(touched: set[str]) -> set[str]:
         # A piece is shorter than a gap, and reaches back by another gap.
@@ -73,7 +75,10 @@ def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = S
 
 
 def join_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join the pieces of sessions that overlap or lie at most ``gap_seconds`` apart."""
+    """Join the pieces of sessions that overlap or lie at most ``gap_seconds`` apart.
+
+    A list has at most one new piece and one stored session for each span of that length, however many rows it has.
+    """
     in_order = Window.partitionBy("wishlist_id").orderBy("session_start")
     reached = F.max("last_crawled").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("after_pause", seconds_between(reached, "session_start") > gap_seconds)

@@ -13,7 +13,7 @@ from wishlake.lake import SILVER, Table
 from wishlake.operators.merge import latest_per_key
 from wishlake.plans.catalogue import TRACKED, is_delete
 from wishlake.streaming.replay import replay
-from wishlake.streaming.runner import DEFAULT_BUCKETS, fold_batch, gathered, key_bucket, layout_note, run_available
+from wishlake.streaming.runner import DEFAULT_BUCKETS, Layout, fold_batch, run_available
 
 _KEY = ["product_id"]
 _latest = partial(latest_per_key, keys=_KEY, order=["last_change_id"])
@@ -23,8 +23,8 @@ def start_catalogue(products: DataFrame, catalogue: Table, buckets: int = DEFAUL
     """Publish a snapshot of the products as the catalogue that a feed will follow, unless there is one already."""
     if not catalogue.exists():
         rows = products.select(*_KEY, *TRACKED, F.lit(None).cast("bigint").alias("last_change_id"))
-        bucket = key_bucket(_KEY, buckets)
-        catalogue.overwrite(gathered(rows, bucket), bucket, layout_note(catalogue, bucket))
+        layout = Layout.hash_buckets(_KEY, buckets)
+        catalogue.overwrite(layout.gather(rows), layout.partition, layout.note_for(catalogue))
 
 
 def follow_change_feed(feed: DataFrame, catalogue: Table, deletions: Table, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -44,7 +44,7 @@ def follow_change_feed(feed: DataFrame, catalogue: Table, deletions: Table, buck
         changes = batch.withColumnsRenamed({"change_id": "last_change_id"})
         deletions.append(_latest(changes.where(is_delete()).select(*_KEY, "last_change_id")), batch_id)
         winners = _latest(changes.select(*_KEY, *TRACKED, "last_change_id"))
-        fold_batch(catalogue, winners, batch_id, surviving, key_bucket(_KEY, buckets))
+        fold_batch(catalogue, winners, batch_id, surviving, Layout.hash_buckets(_KEY, buckets))
 
     run_available(feed, catalogue, apply_batch)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlake import duckdb_sql
@@ -19,7 +19,7 @@ from wishlake.plans.silver import BRONZE_TO_SILVER_SQL, clean_listings
 from wishlake.sources.bronze import DELIVERY_ID, EMITTED_AT, INGESTION_MARK
 from wishlake.sources.documents import LISTING_SCHEMA
 from wishlake.streaming.replay import replay_listings
-from wishlake.streaming.runner import DEFAULT_BUCKETS, fold_batch, key_bucket, run_available
+from wishlake.streaming.runner import DEFAULT_BUCKETS, Layout, fold_batch, run_available
 
 ENTRY_KEY = ["wishlist_id", "product_id"]
 
@@ -64,7 +64,7 @@ def upsert_current_listings(bronze: DataFrame, target: Table, buckets: int = DEF
             EMITTED_AT,
             DELIVERY_ID,
         ).dropna(subset=[*ENTRY_KEY, "reference_date"])
-        fold_batch(target, latest(entries), batch_id, latest, key_bucket(ENTRY_KEY, buckets))
+        fold_batch(target, latest(entries), batch_id, latest, Layout.hash_buckets(ENTRY_KEY, buckets))
 
     run_available(bronze, target, apply_batch)
 

@@ -7,6 +7,7 @@ therefore keep their state in lake tables, where it can be queried, and is read
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +48,27 @@ def applied(batch_id: int) -> dict[str, int]:
     return {_LAST_BATCH: batch_id}
 
 
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are grouped into partitions. The description is stored with the table."""
+
+    description: str
+    partition: Column
+
+    @classmethod
+    def hash_buckets(cls, keys: list[str], buckets: int) -> Layout:
+        return cls(f"{buckets} buckets of {', '.join(keys)}", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+
+    def note_for(self, table: Table) -> dict[str, str]:
+        """The note that records this layout. Raises if the table has another: keys would be sought in vain."""
+        stored = table.current().notes.get(_LAYOUT, self.description)
+        if stored != self.description:
+            raise ValueError(f"{table.path} is partitioned by {stored}, not by {self.description}")
+        return {_LAYOUT: self.description}
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, splitting large ones, so that not every task writes to every folder."""
+        return rows.withColumn("_partition", self.partition).hint("rebalance", "_partition").drop("_partition")
 
 
 def fold_batch(
@@ -56,7 +76,7 @@ def fold_batch(
     summary: DataFrame,
     batch_id: int,
     combine: Callable[[DataFrame], DataFrame],
-    partition_by: Column,
+    layout: Layout,
     also_affected: Callable[[set[str]], set[str]] | None = None,
 ) -> None:
     """Fold the summary of a batch into ``target``, rewriting only the partitions that it touches.
@@ -66,24 +86,10 @@ def fold_batch(
     """
     if is_applied(target, batch_id):
         return
-    notes = {**applied(batch_id), **layout_note(target, partition_by)}
+    notes = {**applied(batch_id), **layout.note_for(target)}
     summary = stash(summary, "batch")
-    touched = {row[0] for row in summary.select(partition_by.cast("string")).distinct().collect()}
+    touched = {row[0] for row in summary.select(layout.partition.cast("string")).distinct().collect()}
     if touched and also_affected:
         touched |= also_affected(touched)
     rows = target.read_partitions(touched).unionByName(summary) if target.exists() else summary
-    target.replace_partitions(gathered(combine(rows), partition_by), partition_by, touched, notes)
-
-
-def layout_note(target: Table, partition_by: Column) -> dict[str, str]:
-    """The note that records how a table is partitioned. Another layout would look for keys in the wrong place."""
-    layout = str(partition_by)
-    stored = target.current().notes.get(_LAYOUT, layout)
-    if stored != layout:
-        raise ValueError(f"{target.path} is partitioned by {stored}, not by {layout}")
-    return {_LAYOUT: layout}
-
-
-def gathered(rows: DataFrame, partition_by: Column) -> DataFrame:
-    """Bring each partition's rows together, splitting large ones, so that tasks do not all write to every folder."""
-    return rows.withColumn("_partition", partition_by).hint("rebalance", "_partition").drop("_partition")
+    target.replace_partitions(layout.gather(combine(rows)), layout.partition, touched, notes)
