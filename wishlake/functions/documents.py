@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wishlake.functions.values import as_column
+
 # JSON types by the first letters of the Spark type that ``schema_of_variant`` reports.
 _JSON_TYPES = {
     "STR": "string",
@@ -23,12 +25,12 @@ _JSON_TYPES = {
     "ARR": "array",
     "VOI": "null",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _END_MARK = "end of the enclosed document"
 
 
 def parse_enclosed(text: Column | str, names: Sequence[str] | None = None) -> Column:
-    """Parse text as ``[<text>, <end mark>]``; ``enclosed_object`` unwraps the result.
+    """Parse text as ``{"values": [<text>, <end mark>]}``; ``enclosed_object`` unwraps the result.
 
     The document is a struct of the members in ``names``, the others being skipped, or else a map of all of them.
 
@@ -39,14 +41,17 @@ def parse_enclosed(text: Column | str, names: Sequence[str] | None = None) -> Co
         document = T.MapType(T.StringType(), T.VariantType())
     else:
         document = T.StructType([T.StructField(name, T.VariantType()) for name in (*names, _END_MARK)])
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    return F.from_json(enclosed, T.ArrayType(document), _STRICT_JSON)
+    schema = T.StructType().add("values", T.ArrayType(document)).add("corrupt", T.StringType())
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    return F.from_json(enclosed, schema, _STRICT_JSON)
 
 
 def enclosed_object(parsed: Column | str) -> Column:
     """The document inside a result of ``parse_enclosed``; null unless the text was one valid JSON object."""
-    is_whole = (F.array_size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
-    return F.when(is_whole, F.get(parsed, 0))
+    parsed = as_column(parsed)
+    values = parsed["values"]
+    is_whole = (F.array_size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
+    return F.when(parsed["corrupt"].isNull() & is_whole, F.get(values, 0))
 
 
 def member(value: Column | str, path: str) -> Column:

@@ -81,12 +81,12 @@ def read_documents(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> D
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
     """The lines that ``read_documents`` leaves out, as they came, with the reason."""
     reason = (
         F.when(F.isnull("body"), "no body").when(F.isnull("document"), "not a JSON object").otherwise("no document id")
     )
-    return parse_lines(lines).where(F.isnull("_id")).select(*lines.columns, reason.alias("reason"))
+    return parse_lines(lines, schema.names).where(F.isnull("_id")).select(*lines.columns, reason.alias("reason"))
 
 
 def land_exports(lake: Lake, name: str = "listings", schema: T.StructType = LISTING_SCHEMA) -> list[str]:
@@ -95,7 +95,7 @@ def land_exports(lake: Lake, name: str = "listings", schema: T.StructType = LIST
     Bronze and the quarantine each know their batches, so a run that stops between the two is simply run again.
     """
     lines = read_exports(lake)
-    lake.table(QUARANTINE, name).append(rejected_lines(lines), F.col("batch_id"))
+    lake.table(QUARANTINE, name).append(rejected_lines(lines, schema), F.col("batch_id"))
     return lake.table(BRONZE, name).append(read_documents(lines, schema), F.col(BATCH_ID))
 
 
