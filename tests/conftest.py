@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import pytest
 
 from tests.awkward_tables import awkward_rows, write_data_folder
 from tests.support import data_folder, start_spark
 from wishlake import Lake
+from wishlake.sources.database import Database
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +39,19 @@ def empty_dir(spark, tmp_path_factory):
 def data_dirs(awkward_dir, empty_dir):
     """Ordinary tables, tables full of edge cases, and tables without rows."""
     return [data_folder("sf0.01"), awkward_dir, empty_dir]
+
+
+@pytest.fixture
+def set_jvm_zone(spark):
+    zones = spark._jvm.java.util.TimeZone
+    machine_zone = zones.getDefault()
+    yield lambda name: zones.setDefault(zones.getTimeZone(name))
+    zones.setDefault(machine_zone)
+
+
+@pytest.fixture
+def database(spark, set_jvm_zone):
+    """An embedded database in this process; it opens no port."""
+    set_jvm_zone("UTC")
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

@@ -1,6 +1,7 @@
 """The command line, from an empty lake to reports."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -93,6 +94,14 @@ def test_landing_backfilling_and_sampling(spark, lake, run, tmp_path):
     assert count(Lake(spark, str(tmp_path / "dev")), "bronze_wishlists") == count(lake, "bronze_wishlists")
 
 
+def test_a_database_table_is_synced(spark, lake, run, database):
+    source = ("--url", database.url, "--source-table", "things", "--split-column", "ID", "--cursor-column", "ID")
+    for batch_id in (1, 2):
+        spark.range(5 * batch_id - 5, 5 * batch_id).toDF("ID").write.jdbc(database.url, "things", mode="append")
+        run("land-database", "things", *source, "--batch-id", batch_id, "--at", "2019-03-01")
+    assert count(lake, "bronze_things") == 10
+
+
 def test_derived_tables(lake, run):
     run("offers")
     run("dedupe", "listings")
@@ -105,7 +114,9 @@ def test_every_named_report_runs_on_a_lake(lake, run):
     run("land-uploads")
     assert "first_out" in run("report", "out_of_stock_spells")
     assert count(lake, "reports_out_of_stock_spells") > 0
-    assert [name for name in REPORTS_BY_NAME if run_report(lake, name).isEmpty()] == []
+    with ThreadPoolExecutor(4) as pool:
+        sizes = list(pool.map(lambda name: (name, run_report(lake, name).count()), REPORTS_BY_NAME))
+    assert [name for name, size in sizes if not size] == []
 
 
 def test_every_incremental_job_runs_on_a_lake(lake, run):

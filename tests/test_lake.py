@@ -16,6 +16,7 @@ from wishlake.lake.delta import DeltaTable
 from wishlake.operators.columns import SchemaError
 from wishlake.plans.maintenance import inventory
 from wishlake.scratch import shared_folder, stash
+from wishlake.sources.downloads import export
 
 
 @pytest.fixture
@@ -155,6 +156,7 @@ def test_tables_are_found_in_storage_and_offered_to_sql(spark, lake):
     lake.table(SILVER, "empty").overwrite(numbers(spark))
     with stopping_before_publish(lake.table(SILVER, "draft")):
         lake.table(SILVER, "draft").overwrite(numbers(spark, 1))
+    export(numbers(spark, 1), lake.path("downloads", "numbers"), "csv")
     assert rows_of(inventory(lake_session(lake.root))) == [(BRONZE, "raw", 1, 2), (SILVER, "empty", 1, 0)]
     assert spark.sql("SELECT * FROM bronze_raw").count() == 2
 

@@ -1,8 +1,6 @@
 """Getting data in and out. All documents, pages and files, the broken ones included, are made up for the tests."""
 
 import json
-import os
-import uuid
 from csv import reader as csv_reader
 from datetime import date, datetime
 from decimal import Decimal
@@ -18,7 +16,7 @@ from wishlake.functions.records import object_record
 from wishlake.lake import BRONZE, QUARANTINE, STAGING
 from wishlake.plans.retention import expire_staging
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, STRAY_FIELDS, land_batch
-from wishlake.sources.database import Database, extract_table, sync_new_rows
+from wishlake.sources.database import extract_table, sync_new_rows
 from wishlake.sources.documents import land_exports, read_documents
 from wishlake.sources.downloads import export, read_export
 from wishlake.sources.files import land_files
@@ -47,22 +45,6 @@ def fetched(spark, pages):
     return frame(spark, SCHEMAS["crawled_pages"], [(n, 1, "url", NOON, *page) for n, page in pages.items()])
 
 
-@pytest.fixture
-def set_jvm_zone(spark):
-    zones = spark._jvm.java.util.TimeZone
-    machine_zone = zones.getDefault()
-    yield lambda name: zones.setDefault(zones.getTimeZone(name))
-    zones.setDefault(machine_zone)
-
-
-@pytest.fixture
-def database(spark, set_jvm_zone):
-    """An embedded database in this process; it opens no port."""
-    set_jvm_zone("UTC")
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 def test_every_staged_line_is_landed_or_quarantined_once(spark, awkward_dir):
     lake = lake_over(spark, awkward_dir, "staged_documents")
     bronze, quarantine = lake.table(BRONZE, "listings"), lake.table(QUARANTINE, "listings")

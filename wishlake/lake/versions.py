@@ -48,40 +48,36 @@ class Version:
 
 
 class VersionFiles:
-    """The numbered version files of one folder."""
+    """The numbered version files in a subfolder."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, subfolder: str = VERSIONS):
         self._folder = folder
+        self._subfolder = subfolder
 
     def numbers(self) -> list[int]:
-        return [_number_of(name) for name in self._folder.entries(VERSIONS)]
+        return [int(name.removesuffix(".json")) for name in self._folder.entries(self._subfolder)]
 
     def latest(self) -> Version | None:
-        name = self._folder.last_match(f"{VERSIONS}/[0-9]*.json")
-        return Version(**self._folder.read_json(f"{VERSIONS}/{name}")) if name else None
+        name = self._folder.last_match(f"{self._subfolder}/[0-9]*.json")
+        return Version(**self._folder.read_json(f"{self._subfolder}/{name}")) if name else None
 
     def get(self, number: int) -> Version:
-        if not self._folder.exists(_file_of(number)):
+        if not self._folder.exists(self._file_of(number)):
             raise MissingVersionError(f"{self._folder.uri} has no version {number}; it has {self.numbers()}")
-        return Version(**self._folder.read_json(_file_of(number)))
+        return Version(**self._folder.read_json(self._file_of(number)))
 
     def publish(self, base: Version, **changes: Any) -> Version:
         """Publish the version that follows ``base`` and differs from it by ``changes``."""
         version = replace(base, **{**changes, "number": base.number + 1})
         try:
-            self._folder.create_json(_file_of(version.number), asdict(version))
+            self._folder.create_json(self._file_of(version.number), asdict(version))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._folder.uri} already has a version {version.number}") from error
         return version
 
+    def _file_of(self, number: int) -> str:
+        return f"{self._subfolder}/{number:010d}.json"
+
 
 def new_data_folder() -> str:
     return f"{DATA}/write={uuid.uuid4().hex}"
-
-
-def _file_of(number: int) -> str:
-    return f"{VERSIONS}/{number:010d}.json"
-
-
-def _number_of(name: str) -> int:
-    return int(name.removesuffix(".json"))

@@ -35,6 +35,9 @@ _FORMAT_OPTIONS = {
 }
 EXPORT_FORMATS = tuple(_FORMAT_OPTIONS)
 
+# Exports are numbered like a table's versions, but apart from them, so one inside a lake is not taken for a table.
+_EXPORTS = "_exports"
+
 # A CSV export of one column gets this empty second one. A null would otherwise be a blank line, which is skipped.
 _PADDING = "(empty)"
 
@@ -52,7 +55,7 @@ def export(rows: DataFrame, path: str, file_format: str) -> str:
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"Unknown export format {file_format!r}; choose from {', '.join(EXPORT_FORMATS)}")
     target = Folder(rows.sparkSession, path)
-    versions = VersionFiles(target)
+    versions = VersionFiles(target, _EXPORTS)
     base, folder = versions.latest() or Version(), new_data_folder()
     if file_format == "csv" and len(rows.columns) == 1:
         rows = rows.withColumn(_PADDING, F.lit(None).cast("string"))
@@ -64,7 +67,7 @@ def export(rows: DataFrame, path: str, file_format: str) -> str:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the current export at ``path``, with the types that they were exported from."""
     source = Folder(spark, path)
-    version = VersionFiles(source).latest()
+    version = VersionFiles(source, _EXPORTS).latest()
     if version is None:
         raise MissingVersionError(f"{path} has no finished export")
     file_format = version.notes["format"]
