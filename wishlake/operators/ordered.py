@@ -55,6 +55,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    is_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -70,14 +71,19 @@ class OrderedGroups:
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         part = [*self.keys, _SLICE]
-        # Each slice is one file and gets one task; hashing would send several slices of a hot key to the same task.
-        tasks = max(file_count(self.sliced), self.sliced.sparkSession.sparkContext.defaultParallelism)
-        inside = self.sliced.repartitionById(tasks, _SLICE).withColumns(
+        inside = self._by_slice().withColumns(
             {name: run.aggregate(run.value).over(_others(part, self.order, run.after)) for name, run in columns.items()}
         )
         carried = join_on(inside, F.broadcast(self._carry(columns)), part, "left", null_safe=True)
         totals = {name: run.combine(name, _carried(name)) for name, run in columns.items()}
-        return replace(self, sliced=carried.withColumns(totals).drop(*map(_carried, columns)))
+        return replace(self, sliced=carried.withColumns(totals).drop(*map(_carried, columns)), is_placed=True)
+
+    def _by_slice(self) -> DataFrame:
+        """Give each slice, which is one file, its own task. Hashing would send several of a hot key to the same one."""
+        if self.is_placed:
+            return self.sliced
+        tasks = max(file_count(self.sliced), self.sliced.sparkSession.sparkContext.defaultParallelism)
+        return self.sliced.repartitionById(tasks, _SLICE)
 
     def _carry(self, columns: Mapping[str, Running]) -> DataFrame:
         """What a key's other slices add to each of its slices.

@@ -88,6 +88,7 @@ def fold_batch(
         return
     notes = {**applied(batch_id), **layout.note_for(target)}
     summary = stash(summary, "batch")
+    # Partitions are buckets or calendar periods, so their names are few however large the batch is.
     touched = {row[0] for row in summary.select(layout.partition.cast("string")).distinct().collect()}
     if touched and also_affected:
         touched |= also_affected(touched)
