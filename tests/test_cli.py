@@ -63,6 +63,7 @@ def test_a_scheduled_day(lake, run):
     run("catalogue")
     assert "changed" in run("diff", "02_silver/catalogue", 0, 1, "--key", "product_id")
     assert "metric_value" in run("alerts", "2019-03-12")
+    assert "outcome" in run("scheduled-alerts", "2019-03-12")
     sizes = {view: count(lake, view) for view in ("staging_exports", "logs_report_runs", "silver_listings")}
     run("expire", "--as-of", "2019-03-12")
     run("prune-logs", "--as-of", "2019-03-12")

@@ -14,7 +14,7 @@ from wishlake.lake import BRONZE, LOGS, SILVER, Table
 from wishlake.operators.columns import SchemaError
 from wishlake.operators.merge import MergeConflictError
 from wishlake.operators.retention import expire_rows
-from wishlake.plans.alerts import record_alerts
+from wishlake.plans.alerts import log_scheduled_run, record_alerts
 from wishlake.plans.catalogue import merge_change_batch, merge_change_feed
 from wishlake.plans.maintenance import RowCountError, compact_by_month, has_rows, monthly_layout
 from wishlake.plans.nightly import RunLog, run_nightly
@@ -178,6 +178,16 @@ def test_alert_outcomes_are_logged_once_for_each_run(spark, awkward_dir):
     assert rows_of(logged) == [("monday", rules), ("tuesday", rules)]
 
 
+def test_a_rule_keeps_silent_during_its_grace_period(spark, lake):
+    rule = (1, "any listings", "listings", None, ">", 0.0, True, 1, None)
+    lake.table(BRONZE, "alert_rules").overwrite(frame(spark, SCHEMAS["alert_rules"], [rule]))
+    lake.table(BRONZE, "listings").overwrite(listings(spark, [{}]))
+    for day in (1, 2, 2, 3):
+        assert log_scheduled_run(lake, datetime(2019, 3, day, 9)).count() == 1
+    logged = rows_of(lake.table(LOGS, "report_runs").read().select("log_id", "outcome"))
+    assert [outcome for _, outcome in logged] == ["success", "grace", "success"]
+
+
 def test_a_stored_result_is_available_to_later_sql(spark, lake):
     lake.table(BRONZE, "numbers").overwrite(spark.range(200_000))
     store_result(lake, "large", "SELECT * FROM bronze_numbers WHERE id >= :least", {"least": 1})

@@ -260,6 +260,12 @@ def _alerts(lake: Lake, args: Namespace) -> DataFrame:
     return alerts.record_alerts(lake, args.run_id).where("triggered")
 
 
+@_command("scheduled-alerts", _arg("at", type=datetime.fromisoformat, help="the scheduled time, in UTC"))
+def _scheduled_alerts(lake: Lake, args: Namespace) -> DataFrame:
+    """Add a run of the alert rules to the run log, and show those that are due a notice."""
+    return alerts.log_scheduled_run(lake, args.at).where("outcome = 'success'")
+
+
 @_command(
     "expire",
     _AS_OF,

@@ -67,7 +67,8 @@ class Table:
     def fingerprint(self) -> str:
         """Text that changes whenever the table's rows may have changed. No rows are read."""
         version = self.current()
-        return f"{version.number}:{listing_digest(self.spark, version.external) if version.external else ''}"
+        external = listing_digest(self.spark, version.external) if version.external else None
+        return f"{version.number} {version.folders[-1:]} {external}"
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current or an earlier version. Later writes do not alter the returned frame."""
@@ -83,6 +84,12 @@ class Table:
         version = self.current()
         return self._scan(version, self._folders_of(version, partitions))
 
+    def read_batch(self, batch: int | str) -> DataFrame:
+        """The rows of a batch as they were appended."""
+        version = self.current()
+        folder = version.batches[str(batch)]
+        return self._scan(version, [folder] if folder else [])
+
     def stream(self, schema: StructType | str, max_files_per_batch: int | None = None) -> DataFrame:
         """The external folder and the batches appended so far, as a file stream.
 

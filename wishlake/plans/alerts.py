@@ -7,18 +7,22 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlake import duckdb_sql
 from wishlake.datasets import lake_over, read_table
+from wishlake.functions.times import wall_time
 from wishlake.functions.values import usable_amount
 from wishlake.lake import BRONZE, LOGS, Lake
+from wishlake.operators.columns import empty_frame
 from wishlake.operators.joins import join_on
 from wishlake.sources.bronze import load_date
 
 ALERT_LOG = "alerts"
+RUN_LOG = "report_runs"
 
 COMPARATORS = {
     "<": operator.lt,
@@ -29,6 +33,11 @@ COMPARATORS = {
     "!=": operator.ne,
 }
 
+_RUN_LOG_SCHEMA = (
+    "log_id bigint, rule_id bigint, scheduled_at timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz,"
+    " outcome string, error_message string"
+)
+
 
 def listing_metrics() -> dict[str, Column]:
     """The aggregates that a rule can name."""
@@ -64,7 +73,35 @@ def record_alerts(lake: Lake, run_id: str) -> DataFrame:
     outcomes = evaluate_rules(rules, listings).select("rule_id", "metric_value", "triggered")
     log = lake.table(LOGS, ALERT_LOG)
     log.append(outcomes.withColumn("run_id", F.lit(run_id)), batch=run_id)
-    return log.read_partitions([run_id]).drop("run_id")
+    return log.read_batch(run_id).drop("run_id")
+
+
+def log_scheduled_run(lake: Lake, scheduled_at: datetime) -> DataFrame:
+    """Add each active rule's outcome to the run log, once for each scheduled time, and return the added rows.
+
+    A rule that fires is a ``success``, or in ``grace`` if its last one lies at most its grace period back. One that
+    does not fire is ``not_triggered``, and one that cannot be evaluated an ``error``.
+    """
+    rules, listings = (lake.table(BRONZE, name).read() for name in ("alert_rules", "listings"))
+    log, now = lake.table(LOGS, RUN_LOG), wall_time(scheduled_at)
+    history = log.read() if log.exists() else empty_frame(lake.spark, _RUN_LOG_SCHEMA)
+    notices = history.where((F.col("outcome") == "success") & (F.col("scheduled_at") < now))
+    last_notices = notices.groupBy("rule_id").agg(F.to_date(F.max("scheduled_at")).alias("last_notice"))
+
+    outcome = (
+        F.when(F.isnotnull("error_message"), "error")
+        .when(~F.col("triggered"), "not_triggered")
+        .when(F.datediff(F.to_date(now), "last_notice") <= F.zeroifnull("grace_days"), "grace")
+        .otherwise("success")
+    )
+    log_id = F.zeroifnull(history.agg(F.max("log_id")).scalar()) + F.monotonically_increasing_id() + 1
+    evaluated = evaluate_rules(rules, listings).join(last_notices, "rule_id", "left")
+    runs = evaluated.withColumn("error_message", _fault()).select(
+        log_id.alias("log_id"), "rule_id", now.alias("scheduled_at"), outcome.alias("outcome"), "error_message"
+    )
+    batch = scheduled_at.isoformat()
+    log.append(history.limit(0).unionByName(runs, allowMissingColumns=True), batch)
+    return log.read_batch(batch)
 
 
 def backtest_rules(rules: DataFrame, listings: DataFrame) -> DataFrame:
@@ -90,6 +127,15 @@ def _holds(value: Column, comparator: Column, threshold: Column) -> Column:
     return F.coalesce(*tests, F.lit(False)) & ~F.isnan(threshold)
 
 
+def _fault() -> Column:
+    """What keeps a rule from being evaluated; null if nothing does."""
+    return (
+        F.when(F.isnull("metric") | ~F.col("metric").isin(*listing_metrics()), "unknown metric")
+        .when(F.isnull("comparator") | ~F.col("comparator").isin(*COMPARATORS), "unknown comparator")
+        .when(F.isnull("threshold") | F.isnan("threshold"), "no threshold")
+    )
+
+
 def _notice_dates(dates: Column, grace_days: Column) -> Column:
     """Of sorted firing dates, the first and each that lies more than the grace period after the last one kept."""
 
@@ -105,6 +151,12 @@ def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_alerts(lake_over(spark, data_dir, "alert_rules", "bronze_listings"), run_id="first")
 
 
+def scheduled_alert_run(spark: SparkSession, data_dir: str, at: datetime = datetime(2019, 3, 1)) -> DataFrame:
+    """Run the active rules as scheduled, keeping silent about those that have notified lately; return the outcomes."""
+    lake = lake_over(spark, data_dir, "alert_rules", "bronze_listings", "report_logs")
+    return log_scheduled_run(lake, at).select("rule_id", "scheduled_at", "outcome", "error_message")
+
+
 def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the active rules over every past load date."""
     return backtest_rules(read_table(spark, data_dir, "alert_rules"), read_table(spark, data_dir, "bronze_listings"))
@@ -129,6 +181,23 @@ EVALUATE_ALERTS_SQL = f"""
     GROUP BY rule_id, metric, comparator, threshold
 """
 
+SCHEDULED_ALERT_RUN_SQL = f"""
+    WITH checked AS (
+        SELECT *, CASE WHEN metric IN ('listings', 'unavailable_share', 'min_price', 'max_price') IS NOT TRUE
+                           THEN 'unknown metric'
+                       WHEN comparator IN ('<', '<=', '>', '>=', '==', '!=') IS NOT TRUE THEN 'unknown comparator'
+                       WHEN isnan(threshold) IS NOT FALSE THEN 'no threshold' END AS error_message,
+               EXISTS (FROM report_logs
+                       WHERE rule_id = rule.rule_id AND outcome = 'success' AND scheduled_at < TIMESTAMP '2019-03-01'
+                         AND DATE '2019-03-01' - scheduled_at::DATE <= coalesce(grace_days, 0)) AS is_silenced
+        FROM alert_rules AS rule JOIN ({EVALUATE_ALERTS_SQL}) USING (rule_id))
+    SELECT rule_id, TIMESTAMP '2019-03-01' AS scheduled_at,
+           CASE WHEN error_message IS NOT NULL THEN 'error' WHEN NOT triggered THEN 'not_triggered'
+                WHEN is_silenced THEN 'grace' ELSE 'success' END AS outcome,
+           error_message
+    FROM checked
+"""
+
 ALERT_BACKTEST_SQL = f"""
     WITH RECURSIVE listings AS {duckdb_sql.LISTINGS},
     rule_days AS (

@@ -16,6 +16,7 @@ from wishlake.functions.times import wall_time
 from wishlake.lake import BRONZE, LOGS, STAGING, Lake, Table
 from wishlake.operators.joins import lookup_join
 from wishlake.operators.retention import STAGING_LIFETIME_SECONDS, expire_rows, expire_rows_by_policy
+from wishlake.plans.alerts import RUN_LOG
 from wishlake.sources.bronze import remember_keys
 from wishlake.sources.documents import EXPORTS
 
@@ -32,7 +33,7 @@ def expire_staging(
 
 def prune_run_logs(lake: Lake, as_of: datetime) -> Table:
     """Keep the run logs that are within their rule's retention, and those of rules that have none or are gone."""
-    logs, rules = lake.table(LOGS, "report_runs"), lake.table(BRONZE, "alert_rules").read()
+    logs, rules = lake.table(LOGS, RUN_LOG), lake.table(BRONZE, "alert_rules").read()
     logs.keep_rows(
         lambda rows: expire_rows_by_policy(rows, "scheduled_at", as_of, rules, "rule_id", "log_retention_days")
     )
