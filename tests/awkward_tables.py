@@ -237,7 +237,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
             (n, pick(TITLES), pick([None, "SP", "sp"]), pick(DECIMALS), MOMENTS[0], pick([None, None, *MOMENTS[-2:]]))
             for n in range(-2, 12)
         ],
-        "price_watches": [(n, key(12), key(35), pick(AMOUNTS), day(), day()) for n in range(80)],
+        "price_watches": [(2**63 - n, key(12), key(35), pick(AMOUNTS), day(), day()) for n in range(1, 81)],
         "categories": [(n, pick([None, n - 1, n - 1, key(20)]), pick([None, "", "A > B", "C"])) for n in range(1, 20)],
         "alert_rules": [rule(number) for number in range(90)],
         "report_logs": [log(number) for number in range(300)],

@@ -46,12 +46,16 @@ def unquote(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
-def parse_field(text: Column, data_type: T.DataType, signed: bool = False) -> Column:
-    """Text as ``data_type`` if it is written exactly as one, otherwise null. ``signed`` allows a minus sign."""
+def parse_field(text: Column, data_type: T.DataType, full_range: bool = False) -> Column:
+    """Text as ``data_type`` if it is written exactly as one, otherwise null.
+
+    ``full_range`` also allows negative numbers and the longest integers that fit, which no price sheet has.
+    """
     if isinstance(data_type, T.StringType):
         return text
-    sign = "-?" if signed and isinstance(data_type, T.NumericType) else ""
-    return F.when(text.rlike(rf"^{sign}(?:{_shape_of(data_type)})\z"), text).try_cast(data_type)
+    sign = "-?" if full_range and isinstance(data_type, T.NumericType) else ""
+    shape = r"\d+" if full_range and isinstance(data_type, T.IntegralType) else _shape_of(data_type)
+    return F.when(text.rlike(rf"^{sign}(?:{shape})\z"), text).try_cast(data_type)
 
 
 def _shape_of(data_type: T.DataType) -> str:

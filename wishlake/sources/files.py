@@ -34,7 +34,7 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: T.Struc
     if file_format == "json":
         return _parse_json_lines(lines, schema)
     is_header = F.lower(F.replace("line", F.lit('"'))) == ",".join(schema.names).lower()
-    return parse_csv_lines(lines.where(~is_header), schema, signed=True)
+    return parse_csv_lines(lines.where(~is_header), schema, full_range=True)
 
 
 def land_files(

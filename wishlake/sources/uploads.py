@@ -39,7 +39,7 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     return numbered.where((F.col("line_no") > 1) & ~is_blank("line")).hint("rebalance")
 
 
-def parse_csv_lines(lines: DataFrame, schema: T.StructType, signed: bool = False) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, schema: T.StructType, full_range: bool = False) -> DataFrame:
     """Replace ``line`` by the columns of ``schema`` and ``corrupt_line``.
 
     A line is good if it has one field for each column, and each field is empty or fits. Of any other line only the
@@ -48,7 +48,10 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, signed: bool = False
     split = lines.withColumn("_fields", split_fields("line"))
     texts = split.withColumns({f"_text_{index}": unquote(F.get("_fields", index)) for index in range(len(schema))})
     values = texts.withColumns(
-        {field.name: parse_field(F.col(f"_text_{index}"), field.dataType, signed) for index, field in enumerate(schema)}
+        {
+            field.name: parse_field(F.col(f"_text_{index}"), field.dataType, full_range)
+            for index, field in enumerate(schema)
+        }
     )
     fits = (F.isnull(f"_text_{index}") | F.isnotnull(name) for index, name in enumerate(schema.names))
     is_good = reduce(and_, fits, F.array_size("_fields") == len(schema))
