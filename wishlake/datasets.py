@@ -1,7 +1,7 @@
 """Working straight from a data folder: a folder that holds each source table as ``<name>.parquet``.
 
-Every job has an entry point of the form ``job(spark, data_dir)``. Those that store something do so in a lake of
-their own in the shared scratch folder, so the data folder is only ever read.
+Most jobs have an entry point of the form ``job(spark, data_dir)``. Those that store something do so in a lake
+of their own in the shared scratch folder, so the data folder is only ever read.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ _log = logging.getLogger(__name__)
 
 
 class Table:
-    """A table at a path. A plain Parquet folder is a table too, and the first write builds on its rows.
+    """A table at a path. A plain Parquet folder is a table too, and batches can be appended to its rows.
 
     ``partition_by`` is either the name of a column, which lets Spark prune folders by filters on it, or an
     expression, which groups the files without adding a column. A partition is named by its value as text.
