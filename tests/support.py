@@ -70,6 +70,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -192,10 +194,17 @@ def assert_job_matches_sql(spark: SparkSession, job: Job, sql: str, data_dirs: S
 
 
 def jobs_with_sql(package: ModuleType) -> list:
-    """Test parameters for every function in a package that has a ``<NAME>_SQL`` constant beside it."""
+    """Test parameters for every function in a package that has a ``<NAME>_SQL`` constant beside it.
+
+    The optional training-data subpackage reads other tables, and has tests of its own.
+    """
     found = []
-    for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-        members = vars(importlib.import_module(entry.name))
+    for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        if entry.name.endswith(".llm"):
+            continue
+        module = importlib.import_module(entry.name)
+        found += jobs_with_sql(module) if entry.ispkg else []
+        members = vars(module)
         for name, job in members.items():
             if getattr(job, "__module__", None) == entry.name and f"{name.upper()}_SQL" in members:
                 found.append(pytest.param(job, members[f"{name.upper()}_SQL"], id=name))

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without that setting."""
@@ -31,7 +33,35 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts their lineage, and later steps get column pruning and a true size to plan joins with.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+class Workspace:
+    """Stashes for the steps of one job, in a folder that the workspace makes and removes when it is left.
+
+    Inside it, Spark drops each step's shuffle files as soon as the step is written, so a long job needs the disk of
+    its largest step and not of all its steps. A result that must outlive the workspace goes through ``stash``.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_path(spark, label)
+
+    def __enter__(self) -> Workspace:
+        self._dropped_before = self._spark.conf.get(_DROP_FINISHED_SHUFFLES) == "true"
+        self._spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *failure) -> None:
+        if not self._dropped_before:
+            self._spark.conf.set(_DROP_FINISHED_SHUFFLES, "false")
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    def stash(self, rows: DataFrame, label: str) -> DataFrame:
+        return _write_and_read(rows, f"{self._folder}/{label}-{uuid.uuid4().hex[:8]}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
