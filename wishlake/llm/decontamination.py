@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from wishlake.datasets import read_table
 from wishlake.llm.batches import map_texts, per_task, true_runs, utf8
+from wishlake.llm.hashing import BARE_WORDS
 from wishlake.llm.rows import Derive, attach, free_name, keyed_texts, with_results
 from wishlake.llm.spans import SPANS, total_length, unite, united
 from wishlake.scratch import Workspace, stash
 
 # An automaton takes about 400 bytes for each byte of item text, in every Python worker.
 AUTOMATON_ITEM_BYTES = 2**20
-_NORMAL = bytes(value if value >= 0x80 or bytes([value]).isalnum() else 0x20 for value in range(256)).lower()
 _HITS = f"n_words long, word_spans {SPANS}, spans {SPANS}, item_ids array<string>"
 
 
@@ -34,7 +34,7 @@ class Matcher:
     def __init__(self, items: Iterable[tuple[str | None, bytes]], window_words: int):
         owners = defaultdict(set)
         for item_id, text in items:
-            words = text.translate(_NORMAL).split()
+            words = text.translate(BARE_WORDS).split()
             width = min(window_words, len(words))
             for first in range(len(words) - width + 1 if words else 0):
                 owners[_spaced(words[first : first + width]), width].add(item_id)
@@ -47,7 +47,7 @@ class Matcher:
 
     def scan(self, text: bytes) -> tuple[int, list, list, list[str]]:
         """A text's word count, its hits as spans of words and as spans of characters, and the items that are hit."""
-        normal = text.translate(_NORMAL)
+        normal = text.translate(BARE_WORDS)
         words = normal.split()
         matches = list(self._automaton.iter(_spaced(words))) if self._windows else []
         if not matches:

@@ -13,6 +13,8 @@ from wishlake.llm.batches import run_starts
 _GOLDEN, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_HALF = np.uint64(2**32 - 1)
 _MINHASH_COLUMNS = 2048
+# A translation of UTF-8 bytes that lower-cases A to Z and makes a space of all ASCII that is no letter or digit.
+BARE_WORDS = bytes(value if value >= 0x80 or bytes([value]).isalnum() else 0x20 for value in range(256)).lower()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,6 +34,11 @@ def word_hashes(text: bytes) -> np.ndarray:
     return hash_all(text.lower().split())
 
 
+def bare_word_hashes(text: bytes) -> np.ndarray:
+    """Like ``word_hashes``, but ASCII punctuation also separates words."""
+    return hash_all(text.translate(BARE_WORDS).split())
+
+
 def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
     """A hash of every ``width`` consecutive items, given one of every ``covered``. Each step doubles the reach."""
     while covered < width:

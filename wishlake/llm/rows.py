@@ -28,6 +28,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key().alias("doc"), utf8("text").alias("text"))
 
 
+def fold(folds: int) -> Column:
+    """A document's fold for holding data out, from 0 to ``folds - 1``. It depends only on the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A column name that ``rows`` do not use."""
     taken = {column.lower() for column in rows.columns}
@@ -42,6 +47,12 @@ def with_results(docs: DataFrame, result: Column, derive: Derive) -> DataFrame:
     return docs.withColumn(name, result).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
+def keep_where(docs: DataFrame, result: Column, condition: Callable[[Column], Column]) -> DataFrame:
+    """The rows whose ``result``, computed once, meets a condition. Their columns are unchanged."""
+    name = free_name(docs, "_result")
+    return docs.withColumn(name, result).where(condition(F.col(name))).drop(name)
+
+
 def attach(docs: DataFrame, findings: DataFrame, derive: Derive) -> DataFrame:
     """Add the columns that ``derive`` makes of each document's row in ``findings``, which is null if it has none."""
     key, name = free_name(docs, "_doc"), free_name(docs, "_finding")

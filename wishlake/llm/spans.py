@@ -70,7 +70,7 @@ def _cut(text: Column | str, spans: Column, whole_characters: bool) -> Column:
         rows = zip(texts, arrays, strict=True)
         return pa.array([outside(data.as_py(), _pairs(cut)) if data.is_valid else None for data, cut in rows], "binary")
 
-    return over_batch(F.when(F.size(spans) > 0, utf8(text)), spans)
+    return over_batch.asNondeterministic()(F.when(F.size(spans) > 0, utf8(text)), spans)
 
 
 def _pairs(spans: pa.ListScalar) -> list[tuple[int, int]]:
