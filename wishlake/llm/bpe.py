@@ -204,6 +204,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text, as the ``tokenizers`` library gives them without special tokens being added.
 
     The string of an added token, such as an end-of-text mark, becomes that token. A null or empty text has no ids.
+    Letters that are newer than that library's Unicode tables count as letters here, and as punctuation there.
     """
     encoder = per_task(lambda: Encoder(vocabulary))
     return map_chunks(text, lambda texts: encoder().encode(one.decode(errors="replace") for one in texts), "array<int>")

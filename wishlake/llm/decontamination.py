@@ -164,3 +164,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id, {_WORDS_SQL} AS words, least(10, len(words)) AS width FROM benchmark WHERE width > 0),
+    windows AS (
+        SELECT item_id, array_to_string(words[i:i + width - 1], ' ') AS passage
+        FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS i FROM items)),
+    stretches AS (
+        SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS i,
+               unnest(list_transform(
+                   range(1, len(words) - width + 2), lambda j: array_to_string(words[j:j + width - 1], ' '))) AS passage
+        FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM docs)),
+    hits AS (
+        SELECT doc_id, count(DISTINCT place) AS places, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
+        FROM (SELECT *, unnest(range(i, i + width)) AS place FROM stretches JOIN windows USING (passage))
+        GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+           sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id)
+"""

@@ -110,3 +110,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 0.85, and whether it is the one that stays."""
     found = find_near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest(list_transform(
+            range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        FROM worded WHERE len(words) > 0),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    sized AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS MATERIALIZED (
+        SELECT a.doc_id AS one, b.doc_id AS other
+        FROM sized AS a JOIN sized AS b USING (shingle)
+        GROUP BY one, other, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
+    reach AS (
+        SELECT doc_id, doc_id AS reached FROM documents
+        UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+    SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
+    FROM reach JOIN sizes USING (doc_id)
+    GROUP BY doc_id, n_shingles
+"""
