@@ -1,8 +1,10 @@
 """Zones, tables and versions: where data lives, and how it is published atomically."""
 
 from wishlake.lake.catalog import BRONZE, CACHE, LOGS, QUARANTINE, REPORTS, SCRATCH, SILVER, STAGING, Lake
-from wishlake.lake.table import Table
+from wishlake.lake.delta import UnsupportedTableError
+from wishlake.lake.table import IncompleteStreamError, Table
 from wishlake.lake.versions import ConcurrentWriteError, MissingVersionError
+from wishlake.lake.views import ViewError
 
 __all__ = [
     "BRONZE",
@@ -14,7 +16,10 @@ __all__ = [
     "SILVER",
     "STAGING",
     "ConcurrentWriteError",
+    "IncompleteStreamError",
     "Lake",
     "MissingVersionError",
     "Table",
+    "UnsupportedTableError",
+    "ViewError",
 ]

@@ -1,4 +1,4 @@
-"""A lake: tables addressed as ``<root>/<zone>/<name>`` and offered to SQL as ``<zone>_<name>``."""
+"""A lake: tables addressed as ``<root>/<zone>/<name>`` and offered to SQL as ``<zone>_<name>``, and saved views."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ import threading
 from collections.abc import Callable, Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wishlake.lake.delta import DELTA_LOG, DeltaTable
 from wishlake.lake.files import Folder
 from wishlake.lake.table import Table
+from wishlake.lake.views import ViewError, ViewStore, relations_in
 
 STAGING = "00_staging"
 BRONZE = "01_bronze"
@@ -41,6 +43,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
+        self._views = ViewStore(self._folder)
         self.root = self._folder.absolute_uri().rstrip("/")
 
     def __repr__(self) -> str:
@@ -69,25 +72,92 @@ class Lake:
         return {view_name(*address): table for address, table in found.items()}
 
     def expose(self, *addresses: tuple[str, str]) -> dict[tuple[str, str], str]:
-        """Offer the current version of the given tables, or of all, to plain ``spark.sql``; return their names."""
+        """Offer the current version of the given tables to plain ``spark.sql``, and return their names.
+
+        Without addresses, all tables and all views are offered.
+        """
         tables = {address: self.table(*address) for address in addresses} or self.tables()
         _bind({view_name(*address): table.read() for address, table in tables.items()})
+        _bind({} if addresses else {name: self.sql(f"TABLE `{name}`") for name in self.views()})
         return {address: view_name(*address) for address in tables}
 
     def sql(
         self, text: str, args: Mapping[str, Any] | None = None, datasets: Mapping[str, DataFrame] | None = None
     ) -> DataFrame:
-        """Answer SQL over the current version of the tables it names.
+        """Answer SQL over the current version of the tables, and the current definition of the views, that it names.
 
         ``args`` fill ``:name`` markers as values. ``datasets`` are further named frames that the text may use.
         """
-        views = {view: table.read() for view, table in self.tables_named_in(text).items()} | dict(datasets or {})
+        return self._answer(text, args or {}, dict(datasets or {}), self.views(), within=())
+
+    def views(self) -> dict[str, str]:
+        """The saved views with their SQL."""
+        return self._views.definitions()
+
+    def save_view(self, name: str, sql: str, replace: bool = False) -> None:
+        """Save a query under a name that SQL, other views included, can use. No rows are stored.
+
+        Raises ``ViewError``, and keeps what was saved before, if the text is no valid query, refers to itself by any
+        route, or would break a view that is built on this one.
+        """
+        name, saved = name.lower(), self.views()
+        if not re.fullmatch(r"[a-z_][a-z0-9_]*", name) or self.tables_named_in(name):
+            raise ViewError(f"{name!r} is not usable as the name of a view")
+        if name in saved and not replace:
+            raise ViewError(f"There already is a view {name}")
+        try:
+            self.spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
+            for view in (name, *self._built_on(name)):
+                self._answer(f"TABLE `{view}`", {}, {}, saved | {name: sql}, within=())
+            outside = [other for other in self.relations_behind(sql) - saved.keys() if not self.tables_named_in(other)]
+        except AnalysisException as error:
+            raise ViewError(f"Cannot save view {name}: {error}") from error
+        if outside:
+            raise ViewError(f"Cannot save view {name}: another session would not find {', '.join(sorted(outside))}")
+        self._views.change(name, sql)
+
+    def drop_view(self, name: str) -> None:
+        """Forget a view that no other view is built on. No table changes."""
+        name = name.lower()
+        if name not in self.views():
+            raise ViewError(f"There is no view {name}")
+        if users := self._built_on(name):
+            raise ViewError(f"View {name} is used by {', '.join(users)}")
+        self._views.change(name, None)
+        self.spark.catalog.dropTempView(name)
+
+    def relations_behind(self, sql: str) -> set[str]:
+        """The names of all that ``sql`` reads, directly or through saved views, those views included."""
+        saved, found, pending = self.views(), set(), relations_in(self.spark, sql)
+        while pending:
+            found |= pending
+            pending = {name for view in pending & saved.keys() for name in relations_in(self.spark, saved[view])} - found
+        return found
+
+    def _built_on(self, name: str) -> list[str]:
+        return [view for view, sql in self.views().items() if name in self.relations_behind(sql)]
+
+    def _answer(
+        self,
+        text: str,
+        args: Mapping[str, Any],
+        known: dict[str, DataFrame],
+        saved: Mapping[str, str],
+        within: tuple[str, ...],
+    ) -> DataFrame:
+        """``known`` collects the views that have been resolved, and ``within`` names those that are being resolved."""
+        used = relations_in(self.spark, text) & saved.keys() if _words_of(text) & saved.keys() else ()
+        for view in used:
+            if view in within:
+                raise ViewError(f"Views would refer to each other in a circle: {' -> '.join([*within, view])}")
+            if view not in known:
+                known[view] = self._answer(saved[view], {}, known, saved, (*within, view))
+        views = {view: table.read() for view, table in self.tables_named_in(text).items()} | known
         with _view_lock:
             for left_by_another_lake in (_words_of(text) & _bound_views) - set(views):
                 self.spark.catalog.dropTempView(left_by_another_lake)
-                _bound_views.discard(left_by_another_lake)
             _bind(views)
-            return self.spark.sql(text, args=dict(args or {}))
+            return self.spark.sql(text, args=dict(args))
 
     def _discover(self, is_wanted: Callable[[str], bool]) -> dict[tuple[str, str], Table | DeltaTable]:
         addresses = [

@@ -1,13 +1,21 @@
 """Delta Lake tables, for lakes whose other readers expect that format.
 
-This needs the Delta jar, which PySpark does not ship. The test suite covers it only where the jar is installed.
+This needs the Delta jar, which PySpark does not ship. Without it the tests cover the calls that are made to Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any, NoReturn
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wishlake.lake.files import Folder
+from wishlake.lake.table import Check, Table
+from wishlake.lake.versions import MissingVersionError, Version
+from wishlake.operators.columns import quoted
+from wishlake.scratch import Workspace
 
 DELTA_LOG = "_delta_log"
 
@@ -17,15 +25,30 @@ DELTA_SETTINGS = {
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
 }
 
+_OWN_METADATA = "wishlake "
+
+
+class UnsupportedTableError(TypeError):
+    """A job needs something of a table that a Delta table does not offer."""
+
 
 class DeltaTable:
-    """Stands in for a ``Table`` in SQL and in jobs that read or replace a whole table."""
+    """Stands in for a ``Table`` in SQL and in the jobs that read, replace, patch or restore one.
+
+    What rests on wishlake's own file layout is refused before anything is written: batches, followers, compaction and
+    vacuum. Delta has commands of its own for the last two.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.absolute_uri()
 
+    def __getattr__(self, name: str) -> NoReturn:
+        if name in ("folder", "version_files") or (hasattr(Table, name) and not name.startswith("_")):
+            raise UnsupportedTableError(f"{self.path} is a Delta table; this job needs {name} of a Parquet table")
+        raise AttributeError(name)
+
     def exists(self) -> bool:
         return self.fingerprint() is not None
 
@@ -36,9 +59,75 @@ class DeltaTable:
         stems = (name.removesuffix(".json") for name in self._folder.entries(DELTA_LOG))
         return [int(stem) for stem in stems if stem.isdigit()]
 
+    def current(self) -> Version:
+        return self._version(numbers[-1]) if (numbers := self.versions()) else Version()
+
+    def history(self) -> list[Version]:
+        return [self._version(number) for number in self.versions()]
+
     def read(self, version: int | None = None) -> DataFrame:
         options = {} if version is None else {"versionAsOf": version}
         return self.spark.read.load(self.path, format="delta", **options)
 
-    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        rows.write.save(self.path, format="delta", mode="overwrite", partitionBy=partition_by, overwriteSchema=True)
+    def overwrite(
+        self,
+        rows: DataFrame,
+        partition_by: str | Column | None = None,
+        notes: Mapping[str, Any] | None = None,
+        check: Check | None = None,
+    ) -> Version:
+        return self._write(rows, partition_by, notes, check, {"overwriteSchema": True}, operation="overwrite")
+
+    def keep_rows(self, choose: Callable[[DataFrame], DataFrame]) -> Version:
+        return self._write(choose(self.read()), self.current().partition_column, None, None, {}, operation="rewrite")
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partition_by: str | Column,
+        partitions: Iterable[Any],
+        notes: Mapping[str, Any] | None = None,
+        check: Check | None = None,
+    ) -> Version:
+        self._require_column(partition_by)
+        names = ", ".join(json.dumps(str(partition)) for partition in partitions)
+        condition = f"string({quoted(partition_by)}) IN ({names})" if names else "false"
+        return self._write(rows, partition_by, notes, check, {"replaceWhere": condition}, operation="replace_partitions")
+
+    def restore(self, version: int) -> Version:
+        if version not in self.versions():
+            raise MissingVersionError(f"{self.path} has no version {version}; it has {self.versions()}")
+        old, marks = self._version(version), {"operation": "restore", "restored_from": version}
+        return self._write(self.read(version), old.partition_column, old.notes, None, {"overwriteSchema": True}, **marks)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        partition_by: str | Column | None,
+        notes: Mapping[str, Any] | None,
+        check: Check | None,
+        options: dict[str, Any],
+        **marks: Any,
+    ) -> Version:
+        """Delta publishes as it writes, so a check is given a stored copy of the rows, and that copy is then written."""
+        self._require_column(partition_by)
+        described = {"notes": {**self.current().notes, **(notes or {})}, "partition_column": partition_by, **marks}
+        options = options | {"userMetadata": _OWN_METADATA + json.dumps(described)}
+        with Workspace(self.spark, "delta") as work:
+            if check:
+                rows = work.stash(rows, "checked")
+                check(rows)
+            rows.write.save(self.path, format="delta", mode="overwrite", partitionBy=partition_by, **options)
+        return self.current()
+
+    def _version(self, number: int) -> Version:
+        """What wishlake noted in a commit's metadata. Another tool's commit has only a number."""
+        actions = map(json.loads, self._folder.read_bytes(f"{DELTA_LOG}/{number:020d}.json").splitlines())
+        commit = next((action["commitInfo"] for action in actions if "commitInfo" in action), {})
+        metadata = commit.get("userMetadata") or ""
+        own = json.loads(metadata.removeprefix(_OWN_METADATA)) if metadata.startswith(_OWN_METADATA) else {}
+        return Version(number, **own)
+
+    def _require_column(self, partition_by: str | Column | None) -> None:
+        if isinstance(partition_by, Column):
+            raise UnsupportedTableError(f"{self.path} is a Delta table, which only a column can partition")

@@ -8,9 +8,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. They are the only ones that it will remove.
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
-    """A folder on any Hadoop file system. It can be listed and added to; nothing is replaced or removed."""
+    """A folder on any Hadoop file system. It can be listed and added to, and no file in it is ever replaced."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = str(uri).rstrip("/")
@@ -43,13 +46,16 @@ class Folder:
         """Bytes stored in and below a subfolder."""
         return self._system.getContentSummary(self._path(name)).getLength()
 
-    def read_json(self, name: str) -> Any:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._system.open(self._path(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        return json.loads(self.read_bytes(name))
+
     def create_json(self, name: str, content: Any) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         payload = json.dumps(content, indent=1).encode()
@@ -63,6 +69,24 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def new_subfolder(self, prefix: str) -> str:
+        """The name, ``prefix`` and a random id, for a subfolder that the caller is about to write."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _made_in_this_run.add(f"{self.absolute_uri()}/{name}")
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove a subfolder that this process has made, or a part of one. Anything else is left, and gives False."""
+        root, levels = self.absolute_uri(), name.split("/")
+        within = ("/".join([root, *levels[:depth]]) for depth in range(1, len(levels) + 1))
+        if ".." in levels or _made_in_this_run.isdisjoint(within):
+            return False
+        return self._system.delete(self._path(name), True)
+
+    def move(self, name: str, new_name: str) -> None:
+        if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.uri}")
+
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,6 +16,9 @@ from wishlake.lake.files import Folder
 
 # By default a file stream skips files that are a week older than its newest, as a late copy can be.
 _ANY_FILE_AGE = "36500d"
+# The scheme and the slashes after it, which Spark writes in several ways.
+_SCHEME = "^[^/]*/+"
+_MARK_DIGITS = 16
 
 
 def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -18,6 +26,37 @@ def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=_has_plain_subfolders(Folder(spark, path)))
 
 
+def read_parquet_files(spark: SparkSession, path: str, uris: Sequence[str]) -> DataFrame:
+    """Like ``read_parquet_folder``, for only some of the files under ``path``. No other file is opened."""
+    folder = Folder(spark, path)
+    options = {} if folder.is_file() or _has_plain_subfolders(folder) else {"basePath": path}
+    return spark.read.options(**options).parquet(*map(_literal_path, uris), mergeSchema=True)
+
+
+def total_size(spark: SparkSession, uris: Sequence[str]) -> int:
+    if not uris:
+        return 0
+    return spark.read.load(list(map(_literal_path, uris)), format="binaryFile").agg(F.sum("length")).first()[0] or 0
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The URIs of the files at or under ``path``, each by its *mark*: a short hash by which it can be remembered."""
+    if not Folder(spark, path).exists():
+        return {}
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)._jdf.inputFiles()
+    # One call fetches all names; ``DataFrame.inputFiles`` would make one for each.
+    uris = spark._jvm.scala.Predef.genericWrapArray(listing).mkString("\n").splitlines()
+    return {hashlib.sha256(re.sub(_SCHEME, "", uri).encode()).hexdigest()[:_MARK_DIGITS]: uri for uri in uris}
+
+
+def without_files(scan: DataFrame, marks: Collection[str]) -> DataFrame:
+    """A file scan or stream without the files that have these marks. Spark prunes them before it opens any."""
+    if not marks:
+        return scan
+    mark = f"left(sha2(regexp_replace(_metadata.file_path, '{_SCHEME}', ''), 256), {_MARK_DIGITS})"
+    return scan.where(f"{mark} NOT IN ({', '.join(map(repr, marks))})")
+
+
 def stream_parquet_folder(
     spark: SparkSession, path: str, schema: StructType | str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -39,10 +78,17 @@ def stream_parquet_glob(
 
 def listing_digest(spark: SparkSession, path: str) -> int | None:
     """A number that changes when a file under ``path`` is added, removed or rewritten. No file is opened."""
+    if not Folder(spark, path).exists():
+        return None
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which Spark finds no glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _stream_reader(spark: SparkSession, schema: StructType | str, max_files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader

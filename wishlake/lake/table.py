@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,42 +14,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wishlake.lake.files import Folder
-from wishlake.lake.parquet import listing_digest, read_parquet_folder, stream_parquet_folder, stream_parquet_glob
-from wishlake.lake.versions import DATA, MissingVersionError, Version, VersionFiles, new_data_folder
+from wishlake.lake.parquet import (
+    list_files,
+    listing_digest,
+    read_parquet_files,
+    read_parquet_folder,
+    stream_parquet_folder,
+    stream_parquet_glob,
+    total_size,
+    without_files,
+)
+from wishlake.lake.versions import (
+    DATA,
+    EXPORT_VERSIONS,
+    FOLLOWERS,
+    VACUUM,
+    MissingVersionError,
+    Version,
+    VersionFiles,
+    new_data_folder,
+)
 from wishlake.operators.columns import empty_frame, quoted, widen_schema
 
 # The folder name for partitions that are made by an expression and are no column of the table.
 _LABEL = "lake_partition"
+# The label of rows that had none before they were rewritten together with rows that had.
+_UNLABELLED = "unlabelled"
+_ABSORBED_FILE = "files.json"
 
 _log = logging.getLogger(__name__)
 
+Check = Callable[[DataFrame], None]
+
+
+class IncompleteStreamError(RuntimeError):
+    """A stream would not get all the rows that it should."""
+
+
+@dataclass(frozen=True)
+class Part:
+    """Some of the files of a version: data folders, and external files by their marks."""
+
+    version: Version
+    folders: list[str]
+    external_files: dict[str, str]
+
+    def __bool__(self) -> bool:
+        return bool(self.folders or self.external_files)
+
 
 class Table:
     """A table at a path. A plain Parquet folder is a table too, and batches can be appended to its rows.
 
     ``partition_by`` is either the name of a column, which lets Spark prune folders by filters on it, or an
     expression, which groups the files without adding a column. A partition is named by its value as text.
+    A ``check`` is given the rows as written, and stops their publication by raising.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._versions = VersionFiles(self._folder)
-        self.path = self._folder.uri
+        self.folder = Folder(spark, path)
+        self.version_files = VersionFiles(self.folder)
+        self.path = self.folder.uri
 
     def __repr__(self) -> str:
         return f"Table({self.path!r})"
 
     def current(self) -> Version:
-        if latest := self._versions.latest():
+        if latest := self.version_files.latest():
             return latest
-        return Version(external=self._folder.absolute_uri()) if self._folder.entries() else Version()
+        is_plain_folder = self.folder.entries() and not self.folder.exists(EXPORT_VERSIONS)
+        return Version(external=self.folder.absolute_uri()) if is_plain_folder else Version()
 
     def exists(self) -> bool:
         return self.current() != Version()
 
     def versions(self) -> list[int]:
-        return self._versions.numbers()
+        """The numbers of the versions that can be read."""
+        return self.version_files.numbers()
+
+    def history(self) -> list[Version]:
+        return [self.version_files.get(number) for number in self.versions()]
 
     def partitions(self) -> list[str]:
         return sorted({_partition_of(folder) for folder in self.current().folders} - {None})
@@ -56,13 +102,13 @@ class Table:
     def data_paths(self) -> list[str]:
         """Where the current version's files are, for tools that read Parquet directly."""
         version = self.current()
-        return ([version.external] if version.external else []) + self._absolute(version.folders)
+        external = map(unquote, self._fresh_files(version).values()) if version.absorbed else [version.external]
+        return [*filter(None, external), *self._absolute(version.folders)]
 
-    def size(self) -> int:
-        """Bytes in the current version's files."""
-        version = self.current()
-        external = Folder(self.spark, version.external).size() if version.external else 0
-        return external + sum(map(self._folder.size, version.folders))
+    def size(self, part: Part | None = None) -> int:
+        """Bytes in the files of the current version, or of a part."""
+        part = self.part() if part is None else part
+        return total_size(self.spark, list(part.external_files.values())) + sum(map(self.folder.size, part.folders))
 
     def fingerprint(self) -> str:
         """Text that changes whenever the table's rows may have changed. No rows are read."""
@@ -72,13 +118,10 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current or an earlier version. Later writes do not alter the returned frame."""
-        chosen = self.current() if version is None else self._versions.get(version)
-        if chosen.external is None:
-            return self._scan(chosen, chosen.folders)
-        external = read_parquet_folder(self.spark, chosen.external)
-        if chosen.schema is None:
-            return external
-        return external.unionByName(self._scan(chosen, chosen.folders), allowMissingColumns=True)
+        chosen = self.current() if version is None else self.version_files.get(version)
+        if chosen.external and not chosen.absorbed:
+            return self._beside(read_parquet_folder(self.spark, chosen.external), chosen, chosen.folders)
+        return self.read_part(Part(chosen, chosen.folders, self._fresh_files(chosen)))
 
     def read_partitions(self, partitions: Iterable[Any]) -> DataFrame:
         version = self.current()
@@ -87,64 +130,120 @@ class Table:
     def read_batch(self, batch: int | str) -> DataFrame:
         """The rows of a batch as they were appended."""
         version = self.current()
+        if str(batch) not in version.batches:
+            raise MissingVersionError(f"{self.path} does not hold batch {batch} apart from its other rows")
         folder = version.batches[str(batch)]
         return self._scan(version, [folder] if folder else [])
 
+    def part(self, is_wanted: Callable[[str | None], bool] = lambda partition: True) -> Part:
+        """The files of the current version, by the name of their partition. That of external files is None."""
+        version = self.current()
+        folders = [folder for folder in version.folders if is_wanted(_partition_of(folder))]
+        return Part(version, folders, self._fresh_files(version) if is_wanted(None) else {})
+
+    def read_part(self, part: Part) -> DataFrame:
+        if part.external_files:
+            external = read_parquet_files(self.spark, part.version.external, list(part.external_files.values()))
+            return self._beside(external, part.version, part.folders)
+        if part.version.external and part.version.schema is None:
+            return read_parquet_folder(self.spark, part.version.external).limit(0)
+        return self._scan(part.version, part.folders)
+
+    def absorbed_files(self, version: Version) -> set[str]:
+        """The marks of the external files that a version no longer reads, because a rewrite has taken them over."""
+        return set(self.folder.read_json(f"{version.absorbed}/{_ABSORBED_FILE}")) if version.absorbed else set()
+
     def stream(self, schema: StructType | str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The external folder and the batches appended so far, as a file stream.
+        """Everything that was ever delivered, the external folder and the finished batches, as a file stream.
 
-        Unfinished batches are never read. Rewrites, such as compaction or deletion, neither add to it nor take from it.
+        Rewrites, such as compaction or deletion, neither add to it nor take from it. Once the table has been replaced,
+        or a vacuum has released batches, this raises; ``following`` works then too.
         """
         version = self.current()
-        if version.folders and not version.batches:
-            raise ValueError(f"{self.path} is only ever replaced, so it has no batches to stream")
-
+        if version.overwritten or version.released:
+            raise IncompleteStreamError(f"{self.path} no longer has all its rows in the files that they arrived in")
+        return self.stream_files(version, version.batch_folders(), set(), schema, max_files_per_batch)
+
+    def stream_files(
+        self, version: Version, folders: list[str], skipped: set[str], schema: StructType | str, max_files: int | None
+    ) -> DataFrame:
+        """A file stream of some data folders, and of a version's external files but those with ``skipped`` marks."""
         # A stream must keep the same sources over restarts, so both are there even when one has no files.
-        appended = ",".join(folder for folder in version.batches.values() if folder) or "none"
-        external = stream_parquet_folder(self.spark, version.external or self.path, schema, max_files_per_batch)
-        batches = stream_parquet_glob(self.spark, f"{self.path}/{{{appended}}}", schema, max_files_per_batch)
-        return external.unionByName(batches)
+        external = stream_parquet_folder(self.spark, version.external or self.path, schema, max_files)
+        own = stream_parquet_glob(self.spark, f"{self.path}/{{{','.join(folders) or 'none'}}}", schema, max_files)
+        return without_files(external, skipped).unionByName(own, allowMissingColumns=True)
 
     def register(self, path: str) -> Version:
         """Publish an existing Parquet file or folder as this table, without copying it."""
         source = Folder(self.spark, path)
         if not source.exists():
             raise FileNotFoundError(path)
-        return self._versions.publish(self.current(), **asdict(Version(external=source.absolute_uri())))
+        registered = Version(external=source.absolute_uri(), lineage=uuid.uuid4().hex, operation="register")
+        return self.version_files.publish(self.current(), **asdict(registered))
 
     def restore(self, version: int) -> Version:
-        """Publish an earlier version again as the newest one, without copying it."""
-        return self._versions.publish(self.current(), **asdict(self._versions.get(version)))
+        """Publish an earlier version again as the newest one, without copying it. The history says which it was."""
+        marks = {"lineage": uuid.uuid4().hex, "operation": "restore", "restored_from": version}
+        base, old = self.current(), self.version_files.get(version)
+        # Batches that have been released meanwhile may have lost the files that they arrived in.
+        marks["overwritten"] = old.overwritten or not all(map(self.folder.exists, old.batch_folders()))
+        return self.version_files.publish(base, **asdict(old) | marks)
 
     def overwrite(
         self,
         rows: DataFrame,
         partition_by: str | Column | None = None,
         notes: Mapping[str, Any] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> Version:
         """Replace rows and schema together. ``rows`` may be computed from this very table.
 
-        ``check`` is given the rows as written, and stops their publication by raising. An external folder is replaced
-        too: files that are added to it later no longer belong to the table.
+        An external folder is replaced too: files that are added to it later no longer belong to the table.
         """
         base = self.current()
-        written = self._write(rows, partition_by)
-        if check:
-            check(self._scan(written, written.folders))
+        written = self._write(rows, partition_by, check)
         if base.external and not Folder(self.spark, base.external).is_file():
             _log.warning("%s is being replaced, and will no longer see files added to %s", self.path, base.external)
-        return self._publish(base, written, written.folders, notes, external=None)
+        return self._publish(base, written, [], notes, **_replacement("overwrite"), external=None, absorbed=None)
+
+    def rewrite(
+        self,
+        part: Part,
+        rows: DataFrame,
+        partition_by: str | Column | None = None,
+        notes: Mapping[str, Any] | None = None,
+        check: Check | None = None,
+    ) -> Version:
+        """Store some or all of a part's rows anew, in its place. The other files stay as they are.
+
+        The table stays attached to its external folder: the part's files are skipped from now on, later ones are read.
+        """
+        base, replaced = part.version, set(part.folders)
+        kept = [folder for folder in base.folders if folder not in replaced]
+        if kept and base.partition_column != _column_of(partition_by):
+            raise ValueError(f"{self.path} has partition column {base.partition_column}; rewrite all to change that")
+        written, absorbed = self._write(rows, partition_by, check), base.absorbed
+        if part.external_files:
+            absorbed = new_data_folder(self.folder)
+            marks = sorted(self.absorbed_files(base) | part.external_files.keys())
+            self.folder.create_json(f"{absorbed}/{_ABSORBED_FILE}", marks)
+        return self._publish(base, written, kept, notes, operation="rewrite", absorbed=absorbed)
 
     def keep_rows(self, choose: Callable[[DataFrame], DataFrame]) -> Version:
-        """Replace the table by those of its rows that ``choose`` returns. A partitioned table stays partitioned."""
-        version, rows = self.current(), self.read()
-        if version.partition_column or not _is_partitioned(version):
-            return self.overwrite(choose(rows), version.partition_column)
-        # The value is escaped once in the folder's name and once more in the file's URI.
-        escaped = F.regexp_extract(F.input_file_name(), f"/{_LABEL}=([^/]+)/[^/]+$", 1)
-        label = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
-        return self.overwrite(choose(rows.withColumn(_LABEL, label)), F.col(_LABEL))
+        """Keep the rows that ``choose``, which judges each row on its own, returns.
+
+        Only the partitions that lose a row are written again, and their rows stay in them.
+        """
+        rows = self._labelled(self.part())
+        before, after = (some.groupBy(_LABEL).count() for some in (rows, choose(rows)))
+        # One row for each partition at most.
+        shrunk = {row[_LABEL] for row in before.subtract(after).collect()}
+        part = self.part(lambda partition: (partition or _UNLABELLED) in shrunk)
+        if not part:
+            return self.version_files.publish(part.version, operation="rewrite")
+        if part.version.partition_column or shrunk == {_UNLABELLED}:
+            return self.rewrite(part, choose(self.read_part(part)), part.version.partition_column)
+        return self.rewrite(part, choose(self._labelled(part)), F.col(_LABEL))
 
     def replace_partitions(
         self,
@@ -152,18 +251,19 @@ class Table:
         partition_by: str | Column,
         partitions: Iterable[Any],
         notes: Mapping[str, Any] | None = None,
+        check: Check | None = None,
     ) -> Version:
         """Replace the named partitions with ``rows``; the files of all other partitions stay as they are."""
         base = self.current()
         partitions = {str(partition) for partition in partitions}
         replaced = set(self._folders_of(base, partitions))
         schema = self._schema_with(base, rows, partition_by)
-        written = self._write(rows, partition_by)
+        written = self._write(rows, partition_by, check)
         strays = {_partition_of(folder) for folder in written.folders} - partitions
         if strays:
             raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
         kept = [folder for folder in base.folders if folder not in replaced]
-        return self._publish(base, written, kept + written.folders, notes, schema=schema)
+        return self._publish(base, written, kept, notes, **_replacement("replace_partitions"), schema=schema)
 
     def append(
         self, rows: DataFrame, batch: int | str | Column | None = None, notes: Mapping[str, Any] | None = None
@@ -177,11 +277,10 @@ class Table:
         added: dict[str, str | None] = {}
         if isinstance(batch, Column):
             label = F.coalesce(batch.cast("string"), F.raise_error("A batch id is null"))
-            landed = [int(name) for name in base.batches if name.removeprefix("-").isdecimal()]
-            rows = rows.where(batch.isNull() | ~batch.isin(landed)) if landed else rows
+            rows = self.not_landed(rows, batch, base)
         elif batch is None:
             label = F.lit(f"append-{base.number + 1}")
-        elif str(batch) in base.batches:
+        elif self.has_batch(batch, base):
             return []
         else:
             label, added = F.lit(str(batch)), {str(batch): None}
@@ -189,40 +288,102 @@ class Table:
         written = self._write(rows, label)
         added |= {_partition_of(folder): folder for folder in written.folders}
         if added or base == Version():
-            folders = base.folders + written.folders
-            self._publish(base, written, folders, notes, schema=schema, batches=base.batches | added)
+            batches = base.batches | added
+            self._publish(base, written, base.folders, notes, operation="append", schema=schema, batches=batches)
         return list(added)
 
+    def has_batch(self, batch: int | str, version: Version | None = None) -> bool:
+        """Whether a batch with this id has ever been appended."""
+        version = version or self.current()
+        if str(batch) in version.batches or not version.released_ids:
+            return str(batch) in version.batches
+        return not self.released_batches(version).where(F.col("released_id") == str(batch)).isEmpty()
+
+    def not_landed(self, rows: DataFrame, batch: Column, version: Version | None = None) -> DataFrame:
+        """The rows whose integer ``batch`` id has never been appended."""
+        version = version or self.current()
+        if landed := [int(name) for name in version.batches if name.removeprefix("-").isdecimal()]:
+            rows = rows.where(batch.isNull() | ~batch.isin(landed))
+        if version.released_ids:
+            released = self.released_batches(version)
+            rows = rows.join(released, batch.cast("string") == released["released_id"], "left_anti")
+        return rows
+
+    def released_batches(self, version: Version) -> DataFrame:
+        """The ``released_id`` of each batch that a vacuum has dropped from the version files."""
+        if not version.released_ids:
+            return empty_frame(self.spark, "released_id string")
+        return self.spark.read.schema("released_id string").parquet(f"{self.path}/{version.released_ids}")
+
+    def newest_versions(self, count: int) -> list[Version]:
+        """The last ``count`` versions, oldest first. Those that a vacuum has published among them are not counted."""
+        if count < 1:
+            raise ValueError("The current version must be kept")
+        newest: list[Version] = []
+        for number in reversed(self.versions()):
+            newest.insert(0, self.version_files.get(number))
+            if sum(version.operation != VACUUM for version in newest) == count:
+                break
+        return newest
+
+    def bookmarks(self) -> list[Version]:
+        """How far each follower has come that can still go on; see ``wishlake.lake.followers``."""
+        lineage, names = self.current().lineage, self.folder.entries(FOLLOWERS)
+        latest = (VersionFiles(self.folder, f"{FOLLOWERS}/{name}").latest() for name in names)
+        return [bookmark for bookmark in latest if bookmark and bookmark.lineage == lineage]
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that none of the newest versions needs: older data and the remains of stopped writes.
+        """Data folders that neither the newest versions nor any stream needs: older data and stopped writes."""
+        kept = self.newest_versions(keep_versions)
+        used = {folder for version in (*kept, *self.bookmarks()) for folder in version.own_folders()}
+        used.update(kept[-1].batch_folders() if kept else [])
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for write in (f"{DATA}/{name}" for name in self.folder.entries(DATA)):
+            names = self.folder.entries(write, folders_only=True) if write in partly_used else []
+            unused += [folder for folder in [f"{write}/{name}" for name in names] or [write] if folder not in used]
+        return self._absolute(unused)
+
+    def _fresh_files(self, version: Version) -> dict[str, str]:
+        absorbed = self.absorbed_files(version)
+        present = list_files(self.spark, version.external) if version.external else {}
+        return {mark: uri for mark, uri in present.items() if mark not in absorbed}
+
+    def _beside(self, external: DataFrame, version: Version, folders: list[str]) -> DataFrame:
+        """External rows together with those of data folders. The columns that the table had first come first."""
+        if version.schema is None:
+            return external
+        own = self._scan(version, folders)
+        first, second = (own, external) if version.absorbed else (external, own)
+        return first.unionByName(second, allowMissingColumns=True)
 
-        Removing them is left to the lake's owner, who knows whether a reader, writer or stream is still at work.
-        """
-        if keep_versions < 1:
-            raise ValueError("The current version must be kept")
-        kept = [self._versions.get(number) for number in self.versions()[-keep_versions:]]
-        used = {folder for version in kept for folder in version.folders}
-        writes = [f"{DATA}/{name}" for name in self._folder.entries(DATA)]
-        stored = [folder for write in writes for folder in self._partition_folders(write) or [write]]
-        return self._absolute(folder for folder in stored if folder not in used)
+    def _labelled(self, part: Part) -> DataFrame:
+        """A part's rows with the name of their partition, which is escaped in the folder's name and again in its URI."""
+        escaped = F.regexp_extract(F.input_file_name(), f"/{DATA}/write=[^/]+/[^/=]+=([^/]+)/[^/]+$", 1)
+        name = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
+        return self.read_part(part).withColumn(_LABEL, F.regexp_replace(name, r"^\z", _UNLABELLED))
 
-    def _write(self, rows: DataFrame, partition_by: str | Column | None) -> Version:
+    def _write(self, rows: DataFrame, partition_by: str | Column | None, check: Check | None = None) -> Version:
         """Write rows to a new folder that readers do not know of yet."""
-        folder, schema = new_data_folder(), rows.drop(_LABEL).schema.jsonValue()
-        path = f"{self.path}/{folder}"
+        folder, schema, column = new_data_folder(self.folder), rows.drop(_LABEL).schema, _column_of(partition_by)
         if partition_by is None:
-            rows.write.parquet(path)
-            return Version(folders=[folder], schema=schema)
-        column = _column_of(partition_by)
-        labelled = rows if column else rows.withColumn(_LABEL, partition_by)
-        labelled.write.parquet(path, partitionBy=column or _LABEL)
-        return Version(folders=self._partition_folders(folder), schema=schema, partition_column=column)
+            rows.write.parquet(f"{self.path}/{folder}")
+            folders = [folder]
+        else:
+            labelled = rows if column else rows.withColumn(_LABEL, partition_by)
+            labelled.write.parquet(f"{self.path}/{folder}", partitionBy=column or _LABEL)
+            folders = [f"{folder}/{name}" for name in self.folder.entries(folder, folders_only=True)]
+        written = Version(folders=folders, schema=schema.jsonValue(), partition_column=column)
+        if check:
+            check(self._scan(written, folders))
+        return written
 
     def _publish(
-        self, base: Version, written: Version, folders: list[str], notes: Mapping[str, Any] | None, **changes: Any
+        self, base: Version, written: Version, kept: list[str], notes: Mapping[str, Any] | None, **changes: Any
     ) -> Version:
-        layout = {"folders": folders, "schema": written.schema, "partition_column": written.partition_column}
-        return self._versions.publish(base, notes={**base.notes, **(notes or {})}, **layout | changes)
+        layout = {"schema": written.schema, "partition_column": written.partition_column}
+        notes = {**base.notes, **(notes or {})}
+        return self.version_files.publish(base, folders=kept + written.folders, notes=notes, **layout | changes)
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
@@ -241,29 +402,26 @@ class Table:
         if base.folders and base.partition_column != _column_of(partition_by):
             raise ValueError(f"{self.path} has partition column {base.partition_column}; overwrite it to change that")
         schema = widen_schema(StructType.fromJson(base.schema), rows.schema) if base.schema else rows.schema
-        if base.external and schema.jsonValue() != base.schema:
+        if base.external and not base.absorbed and schema.jsonValue() != base.schema:
             widen_schema(read_parquet_folder(self.spark, base.external).schema, schema)
         return schema.jsonValue()
 
     def _folders_of(self, version: Version, partitions: Iterable[Any]) -> list[str]:
-        if not _is_partitioned(version):
+        if None in map(_partition_of, version.folders) or self._fresh_files(version):
             raise ValueError(f"{self.path} is not stored by partition")
         wanted = {str(partition) for partition in partitions}
         return [folder for folder in version.folders if _partition_of(folder) in wanted]
 
-    def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.entries(write, folders_only=True)]
-
     def _absolute(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{folder}" for folder in folders]
 
 
-def _column_of(partition_by: str | Column) -> str | None:
-    return partition_by if isinstance(partition_by, str) else None
+def _replacement(operation: str) -> dict[str, Any]:
+    return {"operation": operation, "lineage": uuid.uuid4().hex, "overwritten": True}
 
 
-def _is_partitioned(version: Version) -> bool:
-    return not version.external and all(_partition_of(folder) is not None for folder in version.folders)
+def _column_of(partition_by: str | Column | None) -> str | None:
+    return partition_by if isinstance(partition_by, str) else None
 
 
 def _partition_of(folder: str) -> str | None:

@@ -2,12 +2,11 @@
 
 Every write goes to a folder of its own, ``_data/write=<random id>``. It becomes visible when a small file,
 ``_versions/<number>.json``, names it. A write that stops earlier leaves a folder that no version names, and no data
-file is ever moved, changed or removed. The convention assumes one writer per table at a time.
+file of a table is ever moved or changed. The convention assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -15,10 +14,17 @@ from wishlake.lake.files import Folder
 
 DATA = "_data"
 VERSIONS = "_versions"
+# Exports are numbered like a table's versions, but apart from them, so one inside a lake is not taken for a table.
+EXPORT_VERSIONS = "_exports"
+FOLLOWERS = "_followers"
+_RETIRED = "_retired"
+
+# The operation of a version that only drops old batch ids, and has the rows of the one before.
+VACUUM = "vacuum"
 
 
 class MissingVersionError(LookupError):
-    """A table, or the version asked for, has never been completely written."""
+    """A table, or the version asked for, has never been completely written or has been removed."""
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -34,8 +40,15 @@ class Version:
         schema: their Spark schema, in its JSON form.
         partition_column: the column that is stored in the folder names, if any.
         external: a Parquet folder that some other tool writes, and whose rows also belong to the table.
-        batches: every batch id ever appended, with the folder it went to (None for an empty batch).
+        absorbed: a folder that lists the external files whose rows a rewrite has taken over.
+        batches: the appended batch ids in order, each with the folder it went to (None for an empty batch).
+        released: how many earlier batches a vacuum has dropped from ``batches``.
+        released_ids: a Parquet folder with the ids of those, so that they still cannot land twice.
+        lineage: an id that changes when rows are replaced, as opposed to appended, rearranged or deleted.
+        overwritten: whether some rows came by a replacement, and so from neither ``external`` nor a batch.
         notes: whatever a job must remember together with the rows, such as a cursor.
+        operation: what published this version.
+        restored_from: the version that this one restores.
     """
 
     number: int = -1
@@ -43,8 +56,27 @@ class Version:
     schema: dict | None = None
     partition_column: str | None = None
     external: str | None = None
+    absorbed: str | None = None
     batches: dict[str, str | None] = field(default_factory=dict)
+    released: int = 0
+    released_ids: str | None = None
+    lineage: str | None = None
+    overwritten: bool = False
     notes: dict[str, Any] = field(default_factory=dict)
+    operation: str | None = None
+    restored_from: int | None = None
+
+    @property
+    def batch_count(self) -> int:
+        return self.released + len(self.batches)
+
+    def batch_folders(self, after: int = 0) -> list[str]:
+        """The folders of the batches that follow the first ``after``, as far as they have not been released."""
+        return [folder for folder in list(self.batches.values())[max(0, after - self.released) :] if folder]
+
+    def own_folders(self) -> list[str]:
+        """The folders without which this version could not be read or appended to."""
+        return [folder for folder in (*self.folders, self.absorbed, self.released_ids) if folder]
 
 
 class VersionFiles:
@@ -55,29 +87,44 @@ class VersionFiles:
         self._subfolder = subfolder
 
     def numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._folder.entries(self._subfolder)]
+        stored, oldest = map(_number_of, self._folder.entries(self._subfolder)), self._oldest()
+        return [number for number in stored if number >= oldest]
+
+    def retire_before(self, number: int) -> None:
+        """Make the earlier versions unreadable, in one step, so that their files can go."""
+        if number > self._oldest():
+            self._folder.create_json(f"{self._subfolder}/{_RETIRED}/{number:010d}.json", {})
 
     def latest(self) -> Version | None:
         name = self._folder.last_match(f"{self._subfolder}/[0-9]*.json")
         return Version(**self._folder.read_json(f"{self._subfolder}/{name}")) if name else None
 
     def get(self, number: int) -> Version:
+        if 0 <= number < self._oldest():
+            raise MissingVersionError(f"A vacuum removed version {number} of {self._folder.uri}; it has {self.numbers()}")
         if not self._folder.exists(self._file_of(number)):
             raise MissingVersionError(f"{self._folder.uri} has no version {number}; it has {self.numbers()}")
         return Version(**self._folder.read_json(self._file_of(number)))
 
     def publish(self, base: Version, **changes: Any) -> Version:
         """Publish the version that follows ``base`` and differs from it by ``changes``."""
-        version = replace(base, **{**changes, "number": base.number + 1})
+        version = replace(base, **{"restored_from": None, **changes, "number": base.number + 1})
         try:
             self._folder.create_json(self._file_of(version.number), asdict(version))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._folder.uri} already has a version {version.number}") from error
         return version
 
+    def _oldest(self) -> int:
+        return _number_of(self._folder.last_match(f"{self._subfolder}/{_RETIRED}/[0-9]*.json") or "0")
+
     def _file_of(self, number: int) -> str:
         return f"{self._subfolder}/{number:010d}.json"
 
 
-def new_data_folder() -> str:
-    return f"{DATA}/write={uuid.uuid4().hex}"
+def new_data_folder(within: Folder) -> str:
+    return within.new_subfolder(f"{DATA}/write=")
+
+
+def _number_of(name: str) -> int:
+    return int(name.removesuffix(".json"))

@@ -20,6 +20,8 @@ from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, load_date
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+_COMPACTION = "compaction"
+_MONTH = "compacted-"
 _INVENTORY_SCHEMA = "zone_name string, table_name string, column_count int, row_count bigint"
 
 
@@ -38,19 +40,33 @@ def has_rows(expected: int) -> Callable[[DataFrame], None]:
     return check
 
 
-def compact_by_month(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite a bronze table as files of about the target size for each load month, and switch readers to them.
+def compact_by_month(table: Table, target_file_bytes: int = TARGET_FILE_BYTES, time: str = EMITTED_AT) -> None:
+    """Gather what a table has gained since it was last compacted into files of about the target size for each month.
 
-    The table still knows which batches it holds, so landing one of them again changes nothing.
+    Only the months that have gained rows are written again, or all if the target size has changed. Readers switch to
+    the new files at once. The table still knows which batches it holds, so landing one of them again changes nothing.
     """
     if target_file_bytes < 1:
         raise ValueError("The target file size must be positive")
-    rows = table.read().withColumn("_day", F.coalesce(load_date().cast("string"), F.lit("")))
+    layout = f"{target_file_bytes} bytes by month of {time}"
+    is_same_layout = table.current().notes.get(_COMPACTION) == layout
+
+    def is_loose(partition: str | None) -> bool:
+        return not (is_same_layout and partition and partition.startswith(_MONTH))
+
+    if not (loose := table.part(is_loose)):
+        return
+    day = F.coalesce(F.to_date(time).cast("string"), F.lit(""))
+    month = F.concat(F.lit(_MONTH), F.substring_index(day, "-", 2))
+    touched = {row[0] for row in table.read_part(loose).select(month).distinct().collect()} if is_same_layout else ()
+    part = table.part(lambda partition: is_loose(partition) or partition in touched)
+
+    rows = table.read_part(part).withColumn("_day", day)
     rows_by_day = dict(rows.groupBy("_day").count().collect())
     total_rows = sum(rows_by_day.values())
     if not total_rows:
         return
-    days, files = _lay_out_days(rows_by_day, max(1, target_file_bytes * total_rows / table.size()))
+    days, files = _lay_out_days(rows_by_day, max(1, target_file_bytes * total_rows / table.size(part)))
     # One row for each day, however large the table is, so it is safe to broadcast.
     calendar = table.spark.createDataFrame(pa.Table.from_pylist(days))
 
@@ -58,7 +74,7 @@ def compact_by_month(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -
     place = F.col("_first_place") + F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_day_rows")
     file_no = (F.col("_first_file") + F.floor(place / F.col("_file_rows"))).cast("int")
     arranged = join_on(rows, F.broadcast(calendar), ["_day"]).repartitionById(files, file_no)
-    table.overwrite(arranged.drop(*calendar.columns), partition_by=load_month(), check=has_rows(total_rows))
+    table.rewrite(part, arranged.drop(*calendar.columns), month, {_COMPACTION: layout}, has_rows(total_rows))
 
 
 def _lay_out_days(rows_by_day: dict[str, int], most_rows: float) -> tuple[list[dict], int]:
@@ -95,8 +111,13 @@ def monthly_layout(table: Table) -> DataFrame:
 
 
 def latest_deliveries(bronze: DataFrame) -> DataFrame:
-    """The last delivery of each document, with all its columns and the number of its distinct ``deliveries``."""
-    return latest_per_key(bronze, ["_id"], [EMITTED_AT, DELIVERY_ID], F.count_distinct(DELIVERY_ID).alias("deliveries"))
+    """The last delivery of each document, with all its columns and the number of its distinct ``deliveries``.
+
+    Whole rows cross one shuffle. The distinct count needs two, so it is taken apart, from two columns.
+    """
+    deliveries = bronze.groupBy("_id").agg(F.count_distinct(DELIVERY_ID).alias("deliveries"))
+    latest = latest_per_key(bronze, ["_id"], [EMITTED_AT, DELIVERY_ID])
+    return join_on(latest, deliveries, ["_id"], "left")
 
 
 def publish_latest_deliveries(lake: Lake, name: str = "listings") -> Table:

@@ -1,7 +1,7 @@
 """Jobs that take rows out of a table: expired documents, old run logs and closed wish lists.
 
-Each publishes the remaining rows as a new version. Earlier versions still hold the others until their folders, which
-``Table.unused_folders`` lists, are removed.
+Each publishes the remaining rows as a new version. Earlier versions still hold the others until the table is vacuumed.
+A table stays attached to a folder that another tool loads.
 """
 
 from __future__ import annotations

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from wishlake.lake import CACHE, SCRATCH, Lake
+from wishlake.lake import CACHE, SCRATCH, Lake, Table
 
 
 @dataclass(frozen=True)
@@ -31,16 +31,28 @@ def store_result(
     return table.read()
 
 
-def materialize(lake: Lake, name: str, sql: str, args: Mapping[str, Any] | None = None) -> Served:
+def materialize(
+    lake: Lake, name: str, sql: str, args: Mapping[str, Any] | None = None, inputs: Sequence[Table] | None = None
+) -> Served:
     """Serve the result of ``sql`` from the table ``cache_<name>``, computing it only if that is missing or stale.
 
-    The text, the arguments and the version of each lake table that it names are stored with the result. Versions are
-    noted before the rows are read, so a write in between can only cause one recomputation too many.
+    Stored with the result are the text, the arguments, and the version of each table and the definition of each saved
+    view behind it. If the text reads anything else, such as a session's temporary view, ``inputs`` must name the tables
+    behind that; without them the result is computed anew every time. Versions are noted before the rows are read, so a
+    write in between can only cause one recomputation too many.
     """
-    inputs = {view: table.fingerprint() for view, table in lake.tables_named_in(sql).items()}
-    recipe = {"sql": sql, "args": {key: repr(value) for key, value in (args or {}).items()}, "inputs": inputs}
+    relations = lake.relations_behind(sql)
+    tables = lake.tables_named_in(" ".join(relations))
+    views = {view: text for view, text in lake.views().items() if view in relations}
+    recipe = {
+        "sql": sql,
+        "args": {key: repr(value) for key, value in (args or {}).items()},
+        "inputs": {table.path: table.fingerprint() for table in (*tables.values(), *(inputs or ()))},
+        "views": views,
+    }
+    has_unknown_inputs = inputs is None and bool(relations - tables.keys() - views.keys())
     stored = lake.table(CACHE, name)
-    is_stale = stored.current().notes.get("recipe") != recipe
+    is_stale = has_unknown_inputs or stored.current().notes.get("recipe") != recipe
     if is_stale:
         stored.overwrite(lake.sql(sql, args), notes={"recipe": recipe})
     lake.expose((CACHE, name))

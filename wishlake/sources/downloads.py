@@ -5,13 +5,13 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wishlake.datasets import lake_over
 from wishlake.lake.files import Folder
-from wishlake.lake.versions import MissingVersionError, Version, VersionFiles, new_data_folder
+from wishlake.lake.versions import EXPORT_VERSIONS, MissingVersionError, Version, VersionFiles, new_data_folder
 from wishlake.scratch import scratch_path
 
 # Spark's default patterns would cut timestamps to milliseconds.
@@ -35,12 +35,6 @@ _FORMAT_OPTIONS = {
 }
 EXPORT_FORMATS = tuple(_FORMAT_OPTIONS)
 
-# Exports are numbered like a table's versions, but apart from them, so one inside a lake is not taken for a table.
-_EXPORTS = "_exports"
-
-# A CSV export of one column gets this empty second one. A null would otherwise be a blank line, which is skipped.
-_PADDING = "(empty)"
-
 LISTING_EXPORT = """
     SELECT _id, _airbyte_emitted_at AS loaded_at, product_id, title, price, added_date, availability
     FROM bronze_listings
@@ -48,33 +42,80 @@ LISTING_EXPORT = """
 
 
 def export(rows: DataFrame, path: str, file_format: str) -> str:
-    """Write all rows, in parallel, as the current export at ``path``; return the folder that holds the files.
+    """Write all rows, in parallel, as files directly in ``path``, which any tool can then read; return that folder.
 
-    The export takes the place of the previous one only once it is complete.
+    The files are written out of sight, and take the place of the previous export's only once they are complete. Those
+    go back to the hidden folder that they were written in, which is removed if this process made it. Each CSV file
+    has a header; in a file of one column, a null is an empty line.
     """
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"Unknown export format {file_format!r}; choose from {', '.join(EXPORT_FORMATS)}")
     target = Folder(rows.sparkSession, path)
-    versions = VersionFiles(target, _EXPORTS)
-    base, folder = versions.latest() or Version(), new_data_folder()
-    if file_format == "csv" and len(rows.columns) == 1:
-        rows = rows.withColumn(_PADDING, F.lit(None).cast("string"))
-    rows.write.save(f"{target.uri}/{folder}", format=file_format, **_FORMAT_OPTIONS[file_format])
-    versions.publish(base, folders=[folder], schema=rows.schema.jsonValue(), notes={"format": file_format})
-    return f"{target.uri}/{folder}"
+    versions = VersionFiles(target, EXPORT_VERSIONS)
+    base, folder = versions.latest() or Version(), new_data_folder(target)
+    _show_latest(target, versions)
+    if file_format == "csv":
+        blank_lines = _write_csv(rows, f"{target.uri}/{folder}")
+    else:
+        blank_lines = 0
+        rows.write.save(f"{target.uri}/{folder}", format=file_format, **_FORMAT_OPTIONS[file_format])
+    # Spark leaves an empty file for a first task without rows, which a CSV reader would find no header in.
+    written = [name for name in target.entries(folder) if file_format != "csv" or target.size(f"{folder}/{name}")]
+    files = {name: f"{name.partition('.')[0]}.{file_format}" for name in written}
+    notes = {"format": file_format, "files": files, "blank_lines": blank_lines}
+    versions.publish(base, folders=[folder], schema=rows.schema.jsonValue(), notes=notes)
+    _show_latest(target, versions)
+    return target.uri
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the current export at ``path``, with the types that they were exported from."""
     source = Folder(spark, path)
-    version = VersionFiles(source, _EXPORTS).latest()
+    version = VersionFiles(source, EXPORT_VERSIONS).latest()
     if version is None:
         raise MissingVersionError(f"{path} has no finished export")
-    file_format = version.notes["format"]
-    reader = spark.read.schema(StructType.fromJson(version.schema)).options(**_FORMAT_OPTIONS[file_format])
+    schema, file_format, (folder,) = StructType.fromJson(version.schema), version.notes["format"], version.folders
+    shown = set(source.entries()) & set(_files_of(version).values())
+    files = [f"{source.uri}/{name}" for name in (*shown, *(f"{folder}/{hidden}" for hidden in source.entries(folder)))]
     # The CSV reader keeps empty text apart from null only if its marker for null is text that never occurs.
-    reader = reader.options(mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    return reader.load([f"{source.uri}/{folder}" for folder in version.folders], format=file_format).drop(_PADDING)
+    reader = spark.read.schema(schema).options(**_FORMAT_OPTIONS[file_format], mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    # It also skips empty lines, whatever its options.
+    nulls = (F.lit(None).cast(column.dataType) for column in schema)
+    return reader.load(files, format=file_format).union(spark.range(version.notes.get("blank_lines", 0)).select(*nulls))
+
+
+def _write_csv(rows: DataFrame, path: str) -> int:
+    """Write CSV as text, since Spark's CSV writer drops a row whose only field is null. Returns the number of those."""
+    options = {name: str(value) for name, value in _FORMAT_OPTIONS["csv"].items()}
+    header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
+    # ``to_csv`` fails on such a row too, so it is given a first field that is then cut off.
+    lines = rows.select(F.substr(F.to_csv(F.struct(F.lit(0), "*"), options), F.lit(3)).alias("line"))
+    counts = Observation()
+    counted = lines.observe(counts, F.count("*").alias("lines"), F.count_if(F.col("line") == "").alias("blank"))
+    # A task writes one file, and the low 33 bits of this id count the rows within a task.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    counted.select(F.concat_ws("\n", F.when(opens_file, header), "line")).write.option("maxRecordsPerFile", 0).text(path)
+    if not counts.get.get("lines"):
+        rows.sparkSession.range(1, numPartitions=1).select(header).write.mode("append").text(path)
+    return counts.get.get("blank") or 0
+
+
+def _show_latest(target: Folder, versions: VersionFiles) -> None:
+    """Put the latest export's files in sight in place of the one's before. This finishes a switch that was stopped."""
+    exports, shown = [versions.get(number) for number in versions.numbers()[-2:]], set(target.entries())
+    for earlier in exports[:-1]:
+        for hidden, name in _files_of(earlier).items():
+            if name in shown:
+                target.move(name, f"{earlier.folders[0]}/{hidden}")
+        target.discard(earlier.folders[0])
+    for latest in exports[-1:]:
+        for hidden in _files_of(latest).keys() & target.entries(latest.folders[0]):
+            target.move(f"{latest.folders[0]}/{hidden}", _files_of(latest)[hidden])
+
+
+def _files_of(version: Version) -> dict[str, str]:
+    """The name of each file of an export in its hidden folder, with its name in sight."""
+    return version.notes.get("files", {})
 
 
 def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
