@@ -25,8 +25,9 @@ def random():
 
 
 @pytest.fixture
-def many_slices(spark):
-    """Keep Spark from merging small partitions, so that keys really span slices."""
+def many_slices(spark, monkeypatch):
+    """Make the larger keys hot, and keep Spark from merging small partitions, so that they really span slices."""
+    monkeypatch.setattr("wishlake.operators.ordered.ROWS_PER_KEY", 60)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder, plan_of, rows_of
+from wishlake.datasets import read_table
 from wishlake.operators.joins import salted_join
+from wishlake.plans.maintenance import latest_deliveries
 from wishlake.reports import cleaning, dashboard, operations, prices, saved_queries, sketches, stock, wishlists
 
 
@@ -65,3 +67,12 @@ def test_salting_spreads_a_hot_key_without_help_from_adaptive_execution(spark):
     rows = session.range(30_000).selectExpr("id AS payload", "if(id % 3 = 0, 0, id) AS id")
     joined = salted_join(rows, session.range(30_000), "id", rows_per_salt=100)
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 30_000 / 5
+
+
+def test_listings_cross_one_shuffle_to_meet_their_list_price(spark):
+    assert len(re.findall(r"- Exchange ", final_plan(spark, prices.price_vs_catalog_asof))) == 1
+
+
+def test_whole_rows_cross_one_shuffle_to_be_deduplicated(spark):
+    plan = final_plan(spark, lambda session, folder: latest_deliveries(read_table(session, folder, "bronze_listings")))
+    assert plan.count("SortAggregate") == 2

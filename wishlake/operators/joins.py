@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlake.operators.columns import row_hash
+from wishlake.operators.columns import quoted, row_hash
 from wishlake.operators.parallelism import shuffle_width
 
 BROADCAST_BYTES = 64 * 2**20
@@ -24,6 +24,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(renames), equal, how).drop(*renames.values())
 
 
+def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether rows are small enough to broadcast. Only nested values have to be rendered for that."""
+    size = F.lit(16 + 8 * len(rows.columns)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            size += F.zeroifnull(F.octet_length(F.to_json(quoted(name)) if "<" in kind else quoted(name)))
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -36,8 +45,7 @@ def lookup_join(
 
     Adaptive execution would find the same broadcast only after it had started to shuffle ``rows``.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > broadcast_bytes:
+    if not fits_broadcast(lookup, broadcast_bytes):
         return salted_join(rows, lookup, key, how, null_safe)
     return join_on(rows, F.broadcast(lookup), [key], how, null_safe)
 

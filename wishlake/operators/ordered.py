@@ -1,8 +1,8 @@
 """Running aggregates over groups that may be too large for one task.
 
-A window partitioned by a key sends all the key's rows to one task. Here the rows are first cut into slices of even
-size along (key, order), so a hot key spans many slices. Windows then run within each slice, and what the key's other
-slices contribute is carried over in a small table.
+A window partitioned by a key sends all the key's rows to one task. That is fine for most keys, so the keys are counted
+first and those get a plain window. The rows of hot keys are cut into slices of even size along (key, order). Windows
+then run within each slice, and what the key's other slices contribute is carried over in a small table.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wishlake.operators.joins import join_on
+from wishlake.operators.joins import join_on, lookup_join
 from wishlake.operators.parallelism import file_count
 from wishlake.scratch import stash
 
+# A key with more rows than this is cut into slices.
+ROWS_PER_KEY = 200_000
+
 _SLICE = "_slice"
 
 
@@ -52,7 +55,8 @@ def min_after(value: Column) -> Running:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order`` (ascending, nulls first). Build one with ``of``."""
 
-    sliced: DataFrame
+    whole: DataFrame
+    sliced: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
     is_placed: bool = False
@@ -60,23 +64,34 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Range bounds come from a sample, so the slices are stored: every later step must see the same ones."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(stash(sliced, "slices"), keys, order)
+        key = F.struct(*keys).alias("_key")
+        hot = stash(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {ROWS_PER_KEY}").select(key), "hot")
+        if hot.isEmpty():
+            return cls(rows, None, keys, order)
+        whole, heavy = (lookup_join(rows.select("*", key), hot, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+        sliced = heavy.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(whole, stash(sliced, "slices"), keys, order)
 
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, sliced=self.sliced.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def with_running(self, **columns: Running) -> OrderedGroups:
+        def within(keys: Sequence[str]) -> dict[str, Column]:
+            return {name: run.aggregate(run.value).over(_others(keys, self.order, run.after)) for name, run in columns.items()}
+
+        alone = {name: run.combine(name, F.lit(None)) for name, run in columns.items()}
+        whole = self.whole.withColumns(within(self.keys)).withColumns(alone)
+        if self.sliced is None:
+            return replace(self, whole=whole)
         part = [*self.keys, _SLICE]
-        inside = self._by_slice().withColumns(
-            {name: run.aggregate(run.value).over(_others(part, self.order, run.after)) for name, run in columns.items()}
-        )
+        inside = self._by_slice().withColumns(within(part))
         carried = join_on(inside, F.broadcast(self._carry(columns)), part, "left", null_safe=True)
-        totals = {name: run.combine(name, _carried(name)) for name, run in columns.items()}
-        return replace(self, sliced=carried.withColumns(totals).drop(*map(_carried, columns)), is_placed=True)
+        totals = carried.withColumns({name: run.combine(name, _carried(name)) for name, run in columns.items()})
+        return replace(self, whole=whole, sliced=totals.drop(*map(_carried, columns)), is_placed=True)
 
     def _by_slice(self) -> DataFrame:
         """Give each slice, which is one file, its own task. Hashing would send several of a hot key to the same one."""

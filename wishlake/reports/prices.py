@@ -17,16 +17,17 @@ from wishlake.sources.bronze import DELIVERY_ID, EMITTED_AT
 
 def compare_with_catalogue(listings: DataFrame, products: DataFrame, feed: DataFrame) -> DataFrame:
     """Each delivery's price beside the list price that the catalogue had when it was loaded."""
-    deliveries = listings.select(DELIVERY_ID, "product_id", "price", EMITTED_AT).distinct()
+    deliveries = listings.select(DELIVERY_ID, "product_id", "price", EMITTED_AT)
     list_prices = product_states(products, feed).select(
         "product_id",
         value_unless(F.isnull("change_id"), "updated_at").alias("since"),
         "change_id",
         value_unless("is_deleted", "list_price").alias("list_price"),
     )
-    matched = asof_join(deliveries, list_prices.distinct(), "product_id", EMITTED_AT, "since", "change_id")
+    matched = asof_join(deliveries, list_prices, "product_id", EMITTED_AT, "since", "change_id")
     ratio = usable_amount("price") / usable_amount("list_price")
-    return matched.drop(EMITTED_AT).withColumn("price_ratio", ratio)
+    # Repeated deliveries go only now, when the rows already lie by product.
+    return matched.drop(EMITTED_AT).distinct().withColumn("price_ratio", ratio)
 
 
 def price_changes(listings: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 -- For each price watch, the days within its validity on which the product was in stock at or below the target.
--- A watch meets one row for each day, not every listing. The salt spreads a much-watched product over many tasks,
--- and a product's days are copied only for the salts that its watches really have.
-WITH watches AS (
-    SELECT *, pmod(xxhash64(watch_id), 1024) AS salt FROM bronze_price_watches
+-- A watch meets one row for each day, not every listing. The salt spreads a much-watched product over many tasks;
+-- a product gets one for every thousand watches, so the days of all others are not copied.
+WITH hot AS (
+    SELECT product_id, ceil(count(*) / 1000) AS salts FROM bronze_price_watches GROUP BY product_id HAVING count(*) > 1000
+),
+watches AS (
+    SELECT *, pmod(xxhash64(watch_id), coalesce(salts, 1)) AS salt
+    FROM bronze_price_watches LEFT JOIN hot USING (product_id)
 ),
 best_of_day AS (
     SELECT product_id, to_date(reference_date) AS crawl_date, min(price) AS price
