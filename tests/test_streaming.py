@@ -135,6 +135,7 @@ def test_a_late_row_joins_sessions_across_weeks_and_leaves_old_weeks_alone(spark
         (datetime(2019, 1, 2, 23, 55), 3),
         (datetime(2019, 1, 3, 0, 10, 1), 1),
     ]
+    assert set(target.data_paths()) < deliver("2018-09-01 10:00:00")
 
 
 def test_stock_status_is_remembered_across_stops(spark, lake, bronze):

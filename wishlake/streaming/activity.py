@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +39,7 @@ def update_sliding_stats(bronze: DataFrame, target: Table, length: str = "24 hou
             F.min(usable_amount("price")).alias("min_price"),
         )
         layout = Layout(f"month of windows of {length} every {slide}", period_start("window_start", "month"))
-        fold_batch(target, totals, batch_id, add_up, layout)
+        fold_batch(target, totals, batch_id, add_up, layout, ["window_start", "category"])
 
     run_available(bronze, target, apply_batch)
 
@@ -48,9 +47,11 @@ def update_sliding_stats(bronze: DataFrame, target: Table, length: str = "24 hou
 def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
     """Keep each wish list's sessions: runs of listings crawled at most ``gap_seconds`` apart.
 
-    Sessions are stored by the week in which they end. A row can extend or join only sessions that end shortly before
-    it or later, so the weeks before a batch's oldest row are neither read nor written.
+    Sessions are stored by the week in which they end. Only the weeks of a batch's own rows are written, and those that
+    hold a session which one of them extends or joins.
     """
+    last_week = F.floor(to_epoch_seconds("last_crawled") / _WEEK_SECONDS)
+    layout = Layout(f"last week of sessions with gaps of {gap_seconds} seconds", last_week)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Rows in the same span of the gap's length always share a session, so a busy list shrinks before any window.
@@ -61,15 +62,18 @@ def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = S
             F.count("*").alias("listings"),
             F.count("availability").alias("unavailable"),
         )
-        last_week = F.floor(to_epoch_seconds("last_crawled") / _WEEK_SECONDS)
-        layout = Layout(f"last week of sessions with gaps of {gap_seconds} seconds", last_week)
         join = partial(join_sessions, gap_seconds=gap_seconds)
-        fold_batch(target, pieces.drop("span"), batch_id, join, layout, weeks_within_reach)
+        fold_batch(target, pieces.drop("span"), batch_id, join, layout, ["wishlist_id"], weeks_of_adjacent_sessions)
 
-    def weeks_within_reach(touched: set[str]) -> set[str]:
-        # A piece is shorter than a gap, and reaches back by another gap.
-        earliest = min(map(int, touched)) - math.ceil(2 * gap_seconds / _WEEK_SECONDS)
-        return {week for week in target.partitions() if int(week) >= earliest}
+    def weeks_of_adjacent_sessions(pieces: DataFrame) -> set[str]:
+        reach = pieces.groupBy("wishlist_id", last_week.alias("week")).agg(
+            (to_epoch_seconds(F.min("session_start")) - gap_seconds).alias("since"),
+            (to_epoch_seconds(F.max("last_crawled")) + gap_seconds).alias("until"),
+        )
+        earliest = reach.agg(F.min("since")).first()[0] // _WEEK_SECONDS
+        stored = target.read_partitions(week for week in target.partitions() if int(week) >= earliest)
+        is_near = (to_epoch_seconds("last_crawled") >= F.col("since")) & (to_epoch_seconds("session_start") <= F.col("until"))
+        return layout.partitions_of(stored.join(reach, "wishlist_id").where(is_near))
 
     run_available(bronze, target, apply_batch)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wishlake import duckdb_sql
 from wishlake.datasets import empty_lake, read_table
 from wishlake.lake import SILVER, Table
+from wishlake.operators.joins import lookup_join
 from wishlake.operators.merge import latest_per_key
 from wishlake.plans.catalogue import TRACKED, is_delete
 from wishlake.streaming.replay import replay
@@ -34,9 +35,9 @@ def follow_change_feed(feed: DataFrame, catalogue: Table, deletions: Table, buck
     written first, and is a table of its own so that readers of the catalogue never see a deleted product.
     """
 
-    def surviving(rows: DataFrame) -> DataFrame:
+    def surviving(rows: DataFrame, deleted: DataFrame) -> DataFrame:
         known = rows.withColumn("is_deleted", F.lit(False)).unionByName(
-            deletions.read().withColumn("is_deleted", F.lit(True)), allowMissingColumns=True
+            deleted.withColumn("is_deleted", F.lit(True)), allowMissingColumns=True
         )
         return latest_per_key(known, _KEY, ["last_change_id", "is_deleted"]).where("NOT is_deleted").drop("is_deleted")
 
@@ -44,7 +45,8 @@ def follow_change_feed(feed: DataFrame, catalogue: Table, deletions: Table, buck
         changes = batch.withColumnsRenamed({"change_id": "last_change_id"})
         deletions.append(_latest(changes.where(is_delete()).select(*_KEY, "last_change_id")), batch_id)
         winners = _latest(changes.select(*_KEY, *TRACKED, "last_change_id"))
-        fold_batch(catalogue, winners, batch_id, surviving, Layout.hash_buckets(_KEY, buckets))
+        combine = partial(surviving, deleted=lookup_join(deletions.read(), batch.select(*_KEY), *_KEY, "left_semi"))
+        fold_batch(catalogue, winners, batch_id, combine, Layout.hash_buckets(_KEY, buckets), _KEY)
 
     run_available(feed, catalogue, apply_batch)
 

@@ -7,6 +7,7 @@ from wishlake.streaming.activity import update_crawl_sessions, update_sliding_st
 from wishlake.streaming.change_feed import follow_change_feed, start_catalogue
 from wishlake.streaming.listings import append_new_content, refresh_silver, upsert_current_listings
 from wishlake.streaming.restocks import log_restocks
+from wishlake.streaming.runner import follow
 
 # Each job with the bronze table that it follows and the tables that it writes.
 INCREMENTAL_JOBS = {
@@ -31,5 +32,5 @@ def refresh(lake: Lake, name: str) -> Table:
     targets = [lake.table(*address) for address in addresses]
     if job is follow_change_feed:
         start_catalogue(lake.table(BRONZE, "products").read(), targets[0])
-    job(source.stream(source.read().schema), *targets)
+    follow(source, job, *targets)
     return targets[0]

@@ -64,7 +64,7 @@ def upsert_current_listings(bronze: DataFrame, target: Table, buckets: int = DEF
             EMITTED_AT,
             DELIVERY_ID,
         ).dropna(subset=[*ENTRY_KEY, "reference_date"])
-        fold_batch(target, latest(entries), batch_id, latest, Layout.hash_buckets(ENTRY_KEY, buckets))
+        fold_batch(target, latest(entries), batch_id, latest, Layout.hash_buckets(ENTRY_KEY, buckets), ENTRY_KEY)
 
     run_available(bronze, target, apply_batch)
 

@@ -6,20 +6,35 @@ therefore keep their state in lake tables, where it can be queried, and is read
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlake.lake import Table
+from wishlake.lake.followers import following
 from wishlake.operators.columns import empty_frame
-from wishlake.scratch import stash
+from wishlake.operators.joins import fits_broadcast, join_on
+from wishlake.scratch import Workspace
 
 DEFAULT_BUCKETS = 64
 
 _LAST_BATCH = "last_stream_batch"
 _LAYOUT = "stream_layout"
+_PROGRESS = "_progress"
+
+
+def follow(source: Table, job: Callable[..., None], *targets: Table) -> None:
+    """Run ``job(stream, *targets)`` on the rows of ``source`` that it has not had, however that has been compacted."""
+    is_new = not targets[0].folder.entries(f"{_PROGRESS}/sources")
+    with following(source, follower_name(targets[0]), source.read().schema, is_new) as stream:
+        job(stream, *targets)
+
+
+def follower_name(target: Table) -> str:
+    """``<zone>/<name>``, by which a source knows the table that follows it."""
+    return "/".join(target.path.split("/")[-2:])
 
 
 def run_available(stream: DataFrame, target: Table, apply_batch: Callable[[DataFrame, int], None]) -> None:
@@ -27,7 +42,7 @@ def run_available(stream: DataFrame, target: Table, apply_batch: Callable[[DataF
 
     Progress is kept inside the target's folder, so the two cannot get out of step by being moved or cleared apart.
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{target.path}/_progress")
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{target.folder.uri}/{_PROGRESS}")
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -66,6 +81,10 @@ class Layout:
             raise ValueError(f"{table.path} is partitioned by {stored}, not by {self.description}")
         return {_LAYOUT: self.description}
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Partitions are buckets or calendar periods, so their names are few however many rows there are."""
+        return {row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()}
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, splitting large ones, so that not every task writes to every folder."""
         return rows.withColumn("_partition", self.partition).hint("rebalance", "_partition").drop("_partition")
@@ -77,20 +96,29 @@ def fold_batch(
     batch_id: int,
     combine: Callable[[DataFrame], DataFrame],
     layout: Layout,
-    also_affected: Callable[[set[str]], set[str]] | None = None,
+    keys: Sequence[str],
+    also_affected: Callable[[DataFrame], set[str]] | None = None,
 ) -> None:
     """Fold the summary of a batch into ``target``, rewriting only the partitions that it touches.
 
-    ``combine`` is given the stored rows of those partitions together with the summary, and returns what replaces
-    them. ``also_affected`` names further partitions to include, given those in which the summary's own rows fall.
+    ``combine`` is given stored rows together with the summary, and returns what replaces them; it must treat each value
+    of ``keys`` on its own. If the summary's keys are few enough to broadcast, stored rows with other keys are copied
+    without passing through it or any shuffle. ``also_affected`` names further partitions to include, given the summary.
     """
     if is_applied(target, batch_id):
         return
     notes = {**applied(batch_id), **layout.note_for(target)}
-    summary = stash(summary, "batch")
-    # Partitions are buckets or calendar periods, so their names are few however large the batch is.
-    touched = {row[0] for row in summary.select(layout.partition.cast("string")).distinct().collect()}
-    if touched and also_affected:
-        touched |= also_affected(touched)
-    rows = target.read_partitions(touched).unionByName(summary) if target.exists() else summary
-    target.replace_partitions(layout.gather(combine(rows)), layout.partition, touched, notes)
+    with Workspace(summary.sparkSession, "batch") as work:
+        summary = work.stash(summary, "summary")
+        touched = layout.partitions_of(summary)
+        if not target.exists():
+            rows = layout.gather(combine(summary))
+        else:
+            touched |= also_affected(summary) if touched and also_affected else set()
+            stored, changed = target.read_partitions(touched), summary.select(*keys)
+            if fits_broadcast(changed):
+                met, passed = (join_on(stored, F.broadcast(changed), keys, how, True) for how in ("left_semi", "left_anti"))
+                rows = layout.gather(combine(met.unionByName(summary))).unionByName(passed)
+            else:
+                rows = layout.gather(combine(stored.unionByName(summary)))
+        target.replace_partitions(rows, layout.partition, touched, notes)
