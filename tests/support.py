@@ -39,6 +39,10 @@ SCHEMAS = {
         "page_id bigint, wishlist_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string"
     ),
     "uploaded_files": "upload_id bigint, file_name string, seller string, uploaded_at timestamp_ntz, csv_text string",
+    "inbox_files": (
+        "file_id bigint, folder string, file_name string, file_format string, seller string,"
+        " uploaded_at timestamp_ntz, content binary"
+    ),
     "products": (
         "product_id bigint, title string, publisher string, category_id bigint, list_price decimal(10,2),"
         " updated_at timestamp_ntz, released_on date, is_active boolean, replaced_by bigint, blurb string"

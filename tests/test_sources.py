@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from tests.support import SCHEMAS, data_folder, failing, frame, plan_of, rows_of, stopping_before_publish
 from wishlake.datasets import lake_over
-from wishlake.functions.records import object_record
 from wishlake.lake import BRONZE, QUARANTINE, STAGING
 from wishlake.plans.retention import expire_staging
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, STRAY_FIELDS, land_batch
@@ -20,13 +19,7 @@ from wishlake.sources.database import extract_table, sync_new_rows
 from wishlake.sources.documents import land_exports, read_documents
 from wishlake.sources.downloads import export, read_export
 from wishlake.sources.files import land_files
-from wishlake.sources.inference import (
-    apply_columns,
-    infer_columns,
-    ingest_unknown_schema,
-    onboard_documents,
-    onboard_uploads,
-)
+from wishlake.sources.inference import ingest_unknown_schema, onboard_documents, onboard_uploads
 from wishlake.sources.pages import Field, PageLayout, export_staged, extract_entries, stage_pages
 from wishlake.sources.uploads import land_uploads
 
@@ -238,10 +231,30 @@ def test_nested_documents_become_parent_and_child_tables(spark, lake):
     assert rows_of(lake.sql("SELECT body FROM quarantine_things")) == [("{cut",)]
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_strays(spark):
-    members = F.from_json("body", "map<string, variant>")
-    records = staged(spark, '{"a": 1, "b": 2}', '{"a": 3}').select(object_record(members, depth=1).alias("record"))
-    assert rows_of(apply_columns(records, infer_columns(records, max_columns=1))) == [(1, '{"/b":"2"}'), (3, None)]
+def test_every_one_of_600_fields_is_typed(spark, lake):
+    lake.table(STAGING, "exports").overwrite(staged(spark, json.dumps({f"f{n}": n for n in range(600)})))
+    assert [column.data_type for column in onboard_documents(lake, "wide")["wide"]] == ["bigint"] * 600
+    assert rows_of(lake.sql(f"SELECT f0, f599, {STRAY_FIELDS} FROM bronze_wide")) == [(0, 599, None)]
+
+
+def test_objects_and_arrays_are_opened_to_any_depth(spark, lake):
+    document = {"a": {"b": {"c": {"d": {"e": {"f": 5}}}}}, "g": [[[[{"h": "x"}]]]]}
+    lake.table(STAGING, "exports").overwrite(staged(spark, json.dumps(document)))
+    deepest = list(onboard_documents(lake, "deep"))[-1]
+    assert rows_of(lake.sql("SELECT a_b_c_d_e_f FROM bronze_deep")) == [(5,)]
+    assert deepest == "deep__g__value__value__value"
+    assert rows_of(lake.table(BRONZE, deepest).read().select("h")) == [("x",)]
+
+
+def test_columns_that_are_always_empty_are_kept_as_text(spark, lake):
+    lake.table(STAGING, "uploads").overwrite(uploaded(spark, {1: "a,note,b\n1,,2"}))
+    bodies = ['{"gone": null, "hollow": {}, "size": null}', '{"size": {"cm": 1}}']
+    lake.table(STAGING, "exports").overwrite(staged(spark, *bodies))
+    columns = onboard_uploads(lake, "sheets")["sheets"] + onboard_documents(lake, "things")["things"]
+    assert {column.name: column.data_type for column in columns} == {
+        **dict.fromkeys(["a", "b", "size_cm"], "bigint"),
+        **dict.fromkeys(["note", "gone", "hollow"], "string"),
+    }
 
 
 def test_the_real_sources_get_their_declared_types(spark):
@@ -259,5 +272,5 @@ def test_the_real_sources_get_their_declared_types(spark):
 
 
 def test_onboarding_copes_with_awkward_and_empty_sources(spark, awkward_dir, empty_dir):
-    assert ingest_unknown_schema(spark, awkward_dir).where("filled + stray > table_rows OR filled = 0").isEmpty()
+    assert ingest_unknown_schema(spark, awkward_dir).where("filled + stray > table_rows OR filled < stray").isEmpty()
     assert ingest_unknown_schema(spark, empty_dir).isEmpty()

@@ -23,6 +23,7 @@ LAKE_ADDRESSES = {
     "staged_documents": (STAGING, "exports"),
     "crawled_pages": (STAGING, "pages"),
     "uploaded_files": (STAGING, "uploads"),
+    "inbox_files": (STAGING, "inbox"),
     "report_logs": (LOGS, "report_runs"),
 }
 

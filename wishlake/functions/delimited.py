@@ -1,4 +1,4 @@
-"""Strict RFC 4180 parsing of single CSV lines.
+"""Strict RFC 4180 parsing of CSV text.
 
 ``from_csv`` forgives stray quotes, cuts decimals down to fit and drops thousands separators, so that the price
 ``12,90`` would load as 1290. Here a field either fits its column as written or does not fit.
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# DELIMITER stands for the text's own.
+_FIELD = r'"(?:[^"]++|"")*+"|[^"DELIMITER]*+'
+_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+_QUOTED_IN_PLACE = r'(?<![^\nDELIMITER])"(?:[^"]++|"")*+"(?=[\nDELIMITER]|\r\n|\z)'
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 # How a value of each type must be written. Integers get only as many digits as always fit.
@@ -33,11 +36,26 @@ def is_blank(line: Column | str) -> Column:
     return F.rlike(line, F.lit(r"^[ \t]*\z"))
 
 
-def split_fields(line: Column | str) -> Column:
-    """A line's fields, still quoted; null if its quoting is broken."""
-    closed = F.concat(line, F.lit(","))
-    is_well_formed = F.rlike(closed, F.lit(rf"^(?:(?:{_FIELD}),)++\z"))
-    return F.when(is_well_formed, F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1))
+def first_delimiter(text: Column | str) -> Column:
+    """The first comma, semicolon or tab of a text; a comma if it has none."""
+    return F.coalesce(F.regexp_substr(text, F.lit("[,;\t]")), F.lit(","))
+
+
+def is_well_quoted(text: Column | str, delimiter: Column) -> Column:
+    """Whether every quote in a whole file opens a field, closes one or is doubled within one."""
+    return F.rlike(text, _pattern(rf'^(?:[^"]++|{_QUOTED_IN_PLACE})*+\z', delimiter))
+
+
+def split_records(text: Column | str) -> Column:
+    """The records of a well-quoted file, with their quoted line breaks and without empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def split_fields(record: Column | str, delimiter: Column | str = ",") -> Column:
+    """A record's fields, still quoted; null if its quoting is broken. The delimiter is a single character."""
+    closed = F.concat(record, F.lit(delimiter))
+    is_well_formed = F.rlike(closed, _pattern(rf"^(?:(?:{_FIELD})DELIMITER)++\z", delimiter))
+    return F.when(is_well_formed, F.regexp_extract_all(closed, _pattern(f"({_FIELD})DELIMITER", delimiter), 1))
 
 
 def unquote(field: Column) -> Column:
@@ -58,6 +76,11 @@ def parse_field(text: Column, data_type: T.DataType, full_range: bool = False) -
     return F.when(text.rlike(rf"^{sign}(?:{shape})\z"), text).try_cast(data_type)
 
 
+def _pattern(template: str, delimiter: Column | str) -> Column:
+    escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii(F.lit(delimiter))), F.lit("}"))
+    return F.replace(F.lit(template), F.lit("DELIMITER"), escaped)
+
+
 def _shape_of(data_type: T.DataType) -> str:
     if isinstance(data_type, T.DecimalType):
         whole_digits = data_type.precision - data_type.scale

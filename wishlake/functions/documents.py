@@ -1,7 +1,9 @@
 """Strictly typed access to JSON documents.
 
-Parsed straight into its columns' types, a number would pass for a string and ``"NaN"`` for a number. So members are
-parsed as ``VARIANT``, and each is taken only if its JSON type suits the column.
+Parsed straight into its columns' types, a number would pass for a string and ``"NaN"`` for a number, while Spark's
+``VARIANT`` refuses objects that repeat a key. So every string in the text, keys included, is first given a one-letter
+tag, and all members are read as text. Such a *tagged value* is either the tag and a string's content, or the JSON of
+anything else, so its first character tells its type. JSON null is null, and a repeated key has its last value.
 """
 
 from __future__ import annotations
@@ -14,36 +16,29 @@ from pyspark.sql import types as T
 
 from wishlake.functions.values import as_column
 
-# JSON types by the first letters of the Spark type that ``schema_of_variant`` reports.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "OBJ": "object",
-    "ARR": "array",
-    "VOI": "null",
-}
+STRING_TAG = "s"
+
+# A string from its opening quote on. One that is never closed matches to the end, which keeps the search linear.
+_STRING_REST = r'((?s:[^"\\]++|\\.)*+"?)'
+_TYPES_BY_FIRST_CHARACTER = {STRING_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_END_MARK = "end of the enclosed document"
+# It has no tag, so no key in a text can be taken for it.
+_END_MARK = "end"
 
 
 def parse_enclosed(text: Column | str, names: Sequence[str] | None = None) -> Column:
-    """Parse text as ``{"values": [<text>, <end mark>]}``; ``enclosed_object`` unwraps the result.
+    """Tag a text and parse it as ``{"values": [<text>, <end mark>]}``; ``enclosed_object`` unwraps the result.
 
     The document is a struct of the members in ``names``, the others being skipped, or else a map of all of them.
+    Whether a text is valid does not depend on that choice.
 
     Spark's parser stops after the first value and ignores what follows. The mark is the second and last element
     only if the text is exactly one value, so two documents run together are not mistaken for the first of them.
     """
-    if names is None:
-        document = T.MapType(T.StringType(), T.VariantType())
-    else:
-        document = T.StructType([T.StructField(name, T.VariantType()) for name in (*names, _END_MARK)])
+    document = T.MapType(T.StringType(), T.StringType()) if names is None else _struct_of(names).add(_END_MARK, "string")
     schema = T.StructType().add("values", T.ArrayType(document)).add("corrupt", T.StringType())
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    return F.from_json(enclosed, schema, _STRICT_JSON)
+    tagged = F.regexp_replace(text, f'"{_STRING_REST}', f'"{STRING_TAG}$1')
+    return F.from_json(F.concat(F.lit('{"values":['), tagged, F.lit(f',{{"{_END_MARK}":1}}]}}')), schema, _STRICT_JSON)
 
 
 def enclosed_object(parsed: Column | str) -> Column:
@@ -54,35 +49,65 @@ def enclosed_object(parsed: Column | str) -> Column:
     return F.when(parsed["corrupt"].isNull() & is_whole, F.get(values, 0))
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The value at a case-sensitive path such as ``$.delivery.price``; null if there is none."""
-    return F.try_variant_get(value, path, "variant")
+def as_object(value: Column | str, names: Sequence[str] | None = None) -> Column:
+    """A tagged value as a struct of the members in ``names``, or a map of all; null if it is no object."""
+    schema = "map<string, string>" if names is None else _struct_of(names)
+    return F.when(as_column(value).startswith("{"), F.from_json(value, schema))
+
+
+def as_array(value: Column | str) -> Column:
+    """The tagged elements of a tagged value; null if it is no array."""
+    return F.when(as_column(value).startswith("["), F.from_json(value, "array<string>"))
+
+
+def member(document: Column | str, name: str) -> Column:
+    """The tagged value of a parsed object's member of exactly that name."""
+    return as_column(document)[f"{STRING_TAG}{name}"]
+
+
+def all_members(document: Column | str) -> Column:
+    """The ``key`` and tagged ``value`` of each member of an object that was parsed as a map, in order, repeats too."""
+    return F.transform(
+        F.map_entries(document), lambda entry: F.struct(_untagged(entry["key"]).alias("key"), entry["value"].alias("value"))
+    )
 
 
 def json_type(value: Column | str) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``object``, ``array`` and ``null``."""
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.try_element_at(names, _type_letters(value))
+    kind = F.when(F.isnull(value), "null")
+    for character, name in _TYPES_BY_FIRST_CHARACTER.items():
+        kind = kind.when(as_column(value).startswith(character), name)
+    return kind.otherwise("number")
+
+
+def plain_text(value: Column | str) -> Column:
+    """The content of a string, or the JSON of any other tagged value."""
+    as_json = F.regexp_replace(value, f'"{STRING_TAG}{_STRING_REST}', '"$1')
+    return F.when(as_column(value).startswith(STRING_TAG), _untagged(value)).otherwise(as_json)
 
 
 def typed(value: Column | str, data_type: T.DataType) -> Column:
-    """A JSON value as ``data_type`` if it is of that kind and within range, otherwise null."""
-    if isinstance(data_type, T.IntegralType):
-        accepted = ["BIG"]
-    else:
-        kind = _json_type_for(data_type)
-        accepted = [letters for letters, name in _JSON_TYPES.items() if name == kind]
-    return F.when(_type_letters(value).isin(accepted), F.try_variant_get(value, "$", data_type.simpleString()))
+    """A tagged value as ``data_type`` if it is of that kind and within range, otherwise null."""
+    value = as_column(value)
+    if isinstance(data_type, T.StringType):
+        return F.when(value.startswith(STRING_TAG), _untagged(value))
+    if isinstance(data_type, T.BooleanType):
+        return F.when(value.isin("true", "false"), value == "true")
+    if isinstance(data_type, T.NumericType):
+        return F.when(json_type(value) == "number", value.try_cast(data_type))
+    raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def typed_members(document: Column, schema: T.StructType) -> list[Column]:
-    """One column for each field of ``schema``, from the top-level member of exactly that name."""
-    return [typed(document[field.name], field.dataType).alias(field.name) for field in schema]
+def typed_members(document: Column | str, schema: T.StructType) -> list[Column]:
+    """One column for each field of ``schema``, from the member of exactly that name."""
+    return [typed(member(document, field.name), field.dataType).alias(field.name) for field in schema]
 
 
-def document_id(document: Column) -> Column:
+def document_id(document: Column | str) -> Column:
     """The id that the staging store exports as ``{"_id": {"$oid": "..."}}``."""
-    return typed(member(document["_id"], '$["$oid"]'), T.StringType())
+    identifier = member(as_object(member(document, "_id"), ["$oid"]), "$oid")
+    # One expression takes the tag off and checks it, so that the inner object is parsed once.
+    return F.get(F.regexp_extract_all(identifier, F.lit(f"(?s)^{STRING_TAG}(.*)"), 1), 0)
 
 
 def id_creation_seconds(identifier: Column | str) -> Column:
@@ -97,13 +122,9 @@ def make_document_id(creation_seconds: Column, *identity: Column | str) -> Colum
     return F.lower(F.concat(time_part, F.lpad(F.hex(F.xxhash64(*identity)), 16, "0")))
 
 
-def _type_letters(value: Column | str) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
+def _struct_of(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(f"{STRING_TAG}{name}", T.StringType()) for name in names])
 
 
-def _json_type_for(data_type: T.DataType) -> str:
-    kinds = {T.StringType: "string", T.FractionalType: "number", T.BooleanType: "boolean"}
-    for spark_type, kind in kinds.items():
-        if isinstance(data_type, spark_type):
-            return kind
-    raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
+def _untagged(text: Column | str) -> Column:
+    return F.substr(text, F.lit(2))

@@ -1,17 +1,21 @@
-"""Records: a common form for CSV lines and JSON values whose schema is not known.
+"""Records: a common form for CSV lines and JSON objects, whatever their columns.
 
-A record maps each field name to a cell, a struct of the value's ``text`` and its ``kind``: the narrowest of
-``boolean``, ``bigint``, ``long bigint``, ``double``, ``date``, ``timestamp_ntz`` and ``array`` that it is, if any.
+A record is an array of fields in the order of the source, each with a ``key`` and a ``value``. Values are tagged as in
+``wishlake.functions.documents``; a CSV field has a tag of its own, since its text may stand for any type.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wishlake.functions.delimited import parse_field, unquote
-from wishlake.functions.documents import json_type
+from wishlake.functions.documents import all_members, as_object, json_type, plain_text
+
+_CSV_TAG = "c"
 
 # How numbers are written. Codes with leading zeros are not numbers, and a double cannot hold over 15 whole digits.
 _NUMBER_KINDS = {
@@ -21,6 +25,16 @@ _NUMBER_KINDS = {
 }
 
 
+def field(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
+
+
+def csv_record(header: Column | str, fields: Column | str) -> Column:
+    """The record of a line's quoted ``fields`` under the ``header`` names; null if their numbers differ."""
+    named = F.zip_with(header, fields, lambda name, text: field(name, F.concat(F.lit(_CSV_TAG), unquote(text))))
+    return F.when(F.array_size(fields) == F.array_size(header), named)
+
+
 def distinct_names(header: str) -> Column:
     """A header's names, with the position added on a line of its own to those that are empty or repeated."""
 
@@ -31,57 +45,87 @@ def distinct_names(header: str) -> Column:
     return F.transform(header, name_at)
 
 
-def csv_record(header: str, fields: str) -> Column:
-    """The record of a line's quoted ``fields`` under distinct ``header`` names; null if their numbers differ."""
+def loose_name(name: Column) -> Column:
+    """A name without outer spaces and with A to Z in lower case, as people's files are matched to a schema."""
+    return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
+
+
+def value_named(record: Column | str, name: str) -> Column:
+    """The value of the last field whose name loosely equals ``name``."""
+    matches = F.filter(record, lambda each: loose_name(each["key"]) == loose_name(F.lit(name)))
+    return F.try_element_at(matches, F.lit(-1))["value"]
 
-    def cell_of(text: Column) -> Column:
-        is_boolean = parse_field(text, T.BooleanType()).isNotNull()
-        return _cell(text, F.coalesce(_number_kind(text), _time_kind(text), F.when(is_boolean, "boolean")))
 
-    cells = F.transform(F.transform(fields, unquote), cell_of)
-    return F.when(F.array_size(fields) == F.array_size(header), F.map_from_arrays(header, cells))
+def text_of(value: Column) -> Column:
+    """A value as the text that it was in its source."""
+    return F.when(value.startswith(_CSV_TAG), F.substr(value, F.lit(2))).otherwise(plain_text(value))
 
 
-def object_record(members: Column, depth: int) -> Column:
-    """The record of a map of JSON members. Fields are JSON Pointers, such as ``/delivery/price``, down to ``depth``."""
-    return _json_record(_leaves_below(F.lit(""), members, depth))
+def sheet_text(value: Column) -> Column:
+    """A value as a CSV file would hold it: a number as its shortest plain decimal, and empty text as null."""
+    decimal = value.try_cast("decimal(38, 18)")
+    is_fraction = value.rlike(r"^-?\d+[.eE]") & (decimal.cast("double") == value.try_cast("double"))
+    digits = F.regexp_replace(F.to_char(decimal, F.lit(f"MI{'9' * 19}0.{'0' * 18}")), r" |\.?0*\z", "")
+    return F.when(is_fraction, digits).otherwise(F.nullif(text_of(value), F.lit("")))
 
 
-def value_record(value: Column, depth: int) -> Column:
-    """The record of any JSON value. One that is no object has a single field, whose name is empty."""
-    return _json_record(_leaves(F.lit(""), value, depth))
+def with_pointers(record: Column | str, parent: Column | None = None) -> Column:
+    """The members of an object keyed by JSON Pointers, such as ``/delivery/price``. Of equal keys the last stays."""
 
+    def pointed(members: Column) -> Column:
+        latest_first = F.reverse(members)
+        keys = F.transform(latest_first, lambda each: each["key"])
+        last = F.filter(latest_first, lambda each, index: F.array_position(keys, each["key"]) == index + 1)
+        unique = F.when(F.size(F.array_distinct(keys)) == F.size(members), members).otherwise(last)
+        return F.transform(unique, lambda each: field(_pointer(parent, each["key"]), each["value"]))
 
-def _leaves(path: Column, value: Column, depth: int) -> Column:
-    leaf = F.array(F.struct(path.alias("key"), value.alias("value")))
-    if not depth:
-        return leaf
-    return F.coalesce(_leaves_below(path, F.try_variant_get(value, "$", "map<string, variant>"), depth), leaf)
+    # As a lambda's argument the record is computed once, however often it is used.
+    return F.transform(F.array(record), pointed)[0]
 
 
-def _leaves_below(path: Column, members: Column, depth: int) -> Column:
-    def of_member(member: Column) -> Column:
-        escaped = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-        return _leaves(F.concat(path, F.lit("/"), escaped), member["value"], depth - 1)
+def has_objects(record: Column | str) -> Column:
+    return F.exists(record, lambda each: each["value"].startswith("{"))
 
-    return F.flatten(F.transform(F.map_entries(members), of_member))
 
+def open_objects(record: Column | str) -> Column:
+    """A record keyed by pointers, with each object in it replaced by its members. An empty one becomes null."""
 
-def _json_record(leaves: Column) -> Column:
-    def last_of_each(latest_first: Column) -> Column:
-        paths = latest_first["key"]
-        kept = F.filter(latest_first, lambda leaf, index: F.array_position(paths, leaf["key"]) == index + 1)
-        return F.when(F.array_distinct(paths) == paths, latest_first).otherwise(kept)
+    def opened(each: Column) -> Column:
+        key, value = each["key"], each["value"]
+        return (
+            F.when(value.rlike(r"^\{\s*\}"), F.array(field(key, F.lit(None).cast("string"))))
+            .when(value.startswith("{"), with_pointers(all_members(as_object(value)), key))
+            .otherwise(F.array(each))
+        )
 
-    def narrowed(_: Column, cell: Column) -> Column:
-        text, kind = cell["text"], cell["kind"]
-        narrower = F.when(kind == "number", _number_kind(text)).when(kind == "string", _time_kind(text))
-        return _cell(text, narrower.otherwise(kind))
+    return F.flatten(F.transform(record, opened))
 
-    # As a lambda's argument the leaves are computed once, however often it uses them.
-    values = F.map_from_entries(F.transform(F.array(F.reverse(leaves)), last_of_each)[0])
-    cells = F.transform_values(values, lambda _, value: _cell(value.cast("string"), json_type(value)))
-    return F.transform_values(cells, narrowed)
+
+def cells_of(record: Column | str) -> Column:
+    """A record with distinct keys as a map of cells: the tagged ``value`` and its ``kind``.
+
+    The kind is the narrowest of ``boolean``, ``bigint``, ``long bigint``, ``double``, ``date``, ``timestamp_ntz`` and
+    ``array`` that the value is, if any.
+    """
+
+    def cell(_: Column, value: Column) -> Column:
+        text, kind = F.substr(value, F.lit(2)), json_type(value)
+        is_boolean = parse_field(text, T.BooleanType()).isNotNull()
+        narrowest = (
+            F.when(value.isNull(), None)
+            .when(value.startswith(_CSV_TAG), F.coalesce(_number_kind(text), _time_kind(text), F.when(is_boolean, "boolean")))
+            .when(kind == "number", _number_kind(value))
+            .when(kind == "string", _time_kind(text))
+            .otherwise(kind)
+        )
+        return F.struct(value.alias("value"), narrowest.alias("kind"))
+
+    return F.transform_values(F.map_from_entries(record), cell)
+
+
+def _pointer(parent: Column | None, key: Column) -> Column:
+    escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    return F.concat(F.lit("") if parent is None else parent, F.lit("/"), escaped)
 
 
 def _number_kind(text: Column) -> Column:
@@ -91,7 +135,3 @@ def _number_kind(text: Column) -> Column:
 def _time_kind(text: Column) -> Column:
     is_date, is_time = (parse_field(text, kind).isNotNull() for kind in (T.DateType(), T.TimestampNTZType()))
     return F.when(F.substring(text, 5, 1) == "-", F.when(is_date, "date").when(is_time, "timestamp_ntz"))
-
-
-def _cell(text: Column, kind: Column) -> Column:
-    return F.struct(text.alias("text"), kind.alias("kind"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wishlake import duckdb_sql
 from wishlake.datasets import read_table
-from wishlake.functions.documents import id_creation_seconds, json_type
+from wishlake.functions.documents import all_members, id_creation_seconds, json_type
 from wishlake.functions.times import from_epoch_seconds, period_start, seconds_between, to_epoch_seconds
 from wishlake.operators.columns import with_column_once
 from wishlake.operators.retention import STAGING_LIFETIME_SECONDS
@@ -20,8 +20,8 @@ from wishlake.sources.pages import WISHLIST_LAYOUT, PageLayout, failure_reason
 
 def document_fields(lines: DataFrame) -> DataFrame:
     """Each top-level member name and JSON type in the staged documents, how often it occurs, and from when to when."""
-    types = F.transform_values("document", lambda _, value: json_type(value))
-    members = F.inline_outer(F.array_distinct(F.map_entries(types))).alias("field_name", "json_type")
+    types = all_members(F.transform_values("document", lambda _, value: json_type(value)))
+    members = F.inline_outer(F.array_distinct(types)).alias("field_name", "json_type")
     found = parse_all_members(lines).select("exported_at", members).where("field_name IS NOT NULL")
     return found.groupBy("field_name", "json_type").agg(
         F.count("*").alias("line_count"),

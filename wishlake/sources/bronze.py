@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wishlake.functions.times import wall_time
 from wishlake.lake import Table
+from wishlake.lake.table import Part
+from wishlake.lake.versions import Version, VersionFiles
 from wishlake.operators.joins import lookup_join
 
 # The ingestion columns. Their names are those that existing bronze folders have, and all contain the mark.
@@ -49,11 +52,33 @@ def land_batch(
     return bool(table.append(stamp(rows, batch_id, emitted_at, identity), batch_id, notes))
 
 
+@contextmanager
+def unread_rows(source: Table, target: Table) -> Iterator[DataFrame]:
+    """The rows in those files of ``source`` that no finished load into ``target`` has read. Old files are not opened.
+
+    Leaving the block without error finishes the load. After a stop, or a rewrite of the source, some of the rows have
+    been loaded before, so a load must still tell them by batch id or with ``not_yet_in``.
+    """
+    progress, part = VersionFiles(target.folder, "_read"), source.part()
+    last = progress.latest() or Version()
+    read = set(last.folders)
+    folders = [folder for folder in part.folders if folder not in read]
+    external_files = {mark: uri for mark, uri in part.external_files.items() if mark not in read}
+    yield source.read_part(Part(part.version, folders, external_files))
+    if folders or external_files:
+        progress.publish(last, folders=[*part.folders, *part.external_files])
+
+
 def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` the table has never held: what is left to load from a source that has no batches."""
     stored = [source.read() for source in (table, _former_keys(table)) if source.exists()]
     known = [frame.select(key) for frame in stored if key in frame.columns]
-    return lookup_join(rows, reduce(DataFrame.union, known).distinct(), key, "left_anti") if known else rows
+    if not known:
+        return rows
+    # Keys mostly grow with time, so this range lets Parquet skip the keys of earlier loads.
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    nearby = reduce(DataFrame.union, known).where(F.col(key).between(least, greatest))
+    return lookup_join(rows, nearby.distinct(), key, "left_anti")
 
 
 def remember_keys(table: Table, key: str) -> None:

@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 from wishlake import duckdb_sql
 from wishlake.datasets import lake_over
 from wishlake.functions.documents import (
+    as_array,
+    as_object,
     document_id,
     enclosed_object,
-    json_type,
     member,
     parse_enclosed,
     typed,
@@ -22,7 +23,8 @@ from wishlake.functions.documents import (
 from wishlake.lake import BRONZE, QUARANTINE, SILVER, STAGING, Lake, Table
 from wishlake.operators.columns import with_column_once
 from wishlake.operators.parallelism import use_all_cores
-from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, stamp
+from wishlake.scratch import Workspace
+from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, stamp, unread_rows
 
 EXPORTS = "exports"
 
@@ -43,15 +45,6 @@ LISTING_SCHEMA = (
     .add("delivery_price", T.DoubleType())
 )
 
-# The columns of a seller's offer: name, path within the offer, type.
-OFFER_FIELDS = (
-    ("seller", "$.seller", T.StringType()),
-    ("price", "$.price", T.DoubleType()),
-    ("is_used", "$.used", T.BooleanType()),
-    ("delivery_price", "$.delivery.price", T.DoubleType()),
-    ("delivery_days", "$.delivery.days", T.IntegerType()),
-)
-
 
 def read_exports(lake: Lake) -> DataFrame:
     return use_all_cores(lake.table(STAGING, EXPORTS).read(), min_rows_per_task=1_000)
@@ -72,43 +65,65 @@ def _with_document(lines: DataFrame, members: Sequence[str] | None) -> DataFrame
     return parsed.withColumn("document", enclosed_object("document"))
 
 
+def judge_lines(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
+    """Parse each line once, into either a ``row`` for bronze or a ``rejected`` line as it came, with the reason.
+
+    Bronze takes the lines that have a document id, and spells column names in lower case.
+    """
+    parsed = with_column_once(parse_lines(lines, schema.names), "_id", F.col("_id"))
+    stamped = stamp(parsed, F.col("batch_id"), F.col("exported_at"), identity=["line_id"])
+    values = (value.alias(name.lower()) for value, name in zip(typed_members("document", schema), schema.names, strict=True))
+    reason = (
+        F.when(F.isnull("body"), "no body").when(F.isnull("document"), "not a JSON object").otherwise("no document id")
+    )
+    return stamped.select(
+        F.when(F.isnotnull("_id"), F.struct("line_id", DELIVERY_ID, BATCH_ID, EMITTED_AT, "_id", *values)).alias("row"),
+        F.when(F.isnull("_id"), F.struct(*lines.columns, reason.alias("reason"))).alias("rejected"),
+    )
+
+
 def read_documents(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
-    """One bronze row for each line that has a document id. Bronze spells column names in lower case."""
-    documents = parse_lines(lines, schema.names).where(F.isnotnull("_id"))
-    stamped = stamp(documents, F.col("batch_id"), F.col("exported_at"), identity=["line_id"])
-    members = typed_members(F.col("document"), schema)
-    rows = stamped.select("line_id", DELIVERY_ID, BATCH_ID, EMITTED_AT, "_id", *members)
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    """One bronze row for each line that has a document id."""
+    return _outcome(judge_lines(lines, schema), "row")
 
 
 def rejected_lines(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
     """The lines that ``read_documents`` leaves out, as they came, with the reason."""
-    reason = (
-        F.when(F.isnull("body"), "no body").when(F.isnull("document"), "not a JSON object").otherwise("no document id")
-    )
-    return parse_lines(lines, schema.names).where(F.isnull("_id")).select(*lines.columns, reason.alias("reason"))
+    return _outcome(judge_lines(lines, schema), "rejected")
+
+
+def _outcome(judged: DataFrame, name: str) -> DataFrame:
+    return judged.where(F.isnotnull(name)).select(f"{name}.*")
 
 
 def land_exports(lake: Lake, name: str = "listings", schema: T.StructType = LISTING_SCHEMA) -> list[str]:
     """Add the exports that a bronze table does not have yet, each as its own batch, and return their ids.
 
-    Bronze and the quarantine each know their batches, so a run that stops between the two is simply run again.
+    Bronze is written last, and both it and the quarantine know their batches, so a run that stops is simply run again.
     """
-    lines = read_exports(lake)
-    lake.table(QUARANTINE, name).append(rejected_lines(lines, schema), F.col("batch_id"))
-    return lake.table(BRONZE, name).append(read_documents(lines, schema), F.col(BATCH_ID))
+    bronze = lake.table(BRONZE, name)
+    with unread_rows(lake.table(STAGING, EXPORTS), bronze) as unread, Workspace(lake.spark, "exports") as work:
+        lines = use_all_cores(bronze.not_landed(unread, F.col("batch_id")), min_rows_per_task=1_000)
+        judged = work.stash(judge_lines(lines, schema), "lines")
+        lake.table(QUARANTINE, name).append(_outcome(judged, "rejected"), F.col("batch_id"))
+        return bronze.append(_outcome(judged, "row"), F.col(BATCH_ID))
 
 
 def document_offers(lines: DataFrame) -> DataFrame:
     """One row for each object in a document's ``offers``, numbered by its place in the array."""
     documents = parse_lines(lines, ["offers"]).where(F.isnotnull("_id"))
-    offers = F.try_variant_get("document.offers", "$", "array<variant>")
-    elements = documents.select("line_id", "_id", F.posexplode(offers).alias("position", "offer"))
-    return elements.where(json_type("offer") == "object").select(
+    elements = documents.select("line_id", "_id", F.posexplode(as_array(member("document", "offers"))))
+    offers = with_column_once(elements, "offer", as_object("col", ["seller", "price", "used", "delivery"]))
+    delivered = with_column_once(offers, "delivery", as_object(member("offer", "delivery"), ["price", "days"]))
+    return delivered.where(F.isnotnull("offer")).select(
         "line_id",
-        (F.col("position") + 1).alias("offer_no"),
+        (F.col("pos") + 1).alias("offer_no"),
         "_id",
-        *(typed(member("offer", path), data_type).alias(name) for name, path, data_type in OFFER_FIELDS),
+        typed(member("offer", "seller"), T.StringType()).alias("seller"),
+        typed(member("offer", "price"), T.DoubleType()).alias("price"),
+        typed(member("offer", "used"), T.BooleanType()).alias("is_used"),
+        typed(member("delivery", "price"), T.DoubleType()).alias("delivery_price"),
+        typed(member("delivery", "days"), T.IntegerType()).alias("delivery_days"),
     )
 
 

@@ -3,49 +3,115 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wishlake.functions.delimited import is_blank
+from wishlake.functions.delimited import first_delimiter, is_blank, parse_field, split_fields, unquote
 from wishlake.functions.documents import enclosed_object, parse_enclosed
+from wishlake.functions.records import loose_name
 from wishlake.lake import BRONZE, QUARANTINE, Lake
-from wishlake.operators.columns import with_column_once
+from wishlake.operators.columns import quoted, with_column_once
+from wishlake.operators.joins import lookup_join
+from wishlake.operators.ordered import OrderedGroups, sum_before
+from wishlake.scratch import stash
 from wishlake.sources.bronze import land_batch
-from wishlake.sources.uploads import parse_csv_lines, record_or_line
+from wishlake.sources.uploads import record_or_line
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
 
-def read_files(spark: SparkSession, path: str, file_format: str, schema: T.StructType) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, file_format: str, schema: T.StructType, delimiter: str | None = None
+) -> DataFrame:
     """The records under ``path`` as ``source_file``, the columns of ``schema`` and ``corrupt_line``.
 
-    A record that does not fit has only its raw text. CSV and JSON hold one record a line, so that many tasks can
-    share a large file. A CSV line that repeats the column names is a header.
+    A record that does not fit has only its raw text, and blank lines are skipped. Many tasks can share a large file.
+
+    The first record of a CSV file is its header. Columns are matched by name, ignoring ASCII case and outer spaces;
+    one that a file lacks is null, and one that ``schema`` lacks is ignored. A header that names no column of ``schema``
+    makes all the file's records corrupt. Without a ``delimiter``, each header's first comma, semicolon or tab is it.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
     source_file = F.col("_metadata.file_path").alias("source_file")
     if file_format == "parquet":
         rows = spark.read.schema(schema).parquet(path)
-        return rows.select(source_file, *schema.names, F.lit(None).cast("string").alias("corrupt_line"))
-    lines = spark.read.text(path).select(source_file, F.col("value").alias("line")).where(~is_blank("line"))
+        return rows.select(source_file, *map(quoted, schema.names), F.lit(None).cast("string").alias("corrupt_line"))
     if file_format == "json":
-        return _parse_json_lines(lines, schema)
-    is_header = F.lower(F.replace("line", F.lit('"'))) == ",".join(schema.names).lower()
-    return parse_csv_lines(lines.where(~is_header), schema, full_range=True)
+        lines = spark.read.text(path).select(source_file, F.col("value").alias("line"))
+        return _parse_json_lines(lines.where(~is_blank("line")), schema)
+    # Lines keep their carriage returns, which may belong to a quoted field.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path, lineSep="\n").select(source_file, place, F.col("value").alias("line"))
+    return _parse_csv_records(_join_quoted_breaks(stash(lines, "lines")), schema, delimiter)
 
 
 def land_files(
-    lake: Lake, name: str, path: str, file_format: str, schema: T.StructType, batch_id: int, emitted_at: datetime
+    lake: Lake,
+    name: str,
+    path: str,
+    file_format: str,
+    schema: T.StructType,
+    batch_id: int,
+    emitted_at: datetime,
+    delimiter: str | None = None,
 ) -> bool:
-    """Land files as one bronze batch and quarantine their corrupt lines. Returns False if it has landed before."""
-    records = read_files(lake.spark, path, file_format, schema)
-    corrupt = records.where(F.isnotnull("corrupt_line")).drop(*schema.names)
-    good = records.where(F.isnull("corrupt_line")).drop("corrupt_line")
+    """Land files as one bronze batch and quarantine their corrupt records. Returns False if it has landed before."""
+    bronze = lake.table(BRONZE, name)
+    if bronze.has_batch(batch_id):
+        return False
+    records = stash(read_files(lake.spark, path, file_format, schema, delimiter), "records")
+    corrupt = records.where(F.isnotnull("corrupt_line")).select("source_file", "corrupt_line")
     land_batch(corrupt, lake.table(QUARANTINE, name), batch_id, emitted_at)
-    return land_batch(good, lake.table(BRONZE, name), batch_id, emitted_at)
+    return land_batch(records.where(F.isnull("corrupt_line")).drop("corrupt_line"), bronze, batch_id, emitted_at)
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Make one line of each CSV record. A line continues a record if an odd number of quotes precede it in its file.
+
+    Only the files that have a line with an odd number of quotes are shuffled for this.
+    """
+    counted = lines.withColumn("odd", (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2)
+    broken = stash(counted.where("odd = 1").select("source_file").distinct(), "files")
+    opens = 1 - F.col("quotes") % 2
+    numbered = (
+        OrderedGroups.of(lookup_join(counted, broken, "source_file", "left_semi"), ["source_file"], ["place"])
+        .with_running(quotes=sum_before(F.col("odd")))
+        .with_running(earlier=sum_before(opens))
+        .rows()
+    )
+    joined = numbered.groupBy("source_file", (F.col("earlier") + opens).alias("record_no")).agg(
+        F.min("place").alias("place"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"),
+    )
+    records = lookup_join(lines, broken, "source_file", "left_anti").unionByName(joined.drop("record_no"))
+    return records.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where(~F.col("line").rlike(r"^ *\z"))
+
+
+def _parse_csv_records(records: DataFrame, schema: T.StructType, delimiter: str | None) -> DataFrame:
+    firsts = records.groupBy("source_file").agg(F.min(F.struct("place", "line")).alias("header"))
+    names = F.transform(split_fields("header.line", F.col("delimiter")), lambda name: loose_name(unquote(name)))
+    from_end = F.array(*(F.array_position(F.reverse("names"), loose_name(F.lit(name))) for name in schema.names))
+    headers = (
+        firsts.withColumn("delimiter", F.lit(delimiter) if delimiter else first_delimiter("header.line"))
+        .withColumn("names", names)
+        .select("source_file", "delimiter", F.col("header.place").alias("header"), F.size("names").alias("width"), from_end)
+        .toDF("source_file", "delimiter", "header", "width", "from_end")
+    )
+    is_known = F.coalesce(F.array_max("from_end") > 0, F.lit(False))
+    body = lookup_join(records, stash(headers, "headers"), "source_file").where(F.expr("place != header") | ~is_known)
+    split = with_column_once(body, "fields", split_fields("line", F.col("delimiter")))
+    texts = F.transform("from_end", lambda back: unquote(F.get("fields", (F.col("width") - back).cast("int"))))
+    values = [parse_field(F.get("texts", index), column.dataType, full_range=True) for index, column in enumerate(schema)]
+    fits = (F.get("texts", index).isNull() | value.isNotNull() for index, value in enumerate(values))
+    is_good = reduce(and_, fits, is_known & (F.array_size("fields") == F.col("width")))
+    record = F.when(is_good, F.struct(*(value.alias(name) for value, name in zip(values, schema.names, strict=True))))
+    parsed = with_column_once(with_column_once(split, "texts", texts), "record", record)
+    return record_or_line(parsed.select("source_file", "line", "record"))
 
 
 def _parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:

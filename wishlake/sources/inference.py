@@ -4,7 +4,8 @@ Spark's own inference makes a column text as soon as one value does not fit, whi
 Here all values are counted, and a column gets the type that nearly all of them fit. Nothing is lost by that: the
 values that do not fit are kept, as JSON, in the row's stray fields.
 
-Nested objects become columns of their parent, and arrays become child tables.
+Every field becomes a column, however many there are and even if it is always empty. Nested objects become columns of
+their parent, and arrays become child tables, to any depth.
 """
 
 from __future__ import annotations
@@ -12,31 +13,41 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wishlake.datasets import lake_over
 from wishlake.functions.delimited import split_fields, unquote
-from wishlake.functions.records import csv_record, distinct_names, object_record, value_record
+from wishlake.functions.documents import all_members, as_array
+from wishlake.functions.records import (
+    cells_of,
+    csv_record,
+    distinct_names,
+    field,
+    has_objects,
+    loose_name,
+    open_objects,
+    text_of,
+    with_pointers,
+)
 from wishlake.lake import BRONZE, QUARANTINE, STAGING, Lake
-from wishlake.operators.columns import empty_frame
-from wishlake.scratch import stash
+from wishlake.operators.columns import SchemaError, with_column_once
+from wishlake.scratch import Workspace
 from wishlake.sources.bronze import BATCH_ID, DELIVERY_ID, EMITTED_AT, STRAY_FIELDS, stamp
 from wishlake.sources.documents import parse_all_members, read_exports
+from wishlake.sources.inbox import INBOX, file_records
 from wishlake.sources.uploads import UPLOADS, upload_lines
 
 # The share of a field's values that must fit a type.
 MIN_FIT = 0.9
 
-# Only the most frequent fields become columns; any others stay among the stray fields.
-MAX_COLUMNS = 500
-
-# Objects and arrays that are nested deeper than this stay JSON text.
-MAX_NESTING = 3
+# Records with more different fields than this are refused with an error.
+SCHEMA_FIELDS = 100_000
 
 _ARRAY = "array"
 
@@ -50,17 +61,22 @@ _FITTING_KINDS = {
     _ARRAY: [_ARRAY],
 }
 
-_DESCRIPTION_SCHEMA = (
-    "table_name string, column_name string, source_field string, data_type string, table_rows bigint,"
-    " filled bigint, stray bigint"
+_DESCRIPTION = pa.schema(
+    dict.fromkeys(["table_name", "column_name", "source_field", "data_type"], pa.string())
+    | dict.fromkeys(["table_rows", "filled", "stray"], pa.int64())
 )
 
 
 @dataclass(frozen=True)
 class InferredColumn:
-    field: str
+    """A column, the field that it comes from, and how many of its table's rows have a fitting and a stray value."""
+
     name: str
+    field: str
     data_type: str
+    table_rows: int
+    filled: int
+    stray: int
 
 
 Schemas = dict[str, list[InferredColumn]]
@@ -71,71 +87,95 @@ def onboard_uploads(lake: Lake, name: str) -> Schemas:
     first_line = F.regexp_extract("csv_text", r"^\x{FEFF}?([^\r\n]*)", 1)
     uploads = lake.table(STAGING, UPLOADS).read().withColumn("header", F.transform(split_fields(first_line), unquote))
     named = uploads.select("upload_id", "uploaded_at", "csv_text", distinct_names("header").alias("header"))
-    split = upload_lines(named).withColumn("fields", split_fields("line"))
-    lines = stash(split.withColumn("record", csv_record("header", "fields")).drop("header", "fields"), "records")
-
-    lake.table(QUARANTINE, name).overwrite(lines.where(F.isnull("record")).drop("record"))
-    good = stamp(lines.where(F.isnotnull("record")), F.col("upload_id"), F.col("uploaded_at"))
-    records = good.select("upload_id", "line_no", BATCH_ID, EMITTED_AT, "record")
-    return _publish_records(lake, name, records, ["line_no"])
+    split = with_column_once(upload_lines(named), "fields", split_fields("line"))
+    lines = split.withColumn("record", csv_record("header", "fields")).drop("header", "fields")
+    return _onboard(lake, name, stamp(lines, F.col("upload_id"), F.col("uploaded_at")), "line", ["upload_id", "line_no"])
 
 
 def onboard_documents(lake: Lake, name: str) -> Schemas:
     """Publish all staged JSON documents as a bronze table, with a child table for each array in them."""
     parsed = parse_all_members(read_exports(lake))
-    record = object_record(F.col("document"), MAX_NESTING)
-    unread_body = F.when(F.isnull("document"), F.col("body"))
-    lines = stash(parsed.withColumns({"record": record, "body": unread_body}).drop("document"), "records")
+    lines = parsed.withColumn("record", with_pointers(all_members("document"))).drop("document")
+    return _onboard(lake, name, stamp(lines, F.col("batch_id"), F.col("exported_at")), "body", ["line_id"])
+
+
+def onboard_files(lake: Lake, name: str, files: DataFrame, delimiter: str | None = None) -> Schemas:
+    """Publish inbox files, in any mix of CSV, JSON and Parquet, as one bronze table with its child tables.
 
-    lake.table(QUARANTINE, name).overwrite(lines.where(F.isnull("record")).drop("record"))
-    good = stamp(lines.where(F.isnotnull("record")), F.col("batch_id"), F.col("exported_at"))
-    return _publish_records(lake, name, good.select("line_id", BATCH_ID, EMITTED_AT, "record"), ["line_id"])
+    Top-level names that differ only in ASCII case or outer spaces are one field.
+    """
+    records = file_records(files.select("file_id", "file_format", "uploaded_at", "content"), delimiter, True)
+    loose = F.transform("record", lambda each: field(loose_name(each["key"]), each["value"]))
+    lines = stamp(records.withColumn("record", with_pointers(loose)), F.col("file_id"), F.col("uploaded_at"))
+    return _onboard(lake, name, lines, "raw", ["file_id", "record_no"])
 
 
-def infer_columns(records: DataFrame, max_columns: int = MAX_COLUMNS) -> list[InferredColumn]:
-    """Name and type the fields of ``record``, most frequent first, from one aggregation over all their values."""
-    cells = records.select(F.explode("record").alias("field", "cell")).where(F.isnotnull("cell.text"))
+def _onboard(lake: Lake, name: str, lines: DataFrame, raw: str, keys: list[str]) -> Schemas:
+    """Quarantine the lines without a ``record``, with their ``raw`` text, and publish the others."""
+    with Workspace(lake.spark, "onboarding") as work:
+        parsed = with_column_once(lines, "record", F.col("record"))
+        lines = work.stash(parsed.withColumn(raw, F.when(F.isnull("record"), F.col(raw))), "lines")
+        lake.table(QUARANTINE, name).overwrite(lines.where(F.isnull("record")).drop("record", BATCH_ID, EMITTED_AT))
+        records = lines.where(F.isnotnull("record")).select(*keys, BATCH_ID, EMITTED_AT, "record")
+        return _publish_records(lake, name, records, keys[-1:], work)
+
+
+def infer_columns(records: DataFrame) -> list[InferredColumn]:
+    """Name and type the cells in ``record``, most frequent first, from one aggregation over all their values."""
+    cells = records.select(F.explode("record").alias("field", "cell"))
     fitting = [F.count_if(_fits(F.col("cell"), data_type)).alias(data_type) for data_type in _FITTING_KINDS]
-    profile = cells.groupBy("field").agg(F.count("*").alias("present"), *fitting)
-    fields = profile.orderBy(F.desc("present"), "field").take(max_columns)
-    names = _column_names((row.field for row in fields), taken=[*records.columns, DELIVERY_ID, STRAY_FIELDS])
-    return [InferredColumn(row.field, name, _best_type(row)) for row, name in zip(fields, names, strict=True)]
+    profile = cells.groupBy("field").agg(F.count("cell.value").alias("string"), *fitting)
+    # A schema has to be on the driver. Data with ids for keys has none, and is refused before it gets there.
+    if len(fields := profile.take(SCHEMA_FIELDS + 1)) > SCHEMA_FIELDS:
+        raise SchemaError(f"The records have over {SCHEMA_FIELDS} different fields; they are a map and not a table")
+    parents = {row.field[:end] for row in fields for end, character in enumerate(row.field) if character == "/"}
+    leaves = sorted((row for row in fields if row.string or row.field not in parents), key=lambda row: (-row.string, row))
+    names = _column_names((row.field for row in leaves), taken=[*records.columns, DELIVERY_ID, STRAY_FIELDS])
+    size, types = records.count(), map(_best_type, leaves)
+    return [
+        InferredColumn(name, row.field, data_type, size, row[data_type], row.string - row[data_type])
+        for row, name, data_type in zip(leaves, names, types, strict=True)
+    ]
 
 
 def apply_columns(records: DataFrame, columns: Sequence[InferredColumn]) -> DataFrame:
-    """Replace ``record`` by typed columns and the stray fields. Arrays are left to their child tables."""
+    """Replace the cells in ``record`` by typed columns and the stray fields. Arrays are left to their child tables."""
     fields_by_type = defaultdict(list)
     for column in columns:
         fields_by_type[column.data_type].append(column.field)
 
-    def is_stray(field: Column, cell: Column) -> Column:
-        fits = (field.isin(fields) & _fits(cell, data_type) for data_type, fields in fields_by_type.items())
-        return ~reduce(or_, fits, cell["text"].isNull())
+    def is_fitting(name: Column, cell: Column) -> Column:
+        fits = (name.isin(fields) & _fits(cell, data_type) for data_type, fields in fields_by_type.items())
+        return reduce(or_, fits, F.lit(False))
 
-    strays = F.transform_values(F.map_filter("record", is_stray), lambda _, cell: cell["text"])
+    def texts(fitting: bool) -> Column:
+        chosen = F.map_filter("record", lambda name, cell: cell["value"].isNotNull() & (is_fitting(name, cell) == fitting))
+        return F.transform_values(chosen, lambda _, cell: text_of(cell["value"]))
+
+    sorted_out = with_column_once(with_column_once(records, "_fitting", texts(True)), "_strays", texts(False))
     values = {
-        column.name: _text_if_fitting(F.col("record")[column.field], column.data_type).cast(column.data_type)
+        column.name: F.col("_fitting")[column.field].cast(column.data_type)
         for column in columns
         if column.data_type != _ARRAY
     }
     values[STRAY_FIELDS] = F.when(F.size("_strays") > 0, F.to_json("_strays"))
-    return records.withColumn("_strays", strays).withColumns(values).drop("record", "_strays")
+    return sorted_out.select(*records.drop("record").columns, *(value.alias(name) for name, value in values.items()))
 
 
-def _publish_records(lake: Lake, name: str, records: DataFrame, identity: list[str]) -> Schemas:
+def _publish_records(lake: Lake, name: str, records: DataFrame, identity: list[str], work: Workspace) -> Schemas:
+    while not records.where(has_objects("record")).isEmpty():
+        records = work.stash(records.withColumn("record", open_objects("record")), "opened")
+    records = work.stash(records.withColumn("record", cells_of("record")), "cells")
     columns = infer_columns(records)
-    if len(identity) > MAX_NESTING:
-        columns = [replace(column, data_type="string") if column.data_type == _ARRAY else column for column in columns]
     rows = stamp(apply_columns(records, columns), F.col(BATCH_ID), F.col(EMITTED_AT), identity)
     lake.table(BRONZE, name).overwrite(rows)
     schemas = {name: [column for column in columns if column.data_type != _ARRAY]}
     for array in (column for column in columns if column.data_type == _ARRAY):
-        elements = F.from_json(_text_if_fitting(F.col("record")[array.field], _ARRAY), "array<variant>")
+        elements = as_array(F.col("record")[array.field]["value"])
         (position,) = _column_names([f"{array.name}_no"], taken=records.columns)
         children = records.select(*records.drop("record").columns, F.posexplode(elements).alias(position, "record"))
-        record = value_record(F.col("record"), MAX_NESTING)
-        children = children.withColumns({position: F.col(position) + 1, "record": record})
-        schemas |= _publish_records(lake, f"{name}__{array.name}", stash(children, "records"), [*identity, position])
+        children = children.withColumns({position: F.col(position) + 1, "record": F.array(field(F.lit(""), F.col("record")))})
+        schemas |= _publish_records(lake, f"{name}__{array.name}", children, [*identity, position], work)
     return schemas
 
 
@@ -145,13 +185,9 @@ def _fits(cell: Column, data_type: str) -> Column:
     return cell["kind"].isin(_FITTING_KINDS[data_type]).eqNullSafe(True)
 
 
-def _text_if_fitting(cell: Column, data_type: str) -> Column:
-    return F.when(_fits(cell, data_type), cell["text"])
-
-
 def _best_type(profile: Row) -> str:
     best = max(_FITTING_KINDS, key=lambda data_type: profile[data_type])
-    return best if profile[best] >= MIN_FIT * profile.present else "string"
+    return best if profile[best] >= MIN_FIT * profile.string > 0 else "string"
 
 
 def _column_names(fields: Iterable[str], taken: Iterable[str]) -> list[str]:
@@ -170,25 +206,21 @@ def _column_names(fields: Iterable[str], taken: Iterable[str]) -> list[str]:
 
 def describe_onboarded(lake: Lake, schemas: Schemas) -> DataFrame:
     """Each inferred column with the number of its table's rows that have a value, and that have a stray one."""
-    described = [empty_frame(lake.spark, _DESCRIPTION_SCHEMA)]
-    for name, columns in schemas.items():
-        stray_names = F.map_keys(F.from_json(STRAY_FIELDS, "map<string, string>"))
-        rows = lake.table(BRONZE, name).read().withColumn("_strays", stray_names)
-        counts = [
-            F.struct(
-                *map(F.lit, (name, column.name, column.field, column.data_type)),
-                F.count("*").alias("table_rows"),
-                F.count(column.name).alias("filled"),
-                F.count_if(F.array_contains("_strays", column.field)).alias("stray"),
-            )
-            for column in columns
-        ]
-        if counts:
-            described.append(rows.agg(F.array(*counts).alias("columns")).select(F.inline("columns")))
-    return reduce(DataFrame.union, described)
+    rows = ((table, *astuple(column)) for table, columns in schemas.items() for column in columns)
+    described = [dict(zip(_DESCRIPTION.names, row, strict=True)) for row in rows]
+    return lake.spark.createDataFrame(pa.Table.from_pylist(described, _DESCRIPTION))
 
 
 def ingest_unknown_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads and the staged documents without being told their schemas, and describe what was found."""
     lake = lake_over(spark, data_dir, "uploaded_files", "staged_documents")
     return describe_onboarded(lake, onboard_uploads(lake, "sheets") | onboard_documents(lake, "documents"))
+
+
+def onboard_inbox(spark: SparkSession, data_dir: str, folders: Sequence[str] = ("shipments", "specs")) -> DataFrame:
+    """Land the deeply nested shipments and the very wide specifications of the upload area, and describe the tables."""
+    lake = lake_over(spark, data_dir, "inbox_files")
+    files, schemas = lake.table(STAGING, INBOX).read(), {}
+    for folder in folders:
+        schemas |= onboard_files(lake, folder, files.where(F.col("folder") == folder))
+    return describe_onboarded(lake, schemas)

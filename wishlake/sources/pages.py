@@ -15,7 +15,7 @@ from wishlake.functions.text import parse_reais, visible_text
 from wishlake.functions.times import STAGING_ZONE, convert_zone, to_epoch_seconds, wall_time, whole_seconds_text
 from wishlake.lake import QUARANTINE, STAGING, Lake, Table
 from wishlake.operators.parallelism import use_all_cores
-from wishlake.sources.bronze import not_yet_in
+from wishlake.sources.bronze import not_yet_in, unread_rows
 from wishlake.sources.documents import EXPORTS
 
 PAGES = "pages"
@@ -105,26 +105,30 @@ def as_documents(entries: DataFrame, zone: str = STAGING_ZONE) -> DataFrame:
 
 def stage_pages(lake: Lake, layout: PageLayout = WISHLIST_LAYOUT) -> Table:
     """Store the entries of the pages that have not been staged yet, and set the failed fetches aside."""
-    pages = use_all_cores(lake.table(STAGING, PAGES).read(), min_rows_per_task=1_000)
     documents, quarantine = lake.table(STAGING, DOCUMENTS), lake.table(QUARANTINE, PAGES)
-    quarantine.append(not_yet_in(quarantine, failed_pages(pages, layout), "page_id"))
-    documents.append(as_documents(extract_entries(not_yet_in(documents, pages, "page_id"), layout)))
+    with unread_rows(lake.table(STAGING, PAGES), documents) as unread:
+        pages = use_all_cores(unread, min_rows_per_task=1_000)
+        quarantine.append(failed_pages(not_yet_in(quarantine, pages, "page_id"), layout))
+        documents.append(as_documents(extract_entries(not_yet_in(documents, pages, "page_id"), layout)))
     return documents
 
 
 def export_staged(lake: Lake, batch_id: int, exported_at: datetime) -> bool:
     """Hand over for landing the documents that no export has had yet. Returns False if the batch id is taken."""
     exports = lake.table(STAGING, EXPORTS)
+    if exports.has_batch(batch_id):
+        return False
     last_line = exports.read().agg(F.max("line_id")).first()[0] if exports.exists() else None
-    lines = not_yet_in(exports, lake.table(STAGING, DOCUMENTS).read(), "page_id").select(
-        (F.monotonically_increasing_id() + (last_line or 0) + 1).alias("line_id"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        wall_time(exported_at).alias("exported_at"),
-        "stored_at",
-        "body",
-        "page_id",
-    )
-    return bool(exports.append(lines, batch_id))
+    with unread_rows(lake.table(STAGING, DOCUMENTS), exports) as documents:
+        lines = not_yet_in(exports, documents, "page_id").select(
+            (F.monotonically_increasing_id() + (last_line or 0) + 1).alias("line_id"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            wall_time(exported_at).alias("exported_at"),
+            "stored_at",
+            "body",
+            "page_id",
+        )
+        return bool(exports.append(lines, batch_id))
 
 
 def crawl_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

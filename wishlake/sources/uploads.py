@@ -1,7 +1,12 @@
-"""Sellers' price sheets, uploaded as CSV, are loaded into bronze against a declared schema."""
+"""Sellers' price sheets, uploaded as CSV, are loaded into bronze against a declared schema.
+
+Lines that do not fit wait in a quarantine, from which they can be replayed once the rules have been corrected.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
@@ -12,9 +17,9 @@ from pyspark.sql import types as T
 from wishlake.datasets import lake_over
 from wishlake.functions.delimited import is_blank, parse_field, split_fields, split_lines, unquote
 from wishlake.lake import BRONZE, QUARANTINE, STAGING, Lake
-from wishlake.operators.columns import with_column_once
-from wishlake.scratch import stash
-from wishlake.sources.bronze import not_yet_in, stamp
+from wishlake.operators.columns import empty_frame, with_column_once
+from wishlake.scratch import Workspace
+from wishlake.sources.bronze import not_yet_in, remember_keys, stamp, unread_rows
 
 UPLOADS = "uploads"
 PRICE_SHEETS = "price_sheets"
@@ -28,6 +33,34 @@ PRICE_SHEET_SCHEMA = (
     .add("valid_from", T.DateType())
 )
 
+_LINE = ["upload_id", "line_no"]
+
+
+@dataclass(frozen=True)
+class Rules:
+    """What a line may do besides having one strictly written field for each column.
+
+    Attributes:
+        spellings: for a column, pairs of a pattern and its replacement. A field that a pattern matches in full is
+            rewritten before it is read.
+        short_widths: numbers of fields with which a line may end early; its other columns are null.
+    """
+
+    spellings: Mapping[str, Sequence[tuple[str, str]]] = field(default_factory=dict)
+    short_widths: Sequence[int] = ()
+
+
+STRICT_RULES = Rules()
+
+# How Brazilian sellers write prices and dates, and their sheets that stop after the price.
+LOCAL_RULES = Rules(
+    spellings={
+        "price": [(r"R\$ (\d{1,3})(?:\.(\d{3}))?,(\d{2})", "$1$2.$3")],
+        "valid_from": [(r"(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1")],
+    },
+    short_widths=[3],
+)
+
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """One row for each ``line`` of each ``csv_text``, except the header (``line_no`` 1) and blank lines.
@@ -39,22 +72,22 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     return numbered.where((F.col("line_no") > 1) & ~is_blank("line")).hint("rebalance")
 
 
-def parse_csv_lines(lines: DataFrame, schema: T.StructType, full_range: bool = False) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, schema: T.StructType, rules: Rules = STRICT_RULES) -> DataFrame:
     """Replace ``line`` by the columns of ``schema`` and ``corrupt_line``.
 
     A line is good if it has one field for each column, and each field is empty or fits. Of any other line only the
     raw text is kept.
     """
-    split = lines.withColumn("_fields", split_fields("line"))
-    texts = split.withColumns({f"_text_{index}": unquote(F.get("_fields", index)) for index in range(len(schema))})
-    values = texts.withColumns(
-        {
-            field.name: parse_field(F.col(f"_text_{index}"), field.dataType, full_range)
-            for index, field in enumerate(schema)
-        }
-    )
-    fits = (F.isnull(f"_text_{index}") | F.isnotnull(name) for index, name in enumerate(schema.names))
-    is_good = reduce(and_, fits, F.array_size("_fields") == len(schema))
+    texts = {}
+    for index, name in enumerate(schema.names):
+        texts[f"_text_{index}"] = unquote(F.get("_fields", index))
+        for pattern, replacement in rules.spellings.get(name, ()):
+            texts[f"_text_{index}"] = F.regexp_replace(texts[f"_text_{index}"], rf"^(?:{pattern})\z", replacement)
+    columns = dict(zip(texts, schema, strict=True))
+    split = lines.withColumn("_fields", split_fields("line")).withColumns(texts)
+    values = split.withColumns({column.name: parse_field(F.col(text), column.dataType) for text, column in columns.items()})
+    fits = (F.isnull(text) | F.isnotnull(column.name) for text, column in columns.items())
+    is_good = reduce(and_, fits, F.array_size("_fields").isin(len(schema), *rules.short_widths))
     records = with_column_once(values, "record", F.when(is_good, F.struct(*schema.names)))
     return record_or_line(records.select(*lines.columns, "record"))
 
@@ -65,27 +98,70 @@ def record_or_line(lines: DataFrame) -> DataFrame:
     return lines.select("*", "record.*", corrupt_line).drop("line", "record")
 
 
-def land_uploads(lake: Lake, name: str = PRICE_SHEETS, schema: T.StructType = PRICE_SHEET_SCHEMA) -> None:
-    """Load the uploads that are not in bronze yet, putting their corrupt lines in quarantine.
+def land_uploads(
+    lake: Lake, name: str = PRICE_SHEETS, schema: T.StructType = PRICE_SHEET_SCHEMA, rules: Rules = STRICT_RULES
+) -> None:
+    """Load the new uploads into bronze, putting their corrupt lines in quarantine.
 
-    Bronze is written last, so an upload that is found there is completely loaded.
+    Each of the two tables takes an upload once, so a run that stops between them is simply run again.
     """
     bronze, quarantine = lake.table(BRONZE, name), lake.table(QUARANTINE, name)
-    uploads = not_yet_in(bronze, lake.table(STAGING, UPLOADS).read(), "upload_id")
-    parsed = stash(parse_csv_lines(upload_lines(uploads), schema), "uploads")
-    corrupt = parsed.where(F.isnotnull("corrupt_line")).drop(*schema.names)
+    with unread_rows(lake.table(STAGING, UPLOADS), bronze) as uploads, Workspace(lake.spark, "uploads") as work:
+        parsed = work.stash(parse_csv_lines(upload_lines(uploads), schema, rules), "lines")
+        corrupt = parsed.where(F.isnotnull("corrupt_line")).drop(*schema.names)
+        bronze.append(not_yet_in(bronze, _good_rows(parsed), "upload_id"))
+        quarantine.append(not_yet_in(quarantine, corrupt, "upload_id"))
+
+
+def replay_quarantine(
+    lake: Lake, name: str = PRICE_SHEETS, schema: T.StructType = PRICE_SHEET_SCHEMA, rules: Rules = LOCAL_RULES
+) -> int:
+    """Move the quarantined lines that fit a corrected schema and rules to bronze, and return how many there were.
+
+    They become one new batch, marked ``replayed``. The uploads are not read again. Bronze is written first and takes
+    each line once, so a replay that stops or is repeated neither loses nor repeats one.
+    """
+    bronze, quarantine = lake.table(BRONZE, name), lake.table(QUARANTINE, name)
+    lines = quarantine.read().withColumnRenamed("corrupt_line", "line")
+    with Workspace(lake.spark, "replay") as work:
+        recovered = work.stash(_good_rows(parse_csv_lines(lines, schema, rules)), "lines")
+        count, first, last = recovered.agg(F.count("*"), F.min("upload_id"), F.max("upload_id")).first()
+        if count:
+            landed = bronze.read().where(F.col("upload_id").between(first, last)).select(*_LINE)
+            bronze.append(recovered.join(landed, _LINE, "left_anti").withColumn("replayed", F.lit(True)))
+            remember_keys(quarantine, "upload_id")
+            quarantine.keep_rows(lambda rows: rows.join(recovered, _LINE, "left_anti").select(*rows.columns))
+    return count
+
+
+def _good_rows(parsed: DataFrame) -> DataFrame:
     good = parsed.where(F.isnull("corrupt_line")).drop("corrupt_line")
-    quarantine.append(not_yet_in(quarantine, corrupt, "upload_id"))
-    bronze.append(stamp(good, F.col("upload_id"), F.col("uploaded_at"), identity=["line_no"]).drop("uploaded_at"))
+    return stamp(good, F.col("upload_id"), F.col("uploaded_at"), identity=["line_no"]).drop("uploaded_at")
+
+
+def line_outcomes(lake: Lake, name: str = PRICE_SHEETS) -> DataFrame:
+    """Every loaded line, from bronze and the quarantine, with its ``outcome``: landed, replayed or quarantined."""
+    lines = empty_frame(lake.spark, "replayed boolean")
+    for zone in (BRONZE, QUARANTINE):
+        lines = lines.unionByName(lake.table(zone, name).read(), allowMissingColumns=True)
+    outcome = F.when(F.isnotnull("corrupt_line"), "quarantined").when(F.col("replayed"), "replayed").otherwise("landed")
+    return lines.withColumn("outcome", outcome).drop("replayed")
 
 
 def uploads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded price sheets, and return their lines from bronze and from the quarantine together."""
     lake = lake_over(spark, data_dir, "uploaded_files")
     land_uploads(lake)
-    good, corrupt = (lake.table(zone, PRICE_SHEETS).read() for zone in (BRONZE, QUARANTINE))
-    lines = good.unionByName(corrupt, allowMissingColumns=True)
-    return lines.select("upload_id", *PRICE_SHEET_SCHEMA.names, "corrupt_line")
+    return line_outcomes(lake).select("upload_id", *PRICE_SHEET_SCHEMA.names, "corrupt_line")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the price sheets strictly, replay the quarantine twice under the local rules, and return every line's fate."""
+    lake = lake_over(spark, data_dir, "uploaded_files")
+    land_uploads(lake)
+    for _ in range(2):
+        replay_quarantine(lake)
+    return line_outcomes(lake).select("upload_id", "outcome", *PRICE_SHEET_SCHEMA.names, "corrupt_line")
 
 
 UPLOADS_TO_BRONZE_SQL = r"""
@@ -109,3 +185,26 @@ UPLOADS_TO_BRONZE_SQL = r"""
     UNION ALL
     SELECT upload_id, NULL, NULL, NULL, NULL, NULL, line FROM fields WHERE NOT good
 """
+
+QUARANTINE_REPLAY_SQL = rf"""
+    WITH loaded AS ({UPLOADS_TO_BRONZE_SQL}),
+    split AS (
+        SELECT upload_id, corrupt_line, regexp_extract_all(corrupt_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS quoted,
+               list_transform(quoted, lambda f: nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')) AS fields,
+               regexp_replace(fields[3], '^R\$ (\d{{1,3}})(?:\.(\d{{3}}))?,(\d\d)$', '\1\2.\3') AS price_text,
+               regexp_replace(fields[5], '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\2-\1') AS date_text,
+               array_to_string(quoted, ',') = corrupt_line AND len(fields) IN (3, 5)
+                   AND regexp_full_match(coalesce(fields[1], '0'), '\d{{1,18}}')
+                   AND regexp_full_match(coalesce(price_text, '0'), '\d{{1,8}}(\.\d\d?)?')
+                   AND regexp_full_match(coalesce(fields[4], '0'), '\d{{1,9}}')
+                   AND (date_text IS NULL OR regexp_full_match(date_text, '\d{{4}}-\d\d-\d\d')
+                        AND try_cast(date_text AS DATE) >= DATE '0001-01-01') IS TRUE AS good
+        FROM loaded WHERE corrupt_line IS NOT NULL)
+    SELECT upload_id, 'landed' AS outcome, * EXCLUDE (upload_id) FROM loaded WHERE corrupt_line IS NULL
+    UNION ALL
+    SELECT upload_id, 'replayed', try_cast(fields[1] AS BIGINT), fields[2], try_cast(price_text AS DECIMAL(10, 2)),
+           try_cast(fields[4] AS INTEGER), try_cast(date_text AS DATE), NULL
+    FROM split WHERE good
+    UNION ALL
+    SELECT upload_id, 'quarantined', NULL, NULL, NULL, NULL, NULL, corrupt_line FROM split WHERE NOT good
+"""
