@@ -2,7 +2,8 @@
 
 import math
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wishlake.operators.columns import SchemaError
 from wishlake.operators.merge import MergeConflictError
 from wishlake.operators.retention import expire_rows
 from wishlake.plans.alerts import log_scheduled_run, record_alerts
-from wishlake.plans.catalogue import merge_change_batch, merge_change_feed
+from wishlake.plans.catalogue import catalogue_at, diff_versions, merge_change_batch, merge_change_feed
 from wishlake.plans.maintenance import RowCountError, compact_by_month, has_rows, monthly_layout
 from wishlake.plans.nightly import RunLog, run_nightly
 from wishlake.plans.retention import delete_closed_lists, expire_staging, prune_run_logs
@@ -114,6 +115,32 @@ def test_a_single_batch_sets_the_time_of_the_change(spark, lake):
     assert rows_of(catalogue.read().select("updated_at")) == [(changed_at,)]
 
 
+def changes(spark, *rows):
+    """Changes in the given order, each a day after the last, from product id, type and list price."""
+    names = ("product_id", "change_type", "list_price")
+    dated = [{"change_id": n, "changed_at": datetime(2019, 1, n), **dict(zip(names, row, strict=True))} for n, row in enumerate(rows, 1)]
+    return frame(spark, SCHEMAS["product_changes"], dated)
+
+
+def test_a_product_that_returns_in_a_later_merge_gets_its_release_date_back(spark, lake):
+    catalogue, released = lake.table(SILVER, "catalogue"), date(2015, 5, 5)
+    catalogue.overwrite(frame(spark, SCHEMAS["products"], [{"product_id": n, "released_on": released} for n in (1, 2)]))
+    deletes = [(1, "delete", None), (2, "delete", None)]
+    merge_change_feed(catalogue, changes(spark, *deletes))
+    merge_change_feed(catalogue, changes(spark, *deletes, (1, "insert", None), (3, "insert", None)))
+    assert rows_of(catalogue.read().select("product_id", "released_on")) == [(1, released), (3, None)]
+
+
+def test_the_catalogue_at_a_moment_and_what_changed_since(spark, lake):
+    products = frame(spark, SCHEMAS["products"], [{"product_id": n, "list_price": Decimal(n)} for n in (1, 2, 3)])
+    feed = changes(spark, (1, "update", Decimal(5)), (1, "update", None), (2, "delete", None), (4, "insert", Decimal(4)))
+    table = lake.table(SILVER, "catalogue")
+    for moment in (datetime(2019, 1, 2), None):
+        table.overwrite(catalogue_at(products, feed, moment))
+    assert rows_of(table.read(0).select("product_id", "list_price")) == [(1, 5), (2, 2), (3, 3)]
+    assert rows_of(diff_versions(table, 0, 1)) == [(1, "changed", 5, None), (2, "removed", 2, None), (4, "added", None, 4)]
+
+
 def test_compaction_keeps_every_row_and_remembers_the_batches(spark, lake):
     raw = read_table(spark, data_folder("sf0.01"), "bronze_listings")
     bronze, batch = lake.table(BRONZE, "listings"), F.floor(F.col(BATCH_ID) / 10)
@@ -188,6 +215,15 @@ def test_a_rule_keeps_silent_during_its_grace_period(spark, lake):
     assert [outcome for _, outcome in logged] == ["success", "grace", "success"]
 
 
+def test_grace_is_measured_in_hours_and_not_in_calendar_days(spark, lake):
+    rules = [(days, "any listings", "listings", None, ">", 0.0, True, days, None) for days in (0, 1)]
+    lake.table(BRONZE, "alert_rules").overwrite(frame(spark, SCHEMAS["alert_rules"], rules))
+    lake.table(BRONZE, "listings").overwrite(listings(spark, [{}]))
+    runs = (log_scheduled_run(lake, datetime(2019, 3, 1, 0, 1) + timedelta(hours=hours)) for hours in (0, 23, 47))
+    outcomes = [[outcome for _, outcome in rows_of(run.select("rule_id", "outcome"))] for run in runs]
+    assert outcomes == [["success", "success"], ["success", "grace"], ["success", "success"]]
+
+
 def test_a_stored_result_is_available_to_later_sql(spark, lake):
     lake.table(BRONZE, "numbers").overwrite(spark.range(200_000))
     store_result(lake, "large", "SELECT * FROM bronze_numbers WHERE id >= :least", {"least": 1})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wishlake import duckdb_sql
 from wishlake.datasets import lake_over, read_table
-from wishlake.functions.times import wall_time
+from wishlake.functions.times import seconds_between, wall_time
 from wishlake.functions.values import usable_amount
 from wishlake.lake import BRONZE, LOGS, Lake
 from wishlake.operators.columns import empty_frame
@@ -33,6 +33,8 @@ COMPARATORS = {
     "!=": operator.ne,
 }
 
+_SECONDS_PER_DAY = 86_400
+
 _RUN_LOG_SCHEMA = (
     "log_id bigint, rule_id bigint, scheduled_at timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz,"
     " outcome string, error_message string"
@@ -79,19 +81,19 @@ def record_alerts(lake: Lake, run_id: str) -> DataFrame:
 def log_scheduled_run(lake: Lake, scheduled_at: datetime) -> DataFrame:
     """Add each active rule's outcome to the run log, once for each scheduled time, and return the added rows.
 
-    A rule that fires is a ``success``, or in ``grace`` if its last one lies at most its grace period back. One that
-    does not fire is ``not_triggered``, and one that cannot be evaluated an ``error``.
+    A rule that fires is a ``success``, or in ``grace`` if its last one lies at most its grace period back, in days
+    of 24 hours. One that does not fire is ``not_triggered``, and one that cannot be evaluated an ``error``.
     """
     rules, listings = (lake.table(BRONZE, name).read() for name in ("alert_rules", "listings"))
     log, now = lake.table(LOGS, RUN_LOG), wall_time(scheduled_at)
     history = log.read() if log.exists() else empty_frame(lake.spark, _RUN_LOG_SCHEMA)
     notices = history.where((F.col("outcome") == "success") & (F.col("scheduled_at") < now))
-    last_notices = notices.groupBy("rule_id").agg(F.to_date(F.max("scheduled_at")).alias("last_notice"))
+    last_notices = notices.groupBy("rule_id").agg(F.max("scheduled_at").alias("last_notice"))
 
     outcome = (
         F.when(F.isnotnull("error_message"), "error")
         .when(~F.col("triggered"), "not_triggered")
-        .when(F.datediff(F.to_date(now), "last_notice") <= F.zeroifnull("grace_days"), "grace")
+        .when(seconds_between("last_notice", now) <= F.zeroifnull("grace_days").cast("bigint") * _SECONDS_PER_DAY, "grace")
         .otherwise("success")
     )
     log_id = F.zeroifnull(history.agg(F.max("log_id")).scalar()) + F.monotonically_increasing_id() + 1
@@ -189,7 +191,7 @@ SCHEDULED_ALERT_RUN_SQL = f"""
                        WHEN isnan(threshold) IS NOT FALSE THEN 'no threshold' END AS error_message,
                EXISTS (FROM report_logs
                        WHERE rule_id = rule.rule_id AND outcome = 'success' AND scheduled_at < TIMESTAMP '2019-03-01'
-                         AND DATE '2019-03-01' - scheduled_at::DATE <= coalesce(grace_days, 0)) AS is_silenced
+                         AND scheduled_at + to_days(coalesce(grace_days, 0)) >= TIMESTAMP '2019-03-01') AS is_silenced
         FROM alert_rules AS rule JOIN ({EVALUATE_ALERTS_SQL}) USING (rule_id))
     SELECT rule_id, TIMESTAMP '2019-03-01' AS scheduled_at,
            CASE WHEN error_message IS NOT NULL THEN 'error' WHEN NOT triggered THEN 'not_triggered'

@@ -12,6 +12,7 @@ from wishlake.datasets import empty_lake, lake_over, read_table
 from wishlake.functions.times import wall_time
 from wishlake.lake import BRONZE, SILVER, Lake, Table
 from wishlake.operators.merge import diff_rows, latest_per_key, merge_rows, repeated_keys, validity_periods
+from wishlake.scratch import Workspace
 
 CATALOGUE = "catalogue"
 
@@ -28,14 +29,25 @@ def winning_changes(feed: DataFrame) -> DataFrame:
     return latest_per_key(feed, ["product_id"], ["change_id"])
 
 
-def merge_change_batch(catalogue: Table, changes: DataFrame) -> None:
-    """Publish the catalogue with a batch applied as it stands. One that repeats a product is refused unwritten."""
-    dated = changes.withColumnsRenamed({"changed_at": "updated_at"})
-    catalogue.overwrite(merge_rows(catalogue.read(), dated, ["product_id"], delete=is_delete()))
+def merge_change_batch(catalogue: Table, changes: DataFrame, products: DataFrame | None = None) -> None:
+    """Publish the catalogue with a batch applied as it stands. One that repeats a product is refused unwritten.
 
+    A deleted product that returns gets back the columns that the feed does not carry, from ``products``: the rows that
+    the catalogue began with, by default its version 0.
+    """
+    dated, rows = changes.withColumnsRenamed({"changed_at": "updated_at"}), catalogue.read()
+    if set(rows.columns) - set(dated.columns) and (products is not None or catalogue.current().number > 0):
+        original = catalogue.read(0) if products is None else products
+        upserted = original.join(dated.where(~is_delete()), "product_id", "left_semi")
+        returning = upserted.join(rows, "product_id", "left_anti").drop(*set(original.columns) - set(rows.columns))
+        rows = rows.unionByName(returning, allowMissingColumns=True)
+    catalogue.overwrite(merge_rows(rows, dated, ["product_id"], delete=is_delete()))
 
-def merge_change_feed(catalogue: Table, feed: DataFrame) -> None:
-    merge_change_batch(catalogue, winning_changes(feed))
+
+def merge_change_feed(catalogue: Table, feed: DataFrame, products: DataFrame | None = None) -> None:
+    """Merge each product's last change. The winners are computed once, for the check and the merge alike."""
+    with Workspace(feed.sparkSession, "merge") as work:
+        merge_change_batch(catalogue, work.stash(winning_changes(feed), "winners"), products)
 
 
 def product_states(products: DataFrame, feed: DataFrame) -> DataFrame:
