@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_data_folder
-from tests.support import data_folder, listing_rows, rows_of, run_sql
+from tests.support import data_folder, listing_rows, listings, rows_of, run_sql
 from wishlake.datasets import read_table
 from wishlake.lake import BRONZE
 from wishlake.models.categories import category_from_title
@@ -141,3 +141,18 @@ def test_the_future_never_changes_the_risk(spark):
     history = rows.where(f"{EMITTED_AT} < '{cutoff}'").repartition(5)
     with_future, without = (stockout_risks(each, cutoff).select("product_id", "risk") for each in (rows, history))
     assert rows_of(with_future) == rows_of(without)
+
+
+def test_the_risk_moves_smoothly_from_no_examples_to_many(spark):
+    def risk(examples):
+        # Products that were out before recover, and the others go out, against all that the model starts from.
+        history = [
+            {"product_id": product, EMITTED_AT: time, "availability": "" if product % 2 == period else None}
+            for product in range(2 * examples)
+            for period, time in enumerate((datetime(2018, 12, 20), datetime(2019, 1, 20)))
+        ]
+        watched = {"product_id": -1, EMITTED_AT: datetime(2019, 1, 20)}
+        return stockout_risks(listings(spark, [*history, watched]), datetime(2019, 2, 1)).where("product_id < 0").first().risk
+
+    none, nineteen, twenty_one, many = map(risk, (0, 19, 21, 500))
+    assert 0 < none < nineteen < twenty_one < nineteen + 0.03 < many < 1

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlake.functions.times import wall_time
+from wishlake.models.logistic import fit_logistic
 from wishlake.reports.facts import read_listings
 from wishlake.scratch import stash
 from wishlake.sources.bronze import EMITTED_AT
@@ -26,8 +26,9 @@ OUT_SHARE = 0.25
 # Shares are pulled towards that of one listing out in five, so that a product seen twice is not taken at its word.
 _PRIOR_OUT, _PRIOR_ROWS = 1, 5
 
-# With fewer examples of either outcome nothing is fitted, and the risk is the product's own share so far.
-_MIN_EXAMPLES = 20
+# Training starts from ten imagined products at each of these shares, of which just that share went out. They make the
+# fit sensible with few real examples, one outcome or none, and count for next to nothing among thousands.
+_IMAGINED_SHARES = (0.1, 0.5, 0.9)
 
 # Training shares are cut to steps of this size, which bounds the training table however many products there are.
 _SHARE_STEP = 0.02
@@ -59,16 +60,12 @@ def stockout_risks(listings: DataFrame, cutoff: datetime) -> DataFrame:
 def _fit(examples: DataFrame) -> Column:
     """The fitted probability as an expression over the features."""
     steps = [((F.floor(F.col(name) / _SHARE_STEP) + 0.5) * _SHARE_STEP).alias(name) for name in _FEATURES]
-    cells = examples.groupBy(*steps, F.col("label").cast("double")).agg(F.count("*").alias("weight"))
-    # At most 5,000 cells, in a fixed order: the fit is the same to the last bit whatever the layout of the input.
-    training = stash(cells.repartition(1).sortWithinPartitions(*_FEATURES, "label"), "training-cells")
-    outcomes = dict(training.groupBy("label").sum("weight").collect())
-    if min(outcomes.get(label, 0) for label in (0, 1)) < _MIN_EXAMPLES:
-        return F.col("overall_share")
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
-    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(vectors)
-    terms = (float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    cells = examples.groupBy(*steps).agg(F.count_if("label"), F.count("*"))
+    # At most 2,500 cells, in a fixed order: the fit is the same to the last bit whatever the layout of the input.
+    table = np.array(sorted(cells.collect()) + [(share, share, 10 * share, 10) for share in _IMAGINED_SHARES])
+    intercept, *weights = fit_logistic(table[:, :-2], table[:, -2], table[:, -1]).tolist()
+    terms = (weight * F.col(name) for name, weight in zip(_FEATURES, weights, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
 
 
 def _features(last_period: int) -> dict[str, Column]:
