@@ -127,3 +127,18 @@ def test_every_incremental_job_runs_on_a_lake(lake, run):
     run("land-exports")
     run("refresh", "listings_incremental")
     assert count(lake, "silver_listings_incremental") == lake.table(BRONZE, "listings").read().count()
+
+
+def test_upkeep_audit_replay_offers_and_views(lake, run):
+    assert run("upkeep", "fresh", "--keep-versions", 1) == ""
+    assert count(lake, "silver_fresh") == count(lake, "bronze_listings")
+    assert run("history", "01_bronze/listings").split() == ["1", "rewrite"]
+    assert run("unfollow", "01_bronze/listings", "02_silver/fresh") == run("vacuum", "01_bronze/listings") == ""
+    assert "test_name" in run("audit", "monday")
+    run("land-uploads")
+    assert "lines recovered" in run("replay")
+    run("current-offers")
+    run("save-view", "cheap", "SELECT * FROM silver_current_offers WHERE price < 100")
+    assert 0 < count(lake, "cheap") < count(lake, "silver_current_offers")
+    assert run("views").startswith("cheap: SELECT")
+    assert run("drop-view", "cheap") == run("views") == ""

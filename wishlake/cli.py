@@ -16,26 +16,59 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wishlake.lake import BRONZE, REPORTS, SILVER, ConcurrentWriteError, Lake, MissingVersionError
+from wishlake.lake import (
+    BRONZE,
+    REPORTS,
+    SILVER,
+    ConcurrentWriteError,
+    IncompleteStreamError,
+    Lake,
+    MissingVersionError,
+    UnsupportedTableError,
+    ViewError,
+)
+from wishlake.lake.followers import forget_follower
+from wishlake.lake.vacuum import vacuum
 from wishlake.models.categories import categorise_products
 from wishlake.models.stockouts import stockout_risks
 from wishlake.operators.charts import Chart, chart_data
 from wishlake.operators.columns import SchemaError
 from wishlake.operators.merge import MergeConflictError, diff_rows
 from wishlake.operators.retention import STAGING_LIFETIME_SECONDS
-from wishlake.plans import alerts, catalogue, maintenance, nightly, retention, sampling, silver, stored_results
+from wishlake.plans import (
+    alerts,
+    audit,
+    catalogue,
+    maintenance,
+    nightly,
+    offers,
+    retention,
+    sampling,
+    silver,
+    stored_results,
+    upkeep,
+)
 from wishlake.plans.user_jobs import run_steps
 from wishlake.reports import saved_queries, sketches
 from wishlake.reports.library import REPORTS_BY_NAME, publish_report
 from wishlake.session import ObjectStore, lake_session
-from wishlake.sources import bronze, database, documents, downloads, files, inference, pages, uploads
+from wishlake.sources import bronze, database, documents, downloads, files, inbox, inference, pages, uploads
 from wishlake.streaming.library import INCREMENTAL_JOBS, refresh
 
 Handler = Callable[[Lake, Namespace], Any]
 Argument = tuple[str, dict[str, Any]]
 
 # Errors whose message says all there is to say, so that no traceback is printed.
-_EXPECTED_ERRORS = (AnalysisException, ConcurrentWriteError, MergeConflictError, MissingVersionError, SchemaError)
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    IncompleteStreamError,
+    MergeConflictError,
+    MissingVersionError,
+    SchemaError,
+    UnsupportedTableError,
+    ViewError,
+)
 
 _MODELS = {"categories": categorise_products, "stockout_risks": stockout_risks}
 
@@ -73,6 +106,8 @@ _BATCH = (
     _arg("--at", type=datetime.fromisoformat, required=True, help="the batch's time, in UTC"),
 )
 _AS_OF = _arg("--as-of", type=datetime.fromisoformat, required=True, help="the time to measure from, in UTC")
+_DELIMITER = _arg("--delimiter", help="of CSV files; by default each file's first comma, semicolon or tab")
+_KEEP_VERSIONS = _arg("--keep-versions", type=int, default=2)
 _COMPAT = _arg("--compat", action="store_true", help="use the original parsing rules")
 
 
@@ -112,17 +147,32 @@ def _land_uploads(lake: Lake, args: Namespace) -> None:
     uploads.land_uploads(lake)
 
 
+@_command("replay", _arg("--rules", type=Path, help="a JSON file with the fields of Rules; by default the local ones"))
+def _replay(lake: Lake, args: Namespace) -> str:
+    """Land the quarantined lines of price sheets that fit corrected rules."""
+    rules = uploads.Rules(**json.loads(args.rules.read_bytes())) if args.rules else uploads.LOCAL_RULES
+    return f"{uploads.replay_quarantine(lake, rules=rules)} lines recovered"
+
+
+@_command("current-offers", _arg("--folder", help="read these files in place of the lake's inbox"), _DELIMITER)
+def _current_offers(lake: Lake, args: Namespace) -> None:
+    """Land sellers' new price files, in any format, and publish each seller's current offers."""
+    offers.publish_current_offers(lake, args.folder, args.delimiter)
+
+
 @_command(
     "land-files",
     _NAME,
     _arg("path"),
     _arg("--format", choices=files.FILE_FORMATS, required=True),
     _arg("--schema", required=True, help="such as 'id bigint, name string'"),
+    _DELIMITER,
     *_BATCH,
 )
 def _land_files(lake: Lake, args: Namespace) -> None:
     """Land CSV, JSON or Parquet files as a bronze batch."""
-    files.land_files(lake, args.name, args.path, args.format, StructType.fromDDL(args.schema), args.batch_id, args.at)
+    schema = StructType.fromDDL(args.schema)
+    files.land_files(lake, args.name, args.path, args.format, schema, args.batch_id, args.at, args.delimiter)
 
 
 @_command(
@@ -155,6 +205,13 @@ def _onboard(lake: Lake, args: Namespace) -> DataFrame:
     return inference.describe_onboarded(lake, onboard(lake, args.name))
 
 
+@_command("onboard-files", _NAME, _arg("path"), _DELIMITER)
+def _onboard_files(lake: Lake, args: Namespace) -> DataFrame:
+    """Land a folder of CSV, JSON and Parquet files with an inferred schema."""
+    found = inbox.folder_as_inbox(lake.spark, args.path)
+    return inference.describe_onboarded(lake, inference.onboard_files(lake, args.name, found, args.delimiter))
+
+
 @_command(
     "silver",
     _arg("--name", default=silver.LISTINGS),
@@ -185,6 +242,18 @@ def _nightly(lake: Lake, args: Namespace) -> list[dict]:
     return nightly.RunLog(lake, args.run_id).outcomes()
 
 
+@_command("audit", _arg("run_id"), _arg("--limit-percent", type=float, default=5))
+def _audit(lake: Lake, args: Namespace) -> DataFrame:
+    """Test every bronze load, publish those that pass, and show the tests that failed."""
+    return audit.run_audit(lake, args.run_id, limit_percent=args.limit_percent).where("NOT passed")
+
+
+@_command("upkeep", _arg("targets", nargs="*", help="the silver tables to refresh"), _KEEP_VERSIONS)
+def _upkeep(lake: Lake, args: Namespace) -> list[str]:
+    """Refresh silver, then compact and vacuum the bronze listings; list the folders that are left to remove."""
+    return upkeep.maintain_lake(lake.spark, lake.root, args.targets, args.keep_versions).left
+
+
 @_command("refresh", _arg("name", choices=INCREMENTAL_JOBS))
 def _refresh(lake: Lake, args: Namespace) -> None:
     """Update a table from the bronze files that are new."""
@@ -201,9 +270,10 @@ def _run_job(lake: Lake, args: Namespace) -> None:
 def _catalogue(lake: Lake, args: Namespace) -> None:
     """Merge the change feed into the catalogue, and publish its history."""
     target = lake.table(SILVER, catalogue.CATALOGUE)
+    products, feed = (lake.table(BRONZE, name).read() for name in ("products", "product_changes"))
     if not target.exists():
-        target.overwrite(lake.table(BRONZE, "products").read())
-    catalogue.merge_change_feed(target, lake.table(BRONZE, "product_changes").read())
+        target.overwrite(products)
+    catalogue.merge_change_feed(target, feed, products)
     catalogue.publish_history(lake)
 
 
@@ -228,6 +298,24 @@ def _sql(lake: Lake, args: Namespace) -> DataFrame | str:
     return downloads.export(rows, args.export, args.format) if args.export else rows
 
 
+@_command("save-view", _arg("name"), _arg("query"), _arg("--replace", action="store_true"))
+def _save_view(lake: Lake, args: Namespace) -> None:
+    """Save SQL as a view that later SQL can name."""
+    lake.save_view(args.name, args.query, args.replace)
+
+
+@_command("drop-view", _arg("name"))
+def _drop_view(lake: Lake, args: Namespace) -> None:
+    """Forget a saved view."""
+    lake.drop_view(args.name)
+
+
+@_command("views")
+def _views(lake: Lake, args: Namespace) -> list[str]:
+    """List the saved views with their SQL."""
+    return [f"{name}: {sql}" for name, sql in lake.views().items()]
+
+
 @_command("chart", _table(), _arg("definition", type=Path, help="a JSON file with the fields of a Chart"))
 def _chart(lake: Lake, args: Namespace) -> DataFrame:
     """Compute the table behind a chart."""
@@ -295,10 +383,16 @@ def _dedupe(lake: Lake, args: Namespace) -> None:
     maintenance.publish_latest_deliveries(lake, args.name)
 
 
-@_command("compact", _NAME, _arg("--target-file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES))
+@_command(
+    "compact",
+    _arg("name"),
+    _arg("--zone", default=BRONZE),
+    _arg("--time", default=bronze.EMITTED_AT, help="the column that tells a row's month"),
+    _arg("--target-file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES),
+)
 def _compact(lake: Lake, args: Namespace) -> None:
-    """Rewrite a bronze table as well-sized monthly files."""
-    maintenance.compact_by_month(lake.table(BRONZE, args.name), args.target_file_bytes)
+    """Gather a table's new files into well-sized monthly files."""
+    maintenance.compact_by_month(lake.table(args.zone, args.name), args.target_file_bytes, args.time)
 
 
 @_command(
@@ -321,6 +415,15 @@ def _versions(lake: Lake, args: Namespace) -> list[int]:
     return lake.table(*args.table).versions()
 
 
+@_command("history", _table())
+def _history(lake: Lake, args: Namespace) -> list[str]:
+    """List a table's versions with what published each."""
+    return [
+        " ".join(str(part) for part in (version.number, version.operation, version.restored_from) if part is not None)
+        for version in lake.table(*args.table).history()
+    ]
+
+
 @_command("diff", _table(), _arg("old", type=int), _arg("new", type=int), _arg("--key", nargs="+", required=True))
 def _diff(lake: Lake, args: Namespace) -> DataFrame:
     """Show the rows that differ between two versions of a table."""
@@ -340,6 +443,18 @@ def _unused(lake: Lake, args: Namespace) -> list[str]:
     return lake.table(*args.table).unused_folders(args.keep_versions)
 
 
+@_command("vacuum", _table(), _KEEP_VERSIONS)
+def _vacuum(lake: Lake, args: Namespace) -> list[str]:
+    """Give up a table's older versions, and list the folders that are then left to remove."""
+    return vacuum(lake.table(*args.table), args.keep_versions).left
+
+
+@_command("unfollow", _table(), _arg("follower", help="ZONE/NAME"))
+def _unfollow(lake: Lake, args: Namespace) -> None:
+    """Stop keeping a table's old batches for an incremental table that is no longer refreshed."""
+    forget_follower(lake.table(*args.table), args.follower)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wishlake", description="Jobs on a lake of crawled shop listings.")
     commands = parser.add_subparsers(required=True, metavar="command")
