@@ -45,7 +45,7 @@ def ids_by(library, text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.one_of(st.text(), st.text("aest '\n.=-0é")))
+@given(st.one_of(st.text(), st.text(st.characters(max_codepoint=127)), st.text("aest '\n.=-0é")))
 def test_any_text_is_encoded_as_the_library_does(encoder, library, text):
     assert encoder.encode([text])[0].tolist() == ids_by(library, text)
 
@@ -53,7 +53,7 @@ def test_any_text_is_encoded_as_the_library_does(encoder, library, text):
 def test_every_assigned_character_is_split_off_as_the_library_does(encoder, library):
     characters = [one for one in map(chr, range(0xF0000)) if unicodedata.category(one) not in ("Cn", "Cs")]
     # After a letter, a digit or white space, an apostrophe opens a contraction; after anything else it does not.
-    texts = ["".join(f"1{one}'s" for one in characters[start : start + 500]) for start in range(0, len(characters), 500)]
+    texts = ["".join(f"1{one}'s" for one in characters[start::300]) for start in range(300)]
     assert [ids.tolist() for ids in encoder.encode(texts)] == [ids_by(library, text) for text in texts]
 
 
@@ -82,7 +82,8 @@ def test_any_merges_give_what_merging_pair_by_pair_gives(generator, words):
 def test_forgetting_words_changes_nothing(vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "CACHE_ENTRIES", 3)
     forgetful = bpe.Encoder(vocabulary)
-    assert [forgetful.encode([text])[0].tolist() for text in AWKWARD * 2] == [ids_by(library, text) for text in AWKWARD * 2]
+    for text in AWKWARD * 2:
+        assert forgetful.encode([text])[0].tolist() == ids_by(library, text)
 
 
 def test_awkward_texts_come_back_unchanged(spark, vocabulary, library):
@@ -93,7 +94,7 @@ def test_awkward_texts_come_back_unchanged(spark, vocabulary, library):
 
 
 def test_any_ids_are_decoded_as_the_library_does(spark, vocabulary, library, random):
-    arrays = [[random.choice([random.randrange(256), random.randrange(50_300)]) for _ in range(size)] for size in range(60)]
+    arrays = [[random.randrange(random.choice([256, 50_300])) for _ in range(size)] for size in range(60)]
     rows = frame(spark, "n int, ids array<int>", enumerate([*arrays, None, [None, -1, 64]]))
     expected = [*(library.decode(ids, skip_special_tokens=False) for ids in arrays), None, "a"]
     assert rows_of(rows.select("n", bpe.decode("ids", vocabulary))) == list(enumerate(expected))

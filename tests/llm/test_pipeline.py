@@ -43,9 +43,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, random, tmp_path):
         survivors.append([number for (number,) in rows_of(rows.select("doc_id"))])
     assert survivors == [[None, 1, 1, 2, 3, 4, 5, 6], [None, 1, 3, 4, 5, 6], [None, 1, 3, 4, 6], *[[None, 1, 3, 4]] * 2]
     assert rows_of(rows.select("doc_id", "text"))[:3] == [(None, long), (1, original), (3, f"{before}<>{after}")]
-    assert rows.where("round_trips AND n_chars = length(text) AND n_tokens > 0 AND kept = 'kept'").count() == 4
+    assert rows.where("decoded_sha256 = sha2(text, 256) AND n_chars = length(text) AND kept = 'kept'").count() == 4
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
-    assert (result.columns[-3:], result.count()) == (["token_ids", "n_tokens", "round_trips"], 0)
+    assert result.select("doc_id", "token_ids", "n_tokens").isEmpty()

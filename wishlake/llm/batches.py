@@ -24,21 +24,23 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(F.coalesce(text).cast("binary"), F.lit(b""))
 
 
-def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The values of a binary array in lists of about ``CHUNK_BYTES``, so that few are Python objects at a time."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The values of a binary array in lists of about ``size`` bytes, so that few are Python objects at a time."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:end].to_pylist()
 
 
-def map_chunks(text: Column | str, compute: Callable[[list[bytes]], Iterable], result_type: str) -> Column:
+def map_chunks(
+    text: Column | str, compute: Callable[[list[bytes]], Iterable], result_type: str, size: int = CHUNK_BYTES
+) -> Column:
     """A column computed from lists of UTF-8 texts. A struct is returned as a tuple, an array as a list or ndarray."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(list(compute(chunk)), arrow_type) for chunk in chunks(texts)])
+        return pa.concat_arrays([pa.array(list(compute(chunk)), arrow_type) for chunk in chunks(texts, size)])
 
     # The function is deterministic; the flag keeps Catalyst from copying it into every filter on its result.
     return F.arrow_udf(over_batch, spark_type).asNondeterministic()(utf8(text))

@@ -11,24 +11,28 @@ import hashlib
 import json
 import math
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlake.datasets import read_table
 from wishlake.llm.batches import map_chunks, per_task
+from wishlake.llm.rows import with_results
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers split a text into words, which no token crosses.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task forgets the words or token pairs that it has seen when it has this many.
 CACHE_ENTRIES = 400_000
-_TRIE_BYTES = 2**19
+_CHUNK_BYTES = 8 * 2**20
+_TRIE_BYTES = 2**12
 _WORD_END = -1
 
 
@@ -127,28 +131,36 @@ class Encoder:
         self._lengths = [len(spelling) for spelling in vocabulary.spellings]
         self._packed = [token.to_bytes(4, "little") for token in range(len(vocabulary.spellings))]
         self._find_words = regex.compile(WORD_PATTERN).findall
+        # For ASCII text, the standard library finds the same words in half the time.
+        ascii_pattern = WORD_PATTERN.replace(r"\p{L}\p{N}", "A-Za-z0-9").replace(r"\p{L}", "[A-Za-z]")
+        self._find_ascii_words = re.compile(ascii_pattern.replace(r"\p{N}", "[0-9]"), re.ASCII).findall
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        self._added = {text: self._packed[token] for text, token in vocabulary.added.items()}
-        self._known = dict(self._added)
-        self._follows: dict[int, bool] = {}
+        self._forget()
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if len(self._known) > CACHE_ENTRIES:
-            self._known = dict(self._added)
-        if len(self._follows) > CACHE_ENTRIES:
-            self._follows = {}
-        known = self._known
-        split = [self._words(text) for text in texts]
-        for trie in _tries(sorted(set().union(*split).difference(known))):
-            known.update(self._walk(trie))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in split]
+        if max(len(self._numbers), len(self._follows)) > CACHE_ENTRIES:
+            self._forget()
+        numbers, known = self._numbers, len(self._encodings)
+        numbered = [np.fromiter(map(numbers.__getitem__, self._words(text)), np.int32) for text in texts]
+        encodings = self._encodings = np.concatenate([self._encodings, np.empty(len(numbers) - known, object)])
+        for trie in _tries(sorted(islice(numbers, known, None))):
+            for word, packed in self._walk(trie):
+                encodings[numbers[word]] = packed
+        return [np.frombuffer(b"".join(encodings[words].tolist()), "<i4") for words in numbered]
+
+    def _forget(self) -> None:
+        """Words are numbered as they are met, and ``_encodings`` has the packed ids for each number."""
+        added = self._vocabulary.added
+        self._numbers = defaultdict(count(len(added)).__next__, zip(added, count()))
+        self._encodings = np.array([self._packed[token] for token in added.values()], object)
+        self._follows: dict[int, bool] = {}
 
     def _words(self, text: str) -> list[str]:
-        words = []
+        words, find = [], self._find_ascii_words if text.isascii() else self._find_words
         for number, part in enumerate(self._split_added(text)):
-            words += [part] if number % 2 else self._find_words(part)
+            words += [part] if number % 2 else find(part)
         return words
 
     def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
@@ -183,7 +195,10 @@ class Encoder:
 
 
 def _tries(words: Iterable[str]) -> Iterator[dict]:
-    """Tries of bounded size over the UTF-8 bytes of sorted words. A node maps each next byte to a node."""
+    """Tries over the UTF-8 bytes of sorted words, in which a node maps each next byte to a node.
+
+    Sorted words share prefixes with their neighbours, so small tries lose next to nothing and stay in the CPU's cache.
+    """
     root, size = {}, 0
     for word in words:
         node = root
@@ -200,6 +215,18 @@ def _tries(words: Iterable[str]) -> Iterator[dict]:
     yield root
 
 
+class Decoder:
+    """Spells token ids. Null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._spellings = np.array(vocabulary.spellings, object)
+
+    def decode(self, ids: pa.Array) -> str:
+        tokens = ids.drop_null().to_numpy()
+        known = tokens[(tokens >= 0) & (tokens < len(self._spellings))]
+        return b"".join(self._spellings[known].tolist()).decode(errors="replace")
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text, as the ``tokenizers`` library gives them without special tokens being added.
 
@@ -207,50 +234,53 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     Letters that are newer than that library's Unicode tables count as letters here, and as punctuation there.
     """
     encoder = per_task(lambda: Encoder(vocabulary))
-    return map_chunks(text, lambda texts: encoder().encode(one.decode(errors="replace") for one in texts), "array<int>")
 
+    def encode_chunk(texts: list[bytes]) -> list[np.ndarray]:
+        return encoder().encode(data.decode(errors="replace") for data in texts)
 
-def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text that token ids spell, added tokens included.
+    return map_chunks(text, encode_chunk, "array<int>", _CHUNK_BYTES)
 
-    Null and unknown ids are skipped, bytes that are no UTF-8 become U+FFFD, and a null array gives null.
-    """
-    spellings = pa.array([*vocabulary.spellings, b""], pa.binary())
+
+def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The text that ``Decoder`` spells from an array of token ids, added tokens included. A null array gives null."""
+    decoder = Decoder(vocabulary)
 
     @F.arrow_udf("string")
     def spell(arrays: pa.Array) -> pa.Array:
-        texts = []
-        for array in arrays:
-            if not array.is_valid:
-                texts.append(None)
-                continue
-            tokens = array.values.fill_null(-1).to_numpy()
-            known = np.where((tokens >= 0) & (tokens < len(spellings)), tokens, len(spellings) - 1)
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(known)], spellings.take(known)), b"")
-            texts.append(joined[0].as_py().decode(errors="replace"))
-        return pa.array(texts, pa.string())
+        return pa.array([decoder.decode(array.values) if array.is_valid else None for array in arrays], pa.string())
 
     return spell(ids)
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to each document. A null or empty text has no tokens."""
-    encoded = docs.withColumn("token_ids", encode("text", vocabulary))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = True) -> DataFrame:
+    """Encode each text, and decode it again as a check. A null or empty text has no tokens and decodes as empty.
+
+    Adds ``token_ids`` (if ``keep_ids``), ``n_tokens``, ``ids_sha256`` of the ids as little-endian 32-bit integers, and
+    ``decoded_sha256``, which is the text's own SHA-256 if nothing was lost.
+    """
+    decoder = Decoder(vocabulary)
+    types = {"token_ids": "array<int>", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    names = list(types)[0 if keep_ids else 1 :]
+
+    def sha256(contents: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+    @F.arrow_udf(", ".join(f"{name} {types[name]}" for name in names))
+    def describe(arrays: pa.Array) -> pa.Array:
+        columns = {
+            "token_ids": arrays,
+            "n_tokens": arrays.value_lengths().cast(pa.int64()),
+            "ids_sha256": sha256(array.values.to_numpy().astype("<u4") for array in arrays),
+            "decoded_sha256": sha256(decoder.decode(array.values).encode() for array in arrays),
+        }
+        return pa.StructArray.from_arrays([columns[name] for name in names], names)
+
+    # Spark runs directly nested functions in one Python worker, so the ids do not travel to the JVM and back.
+    described = describe(encode("text", vocabulary))
+    return with_results(docs, described, lambda result: {name: result[name] for name in names})
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the text that comes back."""
-
-    @F.arrow_udf("string")
-    def digest(arrays: pa.Array) -> pa.Array:
-        packed = (array.values.to_numpy().astype("<u4").tobytes() for array in arrays)
-        return pa.array([hashlib.sha256(data).hexdigest() for data in packed], pa.string())
-
-    vocabulary = Vocabulary.from_file(tokenizer_file)
-    return tokenize(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    docs, vocabulary = read_table(spark, data_dir, "documents"), Vocabulary.from_file(tokenizer_file)
+    return tokenize(docs, vocabulary, keep_ids=False).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
