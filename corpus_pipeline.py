@@ -1,6 +1,6 @@
 """From raw documents to tokens: keep known languages, drop near copies, cut repeats, drop benchmark leaks, encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the last return the columns
+Each stage takes ``(spark, docs, sf_dir)``; ``sf_dir`` is the folder of tables. All but the last return the columns
 that they were given, extra ones included, and every stage turns an empty table into an empty table.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlake.datasets import read_table
-from wishlake.llm.bpe import Vocabulary, decode, tokenize
+from wishlake.llm.bpe import Vocabulary, tokenize
 from wishlake.llm.decontamination import drop_contaminated
 from wishlake.llm.language import keep_languages, train_languages
 from wishlake.llm.near_duplicates import drop_near_duplicates
@@ -21,7 +21,7 @@ from wishlake.scratch import stash
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like a language which the corpus labels, whatever their own ``lang`` says.
 
-    Texts that are null, have no letter or resemble no such language go. If no row has a ``lang``, only the first two go.
+    Texts that are null, have no letter or resemble no such language go. If no row has a ``lang``, the last kind stays.
     """
     return keep_languages(docs, train_languages(docs))
 
@@ -46,10 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text, with null as empty."""
-    vocabulary = Vocabulary.from_file()
-    round_trips = decode("token_ids", vocabulary) == F.coalesce("text", F.lit(""))
-    return tokenize(docs, vocabulary).withColumn("round_trips", round_trips)
+    """Add ``token_ids`` and ``n_tokens``, with digests of the ids and of the decoded text. Null has no tokens."""
+    return tokenize(docs, Vocabulary.from_file())
 
 
 STAGES = [
@@ -62,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next stage."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir), name)
