@@ -75,7 +75,7 @@ def test_small_payloads_can_be_kept_from_being_revisits(spark, tmp_path):
 
 def test_the_index_orders_all_captures_and_splits_a_hot_url(spark, tmp_path, random, monkeypatch):
     monkeypatch.setattr(capture_index, "BLOCK_LINES", 7)
-    urls = [random.choice(["https://www.hot.example/", f"http://s{random.randrange(40)}.example/é"]) for _ in range(900)]
+    urls = [random.choice(["https://www.hot.example/", f"http://s{n % 40}.example/é"]) for n in range(900)]
     rows = [(n, url, f"<p>{n % 300}</p>", NOON + timedelta(hours=random.randrange(99))) for n, url in enumerate(urls)]
     write_archives(frame(spark, f"{PAGES}, at timestamp_ntz", rows), str(tmp_path / "crawl"), F.col("at"), 0, 70)
     index = index_archives(spark, str(tmp_path), lines_per_part=90)

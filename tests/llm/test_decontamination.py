@@ -41,7 +41,7 @@ def test_a_scan_finds_every_window_and_maps_it_to_the_original_characters(items,
 
 
 def test_questions_answers_and_odd_items(spark):
-    rows = [(10, "Qual é a cor?", "Azul claro"), (9, "azul, CLARO", None), (9, "azul claro", ""), (None, "sem id", "?!")]
+    rows = [(10, "Qual é a cor?", "Azul claro"), (9, "azul, CLARO", None), (9, "azul claro", ""), (None, "sem id", "?")]
     items = frame(spark, "item_id int, question string, answer string", rows)
     docs = documents(spark, ["Ç: QUAL é a\ncor... azul-claro!", "azul claros", "sem id", None])
     found = find_contamination(docs, items, ["question", "answer"])

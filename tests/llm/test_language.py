@@ -55,6 +55,6 @@ def test_a_model_without_languages_predicts_none_and_rejects_only_letterless_tex
 def test_held_out_documents_get_their_language(spark):
     truth = {doc["doc_id"]: doc["lang"] for doc in given_rows("documents")}
     found = rows_of(document_languages(spark, data_folder("sf0.01")))
-    assert [row[:2] for row in found] == [(number, zlib.crc32(str(number).encode()) % 3 == 1) for number in sorted(truth)]
+    assert [row[:2] for row in found] == [(n, zlib.crc32(str(n).encode()) % 3 == 1) for n in sorted(truth)]
     assert np.mean([lang == truth[number] for number, held_out, lang, _ in found if held_out]) >= 0.99
     assert all(0 <= score <= 1 for *_, score in found)

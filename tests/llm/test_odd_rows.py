@@ -25,7 +25,7 @@ OPERATORS = {
     "resampling": (lambda docs: importance_resample(docs, docs, 3), "log_weight", 0.0),
     "repeats": (find_repeats, "repeated_spans", []),
     "decontamination": (
-        lambda docs: find_contamination(docs, docs.select(F.col("doc_id").alias("item_id"), F.left("text", F.lit(99)).alias("text"))),
+        lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "left(text, 99) AS text")),
         "n_hit",
         0,
     ),

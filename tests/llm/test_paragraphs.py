@@ -25,10 +25,12 @@ def test_only_the_first_paragraph_of_each_cluster_stays(spark, random):
     originals = [prose(random, random.randrange(20, 120), "bb") for _ in range(15)]
 
     def paragraph():
-        return random.choice([edited(random, random.choice(originals), random.randrange(4)), prose(random, 30), "Heading"])
+        variant = edited(random, random.choice(originals), random.randrange(4))
+        return random.choice([variant, prose(random, 30), "Heading"])
 
     docs = [[paragraph() for _ in range(5)] for _ in range(60)]
-    sets = {(n, k): shingles(line) for n, lines in enumerate(docs) for k, line in enumerate(lines) if len(line.split()) >= 25}
+    placed = {(n, k): line for n, lines in enumerate(docs) for k, line in enumerate(lines)}
+    sets = {place: shingles(line) for place, line in placed.items() if len(line.split()) >= 25}
     links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     gone = {place: first for place, first in least_reachable(sets, links).items() if place != first}
     expected = [
@@ -61,5 +63,5 @@ def test_no_long_paragraph_of_the_given_documents_is_left_twice(spark):
         return [line for text in texts for line in text.split("\n") if len(line.split()) >= 25]
 
     before = long_lines(doc["text"] for doc in given_rows("documents", "sf0.001"))
-    after = long_lines(text for (text,) in rows_of(deduplicated_paragraphs(spark, data_folder("sf0.001")).select("text")))
+    after = long_lines(row.text for row in deduplicated_paragraphs(spark, data_folder("sf0.001")).collect())
     assert 0.85 * len(set(before)) < len(set(after)) == len(after) < len(set(before)) < len(before)

@@ -41,7 +41,8 @@ def assert_finds_the_repeats(spark, texts, length):
 @given(st.lists(st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=3), min_size=1, max_size=4))
 def test_merging_orders_all_suffixes_and_gives_their_common_prefixes(shards):
     markers = iter(range(12))
-    texts = [[symbol for string in shard for symbol in (*(value + 12 for value in string), next(markers))] for shard in shards]
+    closed = [[[value + 12 for value in string] + [next(markers)] for string in shard] for shard in shards]
+    texts = [sum(strings, []) for strings in closed]
     offsets, everything = np.cumsum([0, *map(len, texts)]), sum(texts, [])
     transforms = [bwt.transform(np.array(text), offset) for text, offset in zip(texts, offsets, strict=False)]
     order = sorted(range(len(everything)), key=lambda start: everything[start:])
@@ -103,5 +104,6 @@ def test_the_report_on_the_given_documents(spark):
     expected = []
     for doc, flags in zip(docs, repeated_bytes([doc["text"] for doc in docs], 200), strict=True):
         kept = np.frombuffer(doc["text"].encode(), np.uint8)[~flags]
-        expected.append((doc["doc_id"], len(flags), flags.sum(), len(spans_of(flags)), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc["doc_id"], len(flags), flags.sum(), len(spans_of(flags)), digest))
     assert rows_of(repeats.repeated_passage_report(spark, data_folder("sf0.001"))) == sorted(expected)

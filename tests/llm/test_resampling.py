@@ -55,7 +55,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights_and_by_the_seed_alon
 
 def test_a_very_long_text_weighs_like_an_example_of_fixed_length(spark, random):
     text = prose(random, 500)
-    drawn = importance_resample(documents(spark, [text, f"{text} " * 200]), documents(spark, [prose(random, 90_000)]), 1)
+    docs, target = documents(spark, [text, f"{text} " * 200]), documents(spark, [prose(random, 90_000)])
+    drawn = importance_resample(docs, target, 1)
     (_, short), (_, long) = rows_of(drawn.select("doc_id", "log_weight"))
     assert long == pytest.approx(short, rel=0.01)
 

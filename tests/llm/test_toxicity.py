@@ -24,7 +24,7 @@ def examples(spark):
     random = Random(2)
     copied = insulting(random, 150)
     texts = [*(insulting(random, 150) for _ in range(60)), *[copied] * 40, *(prose(random, 150) for _ in range(300))]
-    labels = [(number, int(number < 100)) for number in range(len(texts))] + [(None, 1), (0, 0), (399, None), (9_999, 1)]
+    labels = [(n, int(n < 100)) for n in range(len(texts))] + [(None, 1), (0, 0), (399, None), (9_999, 1)]
     return documents(spark, texts), frame(spark, "doc_id bigint, toxic int", labels), copied
 
 

@@ -149,7 +149,8 @@ def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged, position = merge_runs(_open_runs(slices)), 0
         while lines := list(islice(merged, _OUTPUT_LINES)):
             numbers = pa.array(range(position, position + len(lines)), pa.int64())
-            yield pa.record_batch({"part": pa.array([part] * len(lines), pa.int32()), "position": numbers, "line": lines})
+            parts = pa.array([part] * len(lines), pa.int32())
+            yield pa.record_batch({"part": parts, "position": numbers, "line": lines})
             position += len(lines)
 
 

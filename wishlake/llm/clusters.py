@@ -68,7 +68,7 @@ def cluster_texts(
 
 
 def _confirmed_components(colliding: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """``(node, root)`` by the links among nodes that share a bucket. A node's home is the least one it collides with."""
+    """``(node, root)`` by the links among nodes that share a bucket. A node's home is the least it collides with."""
     blocks = work.stash(sets.groupBy("home").agg(_block_count().alias("blocks")), "blocks")
     dealt = sets.join(blocks, "home").select("node", "home", "weight", F.xxhash64("home", _block()).alias("tile"))
     hosts = blocks.select("home", _every_block().alias("block")).select(

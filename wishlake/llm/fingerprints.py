@@ -33,7 +33,8 @@ def fingerprint(of: Column | str) -> Column:
 
 def parse_fingerprint(text: Column | str) -> Column:
     """The sketch that a fingerprint spells."""
-    return F.transform(F.regexp_extract_all(text, F.lit(".{16}"), 0), lambda digits: F.conv(digits, 16, 10).cast("long"))
+    hashes = F.regexp_extract_all(text, F.lit(".{16}"), 0)
+    return F.transform(hashes, lambda digits: F.conv(digits, 16, 10).cast("long"))
 
 
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = 5) -> DataFrame:

@@ -89,7 +89,8 @@ def _findings(docs: DataFrame, threshold: float, shingle_words: int, miss_rate:
             .groupBy("place.doc")
             .agg(F.max("n_shingles").alias("n_shingles"), F.min("first.doc").alias("first"))
         )
-        findings = per_doc.selectExpr("doc", "n_shingles", "first = doc AS kept", "nullif(first.id, doc.id) AS other_id")
+        other_id = F.nullif("first.id", "doc.id").alias("other_id")
+        findings = per_doc.select("doc", "n_shingles", F.expr("first = doc").alias("kept"), other_id)
         return stash(findings, "near-duplicates")
 
 

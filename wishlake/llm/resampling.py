@@ -67,7 +67,7 @@ def importance_resample(
     Adds ``log_weight``, ``sample_key`` (with the noise) and ``selected``. The likelihood ratio of a whole text grows
     with its length, so that of a text with more than ``example_ngrams`` is scaled to that many; None leaves it.
 
-    The noise is a hash of seed, id and text, so a run can be repeated. A null or empty text has log weight 0. Rows equal
+    The noise is a hash of seed, id and text, so a run repeats. A null or empty text has log weight 0. Rows equal
     in id and text are one document and are drawn together. With ``k`` or fewer documents, all are selected.
     """
     ratios = log_ratios(ngram_counts(target, buckets), ngram_counts(docs, buckets))
@@ -84,7 +84,7 @@ def importance_resample(
 
 
 def _among_greatest(scores: DataFrame, k: int) -> Column:
-    """Whether a row's key is one of the ``k`` greatest, found by narrowing quantile brackets and with no global sort."""
+    """Whether a row's key is one of the ``k`` greatest, found by narrowing quantile brackets and not by sorting."""
     rest, size = scores, scores.count()
     if not 0 < k < size:
         return F.lit(k > 0)

@@ -45,7 +45,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     records_per_file: int = 50_000,
 ) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` into ``.warc.gz`` files in the new folder ``path``.
+    """Write a record for each ``page_id``, ``url`` and ``html`` into ``.warc.gz`` files in the new folder ``path``.
 
     ``captured_at`` is a UTC wall time or a column of them. Of pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the least id is a response. The others are revisits, which refer to it and do
@@ -55,7 +55,7 @@ def write_archives(
     ranks last. Ties in the id go to the earlier capture, and repeated rows give repeated records.
     """
     wall_time = F.lit(captured_at.isoformat()) if isinstance(captured_at, datetime) else captured_at
-    seconds = F.substring(F.coalesce(wall_time.cast("timestamp_ntz").cast("string"), F.lit("1970-01-01 00:00:00")), 1, 19)
+    seconds = F.coalesce(wall_time.cast("timestamp_ntz").cast("string").substr(1, 19), F.lit("1970-01-01 00:00:00"))
     capture = F.struct(
         F.col("page_id").isNull().alias("unnumbered"),
         F.col("page_id").cast("long").alias("page_id"),
@@ -215,7 +215,9 @@ def _fields(head: bytes) -> tuple[str, dict[str, str]]:
     return first, {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def _describe(header: Mapping[str, str], block: bytes, name: str, offset: int, length: int) -> tuple[dict, bytes | None]:
+def _describe(
+    header: Mapping[str, str], block: bytes, name: str, offset: int, length: int
+) -> tuple[dict[str, Any], bytes | None]:
     status_line, http, payload = "", {}, block
     if header.get("content-type", "").startswith("application/http"):
         head, _, payload = block.partition(_BLANK_LINE)
