@@ -152,7 +152,8 @@ def test_the_risk_moves_smoothly_from_no_examples_to_many(spark):
             for period, time in enumerate((datetime(2018, 12, 20), datetime(2019, 1, 20)))
         ]
         watched = {"product_id": -1, EMITTED_AT: datetime(2019, 1, 20)}
-        return stockout_risks(listings(spark, [*history, watched]), datetime(2019, 2, 1)).where("product_id < 0").first().risk
+        risks = stockout_risks(listings(spark, [*history, watched]), datetime(2019, 2, 1))
+        return risks.where("product_id < 0").first().risk
 
     none, nineteen, twenty_one, many = map(risk, (0, 19, 21, 500))
     assert 0 < none < nineteen < twenty_one < nineteen + 0.03 < many < 1

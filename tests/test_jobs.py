@@ -118,7 +118,10 @@ def test_a_single_batch_sets_the_time_of_the_change(spark, lake):
 def changes(spark, *rows):
     """Changes in the given order, each a day after the last, from product id, type and list price."""
     names = ("product_id", "change_type", "list_price")
-    dated = [{"change_id": n, "changed_at": datetime(2019, 1, n), **dict(zip(names, row, strict=True))} for n, row in enumerate(rows, 1)]
+    dated = [
+        {"change_id": day, "changed_at": datetime(2019, 1, day), **dict(zip(names, row, strict=True))}
+        for day, row in enumerate(rows, start=1)
+    ]
     return frame(spark, SCHEMAS["product_changes"], dated)
 
 
@@ -133,12 +136,13 @@ def test_a_product_that_returns_in_a_later_merge_gets_its_release_date_back(spar
 
 def test_the_catalogue_at_a_moment_and_what_changed_since(spark, lake):
     products = frame(spark, SCHEMAS["products"], [{"product_id": n, "list_price": Decimal(n)} for n in (1, 2, 3)])
-    feed = changes(spark, (1, "update", Decimal(5)), (1, "update", None), (2, "delete", None), (4, "insert", Decimal(4)))
+    feed = changes(spark, (1, "update", 5), (1, "update", None), (2, "delete", None), (4, "insert", 4))
     table = lake.table(SILVER, "catalogue")
     for moment in (datetime(2019, 1, 2), None):
         table.overwrite(catalogue_at(products, feed, moment))
     assert rows_of(table.read(0).select("product_id", "list_price")) == [(1, 5), (2, 2), (3, 3)]
-    assert rows_of(diff_versions(table, 0, 1)) == [(1, "changed", 5, None), (2, "removed", 2, None), (4, "added", None, 4)]
+    differences = rows_of(diff_versions(table, 0, 1))
+    assert differences == [(1, "changed", 5, None), (2, "removed", 2, None), (4, "added", None, 4)]
 
 
 def test_compaction_keeps_every_row_and_remembers_the_batches(spark, lake):

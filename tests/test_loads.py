@@ -1,10 +1,10 @@
-"""Loads over several runs: files, the inbox, replays and audits. All input, damaged or not, is made up for the tests."""
+"""Loads over several runs: files, the inbox, replays and audits. The input, damaged or not, is made up."""
 
 import csv
 import io
 import json
 import re
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -27,6 +27,9 @@ from wishlake.sources.inference import onboard_files
 from wishlake.sources.pages import stage_pages
 from wishlake.sources.uploads import Rules, land_uploads, line_outcomes, replay_quarantine
 
+ENTRY = '<li data-product="1"></li>'
+DOCUMENT = '{"_id":{"$oid":"a"}}'
+
 
 def parquet_bytes(columns):
     sink = io.BytesIO()
@@ -52,7 +55,8 @@ def test_csv_columns_are_matched_by_each_files_own_header(spark, tmp_path, monke
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "40")
-    records = read_files(session, str(tmp_path), "csv", StructType.fromDDL("product_id bigint, stock int, title string"))
+    schema = StructType.fromDDL("product_id bigint, stock int, title string")
+    records = read_files(session, str(tmp_path), "csv", schema)
     corrupt = ["stock,product_id", "too;few", '"open;x;3\r\nrest;x;4', "5,headerless"]
     good = [(1001, 7, None, None), (1002, None, 'two\r\n\r\nlines; "quoted"', None), (None, None, "title", None)]
     assert rows_of(records.drop("source_file")) == in_order(good + [(None, None, None, line) for line in corrupt])
@@ -89,9 +93,9 @@ def test_each_body_is_parsed_once_for_both_outcomes(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("source", "rows", "job", "target"),
     [
-        ("pages", lambda spark, n: fetched(spark, {n: (200, '<li data-product="1"></li>')}), stage_pages, "staging_documents"),
+        ("pages", lambda spark, n: fetched(spark, {n: (200, ENTRY)}), stage_pages, "staging_documents"),
         ("uploads", lambda spark, n: uploaded(spark, {n: "header\n1,a,1,1,"}), land_uploads, "bronze_price_sheets"),
-        ("exports", lambda spark, n: staged(spark, '{"_id":{"$oid":"a"}}', batch_id=n), land_exports, "bronze_listings"),
+        ("exports", lambda spark, n: staged(spark, DOCUMENT, batch_id=n), land_exports, "bronze_listings"),
     ],
 )
 def test_a_later_run_opens_no_file_that_it_has_read(spark, lake, source, rows, job, target):
@@ -129,7 +133,7 @@ def test_price_files_of_every_kind_are_loaded_once(spark, lake):
     files = {
         1: ("csv", '﻿" Price ";product_id;title;TITLE\r\n1,5;1;a;"b\nc"\n\n2;2;a\n3; 3;a;b\n'.encode()),
         2: ("json", b'{"product_id":2e0,"price":1e7,"stock":""}\n[1]\n{"product_id":3,"price":1,"stock":"many"}'),
-        3: ("parquet", parquet_bytes({"PRODUCT_ID": [4, 4, 4], "price": [9.0, 0.1, float("nan")], "title": [1, 2.5, 3]})),
+        3: ("parquet", parquet_bytes({"PRODUCT_ID": [4] * 3, "price": [9.0, 0.1, float("nan")], "title": [1, 2.5, 3]})),
         4: ("csv", b'product_id,price\n5,1\n6,a"b'),
         5: ("csv", "product_id,price,title\n5,1,é".encode("latin-1")),
         6: ("parquet", b"PAR1 cut off"),
@@ -189,11 +193,13 @@ def test_the_given_price_files(spark, size):
             continue
         for record in records:
             values = {name.strip(" ").lower(): value for name, value in record}
-            texts = {name: repr(value).removesuffix(".0") for name, value in values.items() if type(value) in (int, float)}
-            product, title, price, stock = ((values | texts).get(name) or "" for name in ("product_id", "title", "price", "stock"))
-            if all(re.fullmatch(shape, text, re.ASCII) for shape, text in zip(shapes.values(), (product, price, stock), strict=True)):
+            numbers = {name: value for name, value in values.items() if type(value) in (int, float)}
+            values |= {name: repr(value).removesuffix(".0") for name, value in numbers.items()}
+            product, title, price, stock = (values.get(key) or "" for key in ("product_id", "title", "price", "stock"))
+            if all(re.fullmatch(shape, values.get(name) or "", re.ASCII) for name, shape in shapes.items()):
                 count = offers.get((file["seller"], int(product)), [0])[-1] + 1
-                offer = title or None, Decimal(price.replace(",", ".")), int(stock) if stock else None, file["file_id"], count
+                amount = Decimal(price.replace(",", "."))
+                offer = title or None, amount, int(stock) if stock else None, file["file_id"], count
                 offers[file["seller"], int(product)] = offer
     assert rows_of(inbox_to_current_offers(spark, data_folder(size))) == in_order(key + offers[key] for key in offers)
 
@@ -209,13 +215,15 @@ def test_files_of_mixed_formats_are_onboarded_as_one_table(spark, lake):
         3: ("parquet", parquet_bytes({"Id": [3], "box": [{"kg": 2}], "tags": [["b", "c"]]})),
     }
     onboard_files(lake, "things", inbox(spark, files))
-    assert rows_of(lake.sql("SELECT id, note, box_kg FROM bronze_things")) == [(1, None, None), (2, None, 1.5), (3, None, 2.0)]
+    things = rows_of(lake.sql("SELECT id, note, box_kg FROM bronze_things"))
+    assert things == [(1, None, None), (2, None, 1.5), (3, None, 2.0)]
     assert rows_of(lake.sql("SELECT file_id, value FROM bronze_things__tags")) == [(2, "a"), (3, "b"), (3, "c")]
 
 
 def test_a_held_load_can_pass_later_and_a_failing_one_leaves_silver(spark, lake):
     ids = {1: "abcd", 2: "aabc", 3: "aaab"}
-    lake.table(BRONZE, "listings").overwrite(listings(spark, [{BATCH_ID: n, "_id": name} for n in ids for name in ids[n]]))
+    rows = [{BATCH_ID: batch, "_id": name} for batch in ids for name in ids[batch]]
+    lake.table(BRONZE, "listings").overwrite(listings(spark, rows))
     silver, tests = lake.table(SILVER, AUDITED_LISTINGS), {"unique": repeated_values("_id")}
 
     def published(run_id, limit):

@@ -58,7 +58,7 @@ def test_demand_by_state(expect):
         saved_queries.sql_star_join,
         listings + unmatched,
         [("SP", 7, "Cartas", 3, 2, 20.0), ("sp", 8, None, 1, 1, None)],
-        products=[{"product_id": number, "category_id": node, "is_active": active} for number, node, active in products],
+        products=[{"product_id": n, "category_id": node, "is_active": active} for n, node, active in products],
         wishlists=[{"wishlist_id": number, "state_code": state} for number, state in ((1, "SP"), (2, "SP"), (3, "sp"))],
         categories=[(7, None, "Cartas")],
     )
@@ -92,7 +92,7 @@ def test_stale_watches(expect):
 
 def test_watch_hits(expect):
     listings = [seen(1, 1, 5.0), seen(2, 1, 20.0), seen(2, 1, 19.0), seen(3, 1, 1.0, availability=""), seen(4, 1, 20.0)]
-    periods = [(20.0, jan(2), jan(4)), (19.5, None, None), (99.0, jan(4), jan(2)), (inf, None, None), (None, None, None)]
+    periods = [(20, jan(2), jan(4)), (19.5, None, None), (99, jan(4), jan(2)), (inf, None, None), (None, None, None)]
     expect(
         saved_queries.sql_range_join,
         [*listings, seen(None, 1, 1.0), seen(3, 1, 0.0)],
@@ -102,7 +102,7 @@ def test_watch_hits(expect):
 
 
 def test_product_statistics(expect):
-    shared = [seen(1, 1, 10.0, review_stars="4,5 de 5")] * 2 + [seen(1, 1, 40.0, wishlist_id=2, review_stars="100 votos")]
+    shared = [seen(1, 1, 10.0, review_stars="4,5")] * 2 + [seen(1, 1, 40.0, wishlist_id=2, review_stars="100 votos")]
     rest = [seen(1, 1, inf, wishlist_id=None, review_stars=" 3"), seen(1, 2, 5.0), seen(1, 2, 5.0, wishlist_id=None)]
     expect(saved_queries.sql_aggregates, shared + rest, [(1, 2, 4, 10.0, 40.0, 60.0, 20.0, 109 / 3)])
 
@@ -271,7 +271,7 @@ def test_restock_promises(expect):
 
 def test_basket_cost(expect):
     first = [seen(1, 1, 1.0), seen(2, 1, 2.0), seen(2, 1, 10.0, delivery_price=5.0, sellers_price=16.0)]
-    others = [seen(2, 2, 1.0, availability="", sellers_price=25.0), seen(2, 3, 0.0, sellers_price=0.0), seen(None, 4, 9.0)]
+    others = [seen(2, 2, 1, availability="", sellers_price=25), seen(2, 3, 0, sellers_price=0), seen(None, 4, 9)]
     expect(
         wishlists.wishlist_basket_cost,
         first + others,
@@ -311,7 +311,8 @@ def test_alert_backtest(expect):
 
 
 def test_sellers_against_the_shop(expect):
-    offers = ["1,,9,,2019-01-01", "1,,5,,2019-01-02", "1,,80,,2019-01-04", "1,,20,,2019-02-01", "1,,1,,", "1,,0,,2019-01-02"]
+    priced = [(9, jan(1)), (5, jan(2)), (80, jan(4)), (20, "2019-02-01"), (1, ""), (0, jan(2))]
+    offers = [f"1,,{price},,{valid_from}" for price, valid_from in priced]
     expect(
         sellers.seller_price_comparison,
         [seen(2, 1, 10.0), seen(5, 1, 20.0)],
@@ -364,7 +365,7 @@ def test_reconciliation(expect):
 
 def test_late_arrivals(expect):
     # 5c2aad80 is midnight on 1 January 2019, in seconds.
-    arrivals = [("a", at(4) + 999_999 * INSTANT), ("a", at(9)), ("b", at(4) + timedelta(seconds=1)), ("C", at(1) - INSTANT)]
+    arrivals = [("a", at(4) + 999_999 * INSTANT), ("a", at(9)), ("b", at(4) + 10**6 * INSTANT), ("C", at(1) - INSTANT)]
     listings = [{"_id": "5c2aad80" + digit * 16, EMITTED_AT: time} for digit, time in (*arrivals, ("g", at(9)))]
     expect(operations.late_arrival_report, listings, [(jan(1), 3, 1, 172_800.0, 259_201)])
 
@@ -380,7 +381,10 @@ def test_crawl_health(expect):
     expect(
         operations.crawl_health_report,
         [],
-        [(jan(1), "staged", 2, 1, 3, 0.4), *((jan(1), why, 1, 1, 0, 0.2) for why in ("status 503", "no response", "no entries"))],
+        [
+            (jan(1), "staged", 2, 1, 3, 0.4),
+            *((jan(1), failure, 1, 1, 0, 0.2) for failure in ("status 503", "no response", "no entries")),
+        ],
         crawled_pages=[(number, 1, "url", at(1, 23), *fetch) for number, fetch in enumerate(fetches)],
     )
 

@@ -35,7 +35,10 @@ def parse_enclosed(text: Column | str, names: Sequence[str] | None = None) -> Co
     Spark's parser stops after the first value and ignores what follows. The mark is the second and last element
     only if the text is exactly one value, so two documents run together are not mistaken for the first of them.
     """
-    document = T.MapType(T.StringType(), T.StringType()) if names is None else _struct_of(names).add(_END_MARK, "string")
+    if names is None:
+        document = T.MapType(T.StringType(), T.StringType())
+    else:
+        document = _struct_of(names).add(_END_MARK, T.StringType())
     schema = T.StructType().add("values", T.ArrayType(document)).add("corrupt", T.StringType())
     tagged = F.regexp_replace(text, f'"{_STRING_REST}', f'"{STRING_TAG}$1')
     return F.from_json(F.concat(F.lit('{"values":['), tagged, F.lit(f',{{"{_END_MARK}":1}}]}}')), schema, _STRICT_JSON)
@@ -68,7 +71,8 @@ def member(document: Column | str, name: str) -> Column:
 def all_members(document: Column | str) -> Column:
     """The ``key`` and tagged ``value`` of each member of an object that was parsed as a map, in order, repeats too."""
     return F.transform(
-        F.map_entries(document), lambda entry: F.struct(_untagged(entry["key"]).alias("key"), entry["value"].alias("value"))
+        F.map_entries(document),
+        lambda entry: F.struct(_untagged(entry["key"]).alias("key"), entry["value"].alias("value")),
     )
 
 
@@ -98,11 +102,6 @@ def typed(value: Column | str, data_type: T.DataType) -> Column:
     raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def typed_members(document: Column | str, schema: T.StructType) -> list[Column]:
-    """One column for each field of ``schema``, from the member of exactly that name."""
-    return [typed(member(document, field.name), field.dataType).alias(field.name) for field in schema]
-
-
 def document_id(document: Column | str) -> Column:
     """The id that the staging store exports as ``{"_id": {"$oid": "..."}}``."""
     identifier = member(as_object(member(document, "_id"), ["$oid"]), "$oid")

@@ -111,9 +111,10 @@ def cells_of(record: Column | str) -> Column:
     def cell(_: Column, value: Column) -> Column:
         text, kind = F.substr(value, F.lit(2)), json_type(value)
         is_boolean = parse_field(text, T.BooleanType()).isNotNull()
+        of_csv = F.coalesce(_number_kind(text), _time_kind(text), F.when(is_boolean, "boolean"))
         narrowest = (
             F.when(value.isNull(), None)
-            .when(value.startswith(_CSV_TAG), F.coalesce(_number_kind(text), _time_kind(text), F.when(is_boolean, "boolean")))
+            .when(value.startswith(_CSV_TAG), of_csv)
             .when(kind == "number", _number_kind(value))
             .when(kind == "string", _time_kind(text))
             .otherwise(kind)

@@ -131,7 +131,8 @@ class Lake:
         saved, found, pending = self.views(), set(), relations_in(self.spark, sql)
         while pending:
             found |= pending
-            pending = {name for view in pending & saved.keys() for name in relations_in(self.spark, saved[view])} - found
+            pending = {name for view in pending & saved.keys() for name in relations_in(self.spark, saved[view])}
+            pending -= found
         return found
 
     def _built_on(self, name: str) -> list[str]:

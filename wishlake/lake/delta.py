@@ -92,13 +92,15 @@ class DeltaTable:
         self._require_column(partition_by)
         names = ", ".join(json.dumps(str(partition)) for partition in partitions)
         condition = f"string({quoted(partition_by)}) IN ({names})" if names else "false"
-        return self._write(rows, partition_by, notes, check, {"replaceWhere": condition}, operation="replace_partitions")
+        options = {"replaceWhere": condition}
+        return self._write(rows, partition_by, notes, check, options, operation="replace_partitions")
 
     def restore(self, version: int) -> Version:
         if version not in self.versions():
             raise MissingVersionError(f"{self.path} has no version {version}; it has {self.versions()}")
         old, marks = self._version(version), {"operation": "restore", "restored_from": version}
-        return self._write(self.read(version), old.partition_column, old.notes, None, {"overwriteSchema": True}, **marks)
+        options = {"overwriteSchema": True}
+        return self._write(self.read(version), old.partition_column, old.notes, None, options, **marks)
 
     def _write(
         self,
@@ -109,7 +111,7 @@ class DeltaTable:
         options: dict[str, Any],
         **marks: Any,
     ) -> Version:
-        """Delta publishes as it writes, so a check is given a stored copy of the rows, and that copy is then written."""
+        """Delta publishes as it writes, so a check is given a stored copy of the rows, which is then written."""
         self._require_column(partition_by)
         described = {"notes": {**self.current().notes, **(notes or {})}, "partition_column": partition_by, **marks}
         options = options | {"userMetadata": _OWN_METADATA + json.dumps(described)}

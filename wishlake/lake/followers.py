@@ -60,7 +60,8 @@ def forget_follower(source: Table, name: str) -> None:
 
 
 def _bookmark(version: Version, folders: list[str], files: set[str]) -> Version:
-    return Version(folders=folders, released=version.batch_count, lineage=version.lineage, notes={"files": sorted(files)})
+    notes = {"files": sorted(files)}
+    return Version(folders=folders, released=version.batch_count, lineage=version.lineage, notes=notes)
 
 
 def _bookmarks(source: Table, name: str) -> VersionFiles:

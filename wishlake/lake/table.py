@@ -358,7 +358,7 @@ class Table:
         return first.unionByName(second, allowMissingColumns=True)
 
     def _labelled(self, part: Part) -> DataFrame:
-        """A part's rows with the name of their partition, which is escaped in the folder's name and again in its URI."""
+        """A part's rows with their partition's name, which is escaped in the folder's name and again in its URI."""
         escaped = F.regexp_extract(F.input_file_name(), f"/{DATA}/write=[^/]+/[^/=]+=([^/]+)/[^/]+$", 1)
         name = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
         return self.read_part(part).withColumn(_LABEL, F.regexp_replace(name, r"^\z", _UNLABELLED))

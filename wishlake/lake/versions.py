@@ -101,7 +101,7 @@ class VersionFiles:
 
     def get(self, number: int) -> Version:
         if 0 <= number < self._oldest():
-            raise MissingVersionError(f"A vacuum removed version {number} of {self._folder.uri}; it has {self.numbers()}")
+            raise MissingVersionError(f"A vacuum removed version {number} of {self._folder.uri}")
         if not self._folder.exists(self._file_of(number)):
             raise MissingVersionError(f"{self._folder.uri} has no version {number}; it has {self.numbers()}")
         return Version(**self._folder.read_json(self._file_of(number)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)))
 
 
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, with all their columns. A column that a frame lacks is null in its rows."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), frames)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows. Unlike one from ``createDataFrame``, it starts no Python workers when it is read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

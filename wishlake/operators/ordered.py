@@ -65,10 +65,12 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Range bounds come from a sample, so the slices are stored: every later step must see the same ones."""
         key = F.struct(*keys).alias("_key")
-        hot = stash(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {ROWS_PER_KEY}").select(key), "hot")
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        hot = stash(sizes.where(F.col("_rows") > ROWS_PER_KEY).select(key), "hot")
         if hot.isEmpty():
             return cls(rows, None, keys, order)
-        whole, heavy = (lookup_join(rows.select("*", key), hot, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+        keyed = rows.select("*", key)
+        whole, heavy = (lookup_join(keyed, hot, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
         sliced = heavy.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(whole, stash(sliced, "slices"), keys, order)
 
@@ -81,7 +83,8 @@ class OrderedGroups:
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         def within(keys: Sequence[str]) -> dict[str, Column]:
-            return {name: run.aggregate(run.value).over(_others(keys, self.order, run.after)) for name, run in columns.items()}
+            frames = {after: _others(keys, self.order, after) for after in (False, True)}
+            return {name: run.aggregate(run.value).over(frames[run.after]) for name, run in columns.items()}
 
         alone = {name: run.combine(name, F.lit(None)) for name, run in columns.items()}
         whole = self.whole.withColumns(within(self.keys)).withColumns(alone)

@@ -93,7 +93,7 @@ def log_scheduled_run(lake: Lake, scheduled_at: datetime) -> DataFrame:
     outcome = (
         F.when(F.isnotnull("error_message"), "error")
         .when(~F.col("triggered"), "not_triggered")
-        .when(seconds_between("last_notice", now) <= F.zeroifnull("grace_days").cast("bigint") * _SECONDS_PER_DAY, "grace")
+        .when(seconds_between("last_notice", now) / _SECONDS_PER_DAY <= F.zeroifnull("grace_days"), "grace")
         .otherwise("success")
     )
     log_id = F.zeroifnull(history.agg(F.max("log_id")).scalar()) + F.monotonically_increasing_id() + 1

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from wishlake.datasets import lake_over
 from wishlake.functions.values import usable_amount
 from wishlake.lake import BRONZE, LOGS, SILVER, Lake, Table
-from wishlake.operators.columns import empty_frame
+from wishlake.operators.columns import empty_frame, union_by_name
 from wishlake.plans.maintenance import has_rows
 from wishlake.plans.silver import LISTINGS, clean_listings
 from wishlake.sources.bronze import BATCH_ID
@@ -57,16 +56,18 @@ def audit_batches(rows: DataFrame, tests: Mapping[str, DataTest], limit_percent:
     sizes = _counted(rows).select(
         "batch_id", F.explode(F.lit(list(tests))).alias("test_name"), F.col("failed_rows").alias("batch_rows")
     )
-    failures = (test(rows).select("batch_id", F.lit(name).alias("test_name"), "failed_rows") for name, test in tests.items())
+    failures = [test(rows).withColumn("test_name", F.lit(name)) for name, test in tests.items()]
     results = (
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), failures, sizes)
+        union_by_name([sizes, *failures])
         .groupBy("batch_id", "test_name")
         .agg(F.sum("batch_rows").alias("batch_rows"), F.zeroifnull(F.sum("failed_rows")).alias("failed_rows"))
     )
     return results.withColumn("passed", 100 * F.col("failed_rows") <= limit_percent * F.col("batch_rows"))
 
 
-def run_audit(lake: Lake, run_id: str, tests: Mapping[str, DataTest] | None = None, limit_percent: float = 5) -> DataFrame:
+def run_audit(
+    lake: Lake, run_id: str, tests: Mapping[str, DataTest] | None = None, limit_percent: float = 5
+) -> DataFrame:
     """Test the bronze listings, log the results once for each run id, and make silver hold just the passing loads.
 
     Returns the run's results with each load's ``published_rows``. A held load stays in bronze and is tested again by
@@ -110,7 +111,8 @@ AUDIT_AND_PUBLISH_SQL = """
                (NOT (isfinite(price) AND price > 0)) IS TRUE AS valid_price,
                wishlist_id IS NOT NULL AND NOT EXISTS (FROM wishlists WHERE wishlist_id = listing.wishlist_id)
                    AS known_wishlist,
-               category IS NOT NULL AND NOT EXISTS (FROM categories WHERE parent_id IS NULL AND category_name = category)
+               category IS NOT NULL
+                   AND NOT EXISTS (FROM categories WHERE parent_id IS NULL AND category_name = category)
                    AS known_category,
                count(*) OVER (PARTITION BY _airbyte_batch_id, _id) > 1 AS unique_document
         FROM bronze_listings AS listing),

@@ -19,25 +19,33 @@ from wishlake.sources.inbox import INBOX, file_records, folder_as_inbox
 SELLER_OFFERS = "seller_offers"
 CURRENT_OFFERS = "current_offers"
 
-_OFFER_TYPES = {"product_id": T.LongType(), "title": T.StringType(), "price": T.DecimalType(10, 2), "stock": T.IntegerType()}
+OFFER_SCHEMA = (
+    T.StructType()
+    .add("product_id", T.LongType())
+    .add("title", T.StringType())
+    .add("price", T.DecimalType(10, 2))
+    .add("stock", T.IntegerType())
+)
 
 
 def parse_offers(files: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """The rows of ``file_records`` with typed offers in place of ``record``. Only a rejected one keeps its ``raw`` text.
+    """The rows of ``file_records`` with typed offers in place of ``record``. Only rejected ones keep their ``raw``.
 
     An offer needs a product id and a price, which may have a decimal comma; title and stock may be missing.
     """
     records = file_records(files, delimiter)
-    values = with_column_once(records, "values", F.struct(*(value_named("record", name).alias(name) for name in _OFFER_TYPES)))
-    texts = with_column_once(values, "text", F.struct(*(sheet_text(F.col("values")[name]).alias(name) for name in _OFFER_TYPES)))
-    spelled = {name: F.col("text")[name] for name in _OFFER_TYPES} | {"price": F.translate("text.price", ",", ".")}
-    offers = texts.withColumns({name: parse_field(spelled[name], kind) for name, kind in _OFFER_TYPES.items()})
+    values = F.array(*(value_named("record", name) for name in OFFER_SCHEMA.names))
+    by_name = F.map_from_arrays(F.lit(OFFER_SCHEMA.names), F.transform(values, sheet_text))
+    texts = with_column_once(records, "text", by_name)
+    spelled = {name: F.col("text")[name] for name in OFFER_SCHEMA.names}
+    spelled["price"] = F.translate(spelled["price"], ",", ".")
+    offers = texts.withColumns({field.name: parse_field(spelled[field.name], field.dataType) for field in OFFER_SCHEMA})
     misfit = (
         F.when(F.isnull("product_id"), "no usable product_id")
         .when(F.isnull("price"), "no usable price")
         .when(F.isnull("stock") & F.isnotnull("text.stock"), "no usable stock")
     )
-    judged = offers.withColumn("reason", F.coalesce("reason", misfit)).drop("record", "values", "text")
+    judged = offers.withColumn("reason", F.coalesce("reason", misfit)).drop("record", "text")
     return judged.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw")))
 
 
@@ -51,7 +59,7 @@ def land_offers(lake: Lake, files: DataFrame, delimiter: str | None = None) -> N
     with Workspace(lake.spark, "offers") as work:
         new = not_yet_in(loaded, files.select("file_id", "file_format", "seller", "uploaded_at", "content"), "file_id")
         parsed = work.stash(parse_offers(new, delimiter), "offers")
-        good = parsed.where(F.isnull("reason")).select("file_id", "record_no", "seller", *_OFFER_TYPES, "uploaded_at")
+        good = parsed.where(F.isnull("reason")).drop("file_format", "raw", "reason")
         stamped = stamp(good, F.col("file_id"), F.col("uploaded_at"), identity=["record_no"]).drop("uploaded_at")
         rejected = parsed.where(F.isnotnull("reason")).select("file_id", "record_no", "seller", "reason", "raw")
         bronze.append(not_yet_in(bronze, stamped, "file_id"))
@@ -60,16 +68,19 @@ def land_offers(lake: Lake, files: DataFrame, delimiter: str | None = None) -> N
 
 
 def current_offers(offers: DataFrame) -> DataFrame:
-    """Each seller's last offer for each product, by upload time, file and place in the file, and how many it has made."""
+    """Each seller's last offer for each product, by upload time, file and place in it, and how many it has made."""
     order = [EMITTED_AT, "file_id", "record_no"]
     latest = latest_per_key(
-        offers.select("seller", *_OFFER_TYPES, *order), ["seller", "product_id"], order, F.count("*").alias("offer_count")
+        offers.select("seller", *OFFER_SCHEMA.names, *order),
+        ["seller", "product_id"],
+        order,
+        F.count("*").alias("offer_count"),
     )
     return latest.drop(EMITTED_AT, "record_no")
 
 
 def publish_current_offers(lake: Lake, folder: str | None = None, delimiter: str | None = None) -> Table:
-    """Land the new price files, those in ``folder`` or else those in the lake's inbox, and publish the current offers."""
+    """Land the new price files of ``folder``, or else of the lake's inbox, and publish the current offers."""
     if folder:
         land_offers(lake, folder_as_inbox(lake.spark, folder), delimiter)
     else:

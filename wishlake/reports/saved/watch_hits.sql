@@ -2,7 +2,7 @@
 -- A watch meets one row for each day, not every listing. The salt spreads a much-watched product over many tasks;
 -- a product gets one for every thousand watches, so the days of all others are not copied.
 WITH hot AS (
-    SELECT product_id, ceil(count(*) / 1000) AS salts FROM bronze_price_watches GROUP BY product_id HAVING count(*) > 1000
+    SELECT product_id, ceil(count(*) / 1000) AS salts FROM bronze_price_watches GROUP BY product_id HAVING salts > 1
 ),
 watches AS (
     SELECT *, pmod(xxhash64(watch_id), coalesce(salts, 1)) AS salt

@@ -18,7 +18,6 @@ from wishlake.functions.documents import (
     member,
     parse_enclosed,
     typed,
-    typed_members,
 )
 from wishlake.lake import BRONZE, QUARANTINE, SILVER, STAGING, Lake, Table
 from wishlake.operators.columns import with_column_once
@@ -72,7 +71,7 @@ def judge_lines(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> Data
     """
     parsed = with_column_once(parse_lines(lines, schema.names), "_id", F.col("_id"))
     stamped = stamp(parsed, F.col("batch_id"), F.col("exported_at"), identity=["line_id"])
-    values = (value.alias(name.lower()) for value, name in zip(typed_members("document", schema), schema.names, strict=True))
+    values = (typed(member("document", field.name), field.dataType).alias(field.name.lower()) for field in schema)
     reason = (
         F.when(F.isnull("body"), "no body").when(F.isnull("document"), "not a JSON object").otherwise("no document id")
     )

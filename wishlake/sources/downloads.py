@@ -78,10 +78,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     shown = set(source.entries()) & set(_files_of(version).values())
     files = [f"{source.uri}/{name}" for name in (*shown, *(f"{folder}/{hidden}" for hidden in source.entries(folder)))]
     # The CSV reader keeps empty text apart from null only if its marker for null is text that never occurs.
-    reader = spark.read.schema(schema).options(**_FORMAT_OPTIONS[file_format], mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_FORMAT_OPTIONS[file_format], mode="FAILFAST", nullValue=uuid.uuid4().hex)
     # It also skips empty lines, whatever its options.
     nulls = (F.lit(None).cast(column.dataType) for column in schema)
-    return reader.load(files, format=file_format).union(spark.range(version.notes.get("blank_lines", 0)).select(*nulls))
+    blank_rows = spark.range(version.notes.get("blank_lines", 0)).select(*nulls)
+    return reader.load(files, file_format, schema).union(blank_rows)
 
 
 def _write_csv(rows: DataFrame, path: str) -> int:
@@ -94,7 +95,8 @@ def _write_csv(rows: DataFrame, path: str) -> int:
     counted = lines.observe(counts, F.count("*").alias("lines"), F.count_if(F.col("line") == "").alias("blank"))
     # A task writes one file, and the low 33 bits of this id count the rows within a task.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    counted.select(F.concat_ws("\n", F.when(opens_file, header), "line")).write.option("maxRecordsPerFile", 0).text(path)
+    headed = counted.select(F.concat_ws("\n", F.when(opens_file, header), "line"))
+    headed.write.option("maxRecordsPerFile", 0).text(path)
     if not counts.get.get("lines"):
         rows.sparkSession.range(1, numPartitions=1).select(header).write.mode("append").text(path)
     return counts.get.get("blank") or 0

@@ -99,14 +99,14 @@ def _parse_csv_records(records: DataFrame, schema: T.StructType, delimiter: str
     headers = (
         firsts.withColumn("delimiter", F.lit(delimiter) if delimiter else first_delimiter("header.line"))
         .withColumn("names", names)
-        .select("source_file", "delimiter", F.col("header.place").alias("header"), F.size("names").alias("width"), from_end)
+        .select("source_file", "delimiter", "header.place", F.size("names"), from_end)
         .toDF("source_file", "delimiter", "header", "width", "from_end")
     )
     is_known = F.coalesce(F.array_max("from_end") > 0, F.lit(False))
     body = lookup_join(records, stash(headers, "headers"), "source_file").where(F.expr("place != header") | ~is_known)
     split = with_column_once(body, "fields", split_fields("line", F.col("delimiter")))
     texts = F.transform("from_end", lambda back: unquote(F.get("fields", (F.col("width") - back).cast("int"))))
-    values = [parse_field(F.get("texts", index), column.dataType, full_range=True) for index, column in enumerate(schema)]
+    values = [parse_field(F.get("texts", index), field.dataType, full_range=True) for index, field in enumerate(schema)]
     fits = (F.get("texts", index).isNull() | value.isNotNull() for index, value in enumerate(values))
     is_good = reduce(and_, fits, is_known & (F.array_size("fields") == F.col("width")))
     record = F.when(is_good, F.struct(*(value.alias(name) for value, name in zip(values, schema.names, strict=True))))

@@ -89,7 +89,8 @@ def onboard_uploads(lake: Lake, name: str) -> Schemas:
     named = uploads.select("upload_id", "uploaded_at", "csv_text", distinct_names("header").alias("header"))
     split = with_column_once(upload_lines(named), "fields", split_fields("line"))
     lines = split.withColumn("record", csv_record("header", "fields")).drop("header", "fields")
-    return _onboard(lake, name, stamp(lines, F.col("upload_id"), F.col("uploaded_at")), "line", ["upload_id", "line_no"])
+    stamped = stamp(lines, F.col("upload_id"), F.col("uploaded_at"))
+    return _onboard(lake, name, stamped, "line", ["upload_id", "line_no"])
 
 
 def onboard_documents(lake: Lake, name: str) -> Schemas:
@@ -129,7 +130,8 @@ def infer_columns(records: DataFrame) -> list[InferredColumn]:
     if len(fields := profile.take(SCHEMA_FIELDS + 1)) > SCHEMA_FIELDS:
         raise SchemaError(f"The records have over {SCHEMA_FIELDS} different fields; they are a map and not a table")
     parents = {row.field[:end] for row in fields for end, character in enumerate(row.field) if character == "/"}
-    leaves = sorted((row for row in fields if row.string or row.field not in parents), key=lambda row: (-row.string, row))
+    leaves = [row for row in fields if row.string or row.field not in parents]
+    leaves.sort(key=lambda row: (-row.string, row.field))
     names = _column_names((row.field for row in leaves), taken=[*records.columns, DELIVERY_ID, STRAY_FIELDS])
     size, types = records.count(), map(_best_type, leaves)
     return [
@@ -149,7 +151,8 @@ def apply_columns(records: DataFrame, columns: Sequence[InferredColumn]) -> Data
         return reduce(or_, fits, F.lit(False))
 
     def texts(fitting: bool) -> Column:
-        chosen = F.map_filter("record", lambda name, cell: cell["value"].isNotNull() & (is_fitting(name, cell) == fitting))
+        filled = F.map_filter("record", lambda _, cell: cell["value"].isNotNull())
+        chosen = F.map_filter(filled, lambda name, cell: is_fitting(name, cell) == fitting)
         return F.transform_values(chosen, lambda _, cell: text_of(cell["value"]))
 
     sorted_out = with_column_once(with_column_once(records, "_fitting", texts(True)), "_strays", texts(False))
@@ -174,7 +177,8 @@ def _publish_records(lake: Lake, name: str, records: DataFrame, identity: list[s
         elements = as_array(F.col("record")[array.field]["value"])
         (position,) = _column_names([f"{array.name}_no"], taken=records.columns)
         children = records.select(*records.drop("record").columns, F.posexplode(elements).alias(position, "record"))
-        children = children.withColumns({position: F.col(position) + 1, "record": F.array(field(F.lit(""), F.col("record")))})
+        record = F.array(field(F.lit(""), F.col("record")))
+        children = children.withColumns({position: F.col(position) + 1, "record": record})
         schemas |= _publish_records(lake, f"{name}__{array.name}", children, [*identity, position], work)
     return schemas
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from wishlake.datasets import lake_over
 from wishlake.functions.delimited import is_blank, parse_field, split_fields, split_lines, unquote
 from wishlake.lake import BRONZE, QUARANTINE, STAGING, Lake
-from wishlake.operators.columns import empty_frame, with_column_once
+from wishlake.operators.columns import empty_frame, union_by_name, with_column_once
 from wishlake.scratch import Workspace
 from wishlake.sources.bronze import not_yet_in, remember_keys, stamp, unread_rows
 
@@ -85,7 +85,8 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, rules: Rules = STRIC
             texts[f"_text_{index}"] = F.regexp_replace(texts[f"_text_{index}"], rf"^(?:{pattern})\z", replacement)
     columns = dict(zip(texts, schema, strict=True))
     split = lines.withColumn("_fields", split_fields("line")).withColumns(texts)
-    values = split.withColumns({column.name: parse_field(F.col(text), column.dataType) for text, column in columns.items()})
+    typed = {column.name: parse_field(F.col(text), column.dataType) for text, column in columns.items()}
+    values = split.withColumns(typed)
     fits = (F.isnull(text) | F.isnotnull(column.name) for text, column in columns.items())
     is_good = reduce(and_, fits, F.array_size("_fields").isin(len(schema), *rules.short_widths))
     records = with_column_once(values, "record", F.when(is_good, F.struct(*schema.names)))
@@ -141,9 +142,8 @@ def _good_rows(parsed: DataFrame) -> DataFrame:
 
 def line_outcomes(lake: Lake, name: str = PRICE_SHEETS) -> DataFrame:
     """Every loaded line, from bronze and the quarantine, with its ``outcome``: landed, replayed or quarantined."""
-    lines = empty_frame(lake.spark, "replayed boolean")
-    for zone in (BRONZE, QUARANTINE):
-        lines = lines.unionByName(lake.table(zone, name).read(), allowMissingColumns=True)
+    stored = (lake.table(zone, name).read() for zone in (BRONZE, QUARANTINE))
+    lines = union_by_name([*stored, empty_frame(lake.spark, "replayed boolean")])
     outcome = F.when(F.isnotnull("corrupt_line"), "quarantined").when(F.col("replayed"), "replayed").otherwise("landed")
     return lines.withColumn("outcome", outcome).drop("replayed")
 
@@ -156,7 +156,7 @@ def uploads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the price sheets strictly, replay the quarantine twice under the local rules, and return every line's fate."""
+    """Load the price sheets strictly, replay the quarantine twice under the local rules, and return every line."""
     lake = lake_over(spark, data_dir, "uploaded_files")
     land_uploads(lake)
     for _ in range(2):
@@ -189,7 +189,8 @@ UPLOADS_TO_BRONZE_SQL = r"""
 QUARANTINE_REPLAY_SQL = rf"""
     WITH loaded AS ({UPLOADS_TO_BRONZE_SQL}),
     split AS (
-        SELECT upload_id, corrupt_line, regexp_extract_all(corrupt_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS quoted,
+        SELECT upload_id, corrupt_line,
+               regexp_extract_all(corrupt_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS quoted,
                list_transform(quoted, lambda f: nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')) AS fields,
                regexp_replace(fields[3], '^R\$ (\d{{1,3}})(?:\.(\d{{3}}))?,(\d\d)$', '\1\2.\3') AS price_text,
                regexp_replace(fields[5], '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\2-\1') AS date_text,

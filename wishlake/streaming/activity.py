@@ -72,7 +72,8 @@ def update_crawl_sessions(bronze: DataFrame, target: Table, gap_seconds: int = S
         )
         earliest = reach.agg(F.min("since")).first()[0] // _WEEK_SECONDS
         stored = target.read_partitions(week for week in target.partitions() if int(week) >= earliest)
-        is_near = (to_epoch_seconds("last_crawled") >= F.col("since")) & (to_epoch_seconds("session_start") <= F.col("until"))
+        start, end = to_epoch_seconds("session_start"), to_epoch_seconds("last_crawled")
+        is_near = (end >= F.col("since")) & (start <= F.col("until"))
         return layout.partitions_of(stored.join(reach, "wishlist_id").where(is_near))
 
     run_available(bronze, target, apply_batch)

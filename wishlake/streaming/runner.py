@@ -42,7 +42,8 @@ def run_available(stream: DataFrame, target: Table, apply_batch: Callable[[DataF
 
     Progress is kept inside the target's folder, so the two cannot get out of step by being moved or cleared apart.
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{target.folder.uri}/{_PROGRESS}")
+    progress = f"{target.folder.uri}/{_PROGRESS}"
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -117,7 +118,8 @@ def fold_batch(
             touched |= also_affected(summary) if touched and also_affected else set()
             stored, changed = target.read_partitions(touched), summary.select(*keys)
             if fits_broadcast(changed):
-                met, passed = (join_on(stored, F.broadcast(changed), keys, how, True) for how in ("left_semi", "left_anti"))
+                met = join_on(stored, F.broadcast(changed), keys, "left_semi", null_safe=True)
+                passed = join_on(stored, F.broadcast(changed), keys, "left_anti", null_safe=True)
                 rows = layout.gather(combine(met.unionByName(summary))).unionByName(passed)
             else:
                 rows = layout.gather(combine(stored.unionByName(summary)))
