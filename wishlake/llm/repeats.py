@@ -71,7 +71,7 @@ def _findings(docs: DataFrame, min_bytes: int) -> DataFrame:
 
         ranges = _repeated_ranges(pieces, min_bytes, (8, 1), work)
         in_text = span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-        spans = places.join(ranges, _PIECE).groupBy("doc").agg(F.collect_list(in_text).alias("spans"))
+        spans = places.join(ranges, _PIECE).groupBy("doc").agg(F.collect_set(in_text).alias("spans"))
         return stash(spans.withColumn("spans", unite(F.col("spans"))), "repeats")
 
 
