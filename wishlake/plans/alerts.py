@@ -191,7 +191,8 @@ SCHEDULED_ALERT_RUN_SQL = f"""
                        WHEN isnan(threshold) IS NOT FALSE THEN 'no threshold' END AS error_message,
                EXISTS (FROM report_logs
                        WHERE rule_id = rule.rule_id AND outcome = 'success' AND scheduled_at < TIMESTAMP '2019-03-01'
-                         AND scheduled_at + to_days(coalesce(grace_days, 0)) >= TIMESTAMP '2019-03-01') AS is_silenced
+                         AND epoch(TIMESTAMP '2019-03-01' - scheduled_at) <= 86400.0 * coalesce(grace_days, 0))
+                   AS is_silenced
         FROM alert_rules AS rule JOIN ({EVALUATE_ALERTS_SQL}) USING (rule_id))
     SELECT rule_id, TIMESTAMP '2019-03-01' AS scheduled_at,
            CASE WHEN error_message IS NOT NULL THEN 'error' WHEN NOT triggered THEN 'not_triggered'

@@ -6,7 +6,7 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,7 +105,8 @@ def _parse_csv_records(records: DataFrame, schema: T.StructType, delimiter: str
     is_known = F.coalesce(F.array_max("from_end") > 0, F.lit(False))
     body = lookup_join(records, stash(headers, "headers"), "source_file").where(F.expr("place != header") | ~is_known)
     split = with_column_once(body, "fields", split_fields("line", F.col("delimiter")))
-    texts = F.transform("from_end", lambda back: unquote(F.get("fields", (F.col("width") - back).cast("int"))))
+    chosen = (F.get("fields", (F.col("width") - F.get("from_end", index)).cast("int")) for index in range(len(schema)))
+    texts = F.array(*map(_text_for, schema, chosen))
     values = [parse_field(F.get("texts", index), field.dataType, full_range=True) for index, field in enumerate(schema)]
     fits = (F.get("texts", index).isNull() | value.isNotNull() for index, value in enumerate(values))
     is_good = reduce(and_, fits, is_known & (F.array_size("fields") == F.col("width")))
@@ -114,6 +115,12 @@ def _parse_csv_records(records: DataFrame, schema: T.StructType, delimiter: str
     return record_or_line(parsed.select("source_file", "line", "record"))
 
 
+def _text_for(column: T.StructField, field: Column) -> Column:
+    """In a text column, a pair of quotes is empty text and only a bare empty field is null, as in an export."""
+    is_text = isinstance(column.dataType, T.StringType)
+    return F.when(field == '""', "").otherwise(unquote(field)) if is_text else unquote(field)
+
+
 def _parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     with_corrupt = T.StructType([*schema, T.StructField("corrupt_line", T.StringType())])
     record = F.from_json("line", with_corrupt, {"columnNameOfCorruptRecord": "corrupt_line"})

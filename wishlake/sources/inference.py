@@ -126,7 +126,7 @@ def infer_columns(records: DataFrame) -> list[InferredColumn]:
     cells = records.select(F.explode("record").alias("field", "cell"))
     fitting = [F.count_if(_fits(F.col("cell"), data_type)).alias(data_type) for data_type in _FITTING_KINDS]
     profile = cells.groupBy("field").agg(F.count("cell.value").alias("string"), *fitting)
-    # A schema has to be on the driver. Data with ids for keys has none, and is refused before it gets there.
+    # Data that has ids for keys has no schema, and is refused before its keys are fetched.
     if len(fields := profile.take(SCHEMA_FIELDS + 1)) > SCHEMA_FIELDS:
         raise SchemaError(f"The records have over {SCHEMA_FIELDS} different fields; they are a map and not a table")
     parents = {row.field[:end] for row in fields for end, character in enumerate(row.field) if character == "/"}
