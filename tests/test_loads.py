@@ -109,6 +109,14 @@ def test_a_later_run_opens_no_file_that_it_has_read(spark, lake, source, rows, j
     assert lake.sql(f"TABLE {target}").count() == 2
 
 
+def test_a_restored_table_gets_its_missing_batches_again(spark, lake):
+    for batch_id in (1, 2):
+        lake.table(STAGING, "exports").append(staged(spark, DOCUMENT, batch_id=batch_id))
+        land_exports(lake)
+    lake.table(BRONZE, "listings").restore(0)
+    assert land_exports(lake) == ["2"]
+
+
 def test_a_stopped_or_repeated_replay_neither_loses_nor_repeats_a_line(spark, lake):
     sheets = {1: 'h\n1,a,1,1,\n2,b,"R$ 1.234,50",1,05/01/2019\n3,c,3\n3,c,3\nbroken', 2: "h\n4,d,4"}
     lake.table(STAGING, "uploads").append(uploaded(spark, sheets))

@@ -16,7 +16,7 @@ from wishlake.lake.followers import forget_follower
 from wishlake.lake.vacuum import Vacuumed, vacuum
 from wishlake.plans.maintenance import compact_by_month
 from wishlake.plans.upkeep import maintain_lake
-from wishlake.scratch import Workspace
+from wishlake.scratch import Workspace, releasing_scratch, stash
 from wishlake.sources.bronze import EMITTED_AT
 from wishlake.streaming.listings import refresh_silver
 from wishlake.streaming.runner import follow
@@ -204,3 +204,10 @@ def test_a_workspace_removes_its_stashes(spark):
         files = [Path(uri.removeprefix("file://")) for uri in work.stash(spark.range(3), "numbers").inputFiles()]
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_only_the_stashes_made_within_a_block_are_released(spark):
+    earlier = stash(spark.range(3), "earlier")
+    with releasing_scratch(spark):
+        files = [Path(uri.removeprefix("file://")) for uri in stash(earlier, "within").inputFiles()]
+    assert (any(file.exists() for file in files), earlier.count()) == (False, 3)

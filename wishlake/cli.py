@@ -51,6 +51,7 @@ from wishlake.plans import (
 from wishlake.plans.user_jobs import run_steps
 from wishlake.reports import saved_queries, sketches
 from wishlake.reports.library import REPORTS_BY_NAME, publish_report
+from wishlake.scratch import releasing_scratch
 from wishlake.session import ObjectStore, lake_session
 from wishlake.sources import bronze, database, documents, downloads, files, inbox, inference, pages, uploads
 from wishlake.streaming.library import INCREMENTAL_JOBS, refresh
@@ -471,11 +472,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
-    try:
-        result = args.handler(lake_session(args.root, ObjectStore.from_environment(), args.delta), args)
-    except _EXPECTED_ERRORS as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
-    if isinstance(result, DataFrame):
-        result.show(args.show, truncate=60)
-    elif result:
-        print(*(result if isinstance(result, list) else [result]), sep="\n")
+    lake = lake_session(args.root, ObjectStore.from_environment(), args.delta)
+    with releasing_scratch(lake.spark):
+        try:
+            result = args.handler(lake, args)
+        except _EXPECTED_ERRORS as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")
+        if isinstance(result, DataFrame):
+            result.show(args.show, truncate=60)
+        elif result:
+            print(*(result if isinstance(result, list) else [result]), sep="\n")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import threading
 from collections.abc import Callable, Mapping
@@ -26,6 +27,8 @@ CACHE = "cache"
 
 _NAME = re.compile(r"\w[\w.+-]*")
 
+_log = logging.getLogger(__name__)
+
 # Temporary views belong to the session, which several lakes and threads may share.
 _view_lock = threading.RLock()
 _bound_views: set[str] = set()
@@ -78,7 +81,12 @@ class Lake:
         """
         tables = {address: self.table(*address) for address in addresses} or self.tables()
         _bind({view_name(*address): table.read() for address, table in tables.items()})
-        _bind({} if addresses else {name: self.sql(f"TABLE `{name}`") for name in self.views()})
+        for name in () if addresses else self.views():
+            try:
+                _bind({name: self.sql(f"TABLE `{name}`")})
+            except AnalysisException as error:
+                self.spark.catalog.dropTempView(name)
+                _log.warning("View %s no longer fits its tables, and is left out: %s", name, error)
         return {address: view_name(*address) for address in tables}
 
     def sql(

@@ -80,8 +80,8 @@ def run_audit(
 
     silver = lake.table(SILVER, AUDITED_LISTINGS)
     # One row for each load, however large the loads are.
-    verdicts = results.groupBy("batch_id", "batch_rows").agg(F.bool_and("passed").alias("passed"))
-    wanted = dict(verdicts.where("passed").select("batch_id", "batch_rows").collect())
+    loads = results.groupBy("batch_id", "batch_rows").agg(F.bool_and("passed").alias("passed"))
+    wanted = dict(loads.where("passed").select("batch_id", "batch_rows").collect())
     changed = {batch for batch, _ in wanted.items() ^ dict(_published_rows(silver).collect()).items()}
     if changed or not silver.exists():
         arriving = sorted(changed & wanted.keys())

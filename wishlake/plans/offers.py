@@ -52,19 +52,17 @@ def parse_offers(files: DataFrame, delimiter: str | None = None) -> DataFrame:
 def land_offers(lake: Lake, files: DataFrame, delimiter: str | None = None) -> None:
     """Land the good records of the files that have not been loaded yet, and quarantine all that is rejected.
 
-    The list of loaded files is written last, so a run that stops is simply run again.
+    Bronze is written last, so a file that is found there is completely loaded, and a run that stops is run again.
     """
     bronze, quarantine = lake.table(BRONZE, SELLER_OFFERS), lake.table(QUARANTINE, SELLER_OFFERS)
-    loaded = Table(lake.spark, f"{bronze.folder.uri}/_loaded_files")
     with Workspace(lake.spark, "offers") as work:
-        new = not_yet_in(loaded, files.select("file_id", "file_format", "seller", "uploaded_at", "content"), "file_id")
+        new = not_yet_in(bronze, files.select("file_id", "file_format", "seller", "uploaded_at", "content"), "file_id")
         parsed = work.stash(parse_offers(new, delimiter), "offers")
         good = parsed.where(F.isnull("reason")).drop("file_format", "raw", "reason")
         stamped = stamp(good, F.col("file_id"), F.col("uploaded_at"), identity=["record_no"]).drop("uploaded_at")
         rejected = parsed.where(F.isnotnull("reason")).select("file_id", "record_no", "seller", "reason", "raw")
-        bronze.append(not_yet_in(bronze, stamped, "file_id"))
         quarantine.append(not_yet_in(quarantine, rejected, "file_id"))
-        loaded.append(new.select("file_id"))
+        bronze.append(stamped)
 
 
 def current_offers(offers: DataFrame) -> DataFrame:

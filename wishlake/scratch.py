@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each open ``releasing_scratch`` block, the paths that have been made within it.
+_made_in_blocks: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without that setting."""
@@ -25,7 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/wishlake-{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/wishlake-{label}-{uuid.uuid4().hex}"
+    for made in _made_in_blocks:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the stashes that this process makes meanwhile. Frames over them cannot be read afterwards."""
+    _made_in_blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _made_in_blocks.pop():
+            _remove(spark, path)
 
 
 def stash(rows: DataFrame, label: str) -> DataFrame:
@@ -55,8 +74,7 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         if not self._dropped_before:
             self._spark.conf.set(_DROP_FINISHED_SHUFFLES, "false")
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        _remove(self._spark, self._folder)
 
     def stash(self, rows: DataFrame, label: str) -> DataFrame:
         return _write_and_read(rows, f"{self._folder}/{label}-{uuid.uuid4().hex[:8]}")
@@ -65,3 +83,9 @@ class Workspace:
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``scratch_path`` has named."""
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

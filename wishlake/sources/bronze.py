@@ -57,16 +57,17 @@ def unread_rows(source: Table, target: Table) -> Iterator[DataFrame]:
     """The rows in those files of ``source`` that no finished load into ``target`` has read. Old files are not opened.
 
     Leaving the block without error finishes the load. After a stop, or a rewrite of the source, some of the rows have
-    been loaded before, so a load must still tell them by batch id or with ``not_yet_in``.
+    been loaded before, so a load must still tell them by batch id or with ``not_yet_in``. A target that has been
+    restored or replaced may lack rows that it once had, and is offered all files again.
     """
     progress, part = VersionFiles(target.folder, "_read"), source.part()
     last = progress.latest() or Version()
-    read = set(last.folders)
+    read = set(last.folders) if last.lineage == target.current().lineage else set()
     folders = [folder for folder in part.folders if folder not in read]
     external_files = {mark: uri for mark, uri in part.external_files.items() if mark not in read}
     yield source.read_part(Part(part.version, folders, external_files))
     if folders or external_files:
-        progress.publish(last, folders=[*part.folders, *part.external_files])
+        progress.publish(last, folders=[*part.folders, *part.external_files], lineage=target.current().lineage)
 
 
 def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:

@@ -73,7 +73,8 @@ def land_files(
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Make one line of each CSV record. A line continues a record if an odd number of quotes precede it in its file.
 
-    Only the files that have a line with an odd number of quotes are shuffled for this.
+    Only the files that have a line with an odd number of quotes are shuffled for this. After a stray quote, lines are
+    joined that do not belong together; they end up whole in the quarantine.
     """
     counted = lines.withColumn("odd", (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2)
     broken = stash(counted.where("odd = 1").select("source_file").distinct(), "files")
