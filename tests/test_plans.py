@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import data_folder, plan_of, rows_of
 from wishlake.datasets import read_table
+from wishlake.lake import BRONZE, Lake
+from wishlake.operators import links
 from wishlake.operators.joins import salted_join
 from wishlake.plans.maintenance import latest_deliveries
 from wishlake.reports import cleaning, dashboard, operations, prices, saved_queries, sketches, stock, wishlists
+from wishlake.scratch import stash
 
 
 def final_plan(spark, report):
@@ -76,3 +79,43 @@ def test_listings_cross_one_shuffle_to_meet_their_list_price(spark):
 def test_whole_rows_cross_one_shuffle_to_be_deduplicated(spark):
     plan = final_plan(spark, lambda session, folder: latest_deliveries(read_table(session, folder, "bronze_listings")))
     assert plan.count("SortAggregate") == 2
+
+
+@pytest.fixture
+def skewed_lake(spark, tmp_path):
+    """Product 0 has most of the rows, in a session that takes a few kilobytes for large and broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    numbers = session.range(20_000)
+    rows = numbers.selectExpr("id AS wishlist_id", "id AS watch_id", "if(id % 9 = 1, id, 0) AS product_id")
+    tables = {
+        "listings": rows.selectExpr("*", "1.0D AS price", "string(NULL) AS availability", "localtimestamp() AS loaded"),
+        "price_watches": rows,
+        "wishlists": rows.selectExpr("wishlist_id", "'SP' AS state_code", "date(NULL) AS closed_at"),
+        "products": rows.selectExpr("watch_id AS product_id", "1 AS category_id", "true AS is_active"),
+        "categories": session.range(2).selectExpr("id AS category_id", "'name' AS category_name"),
+    }
+    lake = Lake(session, str(tmp_path))
+    for name, table in tables.items():
+        lake.table(BRONZE, name).overwrite(table.withColumnRenamed("loaded", "_airbyte_emitted_at"))
+    return lake
+
+
+def assert_splits_the_join_on(result, key):
+    result.collect()
+    assert re.search(rf"Join\(skew=true\) \[{key}#", plan_of(result))
+
+
+def test_adaptive_execution_splits_a_hot_product_in_the_saved_joins(skewed_lake):
+    for name, args in (("demand_by_state", {"active": True}), ("stale_watches", {"since": "2019-01-01"})):
+        assert_splits_the_join_on(saved_queries.run_saved(skewed_lake, name, args), "product_id")
+
+
+def test_adaptive_execution_splits_a_node_that_many_links_lead_to(skewed_lake, monkeypatch):
+    passes = []
+    monkeypatch.setattr(links, "stash", lambda rows, label: passes.append(rows) or stash(rows, label))
+    links.follow_links(skewed_lake.table(BRONZE, "price_watches").read(), "watch_id", "product_id")
+    assert_splits_the_join_on(passes[0], "next")
