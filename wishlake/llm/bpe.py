@@ -22,9 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wishlake.datasets import read_table
 from wishlake.llm.batches import map_chunks, per_task
-from wishlake.llm.rows import with_results
+from wishlake.llm.rows import read_corpus, with_results
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers split a text into words, which no token crosses.
@@ -282,5 +281,5 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = True) ->
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the text that comes back."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), Vocabulary.from_file(tokenizer_file)
+    docs, vocabulary = read_corpus(spark, data_dir), Vocabulary.from_file(tokenizer_file)
     return tokenize(docs, vocabulary, keep_ids=False).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

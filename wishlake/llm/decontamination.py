@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wishlake.datasets import read_table
 from wishlake.llm.batches import map_texts, per_task, true_runs, utf8
 from wishlake.llm.hashing import BARE_WORDS
-from wishlake.llm.rows import Derive, attach, free_name, keyed_texts, with_results
+from wishlake.llm.rows import Derive, attach, free_name, keyed_texts, read_corpus, with_results
 from wishlake.llm.spans import SPANS, total_length, unite, united
 from wishlake.scratch import Workspace, stash
 
@@ -155,7 +155,7 @@ def _with_hits(
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and which items those are."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(read_corpus(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",

@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wishlake.datasets import read_table
 from wishlake.llm.batches import chunks, map_texts, per_task, utf8
 from wishlake.llm.hashing import distinct
-from wishlake.llm.rows import fold, keep_where, with_results
+from wishlake.llm.rows import fold, keep_where, read_corpus, with_results
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -178,6 +177,6 @@ def _guess(model: LanguageModel) -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by prototypes learned without the third of the documents that is marked held out."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold(3) == 1)
+    docs = read_corpus(spark, data_dir).withColumn("held_out", fold(3) == 1)
     model = train_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wishlake.datasets import read_table
 from wishlake.llm.batches import map_texts
 from wishlake.llm.clusters import cluster_texts
 from wishlake.llm.hashing import MinHasher, shingle_set
-from wishlake.llm.rows import attach, doc_key, free_name, keyed_texts
+from wishlake.llm.rows import attach, doc_key, free_name, keyed_texts, read_corpus
 from wishlake.scratch import Workspace, stash
 
 HALF_KEY_ROWS = 4
@@ -109,7 +108,7 @@ def _table_keys(nodes: DataFrame, work: Workspace) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 0.85, and whether it is the one that stays."""
-    found = find_near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+    found = find_near_duplicates(read_corpus(spark, data_dir), threshold=0.85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 

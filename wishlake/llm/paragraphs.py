@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wishlake.datasets import read_table
 from wishlake.llm.batches import map_texts, run_starts, true_runs
 from wishlake.llm.clusters import cluster_texts
 from wishlake.llm.hashing import MinHasher, distinct, hash_all, minimizers, window_hashes, word_hashes
-from wishlake.llm.rows import NO_ID, attach, inline_arrays, keyed_texts
+from wishlake.llm.rows import NO_ID, attach, inline_arrays, keyed_texts, read_corpus
 from wishlake.llm.spans import or_no_spans, span, text_outside, total_length, unite
 from wishlake.scratch import Workspace, stash
 
@@ -142,7 +141,7 @@ def _excerpts(text: bytes, passage_words: int) -> tuple:
 
 def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that an earlier one holds, and how much was taken out."""
-    return remove_repeated_paragraphs(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_paragraphs(read_corpus(spark, data_dir)).select(
         "doc_id",
         total_length(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),

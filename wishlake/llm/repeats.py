@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wishlake.datasets import read_table
 from wishlake.llm import bwt
 from wishlake.llm.batches import map_texts, run_starts, true_runs, utf8, whole_groups
 from wishlake.llm.hashing import hash_all, minimizers, window_hashes
-from wishlake.llm.rows import attach, inline_arrays, keyed_texts
+from wishlake.llm.rows import attach, inline_arrays, keyed_texts, read_corpus
 from wishlake.llm.spans import bytes_outside, or_no_spans, span, text_outside, total_length, unite
 from wishlake.operators.joins import lookup_join
 from wishlake.operators.parallelism import shuffle_width
@@ -200,7 +199,7 @@ def _occurrences(intervals: np.ndarray, fringes: np.ndarray, copies: np.ndarray)
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur again, and a digest of the bytes that remain."""
     spans = F.col("repeated_spans")
-    return find_repeats(read_table(spark, data_dir, "documents")).select(
+    return find_repeats(read_corpus(spark, data_dir)).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wishlake.datasets import read_table
 from wishlake.llm.batches import chunks, map_texts, utf8
 from wishlake.llm.hashing import window_hashes, word_hashes
-from wishlake.llm.rows import attach, keyed_texts
+from wishlake.llm.rows import attach, keyed_texts, read_corpus
 from wishlake.operators.joins import lookup_join
 from wishlake.scratch import stash
 
@@ -103,7 +103,7 @@ def _among_greatest(scores: DataFrame, k: int) -> Column:
 
 def quality_resample(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
     """Each document's importance weight towards those labelled good, and whether a draw of half the corpus takes it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     drawn = importance_resample(docs, lookup_join(docs, good, "doc_id", "left_semi"), round(share * docs.count()))
     return drawn.select("doc_id", "log_weight", "sample_key", "selected")

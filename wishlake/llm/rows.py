@@ -1,14 +1,16 @@
-"""Telling documents apart, and adding results to their rows."""
+"""Reading documents, telling them apart, and adding results to their rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wishlake.datasets import read_table
 from wishlake.llm.batches import utf8
 from wishlake.operators.columns import require_columns
+from wishlake.operators.parallelism import use_all_cores
 
 # Stands for a null id, and sorts after the others.
 NO_ID = 2**63 - 1
@@ -16,6 +18,11 @@ NO_ID = 2**63 - 1
 Derive = Callable[[Column], Mapping[str, Column]]
 
 
+def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` of a data folder, dealt out first if a single file would keep them on one core."""
+    return use_all_cores(read_table(spark, data_dir, "documents"), min_rows_per_task=1_000)
+
+
 def doc_key() -> Column:
     """A row's identity, ordered by id. The text's hash tells apart rows whose id is null or used twice."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wishlake.datasets import read_table
 from wishlake.llm.batches import map_texts, per_task
 from wishlake.llm.hashing import bare_word_hashes, distinct, window_hashes
-from wishlake.llm.rows import fold, with_results
+from wishlake.llm.rows import fold, read_corpus, with_results
 from wishlake.models.logistic import fit_logistic
 from wishlake.operators.joins import lookup_join
 from wishlake.scratch import Workspace
@@ -140,6 +140,6 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of the fifth of the documents that is marked held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(fold(5) != 0))
     return score_toxicity(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
