@@ -15,15 +15,19 @@ from wishlake.llm.decontamination import drop_contaminated
 from wishlake.llm.language import keep_languages, train_languages
 from wishlake.llm.near_duplicates import drop_near_duplicates
 from wishlake.llm.repeats import remove_repeats
+from wishlake.llm.rows import read_corpus
 from wishlake.scratch import stash
 
+# A text below this cosine has too few trigrams of any known language to be placed, as a lone word or a foreign script.
+MIN_LANGUAGE_SCORE = 0.1
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like a language which the corpus labels, whatever their own ``lang`` says.
 
     Texts that are null, have no letter or resemble no such language go. If no row has a ``lang``, the last kind stays.
     """
-    return keep_languages(docs, train_languages(docs))
+    return keep_languages(docs, train_languages(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir), name)
     return docs
