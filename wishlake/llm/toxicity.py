@@ -65,6 +65,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     # Gains are whole bytes and bounded by the passage's size, so all labelled documents make only a few cells.
     gains = lookup_join(texts, known, "doc_id").select("toxic", _best_gain(toxic, ordinary).alias("gain"))
     cells = np.array(gains.groupBy("gain").agg(F.sum("toxic"), F.count("*")).orderBy("gain").collect()).reshape(-1, 3)
+    # One imagined ordinary text without gain keeps the score below 0.5 when there are no labels at all.
     gain, positives, totals = np.vstack([cells, [0, 0, 1]]).T
     return ToxicityModel(toxic, ordinary, *fit_logistic(np.sqrt(gain)[:, None], positives, totals).tolist())
 
