@@ -50,8 +50,8 @@ def test_any_text_is_encoded_as_the_library_does(encoder, library, text):
     assert encoder.encode([text])[0].tolist() == ids_by(library, text)
 
 
-def test_every_assigned_character_is_split_off_as_the_library_does(encoder, library):
-    characters = [one for one in map(chr, range(0xF0000)) if unicodedata.category(one) not in ("Cn", "Cs")]
+def test_every_character_is_split_off_as_the_library_does(encoder, library):
+    characters = [one for one in map(chr, range(0x110000)) if unicodedata.category(one) != "Cs"]
     # After a letter, a digit or white space, an apostrophe opens a contraction; after anything else it does not.
     texts = ["".join(f"1{one}'s" for one in characters[start::300]) for start in range(300)]
     assert [ids.tolist() for ids in encoder.encode(texts)] == [ids_by(library, text) for text in texts]

@@ -14,25 +14,25 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
-from wishlake.llm.batches import map_chunks, per_task
+from wishlake.llm.batches import map_chunks, per_task, true_runs
 from wishlake.llm.rows import read_corpus, with_results
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# How byte-level tokenizers split a text into words, which no token crosses.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task forgets the words or token pairs that it has seen when it has this many.
 CACHE_ENTRIES = 400_000
 _CHUNK_BYTES = 8 * 2**20
 _TRIE_BYTES = 2**12
 _WORD_END = -1
+_BASIC_PLANE, _CODE_POINTS = 0x10000, 0x110000
 
 
 class Vocabulary:
@@ -42,6 +42,7 @@ class Vocabulary:
         if any(bytes([value]) not in ids for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         self.added = dict(added)
+        self.word_pattern = word_pattern()
         self.spellings = [b""] * (max([*ids.values(), *added.values()]) + 1)
         for spelling, token in [*ids.items(), *((text.encode(), token) for text, token in added.items())]:
             self.spellings[token] = spelling
@@ -112,6 +113,34 @@ class Vocabulary:
         return False
 
 
+@cache
+def word_pattern() -> str:
+    """How byte-level tokenizers split a text into words, which no token crosses.
+
+    What is a letter or a digit differs between versions of Unicode. The classes are therefore spelled out from the
+    tables of the ``tokenizers`` library, which is asked for nothing else.
+    """
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, _CODE_POINTS)]))
+
+    def ranges(kind: str) -> tuple[str, str]:
+        members = np.zeros(_CODE_POINTS, bool)
+        found = normalizers.Replace(Regex(f"[^{kind}]+"), "").normalize_str(characters)
+        members[np.frombuffer(found.encode("utf-32-le"), "<u4")] = True
+        return _spell_ranges(members[:_BASIC_PLANE], 0), _spell_ranges(members[_BASIC_PLANE:], _BASIC_PLANE)
+
+    # Python looks the basic plane up in a bitmap but tries higher ranges one by one, so those stand behind a guard.
+    high = f"(?=[{chr(_BASIC_PLANE)}-{chr(_CODE_POINTS - 1)}])"
+    kinds = (r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]")
+    runs = "|".join(f" ?(?:[{basic}]++|{high}[{higher}])++" for basic, higher in map(ranges, kinds))
+    space = "".join(ranges(r"\s"))
+    return f"'s|'t|'re|'ve|'m|'ll|'d|{runs}|[{space}]+(?![^{space}])|[{space}]+"
+
+
+def _spell_ranges(members: np.ndarray, first: int) -> str:
+    runs = zip(*true_runs(members), strict=True)
+    return "".join(rf"\U{first + start:08x}-\U{first + end - 1:08x}" for start, end in runs)
+
+
 def _longest_suffix(spelling: bytes, tokens: Mapping[bytes, int]) -> int:
     return next((tokens[spelling[start:]] for start in range(len(spelling)) if spelling[start:] in tokens), -1)
 
@@ -129,12 +158,9 @@ class Encoder:
         self._vocabulary = vocabulary
         self._lengths = [len(spelling) for spelling in vocabulary.spellings]
         self._packed = [token.to_bytes(4, "little") for token in range(len(vocabulary.spellings))]
-        self._find_words = regex.compile(WORD_PATTERN).findall
-        # For ASCII text, the standard library finds the same words in half the time.
-        ascii_pattern = WORD_PATTERN.replace(r"\p{L}\p{N}", "A-Za-z0-9").replace(r"\p{L}", "[A-Za-z]")
-        self._find_ascii_words = re.compile(ascii_pattern.replace(r"\p{N}", "[0-9]"), re.ASCII).findall
+        self._find_words = re.compile(vocabulary.word_pattern).findall
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
+        self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self._forget()
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
@@ -157,9 +183,9 @@ class Encoder:
         self._follows: dict[int, bool] = {}
 
     def _words(self, text: str) -> list[str]:
-        words, find = [], self._find_ascii_words if text.isascii() else self._find_words
+        words = []
         for number, part in enumerate(self._split_added(text)):
-            words += [part] if number % 2 else find(part)
+            words += [part] if number % 2 else self._find_words(part)
         return words
 
     def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
@@ -230,7 +256,6 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text, as the ``tokenizers`` library gives them without special tokens being added.
 
     The string of an added token, such as an end-of-text mark, becomes that token. A null or empty text has no ids.
-    Letters that are newer than that library's Unicode tables count as letters here, and as punctuation there.
     """
     encoder = per_task(lambda: Encoder(vocabulary))
 
