@@ -1,5 +1,8 @@
 """Near-duplicate groups, and the hashing and components under them, against brute force."""
 
+import math
+from collections import Counter
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -9,7 +12,7 @@ from tests.llm.corpus import documents, edited, least_reachable, prose, shingles
 from tests.support import assert_matches_sql, data_folder, frame, rows_of
 from wishlake.llm import clusters, near_duplicates
 from wishlake.llm.components import connected_components
-from wishlake.llm.hashing import MinHasher
+from wishlake.llm.hashing import MinHasher, shingle_set
 from wishlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, half_keys_needed
 from wishlake.scratch import Workspace
 
@@ -40,14 +43,59 @@ def test_copies_chains_and_the_exact_threshold(spark, random):
     assert [firsts[number] for number in range(4)] == [0, 0, 2, 3]
 
 
-def test_a_large_group_around_the_threshold_loses_no_link_when_split_into_blocks(spark, random, monkeypatch):
+@pytest.mark.parametrize("max_visits", [math.inf, 0], ids=["into blocks", "by rare shingles"])
+def test_a_large_group_around_the_threshold_loses_no_link_when_split(spark, random, monkeypatch, max_visits):
     monkeypatch.setattr(clusters, "BLOCK_WEIGHT", 15_000)
+    monkeypatch.setattr(clusters, "MAX_VISITS", max_visits)
     original = prose(random, 200)
     variants = [edited(random, original, random.randrange(1, 9)) for _ in range(120)]
     firsts = assert_finds_the_groups(spark, variants + [edited(random, text, 2) for text in variants] + [original] * 50)
     assert 10 < len(set(firsts.values())) < 120
 
 
+def test_pages_of_one_template_are_not_all_compared_and_their_copies_are_found(spark, random, monkeypatch):
+    monkeypatch.setattr(clusters, "BLOCK_WEIGHT", 15_000)
+    seats, compare = [], clusters._links_in_tiles
+
+    def counted(tiles, *others):
+        seats.append(tiles.count())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(clusters, "_links_in_tiles", counted)
+    template = prose(random, 100)
+    pages = [f"{template} {prose(random, random.randrange(15, 40))}" for _ in range(400)]
+    texts = pages + [f"{page} again" for page in pages[:50]]
+    assert len(set(assert_finds_the_groups(spark, texts).values())) == len(pages)
+    assert sum(seats) < 2 * len(texts)
+
+
+def rare_buckets(spark, sets, threshold):
+    rows = [(node, np.array(sorted(members), np.uint64).tobytes()) for node, members in enumerate(sets)]
+    with Workspace(spark, "test") as work:
+        given = frame(spark, "node bigint, shingles binary", rows)
+        return rows_of(clusters.rare_shingle_buckets(given, threshold, work))
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)], ids=str)
+def test_all_sets_that_reach_the_threshold_share_a_rare_shingle(spark, random, threshold):
+    sets = [set(random.sample(range(12), random.randint(1, 10))) for _ in range(300)]
+    buckets = [set() for _ in sets]
+    for node, bucket in rare_buckets(spark, sets, threshold):
+        buckets[node].add(bucket)
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    assert links and all(buckets[a] & buckets[b] for a, b in links)
+
+
+def test_the_shingles_of_a_template_make_no_bucket(spark, random):
+    template = prose(random, 100)
+    pages = [f"{template} page{number} {prose(random, 14)}" for number in range(100)]
+    sets = [shingle_set(text.encode(), 5).tolist() for text in [*pages, f"{pages[0]} again"]]
+    members = rare_buckets(spark, sets, Fraction(4, 5))
+    assert {node for node, _ in members} == {0, 100}
+    assert set(Counter(bucket for _, bucket in members).values()) == {2}
+
+
 def test_keys_agree_as_often_as_the_theory_says():
     generator, hasher = np.random.default_rng(1), MinHasher(keys=20, rows=4)
     agreements = []

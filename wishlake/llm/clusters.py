@@ -4,6 +4,10 @@ No pairs are ever listed. Texts are compared in *tiles* of bounded size, inside
 links to connect what is linked in it. A first pass compares each text with a few hundred likely relatives, which
 connects a group of near copies of any size in linear work. A second pass takes every bucket that is still not within
 one component and compares all that is left to compare, so no link between colliding texts is lost.
+
+Pages that share a template collide without being alike, and for them the second pass would grow with the square of
+their number. So its cost is measured first. If it is high, the texts that are left get new buckets, their rarest
+shingles, which keeps every link and parts the texts that have only common shingles in common.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from wishlake.scratch import Workspace
 
 # A block holds about this weight, where a text weighs its shingles plus a constant: 500 texts or 8 MB at most.
 BLOCK_WEIGHT = 1_000_000
+# Finding the rarest shingles costs about as much as sending each set to this many tiles.
+MAX_VISITS = 16
 _TEXT_WEIGHT = 2_000
 _MATRIX_COLUMNS = 2_048
 _LINKS_PER_BATCH = 10_000
@@ -47,13 +53,8 @@ def cluster_texts(
     )
     nodes = work.stash(equal.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    members = buckets_of(nodes.select("node", "keys"))
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    shared = work.stash(sizes.where("size > 1").drop("size"), "buckets")
-    colliding = work.stash(members.join(shared, "bucket"), "colliding")
-
-    homes = colliding.groupBy("node").agg(F.min("least").alias("home"))
-    wanted = homes.join(nodes, "node").select("node", "home", "place.*").join(texts, "doc")
+    colliding = _colliding(buckets_of(nodes.select("node", "keys")), work)
+    wanted = _homes(colliding).join(nodes, "node").select("node", "home", "place.*").join(texts, "doc")
     stretch = F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start"))
     shingles = map_texts(stretch, lambda text: shingle_set(text, shingle_words).tobytes(), "binary")
     weighed = wanted.select("node", "home", shingles.alias("shingles")).withColumn(
@@ -67,8 +68,45 @@ def cluster_texts(
     return units.join(firsts, "digest").select("place", "first")
 
 
-def _confirmed_components(colliding: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """``(node, root)`` by the links among nodes that share a bucket. A node's home is the least it collides with."""
+def _colliding(members: DataFrame, work: Workspace) -> DataFrame:
+    """``(bucket, node, least)`` for the buckets that hold several nodes, with the least of those."""
+    sizes = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    shared = work.stash(sizes.where("size > 1").drop("size"), "buckets")
+    return work.stash(members.join(shared, "bucket"), "colliding")
+
+
+def _homes(colliding: DataFrame) -> DataFrame:
+    """Each node's ``home``, the least node that it collides with."""
+    return colliding.groupBy("node").agg(F.min("least").alias("home"))
+
+
+def _confirmed_components(
+    colliding: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace, may_split: bool = True
+) -> DataFrame:
+    """``(node, root)`` by confirmed links, among which are all those between nodes that share a bucket."""
+    roots, standing = _first_pass(sets, threshold, work)
+    members = colliding.join(standing, "node")
+    spans_several = (F.min("root") != F.max("root")) & (F.min("tile") != F.max("tile"))
+    open_buckets = work.stash(members.groupBy("bucket").agg(spans_several.alias("open")).where("open"), "open")
+    if open_buckets.isEmpty():
+        return roots
+
+    in_open = colliding.join(open_buckets, "bucket", "left_semi").join(standing, "node")
+    meetings = work.stash(in_open.select("bucket", "node", "weight", "family"), "meetings")
+    unsettled = meetings.drop("bucket").distinct()
+    blocks = work.stash(unsettled.groupBy("family").agg(_block_count().alias("blocks")), "blocks")
+    if may_split and _mean_visits(meetings, blocks) > MAX_VISITS:
+        left = work.stash(sets.drop("home").join(unsettled, "node", "left_semi"), "sets")
+        finer = _colliding(rare_shingle_buckets(left, threshold, work), work)
+        rehomed = work.stash(left.join(_homes(finer), "node"), "sets")
+        links = _confirmed_components(finer, rehomed, threshold, work, may_split=False)
+    else:
+        links = _links_in_tiles(_remaining_tiles(meetings, blocks, work), sets, threshold)
+    return connected_components(roots.union(links), work)
+
+
+def _first_pass(sets: DataFrame, threshold: Fraction, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Compare each node with its home and one block of that home's nodes: the roots, and where each node stands."""
     blocks = work.stash(sets.groupBy("home").agg(_block_count().alias("blocks")), "blocks")
     dealt = sets.join(blocks, "home").select("node", "home", "weight", F.xxhash64("home", _block()).alias("tile"))
     hosts = blocks.select("home", _every_block().alias("block")).select(
@@ -81,28 +119,53 @@ def _confirmed_components(colliding: DataFrame, sets: DataFrame, threshold: Frac
     loose = root != F.coalesce("home_root", "home")
     family = F.struct(F.when(loose, F.col("home")).otherwise(root).alias("head"), loose.alias("loose"))
     placed = dealt.join(roots, "node", "left").join(roots.toDF("home", "home_root"), "home", "left")
-    standing = work.stash(placed.select("node", "weight", "tile", root.alias("root"), family.alias("family")), "state")
+    standing = placed.select("node", "weight", "tile", root.alias("root"), family.alias("family"))
+    return roots, work.stash(standing, "state")
 
-    unsettled = work.stash(_unsettled_nodes(colliding.join(standing, "node"), work), "unsettled")
-    if unsettled.isEmpty():
-        return roots
-    return connected_components(roots.union(_links_in_tiles(_remaining_tiles(unsettled, work), sets, threshold)), work)
 
+def _mean_visits(meetings: DataFrame, blocks: DataFrame) -> float:
+    """With how many blocks a bucket makes each of its nodes share a tile, on average by weight."""
+    met = meetings.groupBy("bucket", "family").agg(F.sum("weight").alias("weight")).join(blocks, "family")
+    spared = F.when(F.col("family.loose"), 0).otherwise(F.col("weight") * F.col("blocks"))
+    sent = F.sum("weight") * F.sum("blocks") - F.sum(spared)
+    buckets = met.groupBy("bucket").agg(sent.alias("sent"), F.sum("weight").alias("held"))
+    return buckets.agg(F.sum("sent") / F.sum("held")).first()[0]
 
-def _unsettled_nodes(members: DataFrame, work: Workspace) -> DataFrame:
-    """The nodes of buckets that span several components and tiles, with the families that each meets there."""
-    spans_several = (F.min("root") != F.max("root")) & (F.min("tile") != F.max("tile"))
-    buckets = members.groupBy("bucket").agg(spans_several.alias("open"), F.collect_set("family").alias("families"))
-    meetings = members.join(work.stash(buckets.where("open"), "open"), "bucket")
-    partners = F.array_distinct(F.flatten(F.collect_list("families")))
-    return meetings.groupBy("node", "weight", "family").agg(partners.alias("partners"))
 
+def rare_shingle_buckets(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+    """``(node, bucket)`` such that any two of ``sets`` that reach ``threshold`` share a bucket (Xiao et al., 2008).
 
-def _remaining_tiles(unsettled: DataFrame, work: Workspace) -> DataFrame:
+    Order each set from its rarest shingle on. All that two sets share lies in the *rest* of each from their first
+    common shingle. At a threshold t that rest is at least t of the larger set and 2t / (1 + t) of the smaller, so only
+    shingles that come this early are buckets.
+    """
+    part, whole = threshold.as_integer_ratio()
+    hashes = map_texts("shingles", lambda data: np.frombuffer(data, np.int64), "array<long>")
+    held = sets.select("node", F.explode(hashes).alias("bucket"))
+    shared = work.stash(held.groupBy("bucket").count().where("count > 1"), "frequencies")
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
+    ordered = held.join(shared, "bucket").groupBy("node").agg(commonest_first.alias("ordered"))
+    sizes = sets.select("node", (F.length("shingles") / 8).cast("long").alias("size"))
+
+    rest, size = F.col("commoner").cast("long") + 1, F.col("size")
+    early = (
+        ordered.join(sizes, "node")
+        .select("node", "size", F.posexplode("ordered").alias("commoner", "bucket"))
+        .where(rest * whole >= size * part)
+        .select("node", "bucket", (rest * (whole + part) >= size * 2 * part).alias("of_smaller"))
+    )
+    members = work.stash(early, "rare")
+    possible = work.stash(members.where("of_smaller").select("bucket").distinct(), "possible")
+    return members.join(possible, "bucket", "left_semi").select("node", "bucket")
+
+
+def _remaining_tiles(meetings: DataFrame, blocks: DataFrame, work: Workspace) -> DataFrame:
     """``(node, tile)`` such that each node shares a tile with every block of each family that it meets."""
-    blocks = work.stash(unsettled.groupBy("family").agg(_block_count().alias("blocks")), "blocks")
+    buckets = work.stash(meetings.groupBy("bucket").agg(F.collect_set("family").alias("families")), "families")
+    partners = F.array_distinct(F.flatten(F.collect_list("families"))).alias("partners")
+    visitors = work.stash(meetings.join(buckets, "bucket").groupBy("node", "family").agg(partners), "visitors")
     visits = (
-        unsettled.join(blocks, "family")
+        visitors.join(blocks, "family")
         .select("node", "family", F.xxhash64("family", _block()).alias("own"), F.explode("partners").alias("partner"))
         .where("partner != family OR family.loose")
         .join(blocks.withColumnRenamed("family", "partner"), "partner")
