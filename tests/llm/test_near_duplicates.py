@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -39,7 +39,8 @@ def test_copies_chains_and_the_exact_threshold(spark, random):
     at, below = prose(random, 104).split(), prose(random, 104).split()
     edges = [" ".join(part) for part in (at, at[:84], below, below[:83])]
     odd = [None, None, "", " \n", "Two words", "two\t\x0bWORDS", "two words more", "É", "é"]
-    firsts = assert_finds_the_groups(spark, [*edges, *odd, *chain])
+    stammers = ["no no no", "no no no no", "a very good", "a very very good"]
+    firsts = assert_finds_the_groups(spark, [*edges, *odd, *stammers, *chain])
     assert [firsts[number] for number in range(4)] == [0, 0, 2, 3]
 
 
@@ -96,6 +97,13 @@ def test_the_shingles_of_a_template_make_no_bucket(spark, random):
     assert set(Counter(bucket for _, bucket in members).values()) == {2}
 
 
+@pytest.mark.parametrize("width", [1, 3, 5, 8, 13])
+def test_shingles_have_equal_hashes_only_if_they_are_equal(width):
+    texts = [b" ".join(words) for length in range(1, width + 1) for words in product([b"a", b"b"], repeat=length)]
+    assert len({shingle_set(text, width).item() for text in texts}) == len(texts)
+    assert shingle_set(b" ", width).size == 0
+
+
 def test_keys_agree_as_often_as_the_theory_says():
     generator, hasher = np.random.default_rng(1), MinHasher(keys=20, rows=4)
     agreements = []

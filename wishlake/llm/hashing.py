@@ -40,7 +40,10 @@ def bare_word_hashes(text: bytes) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
-    """A hash of every ``width`` consecutive items, given one of every ``covered``. Each step doubles the reach."""
+    """A hash of every ``width`` consecutive items, given one of every ``covered``. Each step doubles the reach.
+
+    The halves of the last step may overlap, so hashes tell windows apart only if those have the same width.
+    """
     while covered < width:
         step = min(covered, width - covered)
         hashes = mix(hashes[:-step]) + hashes[step:]
@@ -57,7 +60,9 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The sorted hashes of a text's distinct ``width``-word shingles. Fewer words, but some, make one shingle."""
     words = word_hashes(text)
-    return distinct(window_hashes(words, min(width, len(words))))
+    if 0 < len(words) < width:
+        return hash_all([words.tobytes()])
+    return distinct(window_hashes(words, width))
 
 
 def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
