@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose
 from tests.support import assert_matches_sql, data_folder, frame, plan_of, rows_of
 from wishlake.llm import decontamination
-from wishlake.llm.decontamination import Matcher, drop_contaminated, find_contamination
+from wishlake.llm.decontamination import Matcher, drop_contaminated, find_contamination, may_hold_window
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 TEXTS = st.text("aAb1éÉ🎲 ,_\n", max_size=40)
@@ -63,6 +63,27 @@ def test_items_too_large_for_one_automaton_give_the_same_result(spark, random):
     assert rows_of(find_contamination(docs, items, automaton_bytes=600)) == rows_of(find_contamination(docs, items))
 
 
+@pytest.mark.parametrize("screen_bytes", [8, 2**20], ids=["overfilled", "roomy"])
+def test_the_screen_loses_no_hit_of_odd_items_in_odd_rows(spark, random, monkeypatch, screen_bytes):
+    monkeypatch.setattr(decontamination, "SCREEN_BYTES", screen_bytes)
+    passages = [prose(random, count, "bb") for count in range(15)]
+    items = frame(spark, "item_id int, text string", [*enumerate(passages), (None, "sem id"), (20, None)])
+    rows = [(number // 2, f"{prose(random, 30)}, {passage}!") for number, passage in enumerate(passages)]
+    rows += [(None, "SEM_id 🎲\x00é\u00a0[Z]@`"), (None, None), (30, ""), (31, passages[3]), (31, passages[3])]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    split, whole = find_contamination(docs, items, automaton_bytes=700), find_contamination(docs, items)
+    assert (split.dtypes, rows_of(split)) == (whole.dtypes, rows_of(whole))
+
+
+def test_the_screen_keeps_clean_texts_from_the_automata(spark, random):
+    items = [prose(random, 30).encode() for _ in range(50)]
+    passages = frame(spark, "passage binary", [(item,) for item in items])
+    leaks = [f"{prose(random, 40)} {' '.join(item.decode().split()[7:17])}" for item in items]
+    docs = documents(spark, leaks + [prose(random, 200) for _ in range(300)])
+    suspects = docs.where(may_hold_window(passages, 10, 4 * sum(map(len, items))))
+    assert rows_of(suspects.select("doc_id")) == [(number,) for number in range(len(leaks))]
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_the_contamination_of_the_given_documents(spark, size):
     report = decontamination.benchmark_contamination(spark, data_folder(size))

@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 from wishlake.datasets import read_table
 from wishlake.llm.batches import map_texts, per_task, true_runs, utf8
-from wishlake.llm.hashing import BARE_WORDS
-from wishlake.llm.rows import Derive, attach, free_name, keyed_texts, read_corpus, with_results
-from wishlake.llm.spans import SPANS, total_length, unite, united
+from wishlake.llm.hashing import BARE_WORDS, bare_word_hashes, mix, window_hashes
+from wishlake.llm.rows import Derive, attach, free_name, keep_where, keyed_texts, read_corpus, with_results
+from wishlake.llm.spans import SPANS, or_no_spans, total_length, unite, united
 from wishlake.scratch import Workspace, stash
 
 # An automaton takes about 400 bytes for each byte of item text, in every Python worker.
 AUTOMATON_ITEM_BYTES = 2**20
+# The largest screen. A benchmark that overfills it lets more clean texts through to the automata, and loses no hit.
+SCREEN_BYTES = 2**25
+_SCREEN_PROBES = 4
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _HITS = f"n_words long, word_spans {SPANS}, spans {SPANS}, item_ids array<string>"
 
 
@@ -85,7 +89,8 @@ def find_contamination(
     ``item_ids`` (as sorted strings) and ``contaminated``.
 
     Items of up to ``automaton_bytes`` in all are broadcast for one automaton, and the corpus is read once and never
-    shuffled. More are dealt into automata of about that size, with one scan for each and the same result.
+    shuffled. More are dealt into automata of about that size, with the same result. Then one pass over the corpus
+    sets aside the texts that can hold a window of any item, and each automaton scans only those.
 
     A null or wordless text or item has no words and no hits. Repeated items count once. An item without an id marks
     words but is not listed.
@@ -135,22 +140,64 @@ def _with_hits(
         return with_results(docs, scan(passages), derive)
 
     with Workspace(docs.sparkSession, "decontamination") as work:
+        passages = work.stash(passages, "passages")
+        screen = may_hold_window(passages, window_words, min(4 * size, SCREEN_BYTES))
+        suspects = work.stash(keep_where(keyed_texts(docs), screen, lambda possible: possible), "suspects")
         scans = []
         for number in range(automata):
             hits = scan(passages.where(F.pmod(F.xxhash64("item_id", "passage"), automata) == number))
-            scans.append(work.stash(keyed_texts(docs).select("doc", hits.alias("hits")), "hits"))
+            scans.append(work.stash(suspects.select("doc", hits.alias("hits")).where("size(hits.spans) > 0"), "hits"))
         gathered = {name: F.flatten(F.collect_set(f"hits.{name}")) for name in ("word_spans", "spans", "item_ids")}
         findings = (
             reduce(DataFrame.union, scans)
             .groupBy("doc")
             .agg(
-                F.max("hits.n_words").alias("n_words"),
                 unite(gathered["word_spans"]).alias("word_spans"),
                 unite(gathered["spans"]).alias("spans"),
                 F.sort_array(F.array_distinct(gathered["item_ids"])).alias("item_ids"),
             )
         )
-        return attach(docs, stash(findings, "decontamination"), derive)
+        return attach(docs, stash(findings, "decontamination"), lambda found: derive(_or_no_hits(found)))
+
+
+def _or_no_hits(found: Column) -> Column:
+    return F.struct(
+        F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("n_words"),
+        or_no_spans(found["word_spans"]).alias("word_spans"),
+        or_no_spans(found["spans"]).alias("spans"),
+        F.coalesce(found["item_ids"], F.array().cast("array<string>")).alias("item_ids"),
+    )
+
+
+def may_hold_window(passages: DataFrame, window_words: int, screen_bytes: int) -> Column:
+    """True for every ``text`` that holds a window of a ``passage``, and for few others: a Bloom filter's answer."""
+    cells = np.zeros(math.ceil(screen_bytes / 8), np.int64)
+    n_bits = np.uint64(64 * len(cells))
+
+    def bits_of(hashes: np.ndarray, probe: int) -> np.ndarray:
+        return ((mix(hashes + np.uint64(probe)) >> 32) * n_bits >> 32).view(np.int64)
+
+    def describe(passage: bytes) -> tuple[int, np.ndarray]:
+        words = bare_word_hashes(passage)
+        width = min(window_words, len(words))
+        hashes = window_hashes(words, width)
+        return width, np.concatenate([bits_of(hashes, probe) for probe in range(_SCREEN_PROBES)])
+
+    described = passages.select(map_texts("passage", describe, "width int, bits array<long>").alias("d")).select("d.*")
+    widths = {window_words, *described.where("width > 0").agg(F.collect_set("width")).first()[0]}
+    bits = described.select(F.explode("bits").alias("bit"))
+    filled = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+
+    def possible(text: bytes) -> bool:
+        words = bare_word_hashes(text)
+        hashes = np.concatenate([window_hashes(words, width) for width in widths])
+        for probe in range(_SCREEN_PROBES):
+            probed = bits_of(hashes, probe)
+            hashes = hashes[(cells[probed >> 6] >> (probed & 63) & 1).astype(bool)]
+        return len(hashes) > 0
+
+    return map_texts("text", possible, "boolean")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
