@@ -62,6 +62,38 @@ def test_csv_columns_are_matched_by_each_files_own_header(spark, tmp_path, monke
     assert rows_of(records.drop("source_file")) == in_order(good + [(None, None, None, line) for line in corrupt])
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(index).totalShuffleWrite() for index in range(executors.size()))
+
+
+def test_a_few_quoted_line_breaks_do_not_shuffle_a_whole_csv_file(spark, tmp_path):
+    rows = [(number, f"title {number}" if number % 4_999 else f'"{number}"\n\nmore') for number in range(30_000)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "title"), *rows])
+    before = shuffled_bytes(spark)
+    records = read_files(spark, str(tmp_path), "csv", StructType.fromDDL("id int, title string"))
+    assert rows_of(records.select("id", "title")) == rows
+    assert shuffled_bytes(spark) - before < (tmp_path / "a.csv").stat().st_size / 20
+
+
+def test_csv_records_span_blocks_that_share_tasks_with_other_files(spark, tmp_path):
+    rows = [(n, "a line\n" * (n * 7 % 40) + 'the "end"', "x\ny" if n % 3 else "z") for n in range(24)]
+    for number in range(6):
+        with (tmp_path / f"{number}.csv").open("w", newline="") as file:
+            file.write("\n" * 50 * number)
+            csv.writer(file).writerows([("id", "title", "note"), *rows[number::6]])
+            file.write('"open')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    records = read_files(session, str(tmp_path), "csv", StructType.fromDDL("id int, title string, note string"))
+    expected = [(*row, None) for row in rows] + [(None, None, None, '"open')] * 6
+    assert rows_of(records.drop("source_file")) == in_order(expected)
+
+
 def test_a_delimiter_can_be_given(spark, tmp_path):
     (tmp_path / "a.csv").write_text("b|a\nx,y|1\n")
     records = read_files(spark, str(tmp_path), "csv", StructType.fromDDL("a int, b string"), delimiter="|")

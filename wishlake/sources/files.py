@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +18,6 @@ from wishlake.functions.records import loose_name
 from wishlake.lake import BRONZE, QUARANTINE, Lake
 from wishlake.operators.columns import quoted, with_column_once
 from wishlake.operators.joins import lookup_join
-from wishlake.operators.ordered import OrderedGroups, sum_before
 from wishlake.scratch import stash
 from wishlake.sources.bronze import land_batch
 from wishlake.sources.uploads import record_or_line
@@ -45,9 +46,9 @@ def read_files(
         lines = spark.read.text(path).select(source_file, F.col("value").alias("line"))
         return _parse_json_lines(lines.where(~is_blank("line")), schema)
     # Lines keep their carriage returns, which may belong to a quoted field.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    lines = spark.read.text(path, lineSep="\n").select(source_file, place, F.col("value").alias("line"))
-    return _parse_csv_records(_join_quoted_breaks(stash(lines, "lines")), schema, delimiter)
+    place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row"))
+    lines = spark.read.text(path, lineSep="\n").select(source_file, place.alias("place"), F.col("value").alias("line"))
+    return _parse_csv_records(_join_quoted_breaks(_count_odd_lines(lines)), schema, delimiter)
 
 
 def land_files(
@@ -70,31 +71,58 @@ def land_files(
     return land_batch(records.where(F.isnull("corrupt_line")).drop("corrupt_line"), bronze, batch_id, emitted_at)
 
 
+def _count_odd_lines(scan: DataFrame) -> DataFrame:
+    """Add ``odd``, 1 for a line with an odd number of quotes, and ``odd_before``, how many such precede it in its file.
+
+    A task reads a block of a file in order and counts as it goes. Only one total for each block is shuffled.
+    """
+
+    # A nested function travels to executors by value, so they need not have this package installed.
+    @F.arrow_udf("long")
+    def sum_before_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(total + values.cumsum() - values)
+            total += values.sum()
+
+    odd = (F.length("line") - F.length(F.replace("line", F.lit('"')))).cast("long") % 2
+    counted = scan.withColumn("odd", odd).withColumn("in_task", sum_before_in_task.asNondeterministic()("odd"))
+    lines = stash(counted, "lines").withColumn("block", F.struct("source_file", "place.start"))
+    blocks = lines.groupBy("block").agg(F.sum("odd").alias("odd"), F.min("in_task").alias("at_start"))
+    in_file = F.sum("odd").over(Window.partitionBy("block.source_file").orderBy("block.start")) - F.col("odd")
+    shifts = stash(blocks.select("block", (in_file - F.col("at_start")).alias("shift")), "blocks")
+    odd_before = (F.col("in_task") + F.col("shift")).alias("odd_before")
+    return lookup_join(lines, shifts, "block").select(*scan.columns, "odd", odd_before)
+
+
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Make one line of each CSV record. A line continues a record if an odd number of quotes precede it in its file.
 
-    Only the files that have a line with an odd number of quotes are shuffled for this. After a stray quote, lines are
-    joined that do not belong together; they end up whole in the quarantine.
+    Only the lines of records that have several are shuffled for this. After a stray quote, lines are joined that do
+    not belong together; they end up whole in the quarantine.
     """
-    counted = lines.withColumn("odd", (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2)
-    broken = stash(counted.where("odd = 1").select("source_file").distinct(), "files")
-    opens = 1 - F.col("quotes") % 2
-    numbered = (
-        OrderedGroups.of(lookup_join(counted, broken, "source_file", "left_semi"), ["source_file"], ["place"])
-        .with_running(quotes=sum_before(F.col("odd")))
-        .with_running(earlier=sum_before(opens))
-        .rows()
-    )
-    joined = numbered.groupBy("source_file", (F.col("earlier") + opens).alias("record_no")).agg(
+    is_whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
+    # Odd lines come in pairs: one opens a record and the next closes it.
+    pieces = lines.where(~is_whole).withColumn("pair", F.expr("odd_before div 2"))
+    joined = pieces.groupBy("source_file", "pair").agg(
         F.min("place").alias("place"),
         F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"),
     )
-    records = lookup_join(lines, broken, "source_file", "left_anti").unionByName(joined.drop("record_no"))
+    whole = lines.where(is_whole).drop("odd", "odd_before")
+    records = whole.unionByName(stash(joined.drop("pair"), "joined"))
     return records.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where(~F.col("line").rlike(r"^ *\z"))
 
 
+def _first_records(records: DataFrame) -> DataFrame:
+    """The first record of each file. It is found by its number, as the least of whole records would sort them all."""
+    of_blocks = records.groupBy("source_file", "place.start").agg(F.min("place.row").alias("row"))
+    of_files = of_blocks.groupBy("source_file").agg(F.min_by("row", "start").alias("row")).select("row")
+    return lookup_join(records.select("*", "place.row"), stash(of_files, "firsts"), "row", "left_semi").drop("row")
+
+
 def _parse_csv_records(records: DataFrame, schema: T.StructType, delimiter: str | None) -> DataFrame:
-    firsts = records.groupBy("source_file").agg(F.min(F.struct("place", "line")).alias("header"))
+    firsts = _first_records(records).select("source_file", F.struct("place", "line").alias("header"))
     names = F.transform(split_fields("header.line", F.col("delimiter")), lambda name: loose_name(unquote(name)))
     from_end = F.array(*(F.array_position(F.reverse("names"), loose_name(F.lit(name))) for name in schema.names))
     headers = (
