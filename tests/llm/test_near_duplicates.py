@@ -70,6 +70,22 @@ def test_pages_of_one_template_are_not_all_compared_and_their_copies_are_found(s
     assert sum(seats) < 2 * len(texts)
 
 
+def test_a_group_of_near_copies_is_not_listed_text_by_text_where_it_meets_strangers(spark, random, monkeypatch):
+    monkeypatch.setattr(clusters, "BLOCK_WEIGHT", 200_000)
+    fullest, estimate = [], clusters._mean_visits
+
+    def counted(meetings, blocks):
+        fullest.append(max(count for _, count in rows_of(meetings.groupBy("bucket").count())))
+        return estimate(meetings, blocks)
+
+    monkeypatch.setattr(clusters, "_mean_visits", counted)
+    original = prose(random, 200)
+    copies = [f"{original} copy{number}" for number in range(300)]
+    strangers = [f"{original} {prose(random, 80)}" for _ in range(5)]
+    assert len(set(assert_finds_the_groups(spark, copies + strangers).values())) == 1 + len(strangers)
+    assert max(fullest) < len(copies) / 10
+
+
 def rare_buckets(spark, sets, threshold):
     rows = [(node, np.array(sorted(members), np.uint64).tobytes()) for node, members in enumerate(sets)]
     with Workspace(spark, "test") as work:

@@ -5,6 +5,9 @@ links to connect what is linked in it. A first pass compares each text with a fe
 connects a group of near copies of any size in linear work. A second pass takes every bucket that is still not within
 one component and compares all that is left to compare, so no link between colliding texts is lost.
 
+Near copies meet in hundreds of buckets each, so the second pass is planned for *parties* and not for texts: the texts
+of one family that shared a tile in the first pass stand in a bucket as one row, and are compared together.
+
 Pages that share a template collide without being alike, and for them the second pass would grow with the square of
 their number. So its cost is measured first. If it is high, the texts that are left get new buckets, their rarest
 shingles, which keeps every link and parts the texts that have only common shingles in common.
@@ -32,6 +35,7 @@ MAX_VISITS = 16
 _TEXT_WEIGHT = 2_000
 _MATRIX_COLUMNS = 2_048
 _LINKS_PER_BATCH = 10_000
+_PARTY = ["tile", "family"]
 
 
 def cluster_texts(
@@ -85,23 +89,20 @@ def _confirmed_components(
 ) -> DataFrame:
     """``(node, root)`` by confirmed links, among which are all those between nodes that share a bucket."""
     roots, standing = _first_pass(sets, threshold, work)
-    members = colliding.join(standing, "node")
-    spans_several = (F.min("root") != F.max("root")) & (F.min("tile") != F.max("tile"))
-    open_buckets = work.stash(members.groupBy("bucket").agg(spans_several.alias("open")).where("open"), "open")
-    if open_buckets.isEmpty():
+    meetings = _meetings(colliding, standing, work)
+    if meetings.isEmpty():
         return roots
 
-    in_open = colliding.join(open_buckets, "bucket", "left_semi").join(standing, "node")
-    meetings = work.stash(in_open.select("bucket", "node", "weight", "family"), "meetings")
-    unsettled = meetings.drop("bucket").distinct()
-    blocks = work.stash(unsettled.groupBy("family").agg(_block_count().alias("blocks")), "blocks")
+    unsettled = work.stash(standing.join(meetings.select(*_PARTY).distinct(), _PARTY, "left_semi"), "unsettled")
+    families = unsettled.groupBy("family").agg(_block_count().alias("blocks"), F.sum("weight").alias("load"))
+    blocks = work.stash(families, "blocks")
     if may_split and _mean_visits(meetings, blocks) > MAX_VISITS:
         left = work.stash(sets.drop("home").join(unsettled, "node", "left_semi"), "sets")
         finer = _colliding(rare_shingle_buckets(left, threshold, work), work)
         rehomed = work.stash(left.join(_homes(finer), "node"), "sets")
         links = _confirmed_components(finer, rehomed, threshold, work, may_split=False)
     else:
-        links = _links_in_tiles(_remaining_tiles(meetings, blocks, work), sets, threshold)
+        links = _links_in_tiles(_remaining_tiles(meetings, unsettled, blocks, work), sets, threshold)
     return connected_components(roots.union(links), work)
 
 
@@ -123,6 +124,15 @@ def _first_pass(sets: DataFrame, threshold: Fraction, work: Workspace) -> tuple[
     return roots, work.stash(standing, "state")
 
 
+def _meetings(colliding: DataFrame, standing: DataFrame, work: Workspace) -> DataFrame:
+    """The parties of each bucket in which something is left to compare, with the ``weight`` that they have in it."""
+    sums = F.sum("weight").alias("weight"), F.min("root").alias("least_root"), F.max("root").alias("greatest_root")
+    present = work.stash(colliding.join(standing, "node").groupBy("bucket", *_PARTY).agg(*sums), "parties")
+    spans_several = (F.min("least_root") != F.max("greatest_root")) & (F.min("tile") != F.max("tile"))
+    open_buckets = work.stash(present.groupBy("bucket").agg(spans_several.alias("open")).where("open"), "open")
+    return work.stash(present.join(open_buckets, "bucket", "left_semi").select("bucket", *_PARTY, "weight"), "meetings")
+
+
 def _mean_visits(meetings: DataFrame, blocks: DataFrame) -> float:
     """With how many blocks a bucket makes each of its nodes share a tile, on average by weight."""
     met = meetings.groupBy("bucket", "family").agg(F.sum("weight").alias("weight")).join(blocks, "family")
@@ -159,28 +169,50 @@ def rare_shingle_buckets(sets: DataFrame, threshold: Fraction, work: Workspace)
     return members.join(possible, "bucket", "left_semi").select("node", "bucket")
 
 
-def _remaining_tiles(meetings: DataFrame, blocks: DataFrame, work: Workspace) -> DataFrame:
-    """``(node, tile)`` such that each node shares a tile with every block of each family that it meets."""
-    buckets = work.stash(meetings.groupBy("bucket").agg(F.collect_set("family").alias("families")), "families")
-    partners = F.array_distinct(F.flatten(F.collect_list("families"))).alias("partners")
-    visitors = work.stash(meetings.join(buckets, "bucket").groupBy("node", "family").agg(partners), "visitors")
+def _remaining_tiles(meetings: DataFrame, unsettled: DataFrame, blocks: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, tile)`` such that each block of a family meets each block of its guests, and if it is loose, its own.
+
+    Guests share blocks whatever their families, so a large family is not sent out again for each small one it meets.
+    """
+    members = unsettled.select("node", "weight", "family", F.lit(False).alias("is_guest"))
+    guests = _guests(meetings, unsettled, blocks, work).withColumn("is_guest", F.lit(True))
+    seats = work.stash(members.unionByName(guests), "seats")
+    is_guest, weight = F.col("is_guest"), F.col("weight")
+    counts = seats.groupBy("family").agg(
+        _block_count(F.when(~is_guest, weight)).alias("blocks"),
+        _block_count(F.when(is_guest, weight)).alias("guest_blocks"),
+    )
+
+    # The blocks of guests are numbered after the family's own.
+    own = F.when(is_guest, F.col("blocks") + _block("guest_blocks")).otherwise(_block())
+    first = F.when(is_guest | F.col("family.loose"), 0).otherwise(F.col("blocks"))
+    last = F.col("blocks") + F.when(is_guest, 0).otherwise(F.col("guest_blocks")) - 1
     visits = (
-        visitors.join(blocks, "family")
-        .select("node", "family", F.xxhash64("family", _block()).alias("own"), F.explode("partners").alias("partner"))
-        .where("partner != family OR family.loose")
-        .join(blocks.withColumnRenamed("family", "partner"), "partner")
-        .select("node", "own", "partner", _every_block().alias("block"))
+        seats.join(work.stash(counts, "blocks"), "family")
+        .where(first <= last)
+        .select("node", "family", own.alias("own"), F.explode(F.sequence(first, last)).alias("met"))
     )
-    visited = F.xxhash64("partner", "block")
-    return visits.select("node", F.xxhash64(F.least("own", visited), F.greatest("own", visited)).alias("tile"))
+    return visits.select("node", F.xxhash64("family", F.least("own", "met"), F.greatest("own", "met")).alias("tile"))
+
+
+def _guests(meetings: DataFrame, unsettled: DataFrame, blocks: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, weight, family)`` for each family that a node's party meets and that is heavier than its own."""
+    heaviest_first = F.sort_array(F.collect_list(F.struct("load", "family")), asc=False)["family"]
+    present = meetings.select("bucket", "family").distinct().join(blocks, "family")
+    buckets = work.stash(present.groupBy("bucket").agg(heaviest_first.alias("families")), "families")
+    heavier = F.slice("families", 1, F.array_position("families", F.col("family")) - 1)
+    met = meetings.join(buckets, "bucket").select(*_PARTY, heavier.alias("hosts"))
+    hosts = met.groupBy(*_PARTY).agg(F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts"))
+    visitors = unsettled.join(work.stash(hosts, "hosts"), _PARTY)
+    return visitors.select("node", "weight", F.explode("hosts").alias("family"))
 
 
-def _block_count() -> Column:
-    return F.least(F.count("*"), F.ceil(F.sum("weight") / BLOCK_WEIGHT))
+def _block_count(weight: Column | str = "weight") -> Column:
+    return F.least(F.count(weight), F.ceil(F.sum(weight) / BLOCK_WEIGHT))
 
 
-def _block() -> Column:
-    return F.pmod(F.xxhash64("node"), "blocks")
+def _block(count: str = "blocks") -> Column:
+    return F.pmod(F.xxhash64("node"), count)
 
 
 def _every_block() -> Column:
